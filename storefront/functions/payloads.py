@@ -1,8 +1,8 @@
 """Reading JSON lines the way the shop's producers write them.
 
-Producers write missing values as a bare ``NaN`` and ids as floats (``5.0``). ``parse_json``
-refuses the first, and reading a field as a string keeps the second, so fields are read with
-``from_json`` as variants, which accepts ``NaN`` and keeps each value's JSON type.
+Producers write missing values as a bare ``NaN``, which ``parse_json`` refuses, so lines are read
+with ``from_json``. They also write ids as floats, so ids are read as variants, which keep the
+number ``5.0`` apart from the string ``"5.0"``.
 """
 
 from collections.abc import Sequence
@@ -19,14 +19,16 @@ _JSON_OPTIONS = {
 }
 
 
-def parse_line(line: ColumnOrName, keys: Sequence[str]) -> Column:
+def parse_line(
+    line: ColumnOrName, id_keys: Sequence[str] = (), text_keys: Sequence[str] = ()
+) -> Column:
     """Parse a line, keeping the given top-level keys; pass the result to ``parsed_object``.
 
     Spark stops reading after the first JSON value. The line is therefore put in an envelope that
     closes properly only if nothing follows that value.
     """
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    schema = f"objects array<struct<{fields}>>, closed boolean, broken string"
+    fields = [f"`{key}`: variant" for key in id_keys] + [f"`{key}`: string" for key in text_keys]
+    schema = f"objects array<struct<{', '.join(fields)}>>, closed boolean, broken string"
     envelope = F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}'))
     return F.from_json(envelope, schema, _JSON_OPTIONS)
 
@@ -39,24 +41,29 @@ def parsed_object(parsed: ColumnOrName) -> Column:
     return F.when(parsed["closed"] & parsed["broken"].isNull() & single, objects)
 
 
-def json_text(value: ColumnOrName) -> Column:
-    """A JSON value as text; null for JSON null and for NaN, bare or quoted."""
-    return F.nullif(as_column(value).try_cast("string"), F.lit("NaN"))
-
-
-def json_id_text(value: ColumnOrName) -> Column:
-    """Like ``json_text``, with a whole number in plain digits however it was written."""
-    value = as_column(value)
-    text = json_text(value)
-    # Variants already print 5.0 as '5'. Only a number with an exponent is kept as a double.
-    exponent_form = text.contains(".") & (F.schema_of_variant(value) == "DOUBLE")
-    number = value.try_cast("double")
-    digits = number.try_cast("decimal(38,0)").cast("string")
-    return F.coalesce(F.when(exponent_form & (number == F.rint(number)), digits), text)
-
-
-def json_integer(value: ColumnOrName) -> Column:
-    """A whole number or a string of digits as a 64-bit integer; null for anything else."""
-    text = json_id_text(value)
-    negative_number = text.rlike(r"^-[0-9]+\z") & (F.schema_of_variant(value) != "STRING")
-    return F.when(text.rlike(r"^[0-9]+\z") | negative_number, text.try_cast("bigint"))
+def json_text(field: ColumnOrName) -> Column:
+    """A text field's value; null for NaN, which Spark hands over with quotes if it was bare."""
+    field = as_column(field)
+    return F.when(~field.isin("NaN", '"NaN"'), field)
+
+
+def id_text(literal: ColumnOrName) -> Column:
+    """The text of an id given as a JSON literal; a whole number comes in plain digits."""
+    literal = as_column(literal)
+    number = literal.try_cast("double")
+    digits = F.when(number == F.rint(number), number.try_cast("decimal(38,0)").cast("string"))
+    return (
+        F.when(literal.isin('"NaN"', "null"), None)
+        .when(literal.startswith('"'), F.get_json_object(literal, "$"))
+        # A variant prints 5.0 as 5; only a number written with an exponent keeps its point.
+        .when(literal.contains("."), F.coalesce(digits, literal))
+        .otherwise(literal)
+    )
+
+
+def id_integer(literal: ColumnOrName) -> Column:
+    """A JSON literal as a 64-bit integer, if it is a whole number or a string of digits."""
+    literal = as_column(literal)
+    text = id_text(literal)
+    plain = text.rlike(r"^-?[0-9]+\z") & ~literal.startswith('"-')
+    return F.when(plain, text.try_cast("bigint"))

@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from storefront.functions import ColumnOrName, as_column
 
+# All of Unicode's white space lies at or below the ideographic space, U+3000.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
+
+def strip_space(text: ColumnOrName) -> Column:
+    """The text without white space of any kind at either end."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
 
 def has_content(text: ColumnOrName) -> Column:
-    """Whether the text holds anything but Unicode white space; null for null."""
-    return as_column(text).rlike(r"\P{IsWhite_Space}")
+    """Whether the text holds anything but white space; null for null."""
+    return as_column(text).rlike(f"[^{WHITE_SPACE}]")
 
 
 def full_name(first_name: ColumnOrName, last_name: ColumnOrName) -> Column:

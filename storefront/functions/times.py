@@ -17,8 +17,6 @@ _TIME_TEXT = rf"^\s*({_CLOCK_TIME})(?:{_ZONE_SUFFIX})?\s*$"
 # Earlier than every readable time, so that dropping a fraction always moves backwards.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
-MICROS_PER_HOUR = 3_600_000_000
-
 
 def parse_time(text: ColumnOrName) -> Column:
     """The clock time as written, ignoring a zone suffix; null if the text names no real time."""
@@ -36,10 +34,10 @@ def cut_time(time: ColumnOrName, seconds: int = 1) -> Column:
     return F.expr(_ORIGIN) + (periods * seconds).cast("interval second")
 
 
-def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The exact number of microseconds from ``start`` to ``end``."""
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The time from ``start`` to ``end`` in fractional hours."""
     seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return seconds.cast("double") / 3600
 
 
 def day_of(time: ColumnOrName) -> Column:

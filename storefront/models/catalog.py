@@ -89,10 +89,13 @@ class Models:
             self._frames[name] = self.build(name) if name in MODELS else self._read_raw_table(name)
         return self._frames[name]
 
+    def inputs_of(self, name: str) -> list[DataFrame]:
+        """What a model is built from; each input is built once and then shared."""
+        return [self[source] for source in MODELS[name].inputs]
+
     def build(self, name: str) -> DataFrame:
         """A model computed from its inputs, even if a stored version is in use."""
-        model = MODELS[name]
-        return model.build(*(self[source] for source in model.inputs))
+        return MODELS[name].build(*self.inputs_of(name))
 
     def use_stored(self, name: str, stored: DataFrame) -> DataFrame:
         """Read a model from its table from now on; daily facts come newest day first."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions.geo import great_circle_km
+from storefront.operators.ranking import first_per_key
 from storefront.operators.skew import balanced_join
 
 
@@ -24,6 +25,11 @@ class Tariff:
 STANDARD_TARIFF = Tariff()
 
 
+def located(rows: DataFrame, key: str, lat: str, lng: str) -> DataFrame:
+    """One location for each id that has any: of several, the southernmost, then westernmost."""
+    return first_per_key(rows.select(key, lat, lng).dropna(), [key], [F.asc(lat), F.asc(lng)])
+
+
 def dim_products(products: DataFrame, centers: DataFrame) -> DataFrame:
     """The product dimension with the name of each product's dispatch center, if it is known."""
     catalogue = products.select(

@@ -17,7 +17,8 @@ from storefront.sources.schemas import LINE_KEY
 ANONYMOUS = "anonymous"
 
 # The top-level keys of a click payload that become event columns.
-EVENT_KEYS = ("id", "user_id", "session_id", "created_at", "event_type", "uri", "browser")
+ID_KEYS = ("id", "user_id")
+TEXT_KEYS = ("session_id", "created_at", "event_type", "uri", "browser")
 
 
 def _times(*names: str) -> list[Column]:
@@ -123,14 +124,17 @@ def click_events(
     ``extra_keys`` adds further payload keys as text columns. With ``keep_other_lines`` the
     remaining lines stay as well, and ``is_event`` tells the two kinds apart.
     """
-    keys = list(dict.fromkeys([*EVENT_KEYS, *extra_keys]))
-    parsed = raw_clickstream.withColumn("parsed", payloads.parse_line("event_data", keys))
+    text_keys = list(dict.fromkeys([*TEXT_KEYS, *extra_keys]))
+    parsed = raw_clickstream.withColumn(
+        "parsed", payloads.parse_line("event_data", ID_KEYS, text_keys)
+    )
     fields = payloads.parsed_object("parsed")
     # A generator drops the other lines; a filter would be pushed down and parse each line twice.
     unpack = F.inline_outer if keep_other_lines else F.inline
-    return parsed.select("*", unpack(fields)).select(
-        payloads.json_integer("id").alias("event_id"),
-        F.coalesce(payloads.json_id_text("user_id"), F.lit(ANONYMOUS)).alias("user_id"),
+    objects = parsed.select("*", unpack(fields))
+    return objects.withColumns({key: F.to_json(key) for key in ID_KEYS}).select(
+        payloads.id_integer("id").alias("event_id"),
+        F.coalesce(payloads.id_text("user_id"), F.lit(ANONYMOUS)).alias("user_id"),
         payloads.json_text("session_id").alias("raw_session_id"),
         parse_time(payloads.json_text("created_at")).alias("event_ts"),
         payloads.json_text("event_type").alias("event_action"),
@@ -150,8 +154,9 @@ def stg_clickstream(events: DataFrame) -> DataFrame:
 
 def mark_events(lines: DataFrame) -> DataFrame:
     """Add ``is_event``: whether ``event_data`` is exactly one JSON object."""
-    parsed = lines.withColumn("parsed", payloads.parse_line("event_data", ["id"]))
-    return parsed.select(*lines.columns, payloads.parsed_object("parsed").isNotNull().alias("is_event"))
+    parsed = lines.withColumn("parsed", payloads.parse_line("event_data", ID_KEYS))
+    is_event = payloads.parsed_object("parsed").isNotNull()
+    return parsed.select(*lines.columns, is_event.alias("is_event"))
 
 
 def non_event_lines(raw_clickstream: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storefront.operators.skew import hot_key_test, is_small
+from storefront.operators.skew import hot_key_test, is_small, shuffle_partitions
 from storefront.sources.scratch import materialize
 
 _SLICE, _POSITION = "_slice", "_position"
@@ -85,6 +85,7 @@ class OrderedGroups:
     order: Sequence[str]
     ordinary: DataFrame
     sliced: DataFrame | None = None
+    slices_shuffled: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -102,9 +103,10 @@ class OrderedGroups:
         sort_order = [F.asc_nulls_last(name) for name in (*keys, *order)]
         sliced = (
             rows.where(is_hot)
-            .repartitionByRange(*sort_order)
+            .repartitionByRange(shuffle_partitions(rows), *sort_order)
             .sortWithinPartitions(*sort_order)
-            .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
+            .withColumn(_SLICE, F.spark_partition_id())
+            .withColumn(_POSITION, F.monotonically_increasing_id())
         )
         # Range bounds are sampled anew on every run, so the slices are fixed by storing them.
         return cls(keys, order, rows.where(~is_hot), materialize(sliced))
@@ -150,7 +152,9 @@ class OrderedGroups:
             for name, value in values.items()
         }
         sliced = None if self.sliced is None else self._add_to_slices(function, values, backwards)
-        return replace(self, ordinary=self.ordinary.withColumns(results), sliced=sliced)
+        return replace(
+            self, ordinary=self.ordinary.withColumns(results), sliced=sliced, slices_shuffled=True
+        )
 
     def _add_to_slices(
         self, function: _Splittable, values: Mapping[str, Column], backwards: bool
@@ -164,13 +168,16 @@ class OrderedGroups:
         carried = [function.over_slices(F.col(name), across).alias(name) for name in values]
         carries = summaries.select(F.struct(*slice_key, *carried).alias("_carry"))
 
+        rows = self.sliced
+        if not self.slices_shuffled:
+            rows = rows.repartitionById(shuffle_partitions(rows), _SLICE)
         carry = F.col("_carry")
         within = _window(slice_key, [_POSITION], backwards)
         own = {name: function.over_rows(value, within) for name, value in values.items()}
         same_slice = [F.col(name).eqNullSafe(carry[name]) for name in slice_key]
         # Slices and hot keys each number at most the shuffle partitions, which bounds the carries.
         return (
-            self.sliced.withColumns(own)
+            rows.withColumns(own)
             .join(F.broadcast(carries), same_slice, "left")
             .withColumns({name: function.combine(F.col(name), carry[name]) for name in values})
             .drop("_carry")

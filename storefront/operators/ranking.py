@@ -24,18 +24,26 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each key's distinct non-null values with three row counts: ``equal``, ``below``, ``total``."""
+def value_distribution(
+    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column
+) -> DataFrame:
+    """Each key's distinct non-null values, with any ``aggregates`` of the rows that have them.
+
+    Three columns count the key's rows: ``equal`` to the value, ``below`` it, and in ``total``.
+    """
     histogram = (
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("equal"))
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count("*").alias("equal"), *aggregates)
     )
     equal = F.col("equal")
     return (
         OrderedGroups.of(histogram, keys, [value])
         .running_sum(at_most=equal)
         .total(total=equal)
+        .derive(below=F.col("at_most") - equal)
         .rows()
-        .select(*keys, value, equal, (F.col("at_most") - equal).alias("below"), "total")
+        .drop("at_most")
     )
 
 
@@ -53,12 +61,15 @@ def percentile_of_distribution(value: str, fraction: float) -> Column:
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """One row per key with the named percentiles.
+    """One row per key with its number of ``values`` and the named percentiles.
 
     Spark's own ``percentile`` gathers all of a key's values in one aggregation buffer.
     """
     return (
         value_distribution(rows, keys, value)
         .groupBy(*keys)
-        .agg(*(percentile_of_distribution(value, at).alias(name) for name, at in fractions.items()))
+        .agg(
+            F.sum("equal").alias("values"),
+            *(percentile_of_distribution(value, at).alias(name) for name, at in fractions.items()),
+        )
     )

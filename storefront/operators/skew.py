@@ -61,17 +61,24 @@ def balanced_join(
     included, are salted over all tasks and only the lookup rows of those keys are copied.
     ``keys_from`` names a cheaper frame in which to look for the hot keys of ``rows``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would repeat the copied lookup rows")
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
-        raise TypeError(f"Join keys {keys} must have the same types on both sides")
     if is_small(lookup):
-        return rows.join(lookup, list(keys), how)
+        return salted_join(rows, lookup, keys, how, is_hot=None)
     if how in ("left_semi", "left_anti"):
         lookup = lookup.select(*keys).distinct()
     is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
+    return salted_join(rows, lookup, keys, how, is_hot)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None
+) -> DataFrame:
+    """``balanced_join`` for a caller that already has the result of ``hot_key_test``."""
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would repeat the copied lookup rows")
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"Join keys {keys} must have the same types on both sides to hash alike")
 
     salts = shuffle_partitions(rows)
     # Unlike a random salt, the input partition is the same when a lost task runs again, and

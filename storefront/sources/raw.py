@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.sources.schemas import RAW_TABLES
+from storefront.sources.warehouse import Warehouse
 
-MAX_BATCH_BYTES = "16g"
+MAX_BATCH_BYTES = 16 * 2**30
 
 
 def raw_path(data_dir: str, name: str) -> str:
@@ -18,9 +19,16 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_raw(
-    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: str = MAX_BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Read a raw table as a stream that takes up its files in batches of bounded size."""
     reader = spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes)
     # The file source takes a folder or a pattern; a pattern also matches a table of one file.
     return reader.parquet(raw_path(data_dir, f"{{{name}}}"))
+
+
+def warehouse_with(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
+    """A new warehouse in the working space that starts with a copy of one raw table."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(name).clone_from(raw_path(data_dir, name), RAW_TABLES[name])
+    return warehouse

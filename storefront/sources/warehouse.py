@@ -58,25 +58,36 @@ class Table:
         """The folder with the files of the last overwrite."""
         return self._path(self.manifest.base)
 
-    def has_reached(self, progress: int) -> bool:
-        """Whether a change with this or a later ``progress`` is already published."""
-        return self.manifest.progress >= progress
+    @property
+    def version(self) -> int:
+        """The number of changes published."""
+        return self.manifest.version
+
+    @property
+    def progress(self) -> int:
+        """The ``progress`` last published along with a change, or -1."""
+        return self.manifest.progress
 
     def read(self) -> DataFrame:
         """The table's rows."""
         if not self.exists:
             raise FileNotFoundError(f"No table at {self.location}")
-        rows = self._scan(self.manifest, [self.manifest.base])
-        if self.manifest.appends:
-            rows = rows.unionByName(self._scan(self.manifest, self.manifest.appends))
-        return self._apply_upserts(rows) if self.manifest.upserts else rows
+        return self._rows(self.manifest)
 
-    def appended_since(self, version: int) -> DataFrame | None:
-        """The rows added after that version, or None if the table changed in another way too."""
+    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        """The table's rows; before its first write, no rows with the columns of ``like``."""
+        return self.read() if self.exists else like.limit(0)
+
+    def changed_since(self, version: int) -> DataFrame | None:
+        """The rows added or removed after that version; None if the table was rewritten since."""
         then, now = self._read_manifest(f"{version:012d}"), self.manifest
-        if then is None or (then.base, then.upserts) != (now.base, now.upserts):
+        if then is None or then.base != now.base:
             return None
-        return self._scan(now, now.appends[len(then.appends) :])
+        changed = self._scan(now, now.appends[len(then.appends) :])
+        if upserts := now.upserts[len(then.upserts) :]:
+            both_versions = self._rows(then).unionByName(self._rows(now))
+            changed = changed.unionByName(self._match(both_versions, now, upserts, "left_semi"))
+        return changed
 
     def overwrite(
         self,
@@ -143,16 +154,24 @@ class Table:
         used = {self.manifest.base, *self.manifest.appends, *self.manifest.upserts}
         return [self._path(folder) for folder in sorted(found - used)]
 
-    def _apply_upserts(self, rows: DataFrame) -> DataFrame:
-        manifest = self.manifest
+    def _rows(self, manifest: Manifest) -> DataFrame:
+        rows = self._scan(manifest, [manifest.base])
+        if manifest.appends:
+            rows = rows.unionByName(self._scan(manifest, manifest.appends))
+        if not manifest.upserts:
+            return rows
         changes = self._scan(manifest, manifest.upserts, _deleted="boolean", _version="long")
-        changed = changes.select(*(F.col(key).alias(f"_{key}") for key in manifest.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in manifest.keys]
         if len(manifest.upserts) > 1:
             newest_first = Window.partitionBy(*manifest.keys).orderBy(F.desc("_version"))
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         current = changes.where(~F.col("_deleted")).select(*rows.columns)
-        return rows.join(changed, same_key, "left_anti").unionByName(current)
+        return self._match(rows, manifest, manifest.upserts, "left_anti").unionByName(current)
+
+    def _match(self, rows: DataFrame, manifest: Manifest, upserts: list[str], how: str) -> DataFrame:
+        """Semi- or anti-join rows with the keys that the given upserts touch."""
+        keys = manifest.keys
+        touched = self._scan(manifest, upserts).select(*keys).toDF(*(f"_{key}" for key in keys))
+        return rows.join(touched, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
 
     def _path(self, folder: str) -> str:
         return folder if "/" in folder else f"{self.location}/{folder}"

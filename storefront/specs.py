@@ -5,27 +5,22 @@ and read the raw tables, and each other, by name.
 """
 
 import re
-from graphlib import TopologicalSorter
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+SQL_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def _inputs(name: str) -> list[str]:
-    relations = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _text(name))
-    return sorted(_FILES.keys() & relations)
-
+def specification(name: str) -> str:
+    """One self-contained statement, with the files that it reads put in as subqueries.
 
-def _text(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    A statement can thus run a model on other input by defining a raw table's name in its WITH.
+    """
 
+    def put_in(match: re.Match) -> str:
+        keyword, relation, alias = match.groups()
+        if relation not in SQL_FILES:
+            return match.group()
+        return f"{keyword} (\n{specification(relation)}) AS {alias or relation}"
 
-def specification(name: str) -> str:
-    """One self-contained statement: the named file preceded by those it reads."""
-    inputs, waiting = {}, [name]
-    while waiting:
-        current = waiting.pop()
-        inputs[current] = _inputs(current)
-        waiting += [other for other in inputs[current] if other not in inputs]
-    parts = [f"{part} AS (\n{_text(part)})" for part in TopologicalSorter(inputs).static_order()]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    text = SQL_FILES[name].read_text(encoding="utf-8")
+    return re.sub(r"\b(FROM|JOIN) (\w+)\b(?!\.)(?: AS (\w+))?", put_in, text)
