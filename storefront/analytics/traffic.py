@@ -1,0 +1,213 @@
+"""Reports on the batch export of page views. ``events`` is ``staging.batch_events``."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storefront.functions.text import has_content, id_from_float, page_path
+from storefront.functions.times import day_of, month_of
+from storefront.models.sales import is_kept
+from storefront.operators.graphs import connected_components
+from storefront.operators.ordered import OrderedGroups
+from storefront.operators.ranking import top_per_key
+from storefront.operators.skew import balanced_join
+from storefront.sources.scratch import materialize
+
+# Sketches have 2 ** 14 buckets, for a standard error of about 0.8% in at most 16 kB.
+SKETCH_PRECISION = 14
+
+# At equal times a period opens before the touches and closes after them, so both ends count.
+_OPENS, _TOUCH, _CLOSES = -1, 0, 1
+
+
+def order_attribution(
+    orders: DataFrame, events: DataFrame, lookback: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """Each order with the first and last traffic source among its buyer's recent page views.
+
+    Joining orders to views would pair every order of a reseller with every one of their views.
+    Instead both ends of each order's period are put on the buyer's timeline, where the running
+    count of views and the neighbouring views give the answer.
+    """
+    orders = orders.select("order_id", "user_id", F.col("created_at_ts").alias("order_ts"))
+    moment = ["user_id", "order_ts"]
+    kind, order_ts = F.col("kind"), F.col("order_ts")
+    period_ends = (
+        orders.select(*moment)
+        .dropna()
+        .distinct()
+        .withColumn("kind", F.explode(F.lit([_OPENS, _CLOSES])))
+        .withColumn("time", F.when(kind == _OPENS, order_ts - F.lit(lookback)).otherwise(order_ts))
+    )
+    touches = (
+        events.select(
+            id_from_float("user_id").alias("user_id"),
+            F.col("event_ts").alias("time"),
+            F.col("traffic_source").alias("source"),
+        )
+        .dropna()
+        .groupBy("user_id", "time", "source")
+        .agg(F.count("*").alias("views"), F.lit(_TOUCH).alias("kind"))
+    )
+    timeline = touches.unionByName(period_ends, allowMissingColumns=True)
+    periods = (
+        OrderedGroups.of(timeline, ["user_id"], ["time", "kind", "source"])
+        .running_sum(views_so_far=F.zeroifnull("views"))
+        .last_known(touch_before=F.when(kind == _TOUCH, F.struct("time", "source")))
+        .next_known(source_after=F.col("source"))
+        .rows()
+        .where(kind != _TOUCH)
+        .groupBy(*moment)
+        .agg(
+            F.sum(kind * F.col("views_so_far")).alias("touches"),
+            F.min_by("source_after", kind).alias("first_source"),
+            F.max_by("touch_before.source", kind).alias("last_source"),
+            F.max_by("touch_before.time", kind).alias("last_touch_ts"),
+        )
+        .where("touches > 0")
+    )
+    return balanced_join(orders, periods, moment, "left").select(
+        *orders.columns,
+        F.zeroifnull("touches").alias("touches"),
+        "first_source",
+        "last_source",
+        "last_touch_ts",
+    )
+
+
+def product_view_conversion(events: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per viewed product: its views, its viewers, and the viewers who bought it afterwards."""
+    digits = F.regexp_extract("page_url", r"^/product/([0-9]{1,18})(?:\?|\z)", 1)
+    views = events.where(F.col("page_url").startswith("/product/")).select(
+        digits.try_cast("bigint").alias("product_id"),
+        "user_id",
+        F.col("event_ts").alias("viewed_at"),
+        F.lit(1).alias("views"),
+    )
+    sales = order_items.where(is_kept() & F.col("user_id").isNotNull()).select(
+        "product_id",
+        F.col("user_id").cast("double").alias("user_id"),
+        F.col("created_at_ts").alias("bought_at"),
+    )
+    viewers = (
+        views.unionByName(sales, allowMissingColumns=True)
+        .groupBy("product_id", "user_id")
+        .agg(
+            F.sum("views").alias("views"),
+            (F.max("bought_at") >= F.min("viewed_at")).alias("bought"),
+        )
+        .where("views > 0 AND product_id IS NOT NULL")
+    )
+    products = viewers.groupBy("product_id").agg(
+        F.sum("views").alias("views"),
+        F.count("user_id").alias("viewers"),
+        F.count_if("bought").alias("buyers"),
+    )
+    return products.withColumn("conversion_rate", F.try_divide("buyers", "viewers"))
+
+
+def households(events: DataFrame) -> DataFrame:
+    """Each session id with its household: all ids and accounts that sign-ins connect it to.
+
+    A session id is represented by its smallest user, so only the few ids that several users
+    share become edges of the graph.
+    """
+    links = materialize(
+        events.where(has_content("raw_session_id"))
+        .select(
+            F.col("raw_session_id").alias("session_id"),
+            F.col("user_id").try_cast("bigint").alias("node"),
+        )
+        .distinct()
+    )
+    sessions = materialize(
+        links.groupBy("session_id").agg(
+            F.min("node").alias("node"), (F.count("node") > 1).alias("shared")
+        )
+    )
+    shared = sessions.where("shared").select("session_id", F.col("node").alias("b"))
+    edges = balanced_join(links.withColumnRenamed("node", "a"), shared, ["session_id"])
+    components = connected_components(edges.dropna())
+
+    def with_household(rows: DataFrame) -> DataFrame:
+        labelled = balanced_join(rows, components, ["node"], "left")
+        return labelled.withColumn("household_id", F.coalesce("component", "node"))
+
+    members = with_household(sessions)
+    users = with_household(links.select("node").dropna().distinct())
+    sizes = (
+        users.groupBy("household_id")
+        .agg(F.count("*").alias("users"))
+        .join(members.groupBy("household_id").agg(F.count("*").alias("sessions")), "household_id")
+    )
+    return balanced_join(members, sizes, ["household_id"], "left").select(
+        "session_id",
+        "household_id",
+        F.zeroifnull("users").alias("household_users"),
+        F.coalesce("sessions", F.lit(1)).alias("household_sessions"),
+    )
+
+
+def daily_sketches(events: DataFrame) -> DataFrame:
+    """Per day: the number of events and mergeable sketches of its visitors and signed-in users."""
+
+    def sketch(value: Column) -> Column:
+        # Hashing first lets in floats, which sketches refuse, and '', which they skip.
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
+
+    days = events.groupBy(day_of("event_ts").alias("event_date")).agg(
+        F.count("event_ts").alias("event_count"),
+        sketch(F.col("raw_session_id")).alias("visitor_sketch"),
+        sketch(F.col("user_id")).alias("user_sketch"),
+    )
+    return days.where("event_count > 0")
+
+
+def _distinct_estimate(sketches: Column | str) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
+def audience_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Estimate the distinct visitors and users of any range of days from its daily sketches."""
+    return sketches.where(F.col("event_date").between(first_day, last_day)).select(
+        _distinct_estimate("visitor_sketch").alias("visitors"),
+        _distinct_estimate("user_sketch").alias("users"),
+    )
+
+
+def active_visitors(sketches: DataFrame, days: int = 30) -> DataFrame:
+    """Estimate each day's visitors, and the visitors and users of the trailing period."""
+    own_day = F.col("days_back") == 0
+    return (
+        sketches.withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy(F.date_add("event_date", "days_back").alias("event_date"))
+        .agg(
+            F.max(F.when(own_day, F.col("event_count"))).alias("event_count"),
+            F.max(F.when(own_day, F.hll_sketch_estimate("visitor_sketch"))).alias("visitors"),
+            _distinct_estimate("visitor_sketch").alias(f"visitors_{days}d"),
+            _distinct_estimate("user_sketch").alias(f"users_{days}d"),
+        )
+        .where(F.col("event_count").isNotNull())
+    )
+
+
+def trending_products(events: DataFrame, count: int = 20) -> DataFrame:
+    """Each month's most viewed product pages.
+
+    The counts are exact: adding up per page before the shuffle moves less data than merging a
+    frequent-items sketch per task would, and no month is merged in one place.
+    """
+    pages = materialize(
+        events.where(F.col("page_url").startswith("/product/"))
+        .groupBy(month_of("event_ts").alias("view_month"), page_path("page_url").alias("page"))
+        .agg(F.count("event_ts").alias("estimated_views"))
+        .where("estimated_views > 0")
+    )
+    months = pages.groupBy("view_month").agg(F.sum("estimated_views").alias("month_views"))
+    best_first = [F.desc("estimated_views"), F.asc("page")]
+    return (
+        top_per_key(pages, ["view_month"], best_first, count, "page_rank")
+        .join(months, "view_month")
+        .select("view_month", "page_rank", "page", "estimated_views", "month_views")
+    )
