@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions.money import from_cents, sum_or_zero, to_cents
+from storefront.models.logistics import product_labels
 from storefront.models.sales import is_kept, is_returned, kept_items, return_rate_pct
 from storefront.operators.cooccurrence import repeated_pairs
-from storefront.operators.ranking import first_per_key
 from storefront.operators.skew import balanced_join
 from storefront.sources.scratch import materialize
 
@@ -89,10 +89,6 @@ def rolling_revenue(order_items: DataFrame) -> DataFrame:
 def category_rollup(order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, returns and orders by department, category and brand, with all subtotals."""
     levels = ["department", "category", "brand"]
-    labels = products.select("product_id", "department", "product_category", "product_brand")
-    catalogue = first_per_key(
-        labels.toDF("product_id", *levels), ["product_id"], list(map(F.asc_nulls_last, levels))
-    )
     cents = to_cents("sale_price")
     items = order_items.select(
         "product_id",
@@ -102,7 +98,7 @@ def category_rollup(order_items: DataFrame, products: DataFrame) -> DataFrame:
     )
     gross, returned = sum_or_zero("gross"), sum_or_zero("returned")
     return (
-        balanced_join(items, catalogue, ["product_id"], "left")
+        balanced_join(items, product_labels(products), ["product_id"], "left")
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("rollup_level"),

@@ -30,6 +30,14 @@ def located(rows: DataFrame, key: str, lat: str, lng: str) -> DataFrame:
     return first_per_key(rows.select(key, lat, lng).dropna(), [key], [F.asc(lat), F.asc(lng)])
 
 
+def product_labels(products: DataFrame) -> DataFrame:
+    """One ``department``, ``category`` and ``brand`` for each product id: those that sort first."""
+    labels = ["department", "category", "brand"]
+    rows = products.select("product_id", "department", "product_category", "product_brand")
+    in_order = [F.asc_nulls_last(label) for label in labels]
+    return first_per_key(rows.toDF("product_id", *labels), ["product_id"], in_order)
+
+
 def dim_products(products: DataFrame, centers: DataFrame) -> DataFrame:
     """The product dimension with the name of each product's dispatch center, if it is known."""
     catalogue = products.select(
