@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.text import id_from_text, page_path
 from storefront.functions.times import day_of, whole_seconds
-from storefront.models.sessions import session_id, visitor_timelines
+from storefront.models.sessions import SESSION_ORDER, session_id, visitor_timelines
 from storefront.models.staging import ANONYMOUS, is_signed_in
 from storefront.operators.graphs import page_rank
 from storefront.operators.ordered import OrderedGroups
@@ -26,9 +26,10 @@ START, EXIT, NO_ACTION = "(start)", "(exit)", "(none)"
 PATH_PIECE_EVENTS = 10_000
 
 
-def identified_timelines(events: DataFrame) -> OrderedGroups:
-    """The timelines of the visitors that have a raw session id."""
-    return visitor_timelines(events.where(F.col("raw_session_id").isNotNull()))
+def identified_timelines(events: DataFrame, *columns: Column | str) -> OrderedGroups:
+    """The timelines of the visitors that have a raw session id, carrying the given columns."""
+    identified = events.where(F.col("raw_session_id").isNotNull())
+    return visitor_timelines(identified.select("raw_session_id", *SESSION_ORDER, *columns))
 
 
 def is_action(action: str) -> Column:
@@ -57,7 +58,7 @@ def session_summary(events: DataFrame) -> DataFrame:
     """Each session's length, entry and exit page, last signed-in user and whether it bought."""
     start, end = F.min("event_ts"), F.max("event_ts")
     return (
-        identified_timelines(events)
+        identified_timelines(events, "event_action", "page_url", "user_id")
         .rows()
         .groupBy(*SESSION)
         .agg(
@@ -77,9 +78,8 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 def session_funnel(events: DataFrame) -> DataFrame:
     """Per day: the sessions that go from a product view to the cart to a purchase, in order."""
-    steps = _with_last_in_session(
-        identified_timelines(events), "after_view", F.when(is_action("product"), True)
-    )
+    timelines = identified_timelines(events, "event_action")
+    steps = _with_last_in_session(timelines, "after_view", F.when(is_action("product"), True))
     event_no = F.col("event_no")
     sessions = steps.groupBy(*SESSION).agg(
         day_of(F.min("event_ts")).alias("session_date"),
@@ -99,7 +99,8 @@ def session_funnel(events: DataFrame) -> DataFrame:
 def abandoned_carts(events: DataFrame, users: DataFrame) -> DataFrame:
     """Sessions with no purchase after their last cart, the product seen before it, and an email."""
     view = F.when(is_action("product"), F.struct("page_url"))
-    steps = _with_last_in_session(identified_timelines(events), "view", view)
+    timelines = identified_timelines(events, "event_action", "page_url", "user_id")
+    steps = _with_last_in_session(timelines, "view", view)
     sessions = steps.groupBy(*SESSION).agg(
         _last("event_ts", is_action("cart")).alias("cart_ts"),
         _last("view.page_url", is_action("cart")).alias("product_page"),
@@ -120,8 +121,7 @@ def _actions(events: DataFrame) -> DataFrame:
     """Events with their ``action`` and the ``previous_action``, null at a session's start."""
     previous = F.when(F.col("is_new_session_flag") == 0, F.col("previous_action"))
     return (
-        identified_timelines(events)
-        .derive(action=F.coalesce("event_action", F.lit(NO_ACTION)))
+        identified_timelines(events, F.coalesce("event_action", F.lit(NO_ACTION)).alias("action"))
         .previous(previous_action=F.col("action"))
         .derive(previous_action=previous)
         .rows()
@@ -172,35 +172,39 @@ def top_journey_paths(
             _joined_in_order("event_no", "action").alias("text"), F.count("*").alias("steps")
         )
     )
-    best_first = [F.desc("sessions"), F.asc("journey_path")]
-
-    def most_common(left_out: DataFrame | None) -> DataFrame:
-        wanted = pieces if left_out is None else pieces.join(left_out, list(SESSION), "left_anti")
-        paths = wanted.groupBy(*SESSION).agg(_joined_in_order("piece", "text").alias("journey_path"))
-        counts = paths.groupBy("journey_path").agg(F.count("*").alias("sessions"))
-        return counts.orderBy(*best_first).limit(count)
-
     lengths = pieces.groupBy(*SESSION).agg(F.sum("steps").alias("length"))
     is_long = F.col("length") > piece_events
     all_sessions, any_long = lengths.select(F.count("*"), F.bool_or(is_long)).first()
-    hopeless = None
     if any_long:
-        long_paths = materialize(lengths.where(is_long))
-        listed, least = most_common(long_paths).select(F.count("*"), F.min("sessions")).first()
-        alike = long_paths.withColumn("alike", F.count("*").over(Window.partitionBy("length")))
-        hopeless = alike.where(F.col("alike") < least) if listed == count else None
-    return most_common(hopeless).select(
-        F.row_number().over(Window.orderBy(*best_first)).alias("path_rank"),
+        pieces = _without_hopeless_paths(pieces, materialize(lengths.where(is_long)), count)
+    return _most_common_paths(pieces, count).select(
+        F.row_number().over(Window.orderBy(F.desc("sessions"), "journey_path")).alias("path_rank"),
         "journey_path",
         "sessions",
         F.try_divide("sessions", F.lit(all_sessions)).alias("share"),
     )
 
 
+def _most_common_paths(pieces: DataFrame, count: int) -> DataFrame:
+    paths = pieces.groupBy(*SESSION).agg(_joined_in_order("piece", "text").alias("journey_path"))
+    counts = paths.groupBy("journey_path").agg(F.count("*").alias("sessions"))
+    return counts.orderBy(F.desc("sessions"), "journey_path").limit(count)
+
+
+def _without_hopeless_paths(pieces: DataFrame, long_paths: DataFrame, count: int) -> DataFrame:
+    """Drop the long paths that ``count`` short ones beat even if all of one length are the same."""
+    short = pieces.join(long_paths, list(SESSION), "left_anti")
+    listed, least = _most_common_paths(short, count).select(F.count("*"), F.min("sessions")).first()
+    if listed < count:
+        return pieces
+    rare_lengths = long_paths.groupBy("length").count().where(F.col("count") < least)
+    return pieces.join(long_paths.join(rare_lengths, "length"), list(SESSION), "left_anti")
+
+
 def page_importance(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of the shop's pages, with the moves that visitors make as weighted links."""
     page, came_from = F.col("page"), F.col("came_from")
-    timelines = identified_timelines(events).derive(page=page_path("page_url"))
+    timelines = identified_timelines(events, page_path("page_url").alias("page"))
     # Views that are no move keep a null source, so that their pages are listed as well.
     arrivals = materialize(
         _with_last_in_session(timelines, "came_from", page)
@@ -209,9 +213,10 @@ def page_importance(events: DataFrame, iterations: int = 20, damping: float = 0.
         .agg(F.count_if(came_from != page).alias("weight"))
     )
     moves = arrivals.where(F.col("source").isNotNull())
-    ends = arrivals.select("target", "weight", F.lit(0)).union(moves.select("source", F.lit(0), "weight"))
     pages = (
-        ends.toDF("node", "moves_in", "weight_out")
+        arrivals.select("target", "weight", F.lit(0))
+        .union(moves.select("source", F.lit(0), "weight"))
+        .toDF("node", "moves_in", "weight_out")
         .groupBy("node")
         .agg(F.sum("moves_in").alias("moves_in"), F.sum("weight_out").alias("weight_out"))
     )

@@ -1,50 +1,44 @@
 """What shipping from other centers, or from better placed ones, would change."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions.geo import great_circle_km, unit_vector
-from storefront.functions.money import from_cents, to_cents
+from storefront.functions.geo import great_circle_km, place_of_vector, unit_vector
+from storefront.functions.money import from_cents, sum_or_zero, to_cents
 from storefront.models.logistics import STANDARD_TARIFF, Tariff, located
 from storefront.models.sales import is_kept
-from storefront.operators.nearest import (
-    Direction,
-    collect_sites,
-    direction_of,
-    place_of,
-    with_nearest_site,
-)
-from storefront.sources.scratch import materialize
-
-
-def _of_site(values: list, data_type: str) -> Column:
-    """The one of the values that belongs to the row's ``site``."""
-    return F.get(F.lit(values).cast(f"array<{data_type}>"), "site")
-
+from storefront.operators.nearest import with_nearest_site
+from storefront.sources.scratch import checkpoint, materialize
 
-def _km_to_site(places: list[tuple[float, float]]) -> Column:
-    lat, lng = (_of_site([place[axis] for place in places], "double") for axis in (0, 1))
-    return great_circle_km("user_lat", "user_lng", lat, lng)
+_AXES = ("x", "y", "z")
 
 
 def nearest_center_savings(
     margins: DataFrame, centers: DataFrame, tariff: Tariff = STANDARD_TARIFF
 ) -> DataFrame:
-    """Per actual and nearest center: the shipping cost saved had items left from the nearest."""
-    candidates = centers.dropna(subset=["dc_lat", "dc_lng"])
-    sites = collect_sites(candidates.orderBy(*map(F.asc_nulls_last, ["dc_id", "dc_name"])))
-    places = [(site.dc_lat, site.dc_lng) for site in sites]
-    items = margins.dropna(subset=["user_lat", "user_lng", "dc_lat", "dc_lng"])
-    points = items.withColumns(unit_vector("user_lat", "user_lng"))
-    actual = F.sum(to_cents("estimated_shipping_cost"))
-    nearest = F.sum(to_cents("nearest_cost"))
+    """Per actual and nearest center: the shipping cost saved had items left from the nearest.
+
+    Stock is ignored. Of equally near centers the smaller id wins, then the name, nulls last.
+    """
+    sites = centers.dropna(subset=["dc_lat", "dc_lng"]).select(
+        F.isnull("dc_id").alias("lacks_id"),
+        "dc_id",
+        F.isnull("dc_name").alias("lacks_name"),
+        "dc_name",
+        "dc_lat",
+        "dc_lng",
+    )
+    items = with_nearest_site(
+        margins.dropna(subset=["user_lat", "user_lng", "dc_lat", "dc_lng"]).withColumns(
+            unit_vector("user_lat", "user_lng")
+        ),
+        sites.withColumns(unit_vector("dc_lat", "dc_lng")),
+    )
+    nearest_km = great_circle_km("user_lat", "user_lng", "site.dc_lat", "site.dc_lng")
+    actual, nearest = F.sum(to_cents("estimated_shipping_cost")), F.sum(to_cents("nearest_cost"))
     return (
-        with_nearest_site(points, [direction_of(*place) for place in places])
-        .withColumn("nearest_dc_name", _of_site([site.dc_name for site in sites], "string"))
-        .withColumn("nearest_cost", tariff.cost(_km_to_site(places)))
-        .groupBy("dc_name", "nearest_dc_name")
+        items.withColumn("nearest_cost", tariff.cost(nearest_km))
+        .groupBy("dc_name", F.col("site.dc_name").alias("nearest_dc_name"))
         .agg(
             F.count("*").alias("item_count"),
             from_cents(actual).alias("shipping_cost"),
@@ -59,31 +53,26 @@ def relocate_centers(
 ) -> DataFrame:
     """Move each center towards the demand nearest to it: k-means on the sphere.
 
-    Demand is reduced to one weighted point per buyer, and an iteration is one aggregation of those
-    points that returns a row per center.
+    Returns each center's new place, with the items it would serve and their mean distance. Demand
+    is first reduced to one weighted point per buyer, so a reseller costs no more than anyone else.
     """
-    sites = collect_sites(located(centers, "dc_id", "dc_lat", "dc_lng").orderBy("dc_id"))
-    directions = [direction_of(site.dc_lat, site.dc_lng) for site in sites]
     points = materialize(_demand_points(order_items, users))
+    starts = located(centers, "dc_id", "dc_lat", "dc_lng")
+    sites = checkpoint(starts.withColumns(unit_vector("dc_lat", "dc_lng")).select("dc_id", *_AXES))
     for _ in range(iterations):
-        moved = _move_sites(points, directions)
-        if moved == directions:
-            break
-        directions = moved
+        sites = checkpoint(_move_sites(points, sites))
 
-    places = [place_of(direction) for direction in directions]
-    served = (
-        with_nearest_site(points, directions)
-        .groupBy("site")
-        .agg(F.sum("items").alias("items"), F.sum(F.col("items") * _km_to_site(places)).alias("km"))
-    )
-    every_site = points.sparkSession.range(len(sites)).select(F.col("id").cast("int").alias("site"))
-    return every_site.join(served, "site", "left").select(
-        _of_site([site.dc_id for site in sites], "bigint").alias("dc_id"),
-        _of_site([lat for lat, _ in places], "double").alias("new_lat"),
-        _of_site([lng for _, lng in places], "double").alias("new_lng"),
-        F.zeroifnull("items").alias("item_count"),
-        F.round(F.col("km") / F.col("items"), 3).alias("mean_distance_km"),
+    lat, lng = place_of_vector()
+    sites = sites.withColumns({"new_lat": lat, "new_lng": lng})
+    km = great_circle_km("user_lat", "user_lng", "site.new_lat", "site.new_lng")
+    served = with_nearest_site(points, sites).select("site.*", "items", km.alias("km"))
+    mean_km = F.sum(F.col("items") * F.col("km")) / F.sum("items")
+    return (
+        served.unionByName(sites, allowMissingColumns=True)
+        .groupBy("dc_id", "new_lat", "new_lng")
+        .agg(
+            sum_or_zero("items").alias("item_count"), F.round(mean_km, 3).alias("mean_distance_km")
+        )
     )
 
 
@@ -99,14 +88,18 @@ def _demand_points(order_items: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _move_sites(points: DataFrame, directions: list[Direction]) -> list[Direction]:
-    pulls = (
-        with_nearest_site(points, directions)
-        .groupBy("site")
-        .agg(*(F.sum(F.col(axis) * F.col("items")) for axis in "xyz"))
+def _move_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Turn each site towards the sum of its points; a site that nothing pulls at stays."""
+    pulls = with_nearest_site(points, sites).selectExpr(
+        "site.*", *(f"{axis} * items AS pull_{axis}" for axis in _AXES)
+    )
+    return (
+        pulls.unionByName(sites, allowMissingColumns=True)
+        .groupBy("dc_id", *_AXES)
+        .agg(*(F.sum(f"pull_{axis}").alias(f"pull_{axis}") for axis in _AXES))
+        .withColumn("pull", F.hypot(F.hypot("pull_x", "pull_y"), "pull_z"))
+        .selectExpr(
+            "dc_id",
+            *(f"coalesce(try_divide(pull_{axis}, pull), {axis}) AS {axis}" for axis in _AXES),
+        )
     )
-    moved = list(directions)
-    for site, *pull in pulls.collect():
-        if site is not None and (length := math.hypot(*pull)):
-            moved[site] = tuple(part / length for part in pull)
-    return moved

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.analytics import customers, journeys, logistics, network, sales, stock, traffic
+from storefront.analytics import (
+    allocation,
+    customers,
+    journeys,
+    logistics,
+    network,
+    sales,
+    stock,
+    traffic,
+)
 from storefront.models.catalog import Models
 from storefront.models.logistics import fct_logistics_optimization
 from storefront.sources.warehouse import Warehouse
@@ -172,4 +181,4 @@ def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: how many waiting items free stock can serve, and the least that it costs."""
     inputs = ("stg_order_items", "stg_inventory_items", "stg_users", "stg_distribution_centers")
     tables = _models(spark, data_dir, *inputs)
-    return stock.allocate_stock(*tables, Warehouse.scratch(spark)).summary
+    return allocation.allocate_stock(*tables, Warehouse.scratch(spark)).summary

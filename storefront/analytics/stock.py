@@ -1,24 +1,13 @@
-"""Stock levels, turnover, and the cheapest way to serve waiting orders from stock."""
+"""How much stock each center holds, and how fast it turns over."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefront.functions.geo import great_circle_km
 from storefront.functions.money import from_cents, sum_or_zero, to_cents
 from storefront.functions.times import day_of
-from storefront.models.logistics import STANDARD_TARIFF, Tariff, located
-from storefront.models.sales import PROCESSING
-from storefront.operators.assignment import cheapest_assignment
-from storefront.operators.nearest import collect_sites
-from storefront.operators.ordered import number_rows
-from storefront.operators.skew import balanced_join
 from storefront.sources.scratch import materialize
-from storefront.sources.warehouse import Warehouse
-
-ALLOCATION_PLAN = "stock_allocation_plan"
 
 
 def _stock_periods(inventory: DataFrame) -> DataFrame:
@@ -56,9 +45,10 @@ def stock_turnover(inventory: DataFrame, year: int) -> DataFrame:
 def stock_on_hand(inventory: DataFrame) -> DataFrame:
     """Each center's receipts, sales, stock level and stock value on every day."""
     arrives = F.col("is_sale") == 0
+    receipt_and_sale = F.posexplode(F.array("came", "went")).alias("is_sale", "stock_date")
     movements = materialize(
         _stock_periods(inventory)
-        .select("dc_id", "cents", F.posexplode(F.array("came", "went")).alias("is_sale", "stock_date"))
+        .select("dc_id", "cents", receipt_and_sale)
         .where(F.col("stock_date").isNotNull())
         .groupBy("dc_id", "stock_date")
         .agg(
@@ -84,80 +74,3 @@ def stock_on_hand(inventory: DataFrame) -> DataFrame:
             from_cents(F.sum("cents").over(so_far)).alias("stock_value"),
         )
     )
-
-
-@dataclass(frozen=True)
-class Allocation:
-    """The ``plan`` has a row per served item, the ``summary`` one per product that is awaited."""
-
-    plan: DataFrame
-    summary: DataFrame
-
-
-def allocate_stock(
-    order_items: DataFrame,
-    inventory: DataFrame,
-    users: DataFrame,
-    centers: DataFrame,
-    warehouse: Warehouse,
-    tariff: Tariff = STANDARD_TARIFF,
-) -> Allocation:
-    """Serve as many waiting items as unsold stock allows, at the least total shipping cost.
-
-    Only buyers and centers with a known location take part. The plan is stored in the warehouse.
-    """
-    sites = collect_sites(located(centers, "dc_id", "dc_lat", "dc_lng").orderBy("dc_id"))
-    site_ids = F.lit([site.dc_id for site in sites]).cast("array<bigint>")
-    costs = F.zip_with(
-        F.lit([site.dc_lat for site in sites]).cast("array<double>"),
-        F.lit([site.dc_lng for site in sites]).cast("array<double>"),
-        lambda lat, lng: tariff.cost(great_circle_km("user_lat", "user_lng", lat, lng)),
-    )
-    problem = F.col("product_id").alias("problem")
-    # Rows may be exact copies, so each gets an id of its own, which storing them fixes.
-    row_id = F.monotonically_increasing_id().alias("row_id")
-
-    open_items = order_items.where((F.col("item_status") == PROCESSING) & problem.isNotNull())
-    homes = located(users, "user_id", "user_lat", "user_lng")
-    waiting = materialize(
-        balanced_join(open_items, homes, ["user_id"]).select(
-            problem, "order_item_id", row_id, F.transform(costs, to_cents).alias("costs")
-        )
-    )
-    source = (F.array_position(site_ids, F.col("dc_id")) - 1).alias("source")
-    free = materialize(
-        inventory.where(F.col("sold_at").isNull() & problem.isNotNull() & (source >= 0)).select(
-            problem, source, "dc_id", "inventory_item_id", "created_at", row_id
-        )
-    )
-    capacities = F.array(*(F.count_if(F.col("source") == n) for n in range(len(sites))))
-    supply = free.groupBy("problem").agg(capacities.cast("array<bigint>").alias("capacities"))
-
-    served = cheapest_assignment(waiting, supply, ["order_item_id", "row_id"])
-    oldest_first = number_rows(free, ["problem", "source"], ["created_at", "row_id"], "slot")
-    plan = warehouse.store(
-        ALLOCATION_PLAN,
-        served.join(oldest_first, ["problem", "source", "slot"]).select(
-            F.col("problem").alias("product_id"),
-            "order_item_id",
-            "inventory_item_id",
-            "dc_id",
-            from_cents(F.get("costs", F.col("source").cast("int"))).alias("shipping_cost"),
-        ),
-    )
-    return Allocation(plan, _allocation_summary(waiting, free, plan))
-
-
-def _allocation_summary(waiting: DataFrame, free: DataFrame, plan: DataFrame) -> DataFrame:
-    product = F.col("problem").alias("product_id")
-    served = plan.groupBy("product_id").agg(
-        F.count("*").alias("allocated"),
-        from_cents(F.sum(to_cents("shipping_cost"))).alias("shipping_cost"),
-    )
-    return (
-        waiting.groupBy(product)
-        .agg(F.count("*").alias("waiting_items"))
-        .join(free.groupBy(product).agg(F.count("*").alias("free_units")), "product_id", "left")
-        .join(served, "product_id", "left")
-        .fillna(0)
-    )

@@ -7,7 +7,6 @@ unknown until it has been checked, and because a quoted empty field differs from
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType
 
 from storefront.functions import ColumnOrName, as_column
 
@@ -17,10 +16,11 @@ NULL_FIELDS = ("", "NULL", "null", '"NULL"', '"null"')
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
-NUMBER_PATTERNS = {
-    LongType(): r"^ *[+-]?[0-9]+ *\z",
-    DoubleType(): r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z",
-}
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+# Any integer of up to this many digits fits into 64 bits.
+_SAFE_DIGITS = 18
 
 
 def split_record(record: ColumnOrName) -> Column:
@@ -48,12 +48,26 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def is_null_field(field: Column) -> Column:
+    """Whether the field stands for a missing value."""
+    return field.isin(*NULL_FIELDS)
+
+
 def field_value(field: Column) -> Column:
     """The field's text, or null if it stands for a missing value."""
-    return F.when(~field.isin(*NULL_FIELDS), unquote(field))
+    return F.when(~is_null_field(field), unquote(field))
+
+
+def is_integer_field(field: Column) -> Column:
+    """Whether the field holds a 64-bit integer."""
+    fits = (F.octet_length(field) <= _SAFE_DIGITS) | unquote(field).try_cast("bigint").isNotNull()
+    return _holds(field, _INTEGER) & fits
+
+
+def is_decimal_field(field: Column) -> Column:
+    """Whether the field holds a number, perhaps with a decimal point and an exponent."""
+    return _holds(field, _DECIMAL)
 
 
-def is_bad_number(value: Column, number_type: DataType) -> Column:
-    """Whether a field's value is present but no number of that type."""
-    readable = value.rlike(NUMBER_PATTERNS[number_type]) & value.try_cast(number_type).isNotNull()
-    return value.isNotNull() & ~readable
+def _holds(field: Column, number: str) -> Column:
+    return field.rlike(rf'^("?) *{number} *\1\z')

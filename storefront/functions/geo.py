@@ -30,3 +30,8 @@ def unit_vector(lat: ColumnOrName, lng: ColumnOrName) -> dict[str, Column]:
         "y": F.cos(lat_radians) * F.sin(lng_radians),
         "z": F.sin(lat_radians),
     }
+
+
+def place_of_vector() -> tuple[Column, Column]:
+    """The latitude and longitude that the vector in ``x``, ``y`` and ``z`` points to."""
+    return F.degrees(F.atan2("z", F.hypot("x", "y"))), F.degrees(F.atan2("y", "x"))

@@ -20,7 +20,13 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 def parse_time(text: ColumnOrName) -> Column:
     """The clock time as written, ignoring a zone suffix; null if the text names no real time."""
-    return F.regexp_extract(text, _TIME_TEXT, 1).try_cast("timestamp_ntz")
+    text = as_column(text)
+    # Nine in ten times end in +00:00, and cutting that off is far cheaper than the pattern.
+    usual = text.endswith("+00:00") & F.octet_length(text).isin(25, 32) & (text >= "1")
+    clock_time = F.when(usual, F.substring_index(text, "+", 1)).otherwise(
+        F.regexp_extract(text, _TIME_TEXT, 1)
+    )
+    return clock_time.try_cast("timestamp_ntz")
 
 
 def whole_seconds(time: ColumnOrName) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from storefront.analytics.customers import rfm_values
 from storefront.functions.money import from_cents, sum_or_zero
-from storefront.learning.fitting import fit_classifier, fit_regressor, with_probability
+from storefront.learning.fitting import fit_regressor, train_classifier, with_probability
 from storefront.models.sales import purchases
-from storefront.sources.scratch import materialize
+from storefront.sources.scratch import materialize, scratch_path
 
 REVENUE_FEATURES = ["recent_visits", "lasting_visits", "lasting_spend"]
 CHURN_FEATURES = ["recent_visits", "lasting_visits", "recency_days", "tenure_days"]
@@ -54,7 +54,9 @@ def _snapshot(buying_days: DataFrame, cut_off: date, until: date) -> DataFrame:
     )
 
 
-def _then_and_now(order_items: DataFrame, cut_off: date, until: date) -> tuple[DataFrame, DataFrame]:
+def _then_and_now(
+    order_items: DataFrame, cut_off: date, until: date
+) -> tuple[DataFrame, DataFrame]:
     days = _buying_days(order_items)
     horizon = until - cut_off
     return _snapshot(days, cut_off - horizon, cut_off), _snapshot(days, cut_off, until)
@@ -71,11 +73,12 @@ def predict_revenue(order_items: DataFrame, cut_off: date, until: date) -> DataF
 
 
 def predict_churn(order_items: DataFrame, cut_off: date, until: date) -> DataFrame:
-    """Each earlier buyer's chance of buying nothing from the cut-off to ``until``, and if they did."""
+    """Each earlier buyer's chance of buying nothing from the cut-off to ``until``, and the fact."""
     then, now = _then_and_now(order_items, cut_off, until)
     logs = {f"log_{name}": F.log1p(name) for name in CHURN_FEATURES}
-    model = fit_classifier(then.withColumns(logs), list(logs), F.col("churned"))
-    scored = with_probability(model, now.withColumns(logs), "churn_probability")
+    model_path = scratch_path(order_items.sparkSession)
+    train_classifier(then.withColumns(logs), list(logs), F.col("churned"), model_path)
+    scored = with_probability(now.withColumns(logs), model_path, "churn_probability")
     return scored.select("user_id", "recency_days", "churned", "churn_probability")
 
 

@@ -28,16 +28,26 @@ def _training_rows(
     return merged.unionByName(prior, allowMissingColumns=True)
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], label: Column) -> PipelineModel:
-    """Logistic regression on hashed features, so that missing and unseen values need no care."""
+def train_classifier(
+    examples: DataFrame, features: Sequence[str], label: Column, model_path: str
+) -> None:
+    """Fit a logistic regression and save it at a new path.
+
+    Features are hashed, so that missing and unseen values need no care.
+    """
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     pipeline = Pipeline(stages=[hasher, LogisticRegression(**_SETTINGS)])
-    return pipeline.fit(_training_rows(examples, features, label, F.lit(1.0)))
+    pipeline.fit(_training_rows(examples, features, label, F.lit(1.0))).save(model_path)
+
 
+def with_probability(rows: DataFrame, model_path: str, name: str) -> DataFrame:
+    """Add the probability that a saved classifier gives to each row's label being true.
 
-def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the probability that a classifier gives to each row's label being true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    A classifier that was just fitted cannot serve instead: it holds on to the session, which
+    Spark 4.1 fails to send to tasks once any query in it has used an ``Observation``.
+    """
+    scored = PipelineModel.load(model_path).transform(rows)
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
 def fit_regressor(

@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.analytics.journeys import SESSION, identified_timelines, is_action
 from storefront.functions.times import day_of
-from storefront.learning.fitting import fit_classifier, with_probability
+from storefront.learning.fitting import train_classifier, with_probability
 from storefront.models.sessions import session_id
 from storefront.models.staging import click_events, is_signed_in
 
@@ -19,8 +18,7 @@ def session_openings(raw_clickstream: DataFrame) -> DataFrame:
     """Each dated session with its start, the ``FEATURES`` of its first event and its outcome."""
     events = click_events(raw_clickstream, extra_keys=["traffic_source"])
     return (
-        identified_timelines(events)
-        .derive(signed_in=is_signed_in())
+        identified_timelines(events.withColumn("signed_in", is_signed_in()), *FEATURES)
         .rows()
         .groupBy(*SESSION)
         .agg(
@@ -37,9 +35,9 @@ def session_openings(raw_clickstream: DataFrame) -> DataFrame:
 def train(openings: DataFrame, cut_off: date, model_path: str) -> None:
     """Learn from the sessions that start before the cut-off, and save the model at a new path."""
     examples = openings.where(day_of("session_start") < cut_off)
-    fit_classifier(examples, FEATURES, F.col("purchased")).save(model_path)
+    train_classifier(examples, FEATURES, F.col("purchased"), model_path)
 
 
 def score(openings: DataFrame, model_path: str) -> DataFrame:
     """Add ``purchase_probability`` from a saved model."""
-    return with_probability(PipelineModel.load(model_path), openings, "purchase_probability")
+    return with_probability(openings, model_path, "purchase_probability")

@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions.money import to_cents
 from storefront.functions.times import day_of
-from storefront.learning.fitting import fit_classifier, with_probability
+from storefront.learning.fitting import train_classifier, with_probability
 from storefront.models.logistics import product_labels
 from storefront.models.sales import COMPLETE, RETURNED, is_returned
 from storefront.operators.skew import balanced_join
@@ -30,11 +29,11 @@ def _with_features(order_items: DataFrame, products: DataFrame) -> DataFrame:
 def train(order_items: DataFrame, products: DataFrame, cut_off: date, model_path: str) -> None:
     """Learn from the settled items ordered before the cut-off, and save the model at a new path."""
     examples = settled_items(order_items).where(day_of("created_at_ts") < cut_off)
-    fit_classifier(_with_features(examples, products), FEATURES, F.col("returned")).save(model_path)
+    train_classifier(_with_features(examples, products), FEATURES, F.col("returned"), model_path)
 
 
 def score(order_items: DataFrame, products: DataFrame, model_path: str) -> DataFrame:
     """Add ``return_probability`` from a saved model to items of any status."""
     items = _with_features(order_items, products)
-    scored = with_probability(PipelineModel.load(model_path), items, "return_probability")
+    scored = with_probability(items, model_path, "return_probability")
     return scored.select(*order_items.columns, "return_probability")

@@ -6,11 +6,13 @@ right, most jobs have one clear favourite, and it does not matter by how much th
 lose. So cost differences are cut off at a limit and jobs that then look alike are merged. Cutting
 only lowers costs, so a plan that uses no cut-off cost is optimal for the true costs too. Prices
 are found coarse to fine by solving such merged problems, with one aggregation per step.
+
+A job's ``profile`` is what the solver sees of it: its costs, or in a large problem the cut-off
+differences between them.
 """
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +27,9 @@ cloudpickle.register_pickle_by_value(transport)
 
 MAX_ROWS_PER_TASK = 20_000
 
+# Cost differences are cut off at this many units, and each refinement makes a unit this much finer.
 _CUT_OFF = 32
 _REFINEMENT = 8
-_PLAN_SCHEMA = (
-    "problem bigint, profile array<bigint>, source bigint, jobs_before bigint, quantity bigint, "
-    "slots_before bigint, price_changes array<bigint>"
-)
 
 
 def cheapest_assignment(
@@ -48,7 +47,8 @@ def cheapest_assignment(
     # A last source stands for being left unserved.
     jobs = jobs.withColumn("costs", F.array_append("costs", F.lit(0).cast("bigint")))
     demand, problems = _balanced_problems(jobs, supply)
-    prices = _find_prices(demand, problems.where(F.col("rows") > max_rows_per_task))
+    large_problems = problems.where(F.col("rows") > max_rows_per_task)
+    prices = None if large_problems.isEmpty() else _find_prices(demand, large_problems)
 
     def with_profile(rows: DataFrame) -> DataFrame:
         if prices is None:
@@ -87,10 +87,8 @@ def _balanced_problems(jobs: DataFrame, supply: DataFrame) -> tuple[DataFrame, D
     return demand.union(idle), problems
 
 
-def _find_prices(demand: DataFrame, problems: DataFrame) -> DataFrame | None:
+def _find_prices(demand: DataFrame, problems: DataFrame) -> DataFrame:
     """Prices under which the cut-off form of each problem has the true optimum."""
-    if problems.isEmpty():
-        return None
     demand = materialize(balanced_join(demand, problems, ["problem"], "left_semi"))
     # A source without capacity has no price and is nobody's favourite.
     start = F.transform("capacities", lambda capacity: F.when(capacity > 0, capacity * 0))
@@ -105,13 +103,17 @@ def _find_prices(demand: DataFrame, problems: DataFrame) -> DataFrame | None:
         settled = plan.where(F.get("profile", F.col("source").cast("int")) == _CUT_OFF).isEmpty()
         if settled and unit == 1:
             return prices
-        changes = plan.select("problem", "price_changes").distinct()
-        updated = F.zip_with("prices", "price_changes", lambda price, step: price + step * unit)
-        prices = materialize(prices.join(changes, "problem").select("problem", updated.alias("prices")))
+        prices = materialize(_changed_prices(prices, plan, unit))
         if settled:
             unit //= _REFINEMENT
 
 
+def _changed_prices(prices: DataFrame, plan: DataFrame, unit: int) -> DataFrame:
+    changes = plan.select("problem", "price_changes").distinct()
+    changed = F.zip_with("prices", "price_changes", lambda price, step: price + step * unit)
+    return prices.join(changes, "problem").select("problem", changed.alias("prices"))
+
+
 def _with_profile(rows: DataFrame, unit: int) -> DataFrame:
     """Add by how many units each source loses to the row's favourite; without prices, its costs."""
 
@@ -130,34 +132,10 @@ def _with_profile(rows: DataFrame, unit: int) -> DataFrame:
 def _solve(demand: DataFrame, problems: DataFrame) -> DataFrame:
     """One row for each run of a profile's jobs that goes to one source."""
     merged = demand.groupBy("problem", "profile").agg(F.sum("quantity").alias("quantity"))
-    solve_transport = transport.solve_transport
-
-    def solve(group: pa.Table) -> pa.Table:
-        # Sorted, so that a task that runs again picks the same one of equally cheap plans.
-        rows = sorted(zip(group["profile"].to_pylist(), group["quantity"].to_pylist()))
-        profiles, quantities = zip(*rows)
-        flows, prices = solve_transport(profiles, quantities, group["capacities"][0].as_py())
-        slots_taken = [0] * len(prices)
-        runs = []
-        for profile, flow in zip(profiles, flows):
-            for source in filter(flow.__getitem__, range(len(flow))):
-                runs.append(
-                    {
-                        "problem": group["problem"][0].as_py(),
-                        "profile": profile,
-                        "source": source,
-                        "jobs_before": sum(flow[:source]),
-                        "quantity": flow[source],
-                        "slots_before": slots_taken[source],
-                        "price_changes": prices,
-                    }
-                )
-                slots_taken[source] += flow[source]
-        return pa.Table.from_pylist(runs)
-
+    # Sorted by profile too, so that a task that runs again picks the same of equally cheap plans.
     return (
-        merged.repartition(shuffle_partitions(merged), "problem")
-        .join(problems.select("problem", "capacities"), "problem")
-        .groupBy("problem")
-        .applyInArrow(solve, _PLAN_SCHEMA)
+        merged.join(problems.select("problem", "capacities"), "problem")
+        .repartition(shuffle_partitions(merged), "problem")
+        .sortWithinPartitions("problem", "profile")
+        .mapInArrow(transport.solve_problems, transport.PLAN_SCHEMA)
     )

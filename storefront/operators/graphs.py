@@ -1,6 +1,6 @@
 """Connected components and PageRank as iterated joins."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.operators.skew import balanced_join, hot_key_test, is_small, salted_join
@@ -63,13 +63,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         # There is at most one inflow for each node, so the size of the nodes bounds theirs.
         lookup = F.broadcast(inflows) if few_nodes else inflows
         sent = (F.zeroifnull("inflow") + even_amount) * F.col("share") * damping
-        passed_on = Observation()
         inflows = checkpoint(
             salted_join(links, lookup, ["node"], "left", is_hub)
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(sent).alias("inflow"))
-            .observe(passed_on, F.sum("inflow").alias("total"))
         )
-        even_amount = (1 - (passed_on.get.get("total") or 0.0)) / node_count
+        even_amount = (1 - (inflows.select(F.sum("inflow")).first()[0] or 0.0)) / node_count
     score = F.zeroifnull("inflow") + even_amount
     return nodes.join(inflows, "node", "left").withColumn("score", score).drop("inflow")

@@ -1,53 +1,65 @@
-"""Assigning many points to the nearest of a few sites, without a join."""
+"""Finding the nearest site for each of many points, without a join."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-# Sites are written into the query as constants, so their number must stay modest.
-MAX_SITES = 2_000
+from storefront.sources.scratch import checkpoint
+
+# Tasks are sent at most this many sites at a time; more take further passes over the points.
+SITES_PER_PASS = 10_000
 
 # Distances that differ by no more than floating-point noise count as equal.
 _TIE_FACTOR = 1 + 1e-12
 
-Direction = tuple[float, float, float]
-
-
-def collect_sites(sites: DataFrame) -> list[Row]:
-    """The rows of a table of sites; fails before fetching more than ``MAX_SITES`` of them."""
-    rows = sites.take(MAX_SITES + 1)
-    if len(rows) > MAX_SITES:
-        raise ValueError(f"More than {MAX_SITES} sites")
-    return rows
 
+def with_nearest_site(
+    points: DataFrame, sites: DataFrame, sites_per_pass: int = SITES_PER_PASS
+) -> DataFrame:
+    """Add ``site``: the nearest row of ``sites`` as a struct, or null if there are no sites.
 
-def direction_of(lat: float, lng: float) -> Direction:
-    """The unit vector of a place, as ``functions.geo.unit_vector`` gives it for columns."""
-    lat, lng = math.radians(lat), math.radians(lng)
-    return math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat)
+    Both sides have a ``geo.unit_vector`` in ``x``, ``y`` and ``z``. Of equally near sites, the
+    one whose columns sort first wins.
+    """
+    site = F.struct(*sites.columns)
+    points = points.withColumns({"site": F.lit(None).cast(sites.schema), "_gap": F.lit(math.inf)})
+    while block := sites.orderBy(site).take(sites_per_pass):
+        as_json = json.dumps([row.asDict() for row in block])
+        candidates = F.from_json(F.lit(as_json), ArrayType(sites.schema))
+        points = (
+            points.withColumn("_found", _search(block)("x", "y", "z", "_gap"))
+            .withColumn("site", F.coalesce(F.get(candidates, "_found.index"), "site"))
+            .withColumn("_gap", F.col("_found.gap"))
+            .drop("_found")
+        )
+        if len(block) < sites_per_pass:
+            break
+        points, sites = checkpoint(points), sites.where(site > F.element_at(candidates, -1))
+    return points.drop("_gap")
 
 
-def place_of(direction: Direction) -> tuple[float, float]:
-    """The latitude and longitude that a vector points to."""
-    x, y, z = direction
-    return math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
+def _search(sites: Sequence[Row]) -> Callable[..., Column]:
+    """A function that gives the ``index`` of the site that best beats a point's ``gap``, or -1.
 
+    A gap is the squared length of the straight line through the Earth, which ranks like the
+    great circle and needs no trigonometry.
+    """
+    vectors = np.array([(site.x, site.y, site.z) for site in sites])
 
-def with_nearest_site(points: DataFrame, sites: Sequence[Direction]) -> DataFrame:
-    """Add ``site`` to unit vectors ``x``, ``y``, ``z``: the index of the first nearest site.
+    @F.arrow_udf("index int, gap double")
+    def search(x: pa.Array, y: pa.Array, z: pa.Array, gap: pa.Array) -> pa.Array:
+        points, least = np.array([x, y, z]), np.array(gap)
+        indexes = np.full(len(least), -1, dtype=np.int32)
+        for index, vector in enumerate(vectors):
+            gaps = np.square(points - vector[:, None]).sum(axis=0)
+            nearer = gaps * _TIE_FACTOR < least
+            indexes[nearer], least[nearer] = index, gaps[nearer]
+        return pa.StructArray.from_arrays([indexes, least], ["index", "gap"])
 
-    Straight lines through the Earth rank like great circles and need no trigonometry.
-    """
-    squared_lengths = [
-        " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip("xyz", site))
-        for site in sites
-    ]
-    choices = [f"if(_gaps[{index}] <= _least, {index}, NULL)" for index in range(len(sites))]
-    return (
-        points.withColumn("_gaps", F.expr(f"array({', '.join(squared_lengths)})"))
-        .withColumn("_least", F.array_min("_gaps") * _TIE_FACTOR)
-        .withColumn("site", F.expr(f"coalesce({', '.join([*choices, 'int(NULL)'])})"))
-        .drop("_gaps", "_least")
-    )
+    return search

@@ -14,14 +14,20 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storefront.operators.skew import hot_key_test, is_small, shuffle_partitions
-from storefront.sources.scratch import materialize
+from storefront.sources.scratch import checkpoint, materialize
 
 _SLICE, _POSITION = "_slice", "_position"
 
 
 @dataclass(frozen=True)
 class _Splittable:
-    """A window function, with the steps that put its result together from slices."""
+    """A window function, with the steps that put its result together from slices.
+
+    ``over_rows`` is the function itself, applied to a whole group or to one slice.
+    ``summarize_slice`` reduces a slice to what the other slices need to know of it.
+    ``over_slices`` turns those summaries into the value that is carried into each slice.
+    ``combine`` makes a row's result from its result within the slice and the carried value.
+    """
 
     over_rows: Callable[[Column, WindowSpec], Column]
     summarize_slice: Callable[[Column, Column], Column]
@@ -160,29 +166,35 @@ class OrderedGroups:
         self, function: _Splittable, values: Mapping[str, Column], backwards: bool
     ) -> DataFrame:
         slice_key = [*self.keys, _SLICE]
-        position = -F.col(_POSITION) if backwards else F.col(_POSITION)
-        summaries = self.sliced.groupBy(*slice_key).agg(
-            *(function.summarize_slice(values[name], position).alias(name) for name in values)
-        )
-        across = _window(self.keys, [_SLICE], backwards)
-        carried = [function.over_slices(F.col(name), across).alias(name) for name in values]
-        carries = summaries.select(F.struct(*slice_key, *carried).alias("_carry"))
-
         rows = self.sliced
         if not self.slices_shuffled:
             rows = rows.repartitionById(shuffle_partitions(rows), _SLICE)
-        carry = F.col("_carry")
         within = _window(slice_key, [_POSITION], backwards)
         own = {name: function.over_rows(value, within) for name, value in values.items()}
+        carry = F.col("_carry")
         same_slice = [F.col(name).eqNullSafe(carry[name]) for name in slice_key]
         # Slices and hot keys each number at most the shuffle partitions, which bounds the carries.
         return (
             rows.withColumns(own)
-            .join(F.broadcast(carries), same_slice, "left")
+            .join(F.broadcast(self._carries(function, values, backwards)), same_slice, "left")
             .withColumns({name: function.combine(F.col(name), carry[name]) for name in values})
             .drop("_carry")
         )
 
+    def _carries(
+        self, function: _Splittable, values: Mapping[str, Column], backwards: bool
+    ) -> DataFrame:
+        """One struct ``_carry`` per slice of a hot group: its key and the values carried into it."""
+        slice_key = [*self.keys, _SLICE]
+        position = -F.col(_POSITION) if backwards else F.col(_POSITION)
+        summaries = self.sliced.groupBy(*slice_key).agg(
+            *(function.summarize_slice(values[name], position).alias(name) for name in values)
+        )
+        across = _window(self.keys, [_SLICE], backwards)
+        carried = [function.over_slices(F.col(name), across).alias(name) for name in values]
+        # Without the checkpoint, each added column would double the plan of those before it.
+        return checkpoint(summaries.select(F.struct(*slice_key, *carried).alias("_carry")))
+
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1, however large it is."""

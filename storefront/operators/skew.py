@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.storefront.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 50_000
+DEFAULT_MIN_HOT_ROWS = 100_000
 
 # The sample is dense enough to hold about this many rows of the smallest hot key.
 _SAMPLED_ROWS_PER_HOT_KEY = 100

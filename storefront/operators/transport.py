@@ -1,7 +1,50 @@
-"""The solver that one task runs on one transportation problem of bounded size."""
+"""The part of ``assignment`` that runs within a task: transportation problems of bounded size."""
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+
+PLAN_SCHEMA = (
+    "problem bigint, profile array<bigint>, source bigint, jobs_before bigint, quantity bigint, "
+    "slots_before bigint, price_changes array<bigint>"
+)
+
+_RUNS_PER_BATCH = 10_000
+
+# One step of a path: a row, the source it leaves and the source it goes to.
+_Move = tuple[int, int, int]
+
+
+def solve_problems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows sorted by ``problem`` into rows of ``PLAN_SCHEMA``, one problem at a time."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    problems = groupby(rows, itemgetter("problem"))
+    runs = (run for _, profiles in problems for run in _plan(list(profiles)))
+    while batch := list(islice(runs, _RUNS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(batch)
+
+
+def _plan(rows: list[dict]) -> Iterator[dict]:
+    costs, quantities = [row["profile"] for row in rows], [row["quantity"] for row in rows]
+    flows, prices = solve_transport(costs, quantities, rows[0]["capacities"])
+    slots_taken = [0] * len(prices)
+    for row, flow in zip(rows, flows):
+        for source, quantity in enumerate(flow):
+            if quantity:
+                yield {
+                    "problem": row["problem"],
+                    "profile": row["profile"],
+                    "source": source,
+                    "jobs_before": sum(flow[:source]),
+                    "quantity": quantity,
+                    "slots_before": slots_taken[source],
+                    "price_changes": prices,
+                }
+                slots_taken[source] += quantity
 
 
 def solve_transport(
@@ -13,47 +56,64 @@ def solve_transport(
     only its cheapest sources. Rows start at their cheapest source; overloads are then pushed along
     shortest paths between sources, where a step moves the row that minds it least.
     """
-    sources = [source for source, capacity in enumerate(capacities) if capacity]
-    flows = [[0] * len(capacities) for _ in costs]
-    overload = [-capacity for capacity in capacities]
-    prices = [0] * len(capacities)
-    moves = defaultdict(list)
-
-    def add(row: int, source: int, amount: int) -> None:
-        if not flows[row][source]:
-            for other in sources:
-                heappush(moves[source, other], (costs[row][other] - costs[row][source], row))
-        flows[row][source] += amount
-        overload[source] += amount
-
-    def cheapest_move(source: int, other: int) -> tuple[int, int]:
-        heap = moves[source, other]
-        while not flows[heap[0][1]][source]:
+    plan = _Flows(costs, capacities)
+    for row, quantity in enumerate(quantities):
+        plan.add(row, min(plan.sources, key=costs[row].__getitem__), quantity)
+    while any(plan.overload):
+        plan.push(plan.cheapest_relief())
+    return plan.flows, plan.prices
+
+
+class _Flows:
+    """A plan in the making, whose sources may still be overloaded."""
+
+    def __init__(self, costs: list[list[int]], capacities: list[int]):
+        self.costs = costs
+        self.sources = [source for source, capacity in enumerate(capacities) if capacity]
+        self.flows = [[0] * len(capacities) for _ in costs]
+        self.overload = [-capacity for capacity in capacities]
+        self.prices = [0] * len(capacities)
+        # For two sources: a heap of the first one's rows, by what going to the second would add.
+        self.moves = defaultdict(list)
+
+    def add(self, row: int, source: int, amount: int) -> None:
+        if not self.flows[row][source]:
+            costs = self.costs[row]
+            for other in self.sources:
+                heappush(self.moves[source, other], (costs[other] - costs[source], row))
+        self.flows[row][source] += amount
+        self.overload[source] += amount
+
+    def cheapest_move(self, source: int, other: int) -> tuple[int, int]:
+        heap = self.moves[source, other]
+        while not self.flows[heap[0][1]][source]:
             heappop(heap)
         return heap[0]
 
-    for row, quantity in enumerate(quantities):
-        add(row, min(sources, key=costs[row].__getitem__), quantity)
-
-    while queue := [(0, source, ()) for source in sources if overload[source] > 0]:
+    def cheapest_relief(self) -> tuple[_Move, ...]:
+        """Dijkstra's search from the overloaded sources to one with room; updates the prices."""
+        queue = [(0, source, ()) for source in self.sources if self.overload[source] > 0]
         reached = {}
         while True:
             distance, source, path = heappop(queue)
+            if self.overload[source] < 0:
+                break
             if source in reached:
                 continue
             reached[source] = distance
-            if overload[source] < 0:
-                break
-            for other in sources:
+            for other in self.sources:
                 if other not in reached:
-                    extra, row = cheapest_move(source, other)
-                    further = distance + extra + prices[other] - prices[source]
+                    extra, row = self.cheapest_move(source, other)
+                    further = distance + extra + self.prices[other] - self.prices[source]
                     heappush(queue, (further, other, (*path, (row, source, other))))
         for nearer, nearer_distance in reached.items():
-            prices[nearer] += distance - nearer_distance
-        movable = min(flows[row][start] for row, start, _ in path)
-        amount = min(movable, overload[path[0][1]], -overload[source])
+            self.prices[nearer] += distance - nearer_distance
+        return path
+
+    def push(self, path: tuple[_Move, ...]) -> None:
+        movable = min(self.flows[row][start] for row, start, _ in path)
+        first_source, last_source = path[0][1], path[-1][2]
+        amount = min(movable, self.overload[first_source], -self.overload[last_source])
         for row, start, end in path:
-            add(row, start, -amount)
-            add(row, end, amount)
-    return flows, prices
+            self.add(row, start, -amount)
+            self.add(row, end, amount)

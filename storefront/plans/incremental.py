@@ -7,6 +7,7 @@ Whenever a job stops, the next run therefore knows exactly what is still to be a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.functions.csv_fields import field_value, split_record
 from storefront.models.sales import fct_revenue_performance, report_date
 from storefront.models.sessions import SESSION_COLUMNS, fct_clickstream_sessions, sessionize
 from storefront.models.staging import click_events, stg_order_items
@@ -29,8 +30,9 @@ def upsert_order_items(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     Rejected records and those without an id are quarantined. Returns each changed ``id`` with its
     ``merge_action``, 'replaced' or 'inserted'.
     """
-    lacks_id = landing.is_accepted() & F.get("values", 0).isNull()
-    checked = landing.stage_records(
+    item_id = field_value(F.get(split_record("record_text"), 0))
+    lacks_id = landing.is_accepted() & item_id.isNull()
+    checked = materialize(
         landing.check_records(records, ["order_items"]).withColumn(
             "reason", F.when(lacks_id, "missing_id").otherwise(F.col("reason"))
         )

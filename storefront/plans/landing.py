@@ -4,52 +4,72 @@ Fields are bound to the declared columns by position, whatever a header says. A
 if it has the wrong number of fields or a number that cannot be read; the load goes on.
 """
 
+import json
 from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions.csv_fields import NUMBER_PATTERNS, field_value, is_bad_number, split_record
+from storefront.functions import csv_fields
 from storefront.plans.parallel import run_together
 from storefront.sources.csv_files import is_header, read_csv_records, with_dataset
-from storefront.sources.schemas import DATASETS, landing_table
+from storefront.sources.schemas import DATASETS, INTEGER, TEXT, landing_table
 from storefront.sources.scratch import materialize
 from storefront.sources.warehouse import Warehouse
 
 CSV_QUARANTINE = "csv_quarantine"
 
 
-def _first_bad_number(dataset: str) -> Column:
-    return F.coalesce(
-        *(
-            F.when(is_bad_number(F.get("values", position), column.dataType), column.name)
-            for position, column in enumerate(DATASETS[dataset])
-            if column.dataType in NUMBER_PATTERNS
-        )
+def _declared_layout() -> Column:
+    """The ``width`` of the record's dataset, and its ``numbers``: the numeric columns in order."""
+    layouts = {
+        dataset: {
+            "width": len(schema),
+            "numbers": [
+                {"position": position, "name": column.name, "whole": column.dataType == INTEGER}
+                for position, column in enumerate(schema)
+                if column.dataType != TEXT
+            ],
+        }
+        for dataset, schema in DATASETS.items()
+    }
+    number = "struct<position int, name string, whole boolean>"
+    by_dataset = f"map<string, struct<width int, numbers array<{number}>>>"
+    return F.from_json(F.lit(json.dumps(layouts)), by_dataset)[F.col("dataset")]
+
+
+def _is_bad_number(column: Column) -> Column:
+    field = F.get("fields", column["position"])
+    readable = F.when(column["whole"], csv_fields.is_integer_field(field)).otherwise(
+        csv_fields.is_decimal_field(field)
     )
+    return ~readable & ~csv_fields.is_null_field(field)
 
 
 def check_records(records: DataFrame, datasets: Iterable[str] = DATASETS) -> DataFrame:
-    """Split the datasets' records into ``values`` and give the bad ones a ``reason``."""
-    datasets = list(datasets)
-
-    def by_dataset(value_for) -> Column:
-        return F.coalesce(*(F.when(F.col("dataset") == name, value_for(name)) for name in datasets))
-
-    complete = F.size("values") == by_dataset(lambda name: len(DATASETS[name]))
+    """The datasets' records with their ``dataset`` and their number of ``null_fields``.
+
+    A bad record has a ``reason``, 'field_count' or 'bad_number'. The latter comes with the
+    ``column_name`` of the first number that cannot be read.
+    """
+    layout = _declared_layout()
+    complete = F.size("fields") == layout["width"]
+    first_bad_number = F.get(F.filter(layout["numbers"], _is_bad_number), 0)["name"]
     reason = (
         F.when(is_header(), None)
         .when(~complete, "field_count")
         .when(F.col("column_name").isNotNull(), "bad_number")
     )
-    # The generator keeps later filters from being pushed down, each with its own copy of the split.
-    split_once = F.explode(F.array(F.transform(split_record("record_text"), field_value)))
+    # Filters are not pushed through a generator, where each would split the record anew.
+    split_once = F.explode(F.array(csv_fields.split_record("record_text")))
     return (
         with_dataset(records, datasets)
-        .withColumn("values", split_once)
-        .withColumn("column_name", F.when(complete, by_dataset(_first_bad_number)))
+        .withColumn("fields", split_once)
+        .withColumn("column_name", F.when(complete, first_bad_number))
         .withColumn("reason", reason)
+        .withColumn("null_fields", F.size(F.filter("fields", csv_fields.is_null_field)))
+        .drop("fields")
     )
 
 
@@ -60,12 +80,13 @@ def is_accepted() -> Column:
 
 def typed_rows(checked: DataFrame, dataset: str, *extra_columns: str) -> DataFrame:
     """A dataset's accepted records, with its declared columns and types."""
+    values = F.transform(csv_fields.split_record("record_text"), csv_fields.field_value)
     columns = (
-        F.get("values", position).cast(column.dataType).alias(column.name)
+        f"CAST(texts[{position}] AS {column.dataType.simpleString()}) AS {column.name}"
         for position, column in enumerate(DATASETS[dataset])
     )
     accepted = checked.where((F.col("dataset") == dataset) & is_accepted())
-    return accepted.select(*columns, *extra_columns)
+    return accepted.withColumn("texts", values).selectExpr(*columns, *extra_columns)
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
@@ -77,21 +98,17 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 
 def file_report(checked: DataFrame) -> DataFrame:
     """Per file: the records read, loaded and rejected, and the null values among those loaded."""
-    nulls = F.size("values") - F.size(F.array_compact("values"))
     return checked.groupBy("file_path", "dataset").agg(
         F.count_if(~is_header()).alias("rows_parsed"),
         F.count_if(is_accepted()).alias("rows_loaded"),
         F.count("reason").alias("rows_rejected"),
-        F.sum(F.when(is_accepted(), nulls).otherwise(0)).alias("null_fields"),
+        F.sum(F.when(is_accepted(), F.col("null_fields")).otherwise(0)).alias("null_fields"),
     )
 
 
-def stage_records(checked: DataFrame) -> DataFrame:
-    """Store checked records for the several writes that follow; only rejects need their text."""
-    return materialize(checked.withColumn("record_text", F.when(~is_accepted(), F.col("record_text"))))
-
-
-def quarantine(checked: DataFrame, warehouse: Warehouse, datasets: Iterable[str] = DATASETS) -> DataFrame:
+def quarantine(
+    checked: DataFrame, warehouse: Warehouse, datasets: Iterable[str] = DATASETS
+) -> DataFrame:
     """Replace the quarantined records of these datasets, and return the whole quarantine."""
     table = warehouse.table(CSV_QUARANTINE)
     rejected = rejected_records(checked)
@@ -105,7 +122,7 @@ def load_records(
 ) -> DataFrame:
     """Replace the datasets' landing tables and quarantined records; returns the file report."""
     datasets = list(datasets)
-    checked = stage_records(check_records(records, datasets))
+    checked = materialize(check_records(records, datasets), partition_by="dataset")
 
     def land(dataset: str) -> None:
         warehouse.table(landing_table(dataset)).overwrite(typed_rows(checked, dataset))

@@ -26,31 +26,41 @@ TYPE_BITS = {
 }
 
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
-_INTEGER = rf"^[+-]?{_DIGITS}$"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
-_FLOAT = rf"(?i)^[+-]?(?:{_DECIMAL}|inf|infinity)$"
 _YEAR = r"(?!0000)\d{4}"
-_DASHED_DATE = rf"^{_YEAR}-\d\d?-\d\d?"
-_DATETIME = rf"{_DASHED_DATE}[ T]\d\d?:\d\d?:\d\d?(?:\.\d{{1,6}})?$"
-_SLASHED_DATE = rf"^(\d\d?)/(\d\d?)/({_YEAR})$"
+
+# How the values of each type are written.
+_NULL = f"(?i:{'|'.join(NULL_WORDS)})"
+_BOOLEAN = "(?i:true|false)"
+_INTEGER = rf"[+-]?{_DIGITS}"
+_FLOAT = rf"[+-]?(?i:{_DECIMAL}|inf|infinity)"
+_DASHED_DATE = rf"{_YEAR}-\d\d?-\d\d?"
+_SLASHED_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"
+_DATETIME = rf"{_DASHED_DATE}[ T]\d\d?:\d\d?:\d\d?(?:\.\d{{1,6}})?"
 
 
 def _value_bits(text: Column) -> Column:
     """The bits of the narrowest type that a trimmed value has."""
 
+    def looks_like(*forms: str) -> Column:
+        return text.rlike(rf"^(?:{'|'.join(forms)})\z")
+
     def exists(moment: Column) -> Column:
         return moment.try_cast("timestamp_ntz").isNotNull()
 
     day_first = F.regexp_replace(text, _SLASHED_DATE, "$3-$2-$1")
     month_first = F.regexp_replace(text, _SLASHED_DATE, "$3-$1-$2")
-    slashed_date = text.rlike(_SLASHED_DATE) & (exists(day_first) | exists(month_first))
+    slashed_date = looks_like(_SLASHED_DATE) & (exists(day_first) | exists(month_first))
+    # Most values are integers or plain text, so these two are settled first.
+    other_type = looks_like(_NULL, _BOOLEAN, _FLOAT, _DATETIME, _DASHED_DATE, _SLASHED_DATE)
     return (
-        F.when(text.rlike(_INTEGER), TYPE_BITS["integer"])
-        .when(text.rlike(f"(?i)^(?:{'|'.join(NULL_WORDS)})$"), TYPE_BITS["null"])
-        .when(text.rlike("(?i)^(?:true|false)$"), TYPE_BITS["boolean"])
-        .when(text.rlike(_FLOAT), TYPE_BITS["float"])
-        .when(text.rlike(_DATETIME) & exists(text), TYPE_BITS["datetime"])
-        .when(text.rlike(f"{_DASHED_DATE}$") & exists(text) | slashed_date, TYPE_BITS["date"])
+        F.when(looks_like(_INTEGER), TYPE_BITS["integer"])
+        .when(~other_type, TYPE_BITS["string"])
+        .when(looks_like(_NULL), TYPE_BITS["null"])
+        .when(looks_like(_FLOAT), TYPE_BITS["float"])
+        .when(looks_like(_BOOLEAN), TYPE_BITS["boolean"])
+        .when(looks_like(_DATETIME) & exists(text), TYPE_BITS["datetime"])
+        .when(looks_like(_DASHED_DATE) & exists(text) | slashed_date, TYPE_BITS["date"])
         .otherwise(TYPE_BITS["string"])
     )
 

@@ -60,11 +60,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several readers, who then know their size and can prune columns."""
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute rows once for several readers, who then know their size and can prune columns.
+
+    With ``partition_by``, a reader who filters on that column reads only the files it needs.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ from datetime import date
 
 import numpy as np
 
-from storefront.analytics import queries, stock, traffic
+from storefront.analytics import allocation, queries, traffic
 from storefront.functions.geo import EARTH_RADIUS_KM
 from storefront.models.catalog import Models
 from storefront.specs import specification
@@ -132,8 +132,8 @@ def test_stock_allocation_is_feasible_and_cheapest(spark, warehouse, tmp_path, a
         expected.append((product, len(users), sum(stocked), min(len(users), sum(stocked)), cost / 100))
 
     inputs = Models.from_folder(spark, data_dir).inputs_of("shipments")
-    assert_same_rows(rows_of(stock.allocate_stock(*inputs, warehouse).summary), expected)
-    plan = rows_of(warehouse.read(stock.ALLOCATION_PLAN))
+    assert_same_rows(rows_of(allocation.allocate_stock(*inputs, warehouse).summary), expected)
+    plan = rows_of(warehouse.read(allocation.ALLOCATION_PLAN))
     assert len({row[1] for row in plan}) == len({row[2] for row in plan}) == len(plan)
     for product, item, unit, center, cost in plan:
         assert units[unit] == (product, center) and items[item][0] == product

@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from storefront.learning import propensity, queries, returns
 from storefront.models.catalog import Models
@@ -59,6 +61,11 @@ def test_churn_is_predicted(spark, data_dir):
     assert area_under_roc(rows.churned, rows.churn_probability) >= 0.78
 
 
+def test_a_classifier_works_after_an_observed_query(spark, data_root):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert queries.churn_prediction(spark, str(data_root / "sf0.001")).collect()
+
+
 def test_purchases_are_predicted_from_first_events(spark, data_dir):
     result = queries.session_purchase_propensity(spark, data_dir)
     rows = checked(result, data_dir, "session_outcomes")

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storefront.operators import nearest
+from storefront.functions.geo import unit_vector
 from storefront.operators.assignment import cheapest_assignment
 from storefront.operators.cooccurrence import repeated_pairs
 from storefront.operators.graphs import connected_components, page_rank
+from storefront.operators.nearest import with_nearest_site
 from storefront.operators.ordered import OrderedGroups
 from storefront.operators.ranking import exact_percentiles
 from storefront.operators.skew import balanced_join, hot_key_test
@@ -205,8 +206,12 @@ def test_assignment_is_optimal_with_and_without_prices(spark, max_rows_per_task)
         assert spent == least_cost(costs[problem], supply[problem])
 
 
-def test_equally_near_sites_go_to_the_first(spark):
-    sites = [nearest.direction_of(47.3, lng) for lng in (30.0, 12.1, 10.1, 12.1)]
-    points = [nearest.direction_of(46.0, lng) for lng in (11.1, 10.0, 13.0)]
-    result = nearest.with_nearest_site(frame(spark, "x double, y double, z double", points), sites)
-    assert rows_of(result, "site") == [(1,), (2,), (1,)]
+@pytest.mark.parametrize("sites_per_pass", [1, 1000])
+def test_equally_near_sites_go_to_the_first(spark, sites_per_pass):
+    def along(lat, longitudes):
+        places = frame(spark, "id int, lng double", enumerate(longitudes))
+        return places.withColumns(unit_vector(F.lit(lat), "lng"))
+
+    sites, points = along(47.3, (30.0, 12.1, 10.1, 12.1)), along(46.0, (11.1, 10.0, 13.0))
+    result = with_nearest_site(points, sites, sites_per_pass).orderBy("id")
+    assert rows_of(result, "site.id") == [(1,), (2,), (1,)]
