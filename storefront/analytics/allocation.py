@@ -59,6 +59,7 @@ def _with_row_ids(rows: DataFrame) -> DataFrame:
 
 
 def _waiting_items(order_items: DataFrame, users: DataFrame) -> DataFrame:
+    """The items in processing whose product and buyer's location are known."""
     is_waiting = (F.col("item_status") == PROCESSING) & F.col("product_id").isNotNull()
     items = order_items.where(is_waiting).select("product_id", "order_item_id", "user_id")
     homes = located(users, "user_id", "user_lat", "user_lng")
@@ -66,6 +67,7 @@ def _waiting_items(order_items: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _free_units(inventory: DataFrame, centers: DataFrame) -> DataFrame:
+    """The unsold units whose product and center's location are known."""
     units = inventory.where("sold_at IS NULL AND product_id IS NOT NULL").select(
         "product_id", "dc_id", "inventory_item_id", "created_at"
     )
@@ -108,6 +110,7 @@ def _choose_centers(waiting: DataFrame, free: DataFrame, tariff: Tariff) -> Data
 
 
 def _summary(waiting: DataFrame, free: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per awaited product: its waiting items and free units, and what the plan does with them."""
     entries = (
         waiting.select("product_id", F.lit(True).alias("is_item"))
         .union(free.select("product_id", F.lit(False)))

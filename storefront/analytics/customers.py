@@ -4,7 +4,7 @@ Windows over one customer run on daily or monthly totals, so the calendar bounds
 items that customer has bought.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions.money import from_cents, sum_or_zero, to_cents
@@ -12,6 +12,7 @@ from storefront.functions.text import id_from_text
 from storefront.functions.times import month_of
 from storefront.models.customers import value_segment
 from storefront.models.sales import is_kept, is_returned, purchases
+from storefront.models.sessions import SESSION_ORDER, sessionize
 from storefront.operators.ranking import percentile_of_distribution, value_distribution
 from storefront.sources.scratch import materialize
 
@@ -19,9 +20,14 @@ SCORE_LEVELS = 5
 
 
 def customer_profiles(
-    users: DataFrame, orders: DataFrame, order_items: DataFrame, sessionized: DataFrame
+    users: DataFrame, orders: DataFrame, order_items: DataFrame, events: DataFrame
 ) -> DataFrame:
-    """One row per account with its orders, value, returns and browsing."""
+    """One row per account with its orders, value, returns and browsing.
+
+    Each source is reduced to one row per account before they are joined. Sessions are formed from
+    all click ``events``, because anonymous ones can hold a customer's session together.
+    """
+    sessionized = sessionize(events.select("raw_session_id", *SESSION_ORDER, "user_id"))
     ordering = orders.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders_placed"))
     spending = order_items.groupBy("user_id").agg(
         F.sum(F.when(is_kept(), to_cents("sale_price"))).alias("cents"),
@@ -91,15 +97,25 @@ def rfm_scores(order_items: DataFrame) -> DataFrame:
         "m_score": F.col("monetary"),
     }
     values = buyers.select(*(merit.cast("double").alias(name) for name, merit in merits.items()))
-    distribution = value_distribution(values.unpivot([], None, "name", "merit"), ["name"], "merit")
-    score = F.expr(f"1 + {SCORE_LEVELS} * below div total").alias("score")
-    thresholds = distribution.groupBy("name", score).agg(F.min("merit").alias("least")).collect()
+    by_score = values.unpivot([], None, "score_name", "merit")
+    level = F.expr(f"1 + {SCORE_LEVELS} * below div total").alias("level")
+    # There is at most one threshold for each level of each score.
+    thresholds = (
+        value_distribution(by_score, ["score_name"], "merit")
+        .groupBy("score_name", level)
+        .agg(F.min("merit").alias("least_merit"))
+        .collect()
+    )
 
-    def scored(name: str):
-        earned = [F.when(merits[name] >= t.least, t.score) for t in thresholds if t["name"] == name]
-        return F.array_max(F.array(F.lit(1), *earned))
+    def highest_level(name: str) -> Column:
+        reached = (
+            F.when(merits[name] >= threshold.least_merit, threshold.level)
+            for threshold in thresholds
+            if threshold.score_name == name
+        )
+        return F.array_max(F.array(F.lit(1), *reached))
 
-    return buyers.withColumns({name: scored(name) for name in merits})
+    return buyers.withColumns({name: highest_level(name) for name in merits})
 
 
 def cohort_retention(order_items: DataFrame) -> DataFrame:

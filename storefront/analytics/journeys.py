@@ -1,58 +1,24 @@
-"""What visitors do within their sessions.
+"""What each browsing session was, and how far it got towards a purchase.
 
-Every report takes click events and leaves out those without a raw session id. Whatever depends on
-the order of events is added to the visitors' timelines, which shares the one sort that
-sessionizing needs and holds for a session of any length; the rest is aggregation.
+Every report takes click events and leaves out those without a raw session id.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions.text import id_from_text, page_path
+from storefront.analytics.timelines import (
+    SESSION,
+    identified_timelines,
+    is_action,
+    with_last_in_session,
+)
+from storefront.functions.text import id_from_text
 from storefront.functions.times import day_of, whole_seconds
-from storefront.models.sessions import SESSION_ORDER, session_id, visitor_timelines
+from storefront.models.sessions import session_id
 from storefront.models.staging import ANONYMOUS, is_signed_in
-from storefront.operators.graphs import page_rank
-from storefront.operators.ordered import OrderedGroups
 from storefront.operators.skew import balanced_join
 from storefront.sources.scratch import materialize
 
-SESSION = ("raw_session_id", "session_no")
-
-# How the two ends of a session and a missing action are written in transitions and paths.
-START, EXIT, NO_ACTION = "(start)", "(exit)", "(none)"
-
-# Paths are put together from pieces that each cover at most this many events.
-PATH_PIECE_EVENTS = 10_000
-
-
-def identified_timelines(events: DataFrame, *columns: Column | str) -> OrderedGroups:
-    """The timelines of the visitors that have a raw session id, carrying the given columns."""
-    identified = events.where(F.col("raw_session_id").isNotNull())
-    return visitor_timelines(identified.select("raw_session_id", *SESSION_ORDER, *columns))
-
-
-def is_action(action: str) -> Column:
-    """Whether an event is exactly this action."""
-    return F.col("event_action").eqNullSafe(action)
-
-
-def _last(value: str, condition: Column) -> Column:
-    """Aggregate: the value in the last event of a session that meets the condition."""
-    return F.max_by(value, F.when(condition, F.col("event_no")))
-
-
-def _session_user() -> Column:
-    return F.coalesce(_last("user_id", is_signed_in()), F.lit(ANONYMOUS)).alias("user_id")
-
-
-def _with_last_in_session(timelines: OrderedGroups, name: str, value: Column) -> DataFrame:
-    """Add the nearest non-null value among the earlier events of the same session."""
-    tagged = F.when(value.isNotNull(), F.struct("session_no", value.alias("value")))
-    found = F.col(name)
-    in_session = F.when(found["session_no"] == F.col("session_no"), found["value"])
-    return timelines.last_known(**{name: tagged}).rows().withColumn(name, in_session)
-
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Each session's length, entry and exit page, last signed-in user and whether it bought."""
@@ -77,9 +43,13 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 
 def session_funnel(events: DataFrame) -> DataFrame:
-    """Per day: the sessions that go from a product view to the cart to a purchase, in order."""
+    """Per day: the sessions that go from a product view to the cart to a purchase.
+
+    The steps must come in that order, though other events may lie between them. A session counts
+    on the day it starts.
+    """
     timelines = identified_timelines(events, "event_action")
-    steps = _with_last_in_session(timelines, "after_view", F.when(is_action("product"), True))
+    steps = with_last_in_session(timelines, "after_view", F.when(is_action("product"), True))
     event_no = F.col("event_no")
     sessions = steps.groupBy(*SESSION).agg(
         day_of(F.min("event_ts")).alias("session_date"),
@@ -97,10 +67,14 @@ def session_funnel(events: DataFrame) -> DataFrame:
 
 
 def abandoned_carts(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Sessions with no purchase after their last cart, the product seen before it, and an email."""
+    """The sessions with no purchase after their last cart event, for sending reminders.
+
+    Each comes with the product page seen last before that event and, if a known user was signed
+    in, one email address of theirs.
+    """
     view = F.when(is_action("product"), F.struct("page_url"))
     timelines = identified_timelines(events, "event_action", "page_url", "user_id")
-    steps = _with_last_in_session(timelines, "view", view)
+    steps = with_last_in_session(timelines, "view", view)
     sessions = steps.groupBy(*SESSION).agg(
         _last("event_ts", is_action("cart")).alias("cart_ts"),
         _last("view.page_url", is_action("cart")).alias("product_page"),
@@ -117,109 +91,11 @@ def abandoned_carts(events: DataFrame, users: DataFrame) -> DataFrame:
     return balanced_join(accounts, emails, ["account"], "left").drop("account")
 
 
-def _actions(events: DataFrame) -> DataFrame:
-    """Events with their ``action`` and the ``previous_action``, null at a session's start."""
-    previous = F.when(F.col("is_new_session_flag") == 0, F.col("previous_action"))
-    return (
-        identified_timelines(events, F.coalesce("event_action", F.lit(NO_ACTION)).alias("action"))
-        .previous(previous_action=F.col("action"))
-        .derive(previous_action=previous)
-        .rows()
-    )
-
-
-def journey_transitions(events: DataFrame) -> DataFrame:
-    """How often each action follows each other one, with entries and exits, and its share."""
-    previous, action, count = F.col("previous_action"), F.col("action"), F.col("count")
-
-    def transition(source: Column, target: Column, number: Column) -> Column:
-        return F.struct(source.alias("from_action"), target.alias("to_action"), number.alias("n"))
-
-    # Every event counts as an exit, and an event that follows it takes that exit back.
-    counted = F.array(
-        transition(F.coalesce(previous, F.lit(START)), action, count),
-        transition(action, F.lit(EXIT), count),
-        transition(previous, F.lit(EXIT), -count),
-    )
-    transitions = (
-        _actions(events)
-        .groupBy(previous, action)
-        .count()
-        .select(F.inline(counted))
-        .groupBy("from_action", "to_action")
-        .agg(F.sum("n").alias("transitions"))
-        .where("transitions > 0")
-    )
-    leaving = F.sum("transitions").over(Window.partitionBy("from_action"))
-    return transitions.withColumn("share", F.col("transitions") / leaving)
-
-
-def _joined_in_order(position: str, text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text)))[text], ">")
-
-
-def top_journey_paths(
-    events: DataFrame, count: int = 100, piece_events: int = PATH_PIECE_EVENTS
-) -> DataFrame:
-    """The most common paths of actions through a session, with runs of one action collapsed.
-
-    A crawler's path can be too long to hold in memory, so a long path is spelled out only if it
-    can still make the list, that is, if enough sessions have a path of the same length.
-    """
-    steps = _actions(events).where(~F.col("action").eqNullSafe(F.col("previous_action")))
-    pieces = materialize(
-        steps.groupBy(*SESSION, F.floor(F.col("event_no") / piece_events).alias("piece")).agg(
-            _joined_in_order("event_no", "action").alias("text"), F.count("*").alias("steps")
-        )
-    )
-    lengths = pieces.groupBy(*SESSION).agg(F.sum("steps").alias("length"))
-    is_long = F.col("length") > piece_events
-    all_sessions, any_long = lengths.select(F.count("*"), F.bool_or(is_long)).first()
-    if any_long:
-        pieces = _without_hopeless_paths(pieces, materialize(lengths.where(is_long)), count)
-    return _most_common_paths(pieces, count).select(
-        F.row_number().over(Window.orderBy(F.desc("sessions"), "journey_path")).alias("path_rank"),
-        "journey_path",
-        "sessions",
-        F.try_divide("sessions", F.lit(all_sessions)).alias("share"),
-    )
-
-
-def _most_common_paths(pieces: DataFrame, count: int) -> DataFrame:
-    paths = pieces.groupBy(*SESSION).agg(_joined_in_order("piece", "text").alias("journey_path"))
-    counts = paths.groupBy("journey_path").agg(F.count("*").alias("sessions"))
-    return counts.orderBy(F.desc("sessions"), "journey_path").limit(count)
-
-
-def _without_hopeless_paths(pieces: DataFrame, long_paths: DataFrame, count: int) -> DataFrame:
-    """Drop the long paths that ``count`` short ones beat even if all of one length are the same."""
-    short = pieces.join(long_paths, list(SESSION), "left_anti")
-    listed, least = _most_common_paths(short, count).select(F.count("*"), F.min("sessions")).first()
-    if listed < count:
-        return pieces
-    rare_lengths = long_paths.groupBy("length").count().where(F.col("count") < least)
-    return pieces.join(long_paths.join(rare_lengths, "length"), list(SESSION), "left_anti")
+def _last(value: str, condition: Column) -> Column:
+    """Aggregate: the value in the last event of a session that meets the condition."""
+    return F.max_by(value, F.when(condition, F.col("event_no")))
 
 
-def page_importance(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of the shop's pages, with the moves that visitors make as weighted links."""
-    page, came_from = F.col("page"), F.col("came_from")
-    timelines = identified_timelines(events, page_path("page_url").alias("page"))
-    # Views that are no move keep a null source, so that their pages are listed as well.
-    arrivals = materialize(
-        _with_last_in_session(timelines, "came_from", page)
-        .where(page.isNotNull())
-        .groupBy(F.when(came_from != page, came_from).alias("source"), page.alias("target"))
-        .agg(F.count_if(came_from != page).alias("weight"))
-    )
-    moves = arrivals.where(F.col("source").isNotNull())
-    pages = (
-        arrivals.select("target", "weight", F.lit(0))
-        .union(moves.select("source", F.lit(0), "weight"))
-        .toDF("node", "moves_in", "weight_out")
-        .groupBy("node")
-        .agg(F.sum("moves_in").alias("moves_in"), F.sum("weight_out").alias("weight_out"))
-    )
-    return page_rank(pages, moves, iterations, damping).select(
-        F.col("node").alias("page"), "score", "moves_in", F.col("weight_out").alias("moves_out")
-    )
+def _session_user() -> Column:
+    """Aggregate: the last user who was signed in, since visitors sign in along the way."""
+    return F.coalesce(_last("user_id", is_signed_in()), F.lit(ANONYMOUS)).alias("user_id")

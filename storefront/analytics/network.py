@@ -77,6 +77,7 @@ def relocate_centers(
 
 
 def _demand_points(order_items: DataFrame, users: DataFrame) -> DataFrame:
+    """Each place where a buyer lives, with the number of kept ``items`` that went there."""
     bought = order_items.where(is_kept()).groupBy("user_id").agg(F.count("*").alias("bought"))
     homes = users.select("user_id", "user_lat", "user_lng").dropna()
     return (

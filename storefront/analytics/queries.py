@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront.analytics import (
     allocation,
+    audience,
     customers,
     journeys,
     logistics,
+    marketing,
+    navigation,
     network,
     sales,
     stock,
-    traffic,
 )
 from storefront.models.catalog import Models
 from storefront.models.logistics import fct_logistics_optimization
@@ -36,12 +38,12 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How visitors move from one action to the next."""
-    return journeys.journey_transitions(*_models(spark, data_dir, "click_events"))
+    return navigation.journey_transitions(*_models(spark, data_dir, "click_events"))
 
 
 def top_journey_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most common paths through a session."""
-    return journeys.top_journey_paths(*_models(spark, data_dir, "click_events"))
+    return navigation.top_journey_paths(*_models(spark, data_dir, "click_events"))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,39 +53,39 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's pages, scored by how much navigation flows to them."""
-    return journeys.page_importance(*_models(spark, data_dir, "click_events"))
+    return navigation.page_importance(*_models(spark, data_dir, "click_events"))
 
 
 def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the traffic sources that brought its buyer in the week before."""
-    return traffic.order_attribution(*_models(spark, data_dir, "stg_orders", "batch_events"))
+    return marketing.order_attribution(*_models(spark, data_dir, "stg_orders", "batch_events"))
 
 
 def product_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each product's viewers went on to buy it."""
     events, items = _models(spark, data_dir, "batch_events", "stg_order_items")
-    return traffic.product_view_conversion(events, items)
+    return marketing.product_view_conversion(events, items)
 
 
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The household of linked accounts behind each session id."""
-    return traffic.households(*_models(spark, data_dir, "batch_events"))
+    return audience.households(*_models(spark, data_dir, "batch_events"))
 
 
 def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and trailing thirty-day audiences, estimated from stored daily sketches."""
-    sketches = traffic.daily_sketches(*_models(spark, data_dir, "batch_events"))
-    return traffic.active_visitors(Warehouse.scratch(spark).store("daily_sketches", sketches))
+    sketches = audience.daily_sketches(*_models(spark, data_dir, "batch_events"))
+    return audience.active_visitors(Warehouse.scratch(spark).store("daily_sketches", sketches))
 
 
 def approx_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's twenty most viewed product pages."""
-    return traffic.trending_products(*_models(spark, data_dir, "batch_events"))
+    return marketing.trending_products(*_models(spark, data_dir, "batch_events"))
 
 
 def customer_360_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each customer's orders, value, returns and browsing."""
-    inputs = ("stg_users", "stg_orders", "stg_order_items", "int_sessionized_events")
+    inputs = ("stg_users", "stg_orders", "stg_order_items", "click_events")
     profiles = customers.customer_profiles(*_models(spark, data_dir, *inputs))
     return Warehouse.scratch(spark).store("customer_360_profile", profiles)
 

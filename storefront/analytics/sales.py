@@ -1,6 +1,6 @@
 """Revenue over time and across the catalogue."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storefront.functions.money import from_cents, sum_or_zero, to_cents
@@ -45,6 +45,27 @@ def rolling_revenue(order_items: DataFrame) -> DataFrame:
     A purchase keeps its buyer counted for 28 days or until their next one. The distinct count is
     therefore a running sum of arrivals and departures, and no purchase is copied into 28 windows.
     """
+    every_day = _with_quiet_days(_daily_changes(order_items))
+
+    def trailing_sum(column: str, first_row: int) -> Column:
+        return F.sum(column).over(_calendar().rowsBetween(first_row, Window.currentRow))
+
+    return every_day.select(
+        F.date_from_unix_date("day").alias("report_day"),
+        from_cents("cents").alias("revenue"),
+        from_cents(trailing_sum("cents", 1 - WEEK)).alias("revenue_7d"),
+        from_cents(trailing_sum("cents", 1 - FOUR_WEEKS)).alias("revenue_28d"),
+        trailing_sum("buyer_change", Window.unboundedPreceding).alias("buyers_28d"),
+    )
+
+
+def _calendar() -> WindowSpec:
+    """A window over all days; with one row for each, the calendar bounds it."""
+    return Window.orderBy("day")
+
+
+def _daily_changes(order_items: DataFrame) -> DataFrame:
+    """Per ``day``: its revenue, and how the number of buyers of the last four weeks changes."""
     day = F.col("day")
     buyer_days = (
         kept_items(order_items)
@@ -53,41 +74,46 @@ def rolling_revenue(order_items: DataFrame) -> DataFrame:
         .where(day.isNotNull())
     )
     next_purchase = F.lead(day).over(Window.partitionBy("user_id").orderBy(day))
-    spans = buyer_days.withColumn("until", F.least(next_purchase, day + FOUR_WEEKS)).select(
-        "user_id", "cents", F.posexplode(F.array(day, "until")).alias("is_end", "day")
-    )
-    starts = F.col("is_end") == 0
-    changes = spans.groupBy(day).agg(
-        F.sum(F.when(starts, F.col("cents"))).alias("cents"),
-        (F.count(F.when(starts, F.col("user_id"))) * 2 - F.count("user_id")).alias("buyers"),
-        F.max(F.when(starts, day)).alias("sale_day"),
-    )
-
-    # One row per day is left, so the calendar bounds these windows.
-    calendar = Window.orderBy(day)
-    last_day = F.max("sale_day").over(Window.partitionBy())
-    until_next_change = F.sequence(day, F.coalesce(F.lead(day).over(calendar) - 1, day))
-    every_day = (
-        changes.withColumns({"days": until_next_change, "last_day": last_day})
-        .select("cents", "buyers", "last_day", F.posexplode("days").alias("quiet_for", "day"))
-        .where(day <= F.col("last_day"))
+    spans = buyer_days.withColumn("until", F.least(next_purchase, day + FOUR_WEEKS))
+    both_ends = F.posexplode(F.array(day, "until")).alias("is_end", "day")
+    arrives, buyer = F.col("is_end") == 0, F.col("user_id")
+    arrivals, departures = F.count(F.when(arrives, buyer)), F.count(F.when(~arrives, buyer))
+    return (
+        spans.select(buyer, "cents", both_ends)
+        .groupBy(day)
+        .agg(
+            sum_or_zero(F.when(arrives, F.col("cents"))).alias("cents"),
+            (arrivals - departures).alias("buyer_change"),
+            F.bool_or(arrives).alias("has_sales"),
+        )
     )
 
-    def trailing(column: str, first_row: int) -> Column:
-        own = F.when(F.col("quiet_for") == 0, F.col(column))
-        return F.zeroifnull(F.sum(own).over(calendar.rowsBetween(first_row, Window.currentRow)))
 
-    return every_day.select(
-        F.date_from_unix_date(day).alias("report_day"),
-        from_cents(trailing("cents", 0)).alias("revenue"),
-        from_cents(trailing("cents", 1 - WEEK)).alias("revenue_7d"),
-        from_cents(trailing("cents", 1 - FOUR_WEEKS)).alias("revenue_28d"),
-        trailing("buyers", Window.unboundedPreceding).alias("buyers_28d"),
+def _with_quiet_days(changes: DataFrame) -> DataFrame:
+    """Fill in the days on which nothing changes, and end with the last day of sales."""
+    day = F.col("day")
+    until_next_change = F.sequence(day, F.coalesce(F.lead(day).over(_calendar()) - 1, day))
+    last_sale_day = F.max(F.when(F.col("has_sales"), day)).over(Window.partitionBy())
+    is_quiet = F.col("days_since_change") > 0
+    return (
+        changes.withColumns({"days": until_next_change, "last_sale_day": last_sale_day})
+        .drop("day")
+        .select("*", F.posexplode("days").alias("days_since_change", "day"))
+        .where(day <= F.col("last_sale_day"))
+        .select(
+            day,
+            F.when(is_quiet, 0).otherwise(F.col("cents")).alias("cents"),
+            F.when(is_quiet, 0).otherwise(F.col("buyer_change")).alias("buyer_change"),
+        )
     )
 
 
 def category_rollup(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue, returns and orders by department, category and brand, with all subtotals."""
+    """Revenue, returns and orders by department, category and brand, with all subtotals.
+
+    ``rollup_level`` counts the labels that a row is grouped by, which tells a subtotal from the
+    group of products whose label is null.
+    """
     levels = ["department", "category", "brand"]
     cents = to_cents("sale_price")
     items = order_items.select(
@@ -121,7 +147,11 @@ def category_rollup(order_items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def bought_together(order_items: DataFrame) -> DataFrame:
-    """The product pairs that share at least two orders, with confidence and lift."""
+    """The product pairs that share at least two orders, with confidence and lift.
+
+    A product's confidence is the share of its orders that hold the other as well. Lift is how many
+    times more often the two meet than they would by chance.
+    """
     kept = order_items.where(is_kept()).select("order_id", "product_id")
     members = materialize(kept.dropna().distinct().toDF("basket", "item"))
     pairs = materialize(repeated_pairs(members))

@@ -1,6 +1,7 @@
 WITH deliveries AS (
     SELECT
-        dc_name, distance_km AS km, date_diff('microsecond', created_at_ts, delivered_at) / 3600e6 AS h
+        dc_name, distance_km AS km,
+        date_diff('microsecond', created_at_ts, delivered_at) / 3600e6 AS h
     FROM shipments
     WHERE distance_km IS NOT NULL AND delivered_at >= created_at_ts
 ),

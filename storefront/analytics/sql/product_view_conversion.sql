@@ -19,6 +19,7 @@ outcomes AS (
 )
 SELECT
     product_id, count(*) AS views, count(DISTINCT user_id) AS viewers,
-    count(DISTINCT user_id) FILTER (bought) AS buyers, buyers / nullif(viewers, 0) AS conversion_rate
+    count(DISTINCT user_id) FILTER (bought) AS buyers,
+    buyers / nullif(viewers, 0) AS conversion_rate
 FROM outcomes
 GROUP BY product_id

@@ -5,7 +5,8 @@ calendar AS (
     FROM units
 ),
 unit_days AS (
-    SELECT *, came <= stock_date AND (went IS NULL OR went > stock_date) AS held FROM units, calendar
+    SELECT *, came <= stock_date AND (went IS NULL OR went > stock_date) AS held
+    FROM units, calendar
 )
 SELECT
     dc_id, stock_date,

@@ -1,7 +1,8 @@
 WITH steps AS (
     SELECT enhanced_session_id, event_no, coalesce(event_action, '(none)') AS step
     FROM session_events
-    QUALIFY step IS DISTINCT FROM lag(step) OVER (PARTITION BY enhanced_session_id ORDER BY event_no)
+    QUALIFY
+        step IS DISTINCT FROM lag(step) OVER (PARTITION BY enhanced_session_id ORDER BY event_no)
 ),
 paths AS (
     SELECT string_agg(step, '>' ORDER BY event_no) AS journey_path

@@ -1,33 +1,50 @@
 """The command line: ``python -m storefront <command>``, or this file under ``spark-submit``."""
 
 import argparse
+import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.models.catalog import PUBLISHED_MODELS
+from storefront.models.catalog import MODELS, Models
 from storefront.plans import click_load, event_feeds, incremental, landing, refresh
 from storefront.quality import csv_profile, data_tests, ingestion
+from storefront.queries import REPORTS
 from storefront.session import build_session
+from storefront.sources.click_files import watch_click_lines
 from storefront.sources.csv_files import read_csv_records
-from storefront.sources.schemas import RAW_CLICKSTREAM
+from storefront.sources.raw import stream_raw
+from storefront.sources.schemas import RAW_CLICKSTREAM, RAW_TABLES
 from storefront.sources.warehouse import Table, Warehouse
-from storefront.streaming import ingest
+from storefront.streaming import clicks, ingest, orders, sessions
 
 Arguments = argparse.Namespace
+Job = Callable[[SparkSession, Arguments], int | None]
 
 MARTS = {"customers": refresh.CUSTOMER_MART, "logistics": refresh.LOGISTICS_MART}
 
-_OPTIONS = {
+LIVE_CLICK_JOBS = {
+    sessions.LIVE_EVENTS: sessions.track_live_sessions,
+    sessions.SESSION_WINDOWS: sessions.track_session_windows,
+    clicks.DISTINCT_EVENTS: clicks.deduplicate_events,
+    clicks.HOURLY_TRAFFIC: clicks.track_hourly_traffic,
+    clicks.CHECKOUT_EVENTS: clicks.match_carts,
+}
+
+_ARGUMENTS = {
     "warehouse": {"help": "folder of the stored tables"},
     "csv_folder": {"help": "folder that holds raw/<dataset>/*.csv"},
     "click_folder": {"help": "folder of JSON click files"},
+    "raw": {"help": "folder of raw tables, each named <table>.parquet"},
     "folder": {},
+    "table": {"help": "name of a model or of a stored table"},
     "mart": {"choices": MARTS},
-    "model": {"choices": PUBLISHED_MODELS, "metavar": "model"},
-    "statement": {"help": "Spark SQL that reads models by name"},
-    "--raw": {"help": "read raw tables from <RAW>/<name>.parquet instead of the warehouse"},
+    "live_table": {"choices": LIVE_CLICK_JOBS},
+    "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
+    "statement": {"help": "Spark SQL that reads models and raw tables by name"},
+    "--raw": {"help": "read raw tables from <RAW>/<table>.parquet instead of the warehouse"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--strict": {"action": "store_true", "help": "stop if any time is unreadable"},
     "--recursive": {"action": "store_true", "help": "include subfolders"},
@@ -38,15 +55,28 @@ _OPTIONS = {
     },
 }
 
+_commands: dict[Job, Sequence[str]] = {}
+
+
+def _command(*arguments: str) -> Callable[[Job], Job]:
+    """Offer a function as the command of its name, with these entries of ``_ARGUMENTS``."""
+
+    def register(job: Job) -> Job:
+        _commands[job] = arguments
+        return job
+
+    return register
+
 
 def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.rows, truncate=False)
 
 
-def _models(spark: SparkSession, args: Arguments):
+def _models(spark: SparkSession, args: Arguments) -> Models:
     return refresh.open_models(Warehouse(spark, args.warehouse), args.raw)
 
 
+@_command("csv_folder", "click_folder", "warehouse")
 def run(spark: SparkSession, args: Arguments) -> None:
     """Load all waiting files, rebuild every model and test it."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -54,17 +84,20 @@ def run(spark: SparkSession, args: Arguments) -> None:
     _show(outcome.report(), args)
 
 
+@_command("csv_folder", "warehouse")
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Replace the landing tables with the CSV exports."""
-    report = landing.load_csv_folder(args.csv_folder, Warehouse(spark, args.warehouse))
-    _show(report.orderBy("file_path"), args)
+    files = landing.load_csv_folder(args.csv_folder, Warehouse(spark, args.warehouse))
+    _show(files.orderBy("file_path"), args)
 
 
+@_command("mart", "csv_folder", "warehouse")
 def build_mart(spark: SparkSession, args: Arguments) -> None:
     """Load only the CSV exports that one mart needs, and rebuild its tables."""
     MARTS[args.mart].refresh_from_folder(args.csv_folder, Warehouse(spark, args.warehouse))
 
 
+@_command("csv_folder", "warehouse")
 def merge_items(spark: SparkSession, args: Arguments) -> None:
     """Merge a later export into the order items, and update the days of revenue it touches."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -72,30 +105,57 @@ def merge_items(spark: SparkSession, args: Arguments) -> None:
     _show(incremental.refresh_revenue(warehouse).where("refreshed").orderBy("report_date"), args)
 
 
+@_command("click_folder", "warehouse", "--every")
 def ingest_clicks(spark: SparkSession, args: Arguments) -> None:
     """Load new click files until none are left, or continuously."""
     warehouse = Warehouse(spark, args.warehouse)
     ingest.ingest_click_folder(args.click_folder, warehouse, args.every).awaitTermination()
 
 
+@_command("click_folder", "warehouse")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Load the click files that the continuous ingestion missed."""
-    report = click_load.backfill_folder(args.click_folder, Warehouse(spark, args.warehouse))
-    _show(report.groupBy("load_status").count(), args)
+    files = click_load.backfill_folder(args.click_folder, Warehouse(spark, args.warehouse))
+    _show(files.groupBy("load_status").count(), args)
 
 
+@_command("click_folder", "warehouse", "--raw")
 def journey(spark: SparkSession, args: Arguments) -> None:
     """Load new click files, repair the sessions and rewrite the journey table."""
     users = _models(spark, args)["stg_users"]
     ingest.update_journey_from_folder(args.click_folder, users, Warehouse(spark, args.warehouse))
 
 
-def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the raw click table into a few files per day."""
-    days = click_load.compact_clicks(Warehouse(spark, args.warehouse))
-    _show(days.orderBy("ingest_date", ascending=False), args)
+@_command("live_table", "click_folder", "warehouse", "--every")
+def track_clicks(spark: SparkSession, args: Arguments) -> None:
+    """Keep one of the live tables over the click files current."""
+    lines, job = watch_click_lines(spark, args.click_folder), LIVE_CLICK_JOBS[args.live_table]
+    job(lines, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
+@_command("raw", "warehouse", "--every")
+def track_customers(spark: SparkSession, args: Arguments) -> None:
+    """Keep each buyer's value and segment current as files of order items arrive."""
+    items = stream_raw(spark, args.raw, "raw_order_items")
+    warehouse = Warehouse(spark, args.warehouse)
+    orders.track_customer_value(items, warehouse, args.every).awaitTermination()
+
+
+@_command("raw", "warehouse", "--every")
+def track_margins(spark: SparkSession, args: Arguments) -> None:
+    """Store an alert for each arriving order item that loses money after shipping."""
+    models = _models(spark, args)
+    orders.raise_margin_alerts(
+        stream_raw(spark, args.raw, "raw_order_items"),
+        models["stg_inventory_items"],
+        models["stg_users"],
+        models["stg_distribution_centers"],
+        Warehouse(spark, args.warehouse),
+        args.every,
+    ).awaitTermination()
+
+
+@_command("warehouse", "--raw", "--strict")
 def refresh_models(spark: SparkSession, args: Arguments) -> None:
     """Rebuild every model from the raw tables."""
     models = _models(spark, args)
@@ -103,6 +163,7 @@ def refresh_models(spark: SparkSession, args: Arguments) -> None:
     _show(refresh.describe_models(models).drop("column_names"), args)
 
 
+@_command("warehouse", "--raw")
 def test(spark: SparkSession, args: Arguments) -> int:
     """Run the data tests; the exit status is 1 if any fails."""
     outcome = data_tests.run_tests(_models(spark, args))
@@ -110,6 +171,7 @@ def test(spark: SparkSession, args: Arguments) -> int:
     return 0 if outcome.passed else 1
 
 
+@_command("warehouse", "--raw")
 def audit(spark: SparkSession, args: Arguments) -> None:
     """Report the size and defects of the raw click table, and its last hour of loads."""
     raw = _models(spark, args)[RAW_CLICKSTREAM]
@@ -117,64 +179,70 @@ def audit(spark: SparkSession, args: Arguments) -> None:
     _show(ingestion.recent_loads(raw), args)
 
 
+@_command("warehouse", "report", "--raw")
+def report(spark: SparkSession, args: Arguments) -> None:
+    """Compute an audit, analysis or prediction, store it under its name and preview it."""
+    rows = REPORTS[args.report](spark, args.raw or args.warehouse)
+    _show(Warehouse(spark, args.warehouse).store(args.report, rows), args)
+
+
+@_command("warehouse", "table", "--raw")
 def show(spark: SparkSession, args: Arguments) -> None:
-    """Describe a model's columns and preview its rows."""
-    rows = _models(spark, args)[args.model]
+    """Describe the columns of a model or stored table and preview its rows."""
+    if args.table in MODELS or args.table in RAW_TABLES:
+        rows = _models(spark, args)[args.table]
+    else:
+        rows = Warehouse(spark, args.warehouse).read(args.table)
     rows.printSchema()
     _show(rows, args)
 
 
+@_command("warehouse", "statement", "--raw")
 def sql(spark: SparkSession, args: Arguments) -> None:
-    """Run a query on the models."""
-    named = [name for name in PUBLISHED_MODELS if name in args.statement.lower()]
-    refresh.register_models(_models(spark, args), named)
+    """Run a query on the models and raw tables."""
+    words = set(re.findall(r"\w+", args.statement.lower()))
+    refresh.register_models(_models(spark, args), words & {*MODELS, *RAW_TABLES})
     _show(spark.sql(args.statement), args)
 
 
+@_command("folder", "--recursive", "--record-limit")
 def profile(spark: SparkSession, args: Arguments) -> None:
     """Infer the column types of the CSV files in a folder."""
     _show(csv_profile.profile_folder(spark, args.folder, args.recursive, args.record_limit), args)
 
 
+@_command("csv_folder")
 def check_headers(spark: SparkSession, args: Arguments) -> None:
     """List the CSV header fields that differ from the declared columns."""
     drift = csv_profile.header_drift(read_csv_records(spark, args.csv_folder))
     _show(drift.orderBy("file_path", "column_position"), args)
 
 
+@_command("warehouse", "folder", "--raw")
 def export_events(spark: SparkSession, args: Arguments) -> None:
     """Write the batch events as JSON click files under a folder, and print where they are."""
     print(event_feeds.export_events(_models(spark, args)["raw_events"], Table(spark, args.folder)))
 
 
-_COMMANDS: dict[Callable[[SparkSession, Arguments], int | None], list[str]] = {
-    run: ["csv_folder", "click_folder", "warehouse"],
-    load_csv: ["csv_folder", "warehouse"],
-    build_mart: ["mart", "csv_folder", "warehouse"],
-    merge_items: ["csv_folder", "warehouse"],
-    ingest_clicks: ["click_folder", "warehouse", "--every"],
-    backfill: ["click_folder", "warehouse"],
-    journey: ["click_folder", "warehouse", "--raw"],
-    compact: ["warehouse"],
-    refresh_models: ["warehouse", "--raw", "--strict"],
-    test: ["warehouse", "--raw"],
-    audit: ["warehouse", "--raw"],
-    show: ["warehouse", "model", "--raw"],
-    sql: ["warehouse", "statement", "--raw"],
-    profile: ["folder", "--recursive", "--record-limit"],
-    check_headers: ["csv_folder"],
-    export_events: ["warehouse", "folder", "--raw"],
-}
+@_command("warehouse", "table")
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a table's small loads into few files, and print the folders it no longer uses."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.table == RAW_CLICKSTREAM:
+        click_load.compact_clicks(warehouse)
+    else:
+        warehouse.table(args.table).compact()
+    print(*warehouse.table(args.table).unused_folders(), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="storefront", description="Run the shop's data jobs.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job, options in _COMMANDS.items():
+    for job, arguments in _commands.items():
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
         command.add_argument("--rows", type=int, default=200, help="the most rows to print")
         command.set_defaults(job=job)
     return parser
@@ -183,6 +251,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("storefront").setLevel(logging.INFO)
     return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
 
 

@@ -44,7 +44,7 @@ def ends_inside_quotes(text: Column) -> Column:
 def unquote(field: Column) -> Column:
     """The field without enclosing quotes, doubled quotes made single."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    quoted = field.like('"%"')
+    quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 

@@ -22,14 +22,21 @@ _JSON_OPTIONS = {
 def parse_line(
     line: ColumnOrName, id_keys: Sequence[str] = (), text_keys: Sequence[str] = ()
 ) -> Column:
-    """Parse a line, keeping the given top-level keys; pass the result to ``parsed_object``.
-
-    Spark stops reading after the first JSON value. The line is therefore put in an envelope that
-    closes properly only if nothing follows that value.
-    """
+    """Parse a line, keeping the given top-level keys; pass the result to ``parsed_object``."""
     fields = [f"`{key}`: variant" for key in id_keys] + [f"`{key}`: string" for key in text_keys]
-    schema = f"objects array<struct<{', '.join(fields)}>>, closed boolean, broken string"
+    return _parse(line, f"struct<{', '.join(fields)}>")
+
+
+def parse_whole_line(line: ColumnOrName) -> Column:
+    """Like ``parse_line``, but the object becomes a map from all its keys to variants."""
+    return _parse(line, "map<string, variant>")
+
+
+def _parse(line: ColumnOrName, object_type: str) -> Column:
+    # Spark stops reading after the first JSON value. The line is therefore put in an envelope that
+    # closes properly only if nothing follows that value.
     envelope = F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}'))
+    schema = f"objects array<{object_type}>, closed boolean, broken string"
     return F.from_json(envelope, schema, _JSON_OPTIONS)
 
 

@@ -8,6 +8,9 @@ from storefront.functions import ColumnOrName, as_column
 # All of Unicode's white space lies at or below the ideographic space, U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# The same characters as a class, which a pattern tests faster than a list of them.
+SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]"
+
 
 def strip_space(text: ColumnOrName) -> Column:
     """The text without white space of any kind at either end."""
@@ -16,7 +19,7 @@ def strip_space(text: ColumnOrName) -> Column:
 
 def has_content(text: ColumnOrName) -> Column:
     """Whether the text holds anything but white space; null for null."""
-    return as_column(text).rlike(f"[^{WHITE_SPACE}]")
+    return as_column(text).rlike(f"[^{SPACE_PATTERN}]")
 
 
 def full_name(first_name: ColumnOrName, last_name: ColumnOrName) -> Column:

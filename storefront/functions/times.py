@@ -13,6 +13,7 @@ from storefront.functions import ColumnOrName, as_column
 _CLOCK_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?)?"
 _ZONE_SUFFIX = r" ?(?:Z|UTC|[+-]\d\d(?::?\d\d)?)"
 _TIME_TEXT = rf"^\s*({_CLOCK_TIME})(?:{_ZONE_SUFFIX})?\s*$"
+_WHOLE_SECONDS_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 
 # Earlier than every readable time, so that dropping a fraction always moves backwards.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -21,14 +22,21 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 def parse_time(text: ColumnOrName) -> Column:
     """The clock time as written, ignoring a zone suffix; null if the text names no real time."""
     text = as_column(text)
-    # Nine in ten times end in +00:00, and cutting that off is far cheaper than the pattern.
-    usual = text.endswith("+00:00") & F.octet_length(text).isin(25, 32) & (text >= "1")
-    clock_time = F.when(usual, F.substring_index(text, "+", 1)).otherwise(
+    # Most times are whole seconds in UTC, and cutting that off is far cheaper than the pattern.
+    suffix = F.substr(text, F.lit(_WHOLE_SECONDS_LENGTH + 1))
+    usual = suffix.isin("+00:00", " UTC", "Z") & (text >= "1000")
+    clock_time = F.when(usual, text.substr(1, _WHOLE_SECONDS_LENGTH)).otherwise(
         F.regexp_extract(text, _TIME_TEXT, 1)
     )
     return clock_time.try_cast("timestamp_ntz")
 
 
+def utc_clock_time(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at the instant, such as ``current_timestamp()``."""
+    seconds = F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+
+
 def whole_seconds(time: ColumnOrName) -> Column:
     """The time as a count of seconds without its fraction; differences count second boundaries."""
     return (as_column(time) - F.expr(_ORIGIN)).cast("bigint")

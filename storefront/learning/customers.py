@@ -25,6 +25,7 @@ RECENT_HALF_LIFE_DAYS, LASTING_HALF_LIFE_DAYS = 45, 180
 
 
 def _buying_days(order_items: DataFrame) -> DataFrame:
+    """What each buyer spent on each day that they bought something."""
     days = purchases(order_items).groupBy("user_id", "order_date")
     return materialize(days.agg(sum_or_zero("cents").alias("cents")))
 
@@ -57,6 +58,7 @@ def _snapshot(buying_days: DataFrame, cut_off: date, until: date) -> DataFrame:
 def _then_and_now(
     order_items: DataFrame, cut_off: date, until: date
 ) -> tuple[DataFrame, DataFrame]:
+    """The snapshot to learn from, whose outcomes end at the cut-off, and the one to predict."""
     days = _buying_days(order_items)
     horizon = until - cut_off
     return _snapshot(days, cut_off - horizon, cut_off), _snapshot(days, cut_off, until)

@@ -21,37 +21,55 @@ def forecast_demand(inventory: DataFrame, cut_off: date, days: int = 28) -> Data
     A category's forecast is its exponentially smoothed weekly sales, spread over the week as the
     whole shop's sales are; one category alone sells too little to show that pattern.
     """
-    category, day, units = "product_category", F.col("forecast_date"), F.col("actual_units")
-    sales = materialize(
-        inventory.groupBy(category, day_of("sold_at").alias("forecast_date"))
-        .agg(F.count("sold_at").alias("actual_units"))
-        .where(F.col(category).isNotNull() & (units > 0))
-    )
-    history = sales.where(day < cut_off)
-
-    # One imagined sale on each weekday keeps a short history from ruling any out.
-    by_weekday = dict(history.groupBy(F.weekday(day)).agg(F.sum(units)).collect())
-    pattern = [by_weekday.get(weekday, 0) + 1 for weekday in range(7)]
-    weekday_share = F.get(F.lit([sold / sum(pattern) for sold in pattern]), F.weekday(day))
-
-    days_back = F.datediff(F.lit(cut_off), day)
-    weight = F.pow(WEEKLY_FADING, F.floor((days_back - 1) / 7))
-    # The weights of all weeks since the first sale, those without sales included.
-    total_weight = (1 - F.min(weight) * WEEKLY_FADING) / (1 - WEEKLY_FADING)
-    recent = sum_or_zero(F.when(days_back <= BASELINE_DAYS, units))
-    levels = history.groupBy(category).agg(
-        (F.sum(units * weight) / total_weight).alias("weekly_units"),
-        (recent / BASELINE_DAYS).alias("baseline_units"),
-    )
+    sales = materialize(_daily_sales(inventory, cut_off))
+    history = sales.where(F.col("day") < cut_off)
+    weekday_share = F.get(F.lit(_weekday_shares(history)), F.weekday("day"))
     horizon = F.sequence(F.lit(cut_off), F.lit(cut_off + timedelta(days - 1)))
     return (
-        levels.withColumn("forecast_date", F.explode(horizon))
-        .join(sales, [category, "forecast_date"], "left")
+        _category_levels(history, cut_off)
+        .withColumn("day", F.explode(horizon))
+        .join(sales, ["product_category", "day"], "left")
         .select(
-            category,
-            day,
-            F.zeroifnull(units).alias("actual_units"),
+            "product_category",
+            F.col("day").alias("forecast_date"),
+            F.zeroifnull("units").alias("actual_units"),
             "baseline_units",
             (F.col("weekly_units") * weekday_share).alias("predicted_units"),
         )
     )
+
+
+def _daily_sales(inventory: DataFrame, cut_off: date) -> DataFrame:
+    """The ``units`` sold per category and ``day``, and those that were ``known`` at the cut-off.
+
+    A unit received later was not, even if its record claims that it was sold earlier.
+    """
+    received_later = F.count_if(day_of("created_at") >= cut_off)
+    return (
+        inventory.where(F.col("product_category").isNotNull())
+        .groupBy("product_category", day_of("sold_at").alias("day"))
+        .agg(F.count("sold_at").alias("units"), (F.count("*") - received_later).alias("known"))
+        .where("units > 0")
+    )
+
+
+def _weekday_shares(history: DataFrame) -> list[float]:
+    """The share of a week's sales that falls on each of its seven days, from Monday."""
+    sold = dict(history.groupBy(F.weekday("day")).agg(F.sum("known")).collect())
+    # One imagined sale on each weekday keeps a short history from ruling any out.
+    pattern = [sold.get(weekday, 0) + 1 for weekday in range(7)]
+    return [units / sum(pattern) for units in pattern]
+
+
+def _category_levels(history: DataFrame, cut_off: date) -> DataFrame:
+    """Each category's smoothed ``weekly_units``, and its plain daily mean of the last weeks."""
+    days_back = F.datediff(F.lit(cut_off), "day")
+    weight = F.pow(WEEKLY_FADING, F.floor((days_back - 1) / 7))
+    # The weights of all weeks since the first sale, those without sales included.
+    first_weight = F.min(F.when(F.col("known") > 0, weight))
+    total_weight = (1 - first_weight * WEEKLY_FADING) / (1 - WEEKLY_FADING)
+    recent_units = sum_or_zero(F.when(days_back <= BASELINE_DAYS, F.col("units")))
+    return history.groupBy("product_category").agg(
+        F.zeroifnull(F.sum(F.col("known") * weight) / total_weight).alias("weekly_units"),
+        (recent_units / BASELINE_DAYS).alias("baseline_units"),
+    )

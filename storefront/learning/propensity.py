@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.analytics.journeys import SESSION, identified_timelines, is_action
+from storefront.analytics.timelines import SESSION, identified_timelines, is_action
 from storefront.functions.times import day_of
 from storefront.learning.fitting import train_classifier, with_probability
 from storefront.models.sessions import session_id

@@ -23,12 +23,14 @@ def _order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted and actual revenue in the half year after the cut-off."""
-    return customers.predict_revenue(_order_items(spark, data_dir), ORDER_CUT_OFF, ORDER_HORIZON_END)
+    items = _order_items(spark, data_dir)
+    return customers.predict_revenue(items, ORDER_CUT_OFF, ORDER_HORIZON_END)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of buying nothing in that half year, and whether they did not."""
-    return customers.predict_churn(_order_items(spark, data_dir), ORDER_CUT_OFF, ORDER_HORIZON_END)
+    """Each customer's chance of buying nothing in that half year, and whether that came true."""
+    items = _order_items(spark, data_dir)
+    return customers.predict_churn(items, ORDER_CUT_OFF, ORDER_HORIZON_END)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later session's chance of a purchase, from a model saved after the earlier ones."""
-    openings = materialize(propensity.session_openings(read_raw(spark, data_dir, "raw_clickstream")))
+    raw_clickstream = read_raw(spark, data_dir, "raw_clickstream")
+    openings = materialize(propensity.session_openings(raw_clickstream))
     model_path = scratch_path(spark)
     propensity.train(openings, SESSION_CUT_OFF, model_path)
     later = openings.where(day_of("session_start") >= SESSION_CUT_OFF)

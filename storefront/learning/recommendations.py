@@ -8,13 +8,13 @@ purchases: no two customers, and no two products of one customer, are ever compa
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.models.sales import purchases
 from storefront.operators.ordered import number_rows
 from storefront.operators.ranking import top_per_key
-from storefront.operators.skew import balanced_join
+from storefront.operators.skew import balanced_join, shuffle_partitions
 from storefront.sources.scratch import materialize
 
 TASTE_GROUPS = 16
@@ -26,6 +26,7 @@ SHOP_WEIGHT = 0.3
 # A product has this many votes to share among groups; whole votes add up alike in any order.
 _VOTES = 1_000_000
 
+# A reseller's candidates are listed in blocks of this size, spread over all tasks.
 _RANKS_PER_BLOCK = 10_000
 
 
@@ -34,55 +35,69 @@ def recommend(order_items: DataFrame, cut_off: date, count: int = 10) -> DataFra
     earlier = purchases(order_items).where(F.col("order_date") < cut_off)
     owned = materialize(earlier.select("user_id", "product_id").dropna().distinct())
     by_buyers = owned.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
+    # A shop without purchases gets one group that nobody joins.
     seeds = [row.product_id for row in by_buyers.take(TASTE_GROUPS)] or [None]
+    groups = range(len(seeds))
 
     is_seed = [(F.col("product_id") == seed).cast("double") for seed in seeds]
     liked = owned.withColumn("likings", F.array(*is_seed))
     for _ in range(ITERATIONS):
-        customers = materialize(_choose_groups(liked, len(seeds)))
-        likings = _group_likings(owned, customers, len(seeds))
+        customers = materialize(_choose_groups(liked, groups))
+        likings = materialize(_group_likings(owned, customers, groups))
         liked = balanced_join(owned, likings, ["product_id"])
-    return _best_unowned(customers, likings, owned, count)
+    return _best_unowned(customers, _charts(likings), owned, count)
 
 
-def _choose_groups(liked: DataFrame, groups: int) -> DataFrame:
-    """Each customer's ``taste``, the group most voted for by their products, or null without votes."""
-    total = F.expr(" + ".join(f"likings[{group}]" for group in range(groups)))
-    votes = (f"sum(bigint(try_divide({_VOTES} * likings[{g}], total)))" for g in range(groups))
-    most = F.array_max("votes")
+def _choose_groups(liked: DataFrame, groups: range) -> DataFrame:
+    """Each customer's number of products ``owned``, and their ``taste``.
+
+    That is the group their products vote for most, or null if they cast no votes yet.
+    """
+    total = F.expr(" + ".join(f"likings[{group}]" for group in groups))
+    votes = [
+        F.expr(f"sum(bigint(try_divide({_VOTES} * likings[{group}], total)))") for group in groups
+    ]
+    winner = F.array_position("votes", F.array_max("votes")) - 1
     return (
         liked.withColumn("total", total)
         .groupBy("user_id")
-        .agg(F.array(*map(F.expr, votes)).alias("votes"), F.count("*").alias("owned"))
-        .select("user_id", "owned", (F.array_position("votes", most) - 1).cast("int").alias("taste"))
+        .agg(F.array(*votes).alias("votes"), F.count("*").alias("owned"))
+        .select("user_id", "owned", winner.cast("int").alias("taste"))
     )
 
 
-def _group_likings(owned: DataFrame, customers: DataFrame, groups: int) -> DataFrame:
+def _group_likings(owned: DataFrame, customers: DataFrame, groups: range) -> DataFrame:
     """Each product's ``likings``: its smoothed share of every group's purchases."""
+    # One row for each group.
     bought = dict(customers.groupBy("taste").sum("owned").collect())
-    shop_part = f"count(*) * {SHOP_WEIGHT / max(sum(bought.values()), 1)!r}D"
-    likings = (
-        F.expr(f"count_if(taste = {g}) * {(1 - SHOP_WEIGHT) / bought.get(g, 1)!r}D + {shop_part}")
-        for g in range(groups)
-    )
+    shop_share = f"count(*) / {max(sum(bought.values()), 1)}"
+
+    def liking(group: int) -> Column:
+        group_share = f"count_if(taste = {group}) / {bought.get(group, 1)}"
+        return F.expr(f"{group_share} * (1 - {SHOP_WEIGHT}) + {shop_share} * {SHOP_WEIGHT}")
+
     tastes = balanced_join(owned, customers, ["user_id"])
-    return materialize(tastes.groupBy("product_id").agg(F.array(*likings).alias("likings")))
+    return tastes.groupBy("product_id").agg(F.array(*map(liking, groups)).alias("likings"))
+
+
+def _charts(likings: DataFrame) -> DataFrame:
+    """Each product's ``rank`` for each ``taste``, from 1 for the best liked."""
+    by_taste = likings.select("product_id", F.posexplode("likings").alias("taste", "liking"))
+    best_first = by_taste.select("product_id", "taste", (-F.col("liking")).alias("dislike"))
+    return number_rows(best_first, ["taste"], ["dislike", "product_id"], "rank").drop("dislike")
 
 
 def _best_unowned(
-    customers: DataFrame, likings: DataFrame, owned: DataFrame, count: int
+    customers: DataFrame, charts: DataFrame, owned: DataFrame, count: int
 ) -> DataFrame:
     """A customer who owns m products finds their suggestions among the group's best count + m."""
-    liking = likings.select("product_id", F.posexplode("likings").alias("taste", "liking"))
-    best_first = liking.select("product_id", "taste", (-F.col("liking")).alias("dislike"))
-    charts = number_rows(best_first, ["taste"], ["dislike", "product_id"], "rank").drop("dislike")
-
-    last, first = F.col("owned") + count, F.col("first")
+    last_rank, block_start = F.col("owned") + count, F.col("block_start")
+    block_starts = F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_BLOCK))
+    ranks = F.sequence(block_start, F.least(block_start + _RANKS_PER_BLOCK - 1, last_rank))
     wanted = (
-        customers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
-        .repartition("user_id", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))))
+        customers.withColumn("block_start", F.explode(block_starts))
+        .repartition(shuffle_partitions(customers), "user_id", "block_start")
+        .withColumn("rank", F.explode(ranks))
     )
     offers = balanced_join(wanted, charts, ["taste", "rank"])
     unowned = offers.join(owned, ["user_id", "product_id"], "left_anti")

@@ -84,9 +84,10 @@ def int_order_logistics_joined(shipped: DataFrame) -> DataFrame:
 
 def fct_logistics_optimization(shipped: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
     """Add shipping distance, estimated shipping cost and net margin (an amount) to each item."""
+    distance = great_circle_km("user_lat", "user_lng", "dc_lat", "dc_lng")
     margin = F.col("sale_price") - F.col("product_cost") - F.col("estimated_shipping_cost")
     return (
-        shipped.withColumn("distance_km", great_circle_km("user_lat", "user_lng", "dc_lat", "dc_lng"))
+        shipped.withColumn("distance_km", distance)
         .withColumn("estimated_shipping_cost", tariff.cost(F.col("distance_km")))
         .withColumn("net_profit_margin", F.round(margin, 2))
     )

@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT
         created_at_ts::DATE::TIMESTAMP AS report_date,
-        sum(if(item_status NOT IN ('Cancelled', 'Returned'), sale_price, 0)::DECIMAL(18, 2)) AS gross,
+        sum(if(item_status NOT IN ('Cancelled', 'Returned'), sale_price, 0)::DECIMAL(18, 2))
+            AS gross,
         sum(if(item_status = 'Returned', sale_price, 0)::DECIMAL(18, 2)) AS returned,
         count(DISTINCT order_id) AS total_orders
     FROM stg_order_items

@@ -4,7 +4,8 @@ WITH numbered AS (
         row_number() OVER (
             PARTITION BY raw_session_id
             ORDER BY
-                event_ts NULLS LAST, event_id NULLS LAST, metadata_filename, metadata_file_row_number
+                event_ts NULLS LAST, event_id NULLS LAST,
+                metadata_filename, metadata_file_row_number
         ) AS event_no
     FROM click_events
 ),

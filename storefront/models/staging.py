@@ -152,6 +152,13 @@ def stg_clickstream(events: DataFrame) -> DataFrame:
     return events.drop("metadata_file_row_number")
 
 
+def click_payloads(raw_clickstream: DataFrame) -> DataFrame:
+    """The events' lines with the whole ``payload``, a map of variants, for keys staging omits."""
+    parsed = raw_clickstream.withColumn("parsed", payloads.parse_whole_line("event_data"))
+    payload = F.explode(payloads.parsed_object("parsed")).alias("payload")
+    return parsed.select(payload, *LINE_KEY, "ingested_at")
+
+
 def mark_events(lines: DataFrame) -> DataFrame:
     """Add ``is_event``: whether ``event_data`` is exactly one JSON object."""
     parsed = lines.withColumn("parsed", payloads.parse_line("event_data", ID_KEYS))

@@ -42,6 +42,7 @@ def _basket_sizes(members: DataFrame) -> DataFrame:
 
 
 def _count_pairs(blocks: DataFrame) -> DataFrame:
+    """Count the pairs of an item on the ``left`` of a block and a greater one on its ``right``."""
     pairs = blocks.select(F.explode("left").alias("a"), "right").withColumn("b", F.explode("right"))
     return pairs.where("a < b").groupBy("a", "b").agg(F.count("*").alias("baskets"))
 

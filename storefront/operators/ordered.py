@@ -184,7 +184,7 @@ class OrderedGroups:
     def _carries(
         self, function: _Splittable, values: Mapping[str, Column], backwards: bool
     ) -> DataFrame:
-        """One struct ``_carry`` per slice of a hot group: its key and the values carried into it."""
+        """One struct ``_carry`` per slice of a hot group: its key and what is carried into it."""
         slice_key = [*self.keys, _SLICE]
         position = -F.col(_POSITION) if backwards else F.col(_POSITION)
         summaries = self.sliced.groupBy(*slice_key).agg(

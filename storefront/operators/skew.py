@@ -24,7 +24,9 @@ def is_small(rows: DataFrame) -> bool:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle spreads rows over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:

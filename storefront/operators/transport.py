@@ -29,6 +29,7 @@ def solve_problems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _plan(rows: list[dict]) -> Iterator[dict]:
+    """Solve one problem, and tell for each run of jobs which slots of which source it takes."""
     costs, quantities = [row["profile"] for row in rows], [row["quantity"] for row in rows]
     flows, prices = solve_transport(costs, quantities, rows[0]["capacities"])
     slots_taken = [0] * len(prices)
@@ -77,6 +78,7 @@ class _Flows:
         self.moves = defaultdict(list)
 
     def add(self, row: int, source: int, amount: int) -> None:
+        """Change how much of a row a source serves."""
         if not self.flows[row][source]:
             costs = self.costs[row]
             for other in self.sources:
@@ -85,6 +87,7 @@ class _Flows:
         self.overload[source] += amount
 
     def cheapest_move(self, source: int, other: int) -> tuple[int, int]:
+        """The least cost that moving a row from one source to the other adds, and that row."""
         heap = self.moves[source, other]
         while not self.flows[heap[0][1]][source]:
             heappop(heap)
@@ -111,6 +114,7 @@ class _Flows:
         return path
 
     def push(self, path: tuple[_Move, ...]) -> None:
+        """Move as much along the path as its rows and the sources at its ends allow."""
         movable = min(self.flows[row][start] for row, start, _ in path)
         first_source, last_source = path[0][1], path[-1][2]
         amount = min(movable, self.overload[first_source], -self.overload[last_source])

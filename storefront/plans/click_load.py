@@ -4,17 +4,18 @@ What is already loaded is read from the tables themselves. The continuous ingest
 catch-up can therefore take turns on one warehouse, and either can be repeated at any point.
 """
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions.text import has_content
-from storefront.functions.times import day_of
+from storefront.functions.times import day_of, utc_clock_time
 from storefront.models.staging import mark_events
+from storefront.operators.skew import balanced_join
 from storefront.quality.reconciliation import row_counts
-from storefront.sources.click_files import read_click_folder
+from storefront.sources.click_files import read_click_folder, split_lines
 from storefront.sources.schemas import RAW_CLICKSTREAM
+from storefront.sources.scratch import materialize
 from storefront.sources.warehouse import Table, Warehouse
 
 CLICK_QUARANTINE = "click_quarantine"
@@ -22,28 +23,20 @@ CLICK_QUARANTINE = "click_quarantine"
 _FILE = "metadata_filename"
 
 
-class RowCountMismatchError(RuntimeError):
-    """A rewritten table does not hold as many rows as the one it was to replace."""
-
-
-def split_lines(files: DataFrame) -> DataFrame:
-    """The files' non-blank lines as rows of the raw click table, numbered from 1 and stamped."""
-    lines = F.filter(F.split("body", "\n"), lambda line: has_content(line))
-    now = datetime.now(UTC).replace(tzinfo=None)
-    return files.select(_FILE, F.posexplode(lines).alias("index", "event_data")).select(
-        "event_data",
-        _FILE,
-        (F.col("index") + 1).cast("bigint").alias("metadata_file_row_number"),
-        F.lit(now.isoformat()).cast("timestamp_ntz").alias("ingested_at"),
-    )
-
-
-def _of_files_not_in(table: Table, rows: DataFrame) -> DataFrame:
+def _of_files_not_in(table: Table, rows: DataFrame, name_column: str) -> DataFrame:
+    """The rows whose file has no line in the table."""
     if not table.exists:
         return rows
     # Narrowing the table's names to the offered ones spares a small load from shuffling them all.
-    known = table.read().select(_FILE).distinct().join(rows.select(_FILE), _FILE, "left_semi")
-    return rows.join(known, _FILE, "left_anti").select(rows.columns)
+    names = table.read().select(F.col(_FILE).alias(name_column)).distinct()
+    known = materialize(names.join(rows.select(name_column).distinct(), name_column, "left_semi"))
+    return balanced_join(rows, known, [name_column], "left_anti").select(rows.columns)
+
+
+def _append_any(table: Table, rows: DataFrame) -> None:
+    """Append rows, or create the table; a load that finds nothing new publishes no version."""
+    if not table.exists or not rows.isEmpty():
+        table.append(rows)
 
 
 def load_click_files(files: DataFrame, warehouse: Warehouse) -> None:
@@ -52,21 +45,22 @@ def load_click_files(files: DataFrame, warehouse: Warehouse) -> None:
     The raw table is written last, because a file that has rows there is never looked at again.
     """
     raw, quarantine = warehouse.table(RAW_CLICKSTREAM), warehouse.table(CLICK_QUARANTINE)
-    offered = files.select(F.col("file_name").alias(_FILE), "body")
-    lines = mark_events(split_lines(_of_files_not_in(raw, offered).distinct())).persist()
+    new_files = _of_files_not_in(raw, files.select("file_name", "body"), "file_name").distinct()
+    lines = mark_events(split_lines(new_files, utc_clock_time(F.current_timestamp()))).persist()
     try:
-        for table, is_event in ((quarantine, False), (raw, True)):
-            rows = lines.where(F.col("is_event") == is_event).drop("is_event")
-            if table is quarantine:
-                rows = _of_files_not_in(quarantine, rows)
-            if not (table.exists and rows.isEmpty()):
-                table.append(rows)
+        bad_lines = lines.where(~F.col("is_event")).drop("is_event")
+        _append_any(quarantine, _of_files_not_in(quarantine, bad_lines, _FILE))
+        _append_any(raw, lines.where("is_event").drop("is_event"))
     finally:
         lines.unpersist()
 
 
 def backfill(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load the files that were missed, and report what became of each file offered."""
+    """Load the files that were missed, and report what became of each file offered.
+
+    A file is 'skipped' if the table already has it. Otherwise it is 'loaded', 'partial' or
+    'failed' as all, some or none of its lines are events, or 'empty' if it has no lines.
+    """
     offered = files.select(F.col("file_name").alias(_FILE))
     before = warehouse.table(RAW_CLICKSTREAM).read_or_empty(offered)
     load_click_files(files, warehouse)
@@ -79,7 +73,8 @@ def backfill(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         },
         by=[_FILE],
     )
-    known, has_rows, has_bad = (F.col(n) > 0 for n in ("rows_before", "rows_in_table", "bad_lines"))
+    known = F.col("rows_before") > 0
+    has_rows, has_bad = F.col("rows_in_table") > 0, F.col("bad_lines") > 0
     status = (
         F.when(known, "skipped")
         .when(has_rows & has_bad, "partial")
@@ -101,35 +96,14 @@ def backfill_folder(folder: str, warehouse: Warehouse) -> DataFrame:
     return backfill(read_click_folder(warehouse.spark, folder), warehouse)
 
 
-def compact_clicks(warehouse: Warehouse) -> DataFrame:
-    """Rewrite the raw click table into a few files per ingestion day, and describe each day."""
-    table = warehouse.table(RAW_CLICKSTREAM)
-    rows = table.read().withColumn("ingest_date", day_of("ingested_at"))
-
-    def check_row_count(written: DataFrame) -> None:
-        counts = row_counts({"read": rows, "written": written}).first()
-        if counts.read != counts.written:
-            raise RowCountMismatchError(f"Read {counts.read} rows but wrote {counts.written}")
-
-    # Rebalancing gathers each day, and splits a day that is too large for one file.
-    by_day = rows.hint("rebalance", "ingest_date")
-    table.overwrite(by_day, verify=check_row_count, partitionBy="ingest_date")
-    return (
-        table.read()
-        .groupBy("ingest_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(_FILE).alias("source_files"),
-            F.sum(F.octet_length("event_data")).alias("payload_bytes"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-    )
+def compact_clicks(warehouse: Warehouse) -> None:
+    """Rewrite the loads since the last compaction into a few files per ingestion day.
+
+    No row changes, and the result is published only if it has as many rows as went in.
+    """
+    warehouse.table(RAW_CLICKSTREAM).compact(partition=day_of("ingested_at"))
 
 
 def clicks_ingested_on(warehouse: Warehouse, day: date) -> DataFrame:
     """One day of the raw click table; of its compacted part, only that day's files are read."""
-    rows = warehouse.read(RAW_CLICKSTREAM)
-    if "ingest_date" in rows.columns:
-        # Rows loaded since the last compaction have no ingest_date yet.
-        rows = rows.where(F.col("ingest_date").isNull() | (F.col("ingest_date") == day))
-    return rows.where(day_of("ingested_at") == day).drop("ingest_date")
+    return warehouse.table(RAW_CLICKSTREAM).read_partition(day_of("ingested_at"), day)

@@ -22,19 +22,16 @@ def safe_session_id() -> Column:
 def export_events(raw_events: DataFrame, export: Table) -> str:
     """Replace the export with one JSON line per event; returns the folder to ingest it from.
 
-    Each object carries its ``safe_session_id``, and objects are filed together by it. Many
-    sessions share a file, since a file or folder for each would swamp any file system.
+    Each object carries its ``safe_session_id`` beside the original one. Many sessions share a
+    file, since a file or folder for each would swamp any file system; so nothing is shuffled.
     """
-    objects = raw_events.withColumn("user_id", F.nanvl("user_id", F.lit(None)))
-    filed = (
-        objects.select(safe_session_id(), "*")
-        .hint("rebalance", "safe_session_id")
-        .sortWithinPartitions("safe_session_id")
+    filed = raw_events.withColumn("user_id", F.nanvl("user_id", F.lit(None))).select(
+        safe_session_id(), "*"
     )
     export.overwrite(
         filed, file_format="json", ignoreNullFields=False, maxRecordsPerFile=MAX_OBJECTS_PER_FILE
     )
-    return export.base_folder
+    return export.data_folders[0]
 
 
 def unified_history(batch_events: DataFrame, click_events: DataFrame) -> DataFrame:
@@ -54,7 +51,7 @@ def unified_history(batch_events: DataFrame, click_events: DataFrame) -> DataFra
     # Copies have collapsed by now, which leaves the null id as the one that many rows share.
     stream_only = salted_join(
         click_events.select(*columns).distinct(),
-        batch_events.select("event_id").dropna(),
+        batch_events.select("event_id").dropna().distinct(),
         ["event_id"],
         "left_anti",
         is_hot=F.col("event_id").isNull(),

@@ -7,7 +7,6 @@ Whenever a job stops, the next run therefore knows exactly what is still to be a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions.csv_fields import field_value, split_record
 from storefront.models.sales import fct_revenue_performance, report_date
 from storefront.models.sessions import SESSION_COLUMNS, fct_clickstream_sessions, sessionize
 from storefront.models.staging import click_events, stg_order_items
@@ -30,26 +29,26 @@ def upsert_order_items(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     Rejected records and those without an id are quarantined. Returns each changed ``id`` with its
     ``merge_action``, 'replaced' or 'inserted'.
     """
-    item_id = field_value(F.get(split_record("record_text"), 0))
-    lacks_id = landing.is_accepted() & item_id.isNull()
-    checked = materialize(
-        landing.check_records(records, ["order_items"]).withColumn(
-            "reason", F.when(lacks_id, "missing_id").otherwise(F.col("reason"))
-        )
-    )
+    checked = materialize(landing.check_records(records, ["order_items"], require_id=True))
     landing.quarantine(checked, warehouse, ["order_items"])
-    place = ("file_path", "record_no")
-    offered = landing.typed_rows(checked, "order_items", *place)
+    offered = landing.typed_rows(checked, "order_items", "file_path", "record_no")
+    latest = first_per_key(offered, ["id"], [F.desc("file_path"), F.desc("record_no")])
+    changes = materialize(latest.drop("file_path", "record_no"))
 
     table = warehouse.table(ORDER_ITEMS)
-    known = table.read_or_empty(offered).select("id", F.lit("replaced").alias("merge_action"))
-    table.upsert(first_per_key(offered, ["id"], list(map(F.desc, place))).drop(*place), ["id"])
-    return offered.select("id").distinct().join(known.distinct(), "id", "left").fillna("inserted")
+    known_ids = table.read_or_empty(changes).select("id").distinct()
+    table.upsert(changes, ["id"])
+
+    changed_ids = changes.select("id")
+    replaced = known_ids.join(changed_ids, "id", "left_semi")
+    actions = changed_ids.join(replaced.withColumn("merge_action", F.lit("replaced")), "id", "left")
+    return actions.fillna({"merge_action": "inserted"})
 
 
 def with_merge_actions(order_items: DataFrame, actions: DataFrame) -> DataFrame:
     """Label merged items with what ``upsert_order_items`` did to them, or as 'untouched'."""
-    return balanced_join(order_items, actions, ["id"], "left").fillna({"merge_action": "untouched"})
+    labelled = balanced_join(order_items, materialize(actions), ["id"], "left")
+    return labelled.fillna({"merge_action": "untouched"})
 
 
 def refresh_revenue(warehouse: Warehouse) -> DataFrame:
@@ -67,10 +66,11 @@ def refresh_revenue(warehouse: Warehouse) -> DataFrame:
 
     days = materialize(stg_order_items(changed).select(report_date()).distinct())
     touched = days.select(F.col("report_date").alias("day"), F.lit(True).alias("refreshed"))
+    # The calendar bounds the touched days, and a shuffle by day would be as uneven as sales are.
+    touched = F.broadcast(touched)
     affected = staged.join(touched, report_date().eqNullSafe(F.col("day")), "left_semi")
-    revenue.upsert(
-        fct_revenue_performance(affected), ["report_date"], deleted_keys=days, progress=items.version
-    )
+    recomputed = fct_revenue_performance(affected)
+    revenue.upsert(recomputed, ["report_date"], deleted_keys=days, progress=items.version)
     marked = revenue.read().join(touched, F.col("report_date").eqNullSafe(F.col("day")), "left")
     return marked.drop("day").fillna({"refreshed": False})
 
@@ -86,7 +86,8 @@ def refresh_sessions(warehouse: Warehouse) -> DataFrame:
     as_stored = F.struct(*SESSION_COLUMNS)
     if not sessions.exists:
         sessions.overwrite(sessionize(click_events(raw.read())), progress=raw.version)
-        return _session_changes(sessions.read().withColumn("before", F.when(F.lit(False), as_stored)))
+        never_stored = F.lit(None).cast("struct<enhanced_session_id string>")
+        return _session_changes(sessions.read().withColumn("before", never_stored))
 
     stored = sessions.read()
     new_lines = raw.changed_since(sessions.progress)
@@ -108,6 +109,7 @@ def refresh_sessions(warehouse: Warehouse) -> DataFrame:
 
 
 def _session_changes(events: DataFrame) -> DataFrame:
+    """Compare events with ``before``: their stored session columns, or null if they are new."""
     is_new = F.col("before").isNull()
     old_id, new_id = F.col("before.enhanced_session_id"), F.col("enhanced_session_id")
     return events.where(is_new | ~old_id.eqNullSafe(new_id)).select(

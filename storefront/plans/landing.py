@@ -34,12 +34,14 @@ def _declared_layout() -> Column:
         }
         for dataset, schema in DATASETS.items()
     }
+    # Spark folds this into a constant, so one pass over the records checks all datasets.
     number = "struct<position int, name string, whole boolean>"
     by_dataset = f"map<string, struct<width int, numbers array<{number}>>>"
     return F.from_json(F.lit(json.dumps(layouts)), by_dataset)[F.col("dataset")]
 
 
 def _is_bad_number(column: Column) -> Column:
+    """Whether the record's field for one of its layout's ``numbers`` holds something else."""
     field = F.get("fields", column["position"])
     readable = F.when(column["whole"], csv_fields.is_integer_field(field)).otherwise(
         csv_fields.is_decimal_field(field)
@@ -47,11 +49,13 @@ def _is_bad_number(column: Column) -> Column:
     return ~readable & ~csv_fields.is_null_field(field)
 
 
-def check_records(records: DataFrame, datasets: Iterable[str] = DATASETS) -> DataFrame:
+def check_records(
+    records: DataFrame, datasets: Iterable[str] = DATASETS, require_id: bool = False
+) -> DataFrame:
     """The datasets' records with their ``dataset`` and their number of ``null_fields``.
 
-    A bad record has a ``reason``, 'field_count' or 'bad_number'. The latter comes with the
-    ``column_name`` of the first number that cannot be read.
+    A bad record has a ``reason``: 'field_count', 'bad_number' along with the ``column_name`` of
+    the first number that cannot be read, or, with ``require_id``, 'missing_id'.
     """
     layout = _declared_layout()
     complete = F.size("fields") == layout["width"]
@@ -61,6 +65,8 @@ def check_records(records: DataFrame, datasets: Iterable[str] = DATASETS) -> Dat
         .when(~complete, "field_count")
         .when(F.col("column_name").isNotNull(), "bad_number")
     )
+    if require_id:
+        reason = reason.when(csv_fields.is_null_field(F.get("fields", 0)), "missing_id")
     # Filters are not pushed through a generator, where each would split the record anew.
     split_once = F.explode(F.array(csv_fields.split_record("record_text")))
     return (

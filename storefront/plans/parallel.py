@@ -1,4 +1,4 @@
-"""Submitting independent writes together, so that small ones fill the gaps that large ones leave."""
+"""Submitting independent writes together, so that small ones fill the gaps between large ones."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront.models.catalog import Models
 from storefront.plans import click_load, event_feeds, incremental, landing, refresh
+from storefront.quality.ingestion import daily_loads
 from storefront.sources.raw import read_raw, warehouse_with
 from storefront.sources.warehouse import Warehouse
 
@@ -60,7 +61,9 @@ def clickstream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clickstream_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw click table by ingestion day, and describe each stored day."""
-    return click_load.compact_clicks(warehouse_with(spark, data_dir, "raw_clickstream"))
+    warehouse = warehouse_with(spark, data_dir, "raw_clickstream")
+    click_load.compact_clicks(warehouse)
+    return daily_loads(warehouse.read("raw_clickstream"))
 
 
 def order_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ TEST_RESULTS = "data_test_results"
 
 
 def write_tables(models: Models, warehouse: Warehouse, names: Iterable[str] = TABLE_MODELS) -> None:
-    """Replace the tables of the named models. No table model reads another, so they run together."""
+    """Replace the tables of the named models. None reads another, so they are written together."""
     names = list(names)
+    # Shared inputs are built first, so that no two writers build the same one.
     for name in names:
         models.inputs_of(name)
     run_together(warehouse.spark, [partial(models.store, name, warehouse) for name in names])
@@ -42,13 +43,14 @@ def full_refresh(models: Models, warehouse: Warehouse, strict: bool = False) ->
     """
     if strict:
         require_readable_times(models)
+    models.compute_once("click_events")
     write_tables(models, warehouse)
     register_models(models)
 
 
 def open_models(warehouse: Warehouse, data_dir: str | None = None) -> Models:
     """The models of an earlier refresh, over the raw tables in ``data_dir`` or the warehouse."""
-    models = Models.from_folder(warehouse.spark, data_dir) if data_dir else Models(warehouse.read)
+    models = Models.from_folder(warehouse.spark, data_dir or warehouse.location)
     for name in TABLE_MODELS:
         if (table := warehouse.table(name)).exists:
             models.use_stored(name, table.read())
@@ -117,14 +119,17 @@ class PlatformRun:
 
 def run_platform(records: DataFrame, click_files: DataFrame, warehouse: Warehouse) -> PlatformRun:
     """Load the waiting files, rebuild every model and test it. Failing tests stop nothing."""
-    loads = [partial(load_records, records, warehouse), partial(load_click_files, click_files, warehouse)]
-    run_together(warehouse.spark, loads)
+    load_exports = partial(load_records, records, warehouse)
+    load_clicks = partial(load_click_files, click_files, warehouse)
+    run_together(warehouse.spark, [load_exports, load_clicks])
     models = Models(warehouse.read)
     full_refresh(models, warehouse)
     return PlatformRun(models, run_tests(models, store=partial(warehouse.store, TEST_RESULTS)))
 
 
-def run_platform_on_folders(csv_folder: str, click_folder: str, warehouse: Warehouse) -> PlatformRun:
+def run_platform_on_folders(
+    csv_folder: str, click_folder: str, warehouse: Warehouse
+) -> PlatformRun:
     """``run_platform`` for a folder of CSV exports and a folder of JSON click files."""
     spark = warehouse.spark
     records, files = read_csv_records(spark, csv_folder), read_click_folder(spark, click_folder)

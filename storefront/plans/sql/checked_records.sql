@@ -7,7 +7,8 @@ records AS (
         list(value ORDER BY column_position) AS v,
         arg_min(column_name, column_position) FILTER (
             NOT CASE number_type
-                WHEN 'float' THEN regexp_full_match(value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                WHEN 'float' THEN
+                    regexp_full_match(value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 WHEN 'integer' THEN
                     regexp_full_match(value, ' *[+-]?\d+ *')
                     AND (value IS NULL OR try_cast(value AS BIGINT) IS NOT NULL)

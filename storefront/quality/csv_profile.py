@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.csv_fields import header_names, split_record, unquote
-from storefront.functions.text import strip_space
+from storefront.functions.text import SPACE_PATTERN, strip_space
 from storefront.sources.csv_files import is_header, read_csv_records, with_dataset
 from storefront.sources.schemas import DATASETS
 
@@ -25,6 +25,7 @@ TYPE_BITS = {
     "string": 0b100000,
 }
 
+_PADDING = f"{SPACE_PATTERN}*+"
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
 _YEAR = r"(?!0000)\d{4}"
@@ -40,13 +41,13 @@ _DATETIME = rf"{_DASHED_DATE}[ T]\d\d?:\d\d?:\d\d?(?:\.\d{{1,6}})?"
 
 
 def _value_bits(text: Column) -> Column:
-    """The bits of the narrowest type that a trimmed value has."""
+    """The bits of the narrowest type that a value has, white space around it aside."""
 
     def looks_like(*forms: str) -> Column:
-        return text.rlike(rf"^(?:{'|'.join(forms)})\z")
+        return text.rlike(rf"^{_PADDING}(?:{'|'.join(forms)}){_PADDING}\z")
 
     def exists(moment: Column) -> Column:
-        return moment.try_cast("timestamp_ntz").isNotNull()
+        return strip_space(moment).try_cast("timestamp_ntz").isNotNull()
 
     day_first = F.regexp_replace(text, _SLASHED_DATE, "$3-$2-$1")
     month_first = F.regexp_replace(text, _SLASHED_DATE, "$3-$1-$2")
@@ -80,7 +81,7 @@ def profile_records(records: DataFrame, record_limit: int = DEFAULT_RECORD_LIMIT
         data = data.where(F.col("record_no") <= record_limit + 1)
     found = (
         data.select("file_path", F.posexplode(split_record("record_text")).alias("index", "field"))
-        .withColumn("text", strip_space(unquote(F.col("field"))))
+        .withColumn("text", unquote(F.col("field")))
         .groupBy("file_path", "index")
         .agg(F.bit_or(_value_bits(F.col("text"))).alias("bits"))
     )

@@ -145,21 +145,8 @@ def run_tests(
     store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> SuiteOutcome:
     """Count the failures of all tests in one query, and keep the counts with ``store``."""
-    row_tests = defaultdict(dict)
-    failures = []
-    for number, test in enumerate(tests):
-        if isinstance(test, RowTest):
-            row_tests[test.model][number] = test.fails()
-        else:
-            failures.append(test.failures(models).select(F.lit(number).alias("test")))
-    for model, conditions in row_tests.items():
-        failed = F.array(*(F.when(fails, number) for number, fails in conditions.items()))
-        failing = models[model].where(reduce(or_, conditions.values()))
-        failures.append(failing.select(F.explode(failed).alias("test")))
-
-    counts = reduce(DataFrame.union, failures).select(
-        F.array(*(F.count_if(F.col("test") == n) for n in range(len(tests)))).alias("failures")
-    )
+    per_test = [F.count_if(F.col("test_no") == number) for number in range(len(tests))]
+    counts = _numbered_failures(models, tests).select(F.array(*per_test).alias("failures"))
     outcomes = F.arrays_zip(
         F.lit([test.model for test in tests]).alias("model_name"),
         F.lit([test.column for test in tests]).alias("column_name"),
@@ -170,35 +157,59 @@ def run_tests(
     return SuiteOutcome(models, store(results))
 
 
-def _labelled_failures(models: Models, kind: type[DataTest], *columns: str) -> DataFrame:
-    """The failures of all declared tests of a kind, with their ``row_key`` and tested ``value``."""
-    return reduce(
-        DataFrame.union,
-        (
-            test.failures(models).select(
-                F.lit(test.model).alias("model_name"),
-                F.lit(test.column).alias("column_name"),
-                F.col(PRIMARY_KEYS[test.model]).alias("row_key"),
-                *(F.col(test.column if name == "value" else name).alias(name) for name in columns),
-            )
-            for test in DECLARED_TESTS
-            if isinstance(test, kind)
-        ),
-    )
+def _numbered_failures(models: Models, tests: Sequence[DataTest]) -> DataFrame:
+    """One row for each failure of any test, with the test's place in the list as ``test_no``."""
+    failures = []
+    row_conditions: dict[str, dict[int, Column]] = defaultdict(dict)
+    for number, test in enumerate(tests):
+        if isinstance(test, RowTest):
+            row_conditions[test.model][number] = test.fails()
+        else:
+            failures.append(test.failures(models).select(F.lit(number).alias("test_no")))
+    for model, conditions in row_conditions.items():
+        failed_tests = F.array(*(F.when(fails, number) for number, fails in conditions.items()))
+        failing_rows = models[model].where(reduce(or_, conditions.values()))
+        failures.append(failing_rows.select(F.explode(failed_tests).alias("test_no")))
+    return reduce(DataFrame.union, failures)
 
 
 def repeated_keys(models: Models) -> DataFrame:
     """The primary keys that occur more than once, with their number of rows."""
-    return _labelled_failures(models, Unique, "n_records").withColumnRenamed("row_key", "key_value")
+    return _list_failures(
+        models, Unique, lambda test: [F.col(test.column).alias("key_value"), F.col("n_records")]
+    )
 
 
 def missing_values(models: Models) -> DataFrame:
     """The rows that lack a required value, counted by their primary key."""
-    failures = _labelled_failures(models, NotNull)
+    failures = _list_failures(models, NotNull, lambda test: [_row_key(test)])
     return failures.groupBy(*failures.columns).agg(F.count("*").alias("n_records"))
 
 
 def dangling_links(models: Models) -> DataFrame:
     """The rows that point to a user, center or product that does not exist."""
-    failures = _labelled_failures(models, Relationship, "value")
-    return failures.withColumnRenamed("value", "missing_value")
+    return _list_failures(
+        models,
+        Relationship,
+        lambda test: [_row_key(test), F.col(test.column).alias("missing_value")],
+    )
+
+
+def _row_key(test: DataTest) -> Column:
+    return F.col(PRIMARY_KEYS[test.model]).alias("row_key")
+
+
+def _list_failures(
+    models: Models, kind: type[DataTest], details: Callable[[DataTest], list[Column]]
+) -> DataFrame:
+    """The failures of all declared tests of a kind: the model, the column and the ``details``."""
+    listings = [
+        test.failures(models).select(
+            F.lit(test.model).alias("model_name"),
+            F.lit(test.column).alias("column_name"),
+            *details(test),
+        )
+        for test in DECLARED_TESTS
+        if isinstance(test, kind)
+    ]
+    return reduce(DataFrame.union, listings)

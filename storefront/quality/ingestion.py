@@ -2,11 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions.money import sum_or_zero
+from storefront.functions.times import day_of
 from storefront.models.staging import ANONYMOUS, click_events
+from storefront.sources.schemas import DATASETS
 
 
 def click_table_audit(raw_clickstream: DataFrame) -> DataFrame:
@@ -48,9 +50,53 @@ def recent_loads(
     return _per_file(raw_clickstream.where(F.col("ingested_at").between(end - F.lit(period), end)))
 
 
-def _per_file(raw_clickstream: DataFrame) -> DataFrame:
-    return raw_clickstream.groupBy("metadata_filename").agg(
+def daily_loads(raw_clickstream: DataFrame) -> DataFrame:
+    """The rows, files and bytes loaded on each day, and the time of that day's last load."""
+    return raw_clickstream.groupBy(day_of("ingested_at").alias("ingest_date")).agg(
         F.count("*").alias("row_count"),
-        F.min("ingested_at").alias("first_ingested_at"),
+        F.count_distinct("metadata_filename").alias("source_files"),
+        F.sum(F.octet_length("event_data")).alias("payload_bytes"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
+
+
+def payload_profile(click_payloads: DataFrame) -> DataFrame:
+    """Each top-level key with each kind of value it has held: how often, and from when to when.
+
+    Payloads have no schema, so this is where a producer's new, renamed or retyped field shows.
+    A bare NaN counts as null, and ``declared`` tells whether the events export has such a column.
+    """
+    found_type = F.schema_of_variant("value")
+    is_nan = (found_type == "DOUBLE") & F.isnan(F.col("value").try_cast("double"))
+    spark_type = F.when(F.col("value").isNull() | is_nan, "VOID").otherwise(found_type)
+    typed_values = (
+        click_payloads.select("ingested_at", F.explode("payload").alias("payload_key", "value"))
+        .groupBy("payload_key", spark_type.alias("spark_type"))
+        .agg(*_load_span())
+    )
+    json_type = (
+        F.when(F.col("spark_type") == "VOID", "null")
+        .when(F.col("spark_type") == "STRING", "string")
+        .when(F.col("spark_type") == "BOOLEAN", "boolean")
+        .when(F.col("spark_type").startswith("OBJECT"), "object")
+        .when(F.col("spark_type").startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
+    return typed_values.groupBy("payload_key", json_type.alias("json_type")).agg(
+        F.col("payload_key").isin(DATASETS["events"].names).alias("declared"),
+        F.sum("row_count").alias("row_count"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+    )
+
+
+def _load_span() -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    ]
+
+
+def _per_file(raw_clickstream: DataFrame) -> DataFrame:
+    return raw_clickstream.groupBy("metadata_filename").agg(*_load_span())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.models.catalog import Models
-from storefront.quality import csv_profile, data_tests, ingestion, reconciliation
+from storefront.quality import csv_profile, data_tests, ingestion, reconciliation, time_texts
 from storefront.sources.raw import read_raw
 
 
@@ -61,6 +61,19 @@ def order_item_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.orders_against_items(models["stg_orders"], models["stg_order_items"])
 
 
+def stock_sale_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sold units that are unknown, sold twice, of another product, or still in stock."""
+    models = Models.from_folder(spark, data_dir)
+    items, inventory = models["stg_order_items"], models["stg_inventory_items"]
+    return reconciliation.sales_against_stock(items, inventory)
+
+
+def logistics_missing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order items that the margin table omits for lack of a unit, a center or a user."""
+    tables = Models.from_folder(spark, data_dir).inputs_of("shipments")
+    return reconciliation.items_without_shipment(*tables)
+
+
 def event_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the events that reached the batch export, the click stream, or both."""
     models = Models.from_folder(spark, data_dir)
@@ -82,6 +95,21 @@ def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.recent_loads(read_raw(spark, data_dir, "raw_clickstream"))
 
 
+def click_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the raw click table that staging sets aside because they are no JSON object."""
+    return Models.from_folder(spark, data_dir)["non_event_lines"]
+
+
+def click_payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and kinds of value that click payloads hold, to notice when a producer changes."""
+    return ingestion.payload_profile(Models.from_folder(spark, data_dir)["click_payloads"])
+
+
+def unreadable_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw time columns with text that staging turns into null, and a strict refresh refuses."""
+    return time_texts.unreadable_times(Models.from_folder(spark, data_dir))
+
+
 def csv_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each waiting CSV file, inferred from all its records."""
     return csv_profile.profile_records(read_raw(spark, data_dir, "csv_records"), record_limit=0)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from storefront.functions.money import sum_or_zero
 from storefront.functions.times import day_of
 from storefront.models.catalog import Models
+from storefront.models.sales import is_kept
+from storefront.operators.skew import balanced_join
 
 
 def row_counts(frames: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
@@ -24,6 +26,7 @@ def row_counts(frames: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataF
 
 def row_count_parity(models: Models) -> DataFrame:
     """Row counts along the click and customer models, which should neither lose nor add rows."""
+    models.compute_once("click_events")
     counts = row_counts(
         {
             "raw_rows": models["raw_clickstream"],
@@ -101,6 +104,78 @@ def orders_against_items(orders: DataFrame, order_items: DataFrame) -> DataFrame
     )
 
 
+def sales_against_stock(order_items: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The stock units whose record contradicts the kept items that name them.
+
+    The ``problem`` is the first that applies: 'unknown_unit', 'sold_twice' (to different orders),
+    'other_product' or 'still_in_stock'. Each distorts the margins or the stock levels.
+    """
+    sales = (
+        order_items.where(is_kept() & F.col("inventory_item_id").isNotNull())
+        .groupBy("inventory_item_id")
+        .agg(
+            F.count("*").alias("item_rows"),
+            (F.min("order_id") < F.max("order_id")).alias("several_orders"),
+            F.min("product_id").alias("lowest_sold"),
+            F.max("product_id").alias("highest_sold"),
+        )
+    )
+    units = inventory.groupBy("inventory_item_id").agg(
+        F.count("*").alias("unit_rows"),
+        F.max("sold_at").alias("sold_at"),
+        F.min("product_id").alias("lowest_stocked"),
+        F.max("product_id").alias("highest_stocked"),
+    )
+    lowest_product = F.least("lowest_sold", "lowest_stocked")
+    highest_product = F.greatest("highest_sold", "highest_stocked")
+    problem = (
+        F.when(F.col("unit_rows").isNull(), "unknown_unit")
+        .when(F.col("several_orders"), "sold_twice")
+        .when(lowest_product < highest_product, "other_product")
+        .when(F.col("sold_at").isNull(), "still_in_stock")
+    )
+    return (
+        sales.join(units, "inventory_item_id", "left")
+        .select(
+            "inventory_item_id",
+            "item_rows",
+            F.zeroifnull("unit_rows").alias("unit_rows"),
+            problem.alias("problem"),
+        )
+        .where(F.col("problem").isNotNull())
+    )
+
+
+def items_without_shipment(
+    order_items: DataFrame, inventory: DataFrame, users: DataFrame, centers: DataFrame
+) -> DataFrame:
+    """The order items that the logistics models leave out, with the first link that they lack.
+
+    The ``missing_link`` is 'unit', 'center' or 'user'. Margin reports silently omit these sales.
+    """
+
+    def with_flag(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
+        known = parents.select(key).distinct().withColumn(flag, F.lit(True))
+        return balanced_join(rows, known, [key], "left")
+
+    units = (
+        with_flag(inventory, centers, "dc_id", "has_center")
+        .groupBy("inventory_item_id")
+        .agg(F.count("has_center").alias("known_centers"))
+    )
+    items = with_flag(order_items, users, "user_id", "has_user")
+    missing_link = (
+        F.when(F.col("known_centers").isNull(), "unit")
+        .when(F.col("known_centers") == 0, "center")
+        .when(F.col("has_user").isNull(), "user")
+    )
+    return (
+        balanced_join(items, units, ["inventory_item_id"], "left", keys_from=order_items)
+        .select("order_item_id", "order_id", "sale_price", missing_link.alias("missing_link"))
+        .where(F.col("missing_link").isNotNull())
+    )
+
+
 def batch_against_stream(batch_events: DataFrame, click_events: DataFrame) -> DataFrame:
     """Per day of their first occurrence: how many event ids reached both feeds, or only one."""
     sightings = batch_events.select("event_id", "event_ts", F.lit(False).alias("streamed")).union(

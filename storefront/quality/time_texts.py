@@ -18,7 +18,7 @@ class UnreadableTimeError(ValueError):
 
 
 def unreadable_times(models: Models) -> DataFrame:
-    """Each time column of the models' inputs that has unreadable text: how often, and one example."""
+    """Each raw time column that holds unreadable text: in how many rows, and one example."""
     tables = {name: models[name] for name in _TABLES_WITH_TIMES}
     payloads = click_events(models[RAW_CLICKSTREAM], extra_keys=["created_at"])
     tables[RAW_CLICKSTREAM] = payloads.select("created_at")
@@ -41,6 +41,7 @@ def unreadable_times(models: Models) -> DataFrame:
 
 def require_readable_times(models: Models) -> None:
     """Raise ``UnreadableTimeError`` if ``unreadable_times`` finds any."""
+    # There is at most one row for each time column.
     problems = [
         f"{row.table_name}.{row.column_name} has {row.n_records}, such as {row.example!r}"
         for row in unreadable_times(models).collect()

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint every pass; let Spark drop the passes nobody reads any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One refresh generates more classes than the default of 100, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,8 +1,10 @@
 """A folder of JSON click files as rows of ``file_name``, ``arrived_at`` and ``body``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefront.functions.text import has_content
+from storefront.functions.times import utc_clock_time
 from storefront.sources.files import path_within
 
 MAX_FILES_PER_BATCH = 100_000
@@ -24,9 +26,25 @@ def watch_click_folder(
     return _as_click_files(reader.text(folder, **_WHOLE_JSON_FILES), folder)
 
 
+def watch_click_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the folder's lines for the live jobs; a line counts as ingested on arrival."""
+    return split_lines(watch_click_folder(spark, folder), ingested_at=F.col("arrived_at"))
+
+
+def split_lines(files: DataFrame, ingested_at: Column) -> DataFrame:
+    """The files' non-blank lines as rows of the raw click table, numbered from 1."""
+    lines = F.filter(F.split("body", "\n"), has_content)
+    return files.select("*", F.posexplode(lines).alias("index", "event_data")).select(
+        "event_data",
+        F.col("file_name").alias("metadata_filename"),
+        (F.col("index") + 1).cast("bigint").alias("metadata_file_row_number"),
+        ingested_at.alias("ingested_at"),
+    )
+
+
 def _as_click_files(texts: DataFrame, folder: str) -> DataFrame:
     return texts.select(
         path_within(texts.sparkSession, folder).alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        utc_clock_time("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("body"),
     )

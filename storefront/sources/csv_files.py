@@ -38,7 +38,9 @@ def with_dataset(records: DataFrame, datasets: Iterable[str] = DATASETS) -> Data
 
 def read_csv_records(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """The records of all ``.csv`` files in a folder, with paths relative to it."""
-    files = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=recursive)
+    files = spark.read.text(
+        folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=recursive
+    )
     lines = files.select(
         path_within(spark, folder).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -12,13 +12,28 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def read_last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The text of the matching file whose name sorts last, or None if no file matches."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same to any job."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
     file_system, location = hadoop_path(spark, pattern)
-    matches = file_system.globStatus(location)
-    if not matches:
-        return None
-    stream = file_system.open(matches[len(matches) - 1].getPath())
+    return [match.getPath().getName() for match in file_system.globStatus(location) or ()]
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The whole text of a file."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:

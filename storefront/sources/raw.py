@@ -1,7 +1,12 @@
-"""Raw tables kept in a folder as ``<name>.parquet``, each a single file or a folder of files."""
+"""The raw tables in a data folder.
+
+A data folder holds each table as ``<name>.parquet``, a single file or a folder of files. A
+warehouse that the load jobs have filled can be read as a data folder too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storefront.sources.files import path_exists
 from storefront.sources.schemas import RAW_TABLES
 from storefront.sources.warehouse import Warehouse
 
@@ -15,20 +20,23 @@ def raw_path(data_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(raw_path(data_dir, name))
+    path = raw_path(data_dir, name)
+    if not path_exists(spark, path) and (table := Warehouse(spark, data_dir).table(name)).exists:
+        return table.read()
+    return spark.read.schema(RAW_TABLES[name]).parquet(path)
 
 
 def stream_raw(
     spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Read a raw table as a stream that takes up its files in batches of bounded size."""
+    """Read a raw Parquet table as a stream that takes up its files in batches of bounded size."""
     reader = spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes)
     # The file source takes a folder or a pattern; a pattern also matches a table of one file.
     return reader.parquet(raw_path(data_dir, f"{{{name}}}"))
 
 
 def warehouse_with(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
-    """A new warehouse in the working space that starts with a copy of one raw table."""
+    """A new warehouse in the working space that starts with a copy of one raw Parquet table."""
     warehouse = Warehouse.scratch(spark)
     warehouse.table(name).clone_from(raw_path(data_dir, name), RAW_TABLES[name])
     return warehouse

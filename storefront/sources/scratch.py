@@ -9,12 +9,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.sources.files import hadoop_path
 
 _application_folders: dict[str, str] = {}
+_materialized: WeakSet[DataFrame] = WeakSet()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -65,10 +67,14 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     With ``partition_by``, a reader who filters on that column reads only the files it needs.
     """
+    if rows in _materialized and partition_by is None:
+        return rows
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,63 +1,78 @@
 """Stored tables that a stopped job never leaves half-written.
 
-Spark writes each change to a new folder. A numbered manifest, written last, lists the folders that
-make up the table, so readers see a change whole or not at all. Published files are never changed
-or removed; ``Table.unused_folders`` tells a retention policy what it may expire.
+Spark's own overwrite deletes the old files before the new ones exist, and an append that is
+repeated doubles its rows. So Spark writes each change to a new folder, and a numbered manifest,
+written last, lists the folders that make up the table. Readers see a change whole or not at all.
+
+Published files are never changed or removed; ``Table.unused_folders`` tells a retention policy what
+it may expire. A table is meant to have one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+import logging
+from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storefront.sources.files import hadoop_path, read_last_match, write_new_file
+from storefront.sources import files
 from storefront.sources.scratch import scratch_path
 
-# Upserts are applied when the table is read; after this many it is rewritten with them applied.
-MAX_PENDING_UPSERTS = 32
+logger = logging.getLogger(__name__)
+
+# Upserts are applied when the table is read. It is rewritten with them applied once there are this
+# many and they make up half of its history, so the cost per upsert does not grow with the table.
+MIN_UPSERTS_PER_REWRITE = 32
+
+# Compaction files rows in subfolders named <_PARTITION>=<value>.
+_PARTITION = "partition"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one opened it. Nothing was published."""
 
 
+class RowCountMismatchError(RuntimeError):
+    """A compaction did not write as many rows as it was to replace. Nothing was published."""
+
+
 @dataclass(frozen=True)
 class Manifest:
-    """One published version of a table."""
+    """One published version of a table: the rows in its ``folders``, with ``upserts`` applied."""
 
     version: int = 0
     schema: dict | None = None
     file_format: str = "parquet"
-    base: str | None = None
-    appends: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    # This many folders, from the first on, were written by compactions.
+    compacted: int = 0
     upserts: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    upsert_keys: list[str] = field(default_factory=list)
     # How far the table's writer has got in its input, such as the last micro-batch applied.
     progress: int = -1
 
 
 class Table:
-    """A table as it was when opened, plus the changes made through this object."""
+    """A table as it was when opened, plus the changes made through this object.
+
+    Every change can record a ``progress``. As both are published together, a job that resumes
+    knows exactly which of its input the table already reflects.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.manifest = self._read_manifest("*") or Manifest()
+        self.manifest = self._read_manifest(self._latest_version())
 
     @property
     def exists(self) -> bool:
         """Whether anything has been published."""
         return self.manifest.version > 0
 
-    @property
-    def base_folder(self) -> str:
-        """The folder with the files of the last overwrite."""
-        return self._path(self.manifest.base)
-
     @property
     def version(self) -> int:
         """The number of changes published."""
@@ -68,6 +83,11 @@ class Table:
         """The ``progress`` last published along with a change, or -1."""
         return self.manifest.progress
 
+    @property
+    def data_folders(self) -> list[str]:
+        """The folders that hold the table's rows, upserts aside, oldest first."""
+        return self._paths(self.manifest.folders)
+
     def read(self) -> DataFrame:
         """The table's rows."""
         if not self.exists:
@@ -78,12 +98,23 @@ class Table:
         """The table's rows; before its first write, no rows with the columns of ``like``."""
         return self.read() if self.exists else like.limit(0)
 
+    def read_partition(self, partition: Column, value: object) -> DataFrame:
+        """The rows with one value of the expression that the table is compacted by.
+
+        Of the compacted folders, only the files with that value are listed and read.
+        """
+        compacted, folders = self.manifest.compacted, self.data_folders
+        subfolders = [f"{folder}/{_PARTITION}={value}" for folder in folders[:compacted]]
+        present = [path for path in subfolders if files.path_exists(self.spark, path)]
+        narrowed = replace(self.manifest, folders=present + folders[compacted:])
+        return self._rows(narrowed).where(partition == value)
+
     def changed_since(self, version: int) -> DataFrame | None:
         """The rows added or removed after that version; None if the table was rewritten since."""
-        then, now = self._read_manifest(f"{version:012d}"), self.manifest
-        if then is None or then.base != now.base:
+        then, now = self._read_manifest(version), self.manifest
+        if not then.folders or then.folders != now.folders[: len(then.folders)]:
             return None
-        changed = self._scan(now, now.appends[len(then.appends) :])
+        changed = self._scan(now, now.folders[len(then.folders) :])
         if upserts := now.upserts[len(then.upserts) :]:
             both_versions = self._rows(then).unionByName(self._rows(now))
             changed = changed.unionByName(self._match(both_versions, now, upserts, "left_semi"))
@@ -93,33 +124,30 @@ class Table:
         self,
         rows: DataFrame,
         *,
-        verify: Callable[[DataFrame], None] | None = None,
         progress: int | None = None,
         file_format: str = "parquet",
         **write_options,
     ) -> None:
-        """Replace all rows. ``verify`` sees them as written and may raise to keep the old ones."""
+        """Replace all rows. ``write_options`` go to Spark's writer."""
         folder = self._write(rows, file_format, **write_options)
-        manifest = Manifest(schema=rows.schema.jsonValue(), file_format=file_format, base=folder)
-        if verify:
-            verify(self._scan(manifest, [folder]))
-        self._publish(manifest, progress)
+        schema = rows.schema.jsonValue()
+        self._publish(Manifest(schema=schema, file_format=file_format, folders=[folder]), progress)
 
     def clone_from(self, parquet_path: str, schema: StructType) -> None:
         """Start as a copy of existing Parquet data by pointing at it; it is never written to."""
-        file_system, location = hadoop_path(self.spark, parquet_path)
-        base = file_system.makeQualified(location).toString()
-        self._publish(Manifest(schema=schema.jsonValue(), base=base), None)
+        source = files.full_path(self.spark, parquet_path)
+        self._publish(Manifest(schema=schema.jsonValue(), folders=[source]))
 
     def append(self, rows: DataFrame, *, progress: int | None = None) -> None:
         """Add rows."""
         if not self.exists:
             self.overwrite(rows, progress=progress)
-        elif self.manifest.upserts:
-            self.overwrite(self.read().unionByName(rows), progress=progress)
-        else:
-            appends = [*self.manifest.appends, self._write(rows, self.manifest.file_format)]
-            self._publish(replace(self.manifest, appends=appends), progress)
+            return
+        if self.manifest.upserts:
+            # Pending upserts would replace the new rows as well.
+            self.compact()
+        folders = [*self.manifest.folders, self._write(rows, self.manifest.file_format)]
+        self._publish(replace(self.manifest, folders=folders), progress)
 
     def upsert(
         self,
@@ -129,81 +157,119 @@ class Table:
         deleted_keys: DataFrame | None = None,
         progress: int | None = None,
     ) -> None:
-        """Put ``rows`` in place of all stored rows with the same keys; null keys are equal.
+        """Put ``rows`` in place of all stored rows with their keys or with ``deleted_keys``.
 
-        Only the changes are written, so the cost follows their size and not the table's.
+        Null keys are equal. Only the changes are written, so the cost follows their size.
         """
         if not self.exists:
             self.overwrite(rows, progress=progress)
             return
         pending = len(self.manifest.upserts)
-        if pending >= MAX_PENDING_UPSERTS or (pending and self.manifest.keys != list(keys)):
-            self.overwrite(self.read())
+        rewrite_due = pending >= max(MIN_UPSERTS_PER_REWRITE, self.version / 2)
+        if rewrite_due or (pending and self.manifest.upsert_keys != list(keys)):
+            self.compact()
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             deletions = deleted_keys.select(*keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(self.manifest.version).cast("bigint"))
+        changes = changes.withColumn("_version", F.lit(self.version).cast("bigint"))
         upserts = [*self.manifest.upserts, self._write(changes, self.manifest.file_format)]
-        self._publish(replace(self.manifest, upserts=upserts, keys=list(keys)), progress)
+        self._publish(replace(self.manifest, upserts=upserts, upsert_keys=list(keys)), progress)
+
+    def compact(self, partition: Column | None = None) -> None:
+        """Rewrite the many small changes since the last compaction into few files.
+
+        What was compacted before is left alone unless upserts have to be applied to it. With a
+        ``partition`` expression, such as a date, ``read_partition`` can read one value alone.
+        """
+        manifest = self.manifest
+        kept = 0 if manifest.upserts else manifest.compacted
+        if kept == len(manifest.folders):
+            return
+        rows = self._rows(replace(manifest, folders=manifest.folders[kept:]))
+        if partition is None:
+            folder = self._write(rows.hint("rebalance"), manifest.file_format)
+        else:
+            # Rebalancing gathers each value, and splits one that is too large for a single file.
+            arranged = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            folder = self._write(arranged, manifest.file_format, partitionBy=_PARTITION)
+
+        expected, written = rows.count(), self._scan(manifest, [folder]).count()
+        if written != expected:
+            raise RowCountMismatchError(f"Read {expected} rows but wrote {written}")
+        folders = [*manifest.folders[:kept], folder]
+        self._publish(replace(manifest, folders=folders, compacted=len(folders), upserts=[]))
 
     def unused_folders(self) -> list[str]:
         """Data folders of earlier versions, and of writes that are or were never published."""
-        file_system, pattern = hadoop_path(self.spark, f"{self.location}/data-*")
-        found = {match.getPath().getName() for match in file_system.globStatus(pattern) or ()}
-        used = {self.manifest.base, *self.manifest.appends, *self.manifest.upserts}
-        return [self._path(folder) for folder in sorted(found - used)]
+        found = files.matching_names(self.spark, f"{self.location}/data-*")
+        return self._paths(sorted(set(found) - {*self.manifest.folders, *self.manifest.upserts}))
 
     def _rows(self, manifest: Manifest) -> DataFrame:
-        rows = self._scan(manifest, [manifest.base])
-        if manifest.appends:
-            rows = rows.unionByName(self._scan(manifest, manifest.appends))
+        rows = self._scan(manifest, manifest.folders)
         if not manifest.upserts:
             return rows
         changes = self._scan(manifest, manifest.upserts, _deleted="boolean", _version="long")
         if len(manifest.upserts) > 1:
-            newest_first = Window.partitionBy(*manifest.keys).orderBy(F.desc("_version"))
+            newest_first = Window.partitionBy(*manifest.upsert_keys).orderBy(F.desc("_version"))
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         current = changes.where(~F.col("_deleted")).select(*rows.columns)
         return self._match(rows, manifest, manifest.upserts, "left_anti").unionByName(current)
 
-    def _match(self, rows: DataFrame, manifest: Manifest, upserts: list[str], how: str) -> DataFrame:
+    def _match(
+        self, rows: DataFrame, manifest: Manifest, upserts: list[str], how: str
+    ) -> DataFrame:
         """Semi- or anti-join rows with the keys that the given upserts touch."""
-        keys = manifest.keys
+        keys = manifest.upsert_keys
         touched = self._scan(manifest, upserts).select(*keys).toDF(*(f"_{key}" for key in keys))
         return rows.join(touched, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
 
-    def _path(self, folder: str) -> str:
-        return folder if "/" in folder else f"{self.location}/{folder}"
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        """The table's own folders are listed by name, and the source of a clone by its path."""
+        return [folder if "/" in folder else f"{self.location}/{folder}" for folder in folders]
 
     def _scan(self, manifest: Manifest, folders: Sequence[str], **extra_columns: str) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         for name, data_type in extra_columns.items():
             schema.add(name, data_type)
-        paths = [self._path(folder) for folder in folders]
-        return self.spark.read.load(paths, manifest.file_format, schema)
+        paths = self._paths(folders)
+        return self.spark.read.load(paths, manifest.file_format, schema, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, file_format: str, **options) -> str:
-        folder = f"data-{self.manifest.version + 1}-{uuid4().hex}"
-        rows.write.save(self._path(folder), file_format, **options)
+        folder = f"data-{self.version + 1}-{uuid4().hex}"
+        rows.write.save(f"{self.location}/{folder}", file_format, **options)
         return folder
 
-    def _read_manifest(self, name: str) -> Manifest | None:
-        text = read_last_match(self.spark, f"{self.location}/_manifests/{name}.json")
-        return Manifest(**json.loads(text)) if text else None
-
-    def _publish(self, manifest: Manifest, progress: int | None) -> None:
-        manifest = replace(
-            manifest,
-            version=self.manifest.version + 1,
-            progress=self.manifest.progress if progress is None else progress,
-        )
-        path = f"{self.location}/_manifests/{manifest.version:012d}.json"
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.location}/_manifests/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so bisection finds the last without listing a long history."""
+
+        def unpublished(version: int) -> bool:
+            return not files.path_exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=unpublished)
+
+    def _read_manifest(self, version: int) -> Manifest:
+        if version < 1:
+            return Manifest()
+        text = files.read_small_file(self.spark, self._manifest_path(version))
+        return Manifest(**json.loads(text))
+
+    def _publish(self, manifest: Manifest, progress: int | None = None) -> None:
+        progress = self.progress if progress is None else progress
+        manifest = replace(manifest, version=self.version + 1, progress=progress)
+        path = self._manifest_path(manifest.version)
         try:
-            write_new_file(self.spark, path, json.dumps(asdict(manifest)))
+            files.write_new_file(self.spark, path, json.dumps(asdict(manifest)))
         except FileExistsError as error:
             raise ConcurrentWriteError(self.location) from error
         self.manifest = manifest
+        logger.info("Published version %d of %s", manifest.version, self.location)
 
 
 class Warehouse:

@@ -90,7 +90,9 @@ def match_carts(
         if table.exists:
             events = materialize(events)
             events = events.unionByName(_near(table.read(), events), allowMissingColumns=True)
-        table.upsert(_changed_matches(events).select(arrived.columns), LINE_KEY, progress=batch_id)
+        changed = _changed_matches(events).select(arrived.columns)
+        # With the time among the keys, a filter on it reaches the files of earlier upserts too.
+        table.upsert(changed, [*LINE_KEY, "event_ts"], progress=batch_id)
 
     events = (
         click_events(raw_clickstream)
@@ -109,15 +111,19 @@ def cart_outcomes(warehouse: Warehouse) -> DataFrame:
 
 
 def _near(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored events in the same period as a new event of their visitor, or in one next to it."""
+    """The stored events in the same period as a new event of their visitor, or next to it."""
     period, step = cut_time("event_ts", PURCHASE_WITHIN.seconds), F.lit(PURCHASE_WITHIN)
     around = F.explode(F.array(period - step, period, period + step))
     wanted = arrived.select("raw_session_id", around.alias("period"))
-    periods = stored.withColumn("period", period)
+    # A constant bound lets the scan skip the files that are older than the whole batch.
+    earliest = wanted.select(F.min("period").cast("string")).first()[0]
+    recent = stored.where(F.col("event_ts") >= F.lit(earliest).cast("timestamp_ntz"))
+    periods = recent.withColumn("period", period)
     return balanced_join(periods, wanted, wanted.columns, "left_semi").drop("period")
 
 
 def _changed_matches(events: DataFrame) -> DataFrame:
+    """The new events, and the stored carts whose ``purchase_ts`` they change."""
     is_cart, time, upcoming = F.col("event_action") == "cart", F.col("event_ts"), F.col("upcoming")
     match = F.when(is_cart & (upcoming - time <= PURCHASE_WITHIN), upcoming)
     # 'cart' sorts before 'purchase', so a purchase at the very time of the cart counts.

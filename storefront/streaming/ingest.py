@@ -11,19 +11,30 @@ from storefront.sources.warehouse import Warehouse
 from storefront.streaming.runner import run_stream
 
 
-def ingest_clicks(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load a stream of click files into the raw click table, each file once."""
-    target = warehouse.table(RAW_CLICKSTREAM)
-    return run_stream(files, target, lambda batch, _: load_click_files(batch, warehouse), every)
+def ingest_clicks(
+    files: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Load a stream of click files into the raw click table, each file once.
 
+    Each JSON object is stored whole, with its file name, row number and load time. Any other line
+    goes to the quarantine table and stops nothing.
+    """
 
-def ingest_click_folder(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    def apply_batch(arrived: DataFrame, _: int) -> None:
+        load_click_files(arrived, warehouse)
+
+    return run_stream(files, warehouse.table(RAW_CLICKSTREAM), apply_batch, every)
+
+
+def ingest_click_folder(
+    folder: str, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Watch a folder of JSON files, continuously or until it is drained."""
     return ingest_clicks(watch_click_folder(warehouse.spark, folder), warehouse, every)
 
 
 def update_journey(files: DataFrame, users: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Ingest the click files that have arrived, then return the journey table brought up to date."""
+    """Ingest the click files that have arrived, then bring the journey table up to date."""
     ingest_clicks(files, warehouse)
     return refresh_journey(warehouse, users)
 

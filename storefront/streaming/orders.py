@@ -1,6 +1,6 @@
 """Live tables over arriving order items: customer value and margin alerts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,20 +11,14 @@ from storefront.models.sales import kept_items
 from storefront.models.staging import stg_order_items
 from storefront.operators.skew import balanced_join
 from storefront.sources.scratch import materialize
-from storefront.sources.warehouse import Warehouse
+from storefront.sources.warehouse import Table, Warehouse
 from storefront.streaming.runner import run_stream
 
 CUSTOMER_VALUE = "live_customer_value"
 COUNTED_ORDERS = "live_customer_orders"
 MARGIN_ALERTS = "margin_alerts"
 
-
-def _totals(first: str, last: str) -> list[Column]:
-    return [
-        F.min(first).alias("first_order_ts"),
-        F.max(last).alias("last_order_ts"),
-        sum_or_zero("cents").alias("cents"),
-    ]
+_ORDER = ["user_id", "order_id"]
 
 
 def track_customer_value(
@@ -35,33 +29,50 @@ def track_customer_value(
     A batch is added to the totals of the buyers in it. A second table remembers which orders have
     been counted, so that an order whose items arrive in several batches counts once.
     """
-    order = ["user_id", "order_id"]
 
     def apply_batch(items: DataFrame, batch_id: int) -> None:
         values, counted = warehouse.table(CUSTOMER_VALUE), warehouse.table(COUNTED_ORDERS)
         if counted.progress >= batch_id:
             return
-        orders = items.groupBy(*order).agg(*_totals("created_at_ts", "created_at_ts"))
-        known = counted.read_or_empty(orders.select(*order)).withColumn("known", F.lit(True))
-        is_new = F.col("order_id").isNotNull() & F.col("known").isNull()
-        orders = materialize(
-            orders.join(known, order, "left").withColumn("total_orders", is_new.cast("bigint"))
-        )
+        orders = materialize(_order_totals(items, counted))
         # The orders are written last: a batch that is applied again must find them as they were.
         if values.progress < batch_id:
-            before = balanced_join(values.read_or_empty(orders), orders, ["user_id"], "left_semi")
-            parts = orders.unionByName(before, allowMissingColumns=True)
-            values.upsert(_customer_values(parts), ["user_id"], progress=batch_id)
-        counted.append(orders.where("total_orders = 1").select(*order), progress=batch_id)
+            values.upsert(_customer_totals(orders, values), ["user_id"], progress=batch_id)
+        counted.append(orders.where("total_orders = 1").select(_ORDER), progress=batch_id)
 
     items = kept_items(stg_order_items(raw_order_items)).where(F.col("user_id").isNotNull())
-    items = items.select(*order, "created_at_ts", "cents")
+    items = items.select(*_ORDER, "created_at_ts", "cents")
     return run_stream(items, warehouse.table(CUSTOMER_VALUE), apply_batch, every)
 
 
-def _customer_values(parts: DataFrame) -> DataFrame:
+def _order_totals(items: DataFrame, counted: Table) -> DataFrame:
+    """What each order of a batch adds to its buyer; ``total_orders`` is 1 if it is new, else 0."""
+    orders = items.groupBy(_ORDER).agg(
+        F.min("created_at_ts").alias("first_order_ts"),
+        F.max("created_at_ts").alias("last_order_ts"),
+        sum_or_zero("cents").alias("cents"),
+    )
+    is_new = F.col("order_id").isNotNull()
+    if counted.exists:
+        # Narrowing the counted orders to the batch's spares a small batch from shuffling them all.
+        orders = materialize(orders)
+        known = counted.read().join(orders, _ORDER, "left_semi").withColumn("known", F.lit(True))
+        orders = orders.join(known, _ORDER, "left")
+        is_new &= F.col("known").isNull()
+    return orders.withColumn("total_orders", is_new.cast("bigint")).drop("known")
+
+
+def _customer_totals(orders: DataFrame, values: Table) -> DataFrame:
+    """The new values of a batch's buyers: what was stored for them plus what their orders add."""
+    parts = orders
+    if values.exists:
+        stored = balanced_join(values.read(), orders, ["user_id"], "left_semi")
+        parts = orders.unionByName(stored, allowMissingColumns=True)
     totals = parts.groupBy("user_id").agg(
-        *_totals("first_order_ts", "last_order_ts"), F.sum("total_orders").alias("total_orders")
+        F.min("first_order_ts").alias("first_order_ts"),
+        F.max("last_order_ts").alias("last_order_ts"),
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("cents").alias("cents"),
     )
     revenue = from_cents("cents").alias("lifetime_revenue")
     return totals.select("*", revenue, value_segment(F.col("cents")))

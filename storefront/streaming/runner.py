@@ -1,5 +1,6 @@
 """Running a stream whose micro-batches change a warehouse table."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -9,12 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from storefront.sources.scratch import scratch_scope
 from storefront.sources.warehouse import Table
 
+logger = logging.getLogger(__name__)
+
 # State that never expires outgrows the heap, so it is kept in RocksDB unless the session objects.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,6 +52,7 @@ def run_stream(
     def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             apply_batch(batch, batch_id)
+        logger.info("Applied batch %d to %s", batch_id, target.location)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_in_scope).trigger(**trigger)

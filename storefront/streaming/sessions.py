@@ -27,6 +27,7 @@ _VISITOR = "raw_session_id"
 
 
 def _placeable_events(raw_clickstream: DataFrame, *columns: str) -> DataFrame:
+    """The events that have a visitor and a time, with the half-hour ``period`` they fall in."""
     events = click_events(raw_clickstream).dropna(subset=[_VISITOR, "event_ts"])
     period = cut_time("event_ts", SESSION_GAP_SECONDS).alias("period")
     return events.select(*columns, _VISITOR, "event_ts", "event_action", period)
@@ -58,6 +59,7 @@ def _number_spans(events: DataFrame, sessions: Table) -> DataFrame:
 
 
 def _store_sessions(spans: DataFrame, sessions: Table, batch_id: int) -> None:
+    """Replace the stored sessions of the visitors in a batch with their merged spans."""
     merged = spans.groupBy(_VISITOR, "session_no").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
@@ -112,11 +114,13 @@ def _is_stored() -> Column:
 
 
 def _with_latest_stored(spans: DataFrame) -> DataFrame:
+    """Add the time of the latest event that the visitor sent in an earlier batch."""
     stored_end = F.when(_is_stored(), F.col("session_end"))
     return spans.withColumn("latest_stored", F.max(stored_end).over(Window.partitionBy(_VISITOR)))
 
 
 def _label_events(events: DataFrame, spans: DataFrame) -> DataFrame:
+    """Give each new event the session number of its period."""
     periods = spans.where(~_is_stored()).select(_VISITOR, "period", "session_no", "latest_stored")
     late = F.coalesce(F.col("event_ts") < F.col("latest_stored"), F.lit(False))
     return balanced_join(events, periods, [_VISITOR, "period"]).select(
@@ -125,6 +129,7 @@ def _label_events(events: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _renumbered_events(published: DataFrame, spans: DataFrame) -> DataFrame:
+    """The published events whose session has got another number, with that number."""
     moved = spans.where("stored_no != session_no").select(_VISITOR, "stored_no", "session_no")
     events = published.drop("enhanced_session_id").withColumnRenamed("session_no", "stored_no")
     # Most batches renumber nothing, and then need not read the published events.

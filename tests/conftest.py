@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from storefront.operators.skew import MIN_HOT_ROWS_SETTING
 from storefront.session import build_session
 from storefront.sources.warehouse import Warehouse
-from tests.helpers import settings
+from tests.helpers import run_sql, settings, write_files
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +18,9 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            # Tests run many short queries, on which the optimising compiler only costs time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "4g",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -33,6 +36,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def waiting_folders(data_root, tmp_path_factory):
+    """The CSV and click files of the smallest data set, as real files."""
+    data_dir, root = data_root / "sf0.001", tmp_path_factory.mktemp("waiting")
+    records = defaultdict(list)
+    for path, _, text in run_sql(data_dir, "FROM csv_records ORDER BY record_no")[1]:
+        records[path].append(text)
+    bodies = dict(run_sql(data_dir, "SELECT file_name, body FROM click_files")[1])
+    csv_files = {path: "\n".join(texts) for path, texts in records.items()}
+    return write_files(root / "csv", csv_files), write_files(root / "clicks", bodies)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

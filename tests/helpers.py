@@ -1,9 +1,9 @@
 """Building small tables, and comparing results."""
 
-import inspect
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -23,6 +23,7 @@ START = datetime(2024, 6, 1)
 
 @contextmanager
 def settings(spark, values):
+    """Change session settings within the block."""
     before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
@@ -81,6 +82,7 @@ def write_tables(data_dir, **tables):
 
 
 def write_files(folder, files):
+    """Write texts by their relative paths, and return the folder."""
     for name, text in files.items():
         path = Path(folder, name)
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -113,6 +115,7 @@ def click_rows(lines, prefix="file"):
 
 
 def click_file_rows(files):
+    """Rows of ``click_files`` from each file's body."""
     return [{"file_name": name, "arrived_at": START, "body": body} for name, body in files.items()]
 
 
@@ -126,16 +129,15 @@ def record_rows(files):
 
 
 def rows_of(result, *columns):
+    """The result, or some of its columns, as tuples."""
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
-def queries_of(module):
-    """The public functions of a ``queries`` module, by name."""
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def physical_plan(result):
+    """The text that ``explain`` prints for a result."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def run_sql(data_dir, statement):
@@ -168,6 +170,7 @@ def assert_same_rows(actual, expected):
 
 
 def assert_as_specified(result, name, data_dir):
+    """The result has the columns and rows that the SQL of that name gives on the folder."""
     columns, expected = run_sql(data_dir, specification(name))
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)

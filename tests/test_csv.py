@@ -110,6 +110,7 @@ def test_inferred_types(spark):
         (["1", "2.5", "1e3", "-inf", "5.", "1_0.0_1"], "float"),
         (["13/01/2024", "01/13/2024", "2024-2-9"], "date"),
         (["2024-01-01", "2024-01-01 10:00:00", "2025-11-7T8:00:00.5"], "datetime"),
+        ([" 2024-01-01\t", '"\u00a013/01/2024 "', " "], "date"),
         (["true", "1"], "string"),
         (["2024-01-01", "5"], "string"),
         (["2024-01-01 10:00:00+00:00"], "string"),
@@ -145,5 +146,9 @@ def test_header_drift(spark):
     }
     assert_same_rows(
         rows_of(csv_profile.header_drift(records_of(spark, files)).drop("file_path", "dataset")),
-        [(2, "name", "title", "renamed"), (4, "longitude", None, "missing"), (5, None, "", "extra")],
+        [
+            (2, "name", "title", "renamed"),
+            (4, "longitude", None, "missing"),
+            (5, None, "", "extra"),
+        ],
     )

@@ -7,7 +7,7 @@ from datetime import date
 
 import numpy as np
 
-from storefront.analytics import allocation, queries, traffic
+from storefront.analytics import allocation, audience, queries
 from storefront.functions.geo import EARTH_RADIUS_KM
 from storefront.models.catalog import Models
 from storefront.specs import specification
@@ -41,8 +41,9 @@ def test_stored_sketches_answer_for_any_range(spark, warehouse, tmp_path):
     visits = [("", 1.0, 1), ("a", 1.0, 1), ("a", 1.5, 2), (None, None, 3), ("b", 3.0, 4)]
     events = [{"session_id": s, "user_id": u, "created_at": f"2024-01-0{d}"} for s, u, d in visits]
     models = Models.from_folder(spark, write_tables(tmp_path / "raw", raw_events=events))
-    sketches = warehouse.store("sketches", traffic.daily_sketches(models["batch_events"]))
-    assert rows_of(traffic.audience_between(sketches, date(2024, 1, 1), date(2024, 1, 3))) == [(2, 2)]
+    sketches = warehouse.store("sketches", audience.daily_sketches(models["batch_events"]))
+    estimate = audience.audience_between(sketches, date(2024, 1, 1), date(2024, 1, 3))
+    assert rows_of(estimate) == [(2, 2)]
 
 
 def test_margin_quantiles_are_within_one_percent_of_ranks(spark, data_root):
@@ -73,7 +74,11 @@ def test_relocation_equals_k_means_on_the_sphere(spark, tmp_path):
         tmp_path,
         raw_users=places([*homes, (1, None, 3.0)]),
         raw_distribution_centers=places([*((n, *at) for n, at in starts.items()), *unusable]),
-        raw_order_items=[{"user_id": n, "status": s} for n in buyers for s in ("Shipped", "Returned")],
+        raw_order_items=[
+            {"user_id": buyer, "status": status}
+            for buyer in buyers
+            for status in ("Shipped", "Returned")
+        ],
     )
 
     points = [vector(lat, lng) for buyer in buyers for user, lat, lng in homes if user == buyer]
@@ -116,7 +121,9 @@ def test_stock_allocation_is_feasible_and_cheapest(spark, warehouse, tmp_path, a
     data_dir = write_tables(
         tmp_path / "raw",
         raw_users=places([*((n, *at) for n, at in homes.items()), (1, 80.0, 0.0), (12, None, 0.0)]),
-        raw_distribution_centers=places([*((n, *at) for n, at in centers.items()), (4, None, None)]),
+        raw_distribution_centers=places(
+            [*((n, *at) for n, at in centers.items()), (4, None, None)]
+        ),
         raw_order_items=item_rows,
         raw_inventory_items=unit_rows,
     )
@@ -129,7 +136,8 @@ def test_stock_allocation_is_feasible_and_cheapest(spark, warehouse, tmp_path, a
         users = [user for wanted, user in items.values() if wanted == product and user in homes]
         stocked = [list(units.values()).count((product, center)) for center in centers]
         cost = least_cost([[cents(user, center) for center in centers] for user in users], stocked)
-        expected.append((product, len(users), sum(stocked), min(len(users), sum(stocked)), cost / 100))
+        waiting, free = len(users), sum(stocked)
+        expected.append((product, waiting, free, min(waiting, free), cost / 100))
 
     inputs = Models.from_folder(spark, data_dir).inputs_of("shipments")
     assert_same_rows(rows_of(allocation.allocate_stock(*inputs, warehouse).summary), expected)

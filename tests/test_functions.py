@@ -30,6 +30,9 @@ def test_times_keep_the_clock_and_ignore_the_zone(spark):
         "2024-03-01 24:00:00": None,
         "0000-00-00 00:00:00": None,
         "0000-01-01": None,
+        "0000-01-01 00:00:00+00:00": None,
+        "2024-02-30 00:00:00 UTC": None,
+        "2024-03-01 12:00:00 UTC or so": None,
         "12345": None,
         "n/a": None,
         "": None,
@@ -49,6 +52,13 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
         assert rows_of(result) == [(1801, datetime(2024, 3, 10, 2), pytest.approx(1800.1 / 3600))]
 
 
+def test_load_times_are_in_utc_whatever_the_session_says(spark):
+    twice_on_the_clock = F.expr("TIMESTAMP '2024-11-03 06:30:00.000001Z'")
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        result = rows_of(spark.range(1), times.utc_clock_time(twice_on_the_clock))
+    assert result == [(datetime(2024, 11, 3, 6, 30, 0, 1),)]
+
+
 def test_cutting_moves_back_also_before_1970(spark):
     time = datetime(1969, 12, 31, 23, 59, 59, 500_000)
     assert applied(spark, times.cut_time, "timestamp_ntz", [time])[time].second == 59
@@ -89,3 +99,9 @@ def test_only_the_exact_decimal_form_names_an_id(spark):
 def test_any_kind_of_white_space_is_no_content(spark):
     expected = {"": False, " \t\r\n": False, " 　": False, " x ": True, None: None}
     assert applied(spark, text.has_content, "string", expected) == expected
+
+
+def test_the_pattern_and_the_list_of_white_space_agree(spark):
+    characters = [chr(code) for code in range(0x3100)]
+    contents = applied(spark, text.has_content, "string", characters)
+    assert "".join(c for c in characters if not contents[c]) == text.WHITE_SPACE

@@ -1,19 +1,18 @@
 """Batch jobs: their entry points, and what happens when they are stopped or run again."""
 
-from collections import defaultdict
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from storefront import cli
 from storefront.models.catalog import Models
 from storefront.models.sessions import sessionize
 from storefront.models.staging import click_events
 from storefront.plans import click_load, event_feeds, incremental, landing, refresh
 from storefront.quality import data_tests
 from storefront.quality.time_texts import UnreadableTimeError
-from storefront.sources.warehouse import Table, Warehouse
+from storefront.sources.schemas import LINE_KEY
+from storefront.sources.warehouse import RowCountMismatchError, Table, Warehouse
 from tests.helpers import (
     assert_as_specified,
     assert_same_rows,
@@ -23,7 +22,6 @@ from tests.helpers import (
     raw_frame,
     record_rows,
     rows_of,
-    run_sql,
     stop_before_publishing,
     write_files,
     write_tables,
@@ -46,18 +44,6 @@ def export_of(spark, *records):
     return raw_frame(spark, "csv_records", record_rows({"raw/order_items/a.csv": ["id", *records]}))
 
 
-@pytest.fixture(scope="module")
-def waiting_folders(data_root, tmp_path_factory):
-    """The CSV and click files of the smallest data set, as real files."""
-    data_dir, root = data_root / "sf0.001", tmp_path_factory.mktemp("waiting")
-    records = defaultdict(list)
-    for path, _, text in run_sql(data_dir, "FROM csv_records ORDER BY record_no")[1]:
-        records[path].append(text)
-    bodies = dict(run_sql(data_dir, "SELECT file_name, body FROM click_files")[1])
-    csv_files = {path: "\n".join(texts) for path, texts in records.items()}
-    return write_files(root / "csv", csv_files), write_files(root / "clicks", bodies)
-
-
 def test_the_platform_resumes_after_a_stop(spark, data_root, waiting_folders, warehouse):
     with stop_before_publishing("fct_daily_sales"):
         refresh.run_platform_on_folders(*waiting_folders, warehouse)
@@ -72,19 +58,6 @@ def test_the_platform_resumes_after_a_stop(spark, data_root, waiting_folders, wa
     assert warehouse.read(refresh.TEST_RESULTS).count() == 20
 
 
-def test_the_command_line(waiting_folders, warehouse, capsys):
-    csv_folder, click_folder = waiting_folders
-    assert cli.main(["load-csv", csv_folder, warehouse.location]) == 0
-    assert cli.main(["journey", click_folder, warehouse.location]) == 0
-    capsys.readouterr()
-    statement = "SELECT count(*) > 100 AS filled FROM FCT_CLICKSTREAM_SESSIONS"
-    assert cli.main(["sql", warehouse.location, statement]) == 0
-    assert "true" in capsys.readouterr().out
-    assert cli.main(["show", warehouse.location, "stg_orders", "--rows", "3"]) == 0
-    assert "created_at_ts: timestamp_ntz" in capsys.readouterr().out
-    assert cli.main(["test", warehouse.location]) == 1
-
-
 def test_strict_mode_stops_before_writing(spark, warehouse, tmp_path):
     orders = [{"created_at": "2024-01-01", "shipped_at": "2024-02-30"}]
     models = Models.from_folder(spark, write_tables(tmp_path / "raw", raw_orders=orders))
@@ -96,7 +69,8 @@ def test_strict_mode_stops_before_writing(spark, warehouse, tmp_path):
 def test_a_suite_signals_failure_and_shows_the_rows(spark, tmp_path):
     users = [{"id": 1, "email": ""}, {"id": None, "email": None}, {"id": None, "email": " "}]
     models = Models.from_folder(spark, write_tables(tmp_path, raw_users=users))
-    unique, filled = data_tests.Unique("stg_users", "user_id"), data_tests.NotNull("stg_users", "email")
+    unique = data_tests.Unique("stg_users", "user_id")
+    filled = data_tests.NotNull("stg_users", "email")
     assert data_tests.run_tests(models, [unique]).passed
     outcome = data_tests.run_tests(models, [filled, unique])
     assert not outcome.passed
@@ -131,7 +105,7 @@ def test_a_stopped_click_load_neither_loses_nor_doubles_lines(spark, warehouse,
     click_load.load_click_files(files.union(files), warehouse)
 
     def lines_in(name):
-        return sorted(rows_of(warehouse.read(name), "metadata_filename", "metadata_file_row_number"))
+        return sorted(rows_of(warehouse.read(name), *LINE_KEY))
 
     assert lines_in("raw_clickstream") == [("good.json", 1), ("good.json", 2), ("partial.json", 2)]
     assert lines_in(click_load.CLICK_QUARANTINE) == [("failed.json", 1), ("partial.json", 1)]
@@ -139,25 +113,45 @@ def test_a_stopped_click_load_neither_loses_nor_doubles_lines(spark, warehouse,
 
 def test_compaction_keeps_rows_and_lets_one_day_be_read_alone(spark, warehouse):
     rows = raw_frame(spark, "raw_clickstream", click_rows(["no JSON", click(1, "a", 0)] * 800))
+    second_day = rows.where("day(ingested_at) = 2")
     warehouse.store("raw_clickstream", rows.repartition(20))
     click_load.compact_clicks(warehouse)
 
     compacted = warehouse.read("raw_clickstream")
-    assert_same_rows(rows_of(compacted, *rows.columns), rows_of(rows))
+    assert_same_rows(rows_of(compacted), rows_of(rows))
     assert len(compacted.inputFiles()) == 2
-    warehouse.table("raw_clickstream").append(rows.where("day(ingested_at) = 2"))
+    assert len(click_load.clicks_ingested_on(warehouse, date(2024, 6, 2)).inputFiles()) == 1
+    assert click_load.clicks_ingested_on(warehouse, date(2024, 6, 3)).isEmpty()
+
+    warehouse.table("raw_clickstream").append(rows)
     one_day = click_load.clicks_ingested_on(warehouse, date(2024, 6, 2))
-    assert one_day.count() == 2 * (1600 - 1440)
-    assert "PartitionFilters: [(isnull(ingest_date" in one_day._jdf.queryExecution().toString()
+    assert_same_rows(rows_of(one_day), rows_of(second_day) * 2)
+
+
+def test_compaction_rewrites_only_the_loads_since_the_last_one(spark, warehouse):
+    click_load.load_click_files(files_of(spark, {"old.json": click(1, "a", 0)}), warehouse)
+    click_load.compact_clicks(warehouse)
+    old_files = set(warehouse.read("raw_clickstream").inputFiles())
+    click_load.load_click_files(files_of(spark, CLICK_FILES), warehouse)
+    loaded = rows_of(warehouse.read("raw_clickstream"))
+
+    for _ in range(2):
+        click_load.compact_clicks(warehouse)
+    table = warehouse.table("raw_clickstream")
+    assert table.version == 4
+    assert old_files < set(table.read().inputFiles())
+    assert_same_rows(rows_of(table.read()), loaded)
 
 
 def test_compaction_publishes_nothing_if_rows_went_missing(spark, warehouse, monkeypatch):
     warehouse.store("raw_clickstream", raw_frame(spark, "raw_clickstream", click_rows(["a", "b"])))
     write = Table._write
-    monkeypatch.setattr(
-        Table, "_write", lambda table, rows, *args, **options: write(table, rows.limit(1), *args, **options)
-    )
-    with pytest.raises(click_load.RowCountMismatchError):
+
+    def write_too_little(table, rows, *args, **options):
+        return write(table, rows.limit(1), *args, **options)
+
+    monkeypatch.setattr(Table, "_write", write_too_little)
+    with pytest.raises(RowCountMismatchError):
         click_load.compact_clicks(warehouse)
     assert warehouse.read("raw_clickstream").count() == 2
 
@@ -189,8 +183,11 @@ def test_repaired_sessions_equal_a_rebuild(spark, warehouse, compacted_meanwhile
 
 
 def test_merging_an_export_moves_revenue_between_days(spark, warehouse):
-    days = [(1, "2024-01-01"), (1, "2024-01-01"), (2, "2024-01-02"), (None, "2024-01-02"), (3, None)]
-    items = [{"id": n, "created_at": day, "status": "Complete", "sale_price": 1.0} for n, day in days]
+    first, second = "2024-01-01", "2024-01-02"
+    items = [
+        {"id": item_id, "created_at": day, "status": "Complete", "sale_price": 1.0}
+        for item_id, day in [(1, first), (1, first), (2, second), (None, second), (3, None)]
+    ]
     warehouse.store("raw_order_items", raw_frame(spark, "raw_order_items", items))
     incremental.refresh_revenue(warehouse)
     export = export_of(

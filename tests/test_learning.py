@@ -61,9 +61,12 @@ def test_churn_is_predicted(spark, data_dir):
     assert area_under_roc(rows.churned, rows.churn_probability) >= 0.78
 
 
-def test_a_classifier_works_after_an_observed_query(spark, data_root):
+@pytest.mark.parametrize(
+    "query", [queries.churn_prediction, queries.clv_prediction, queries.customer_clusters]
+)
+def test_models_work_after_an_observed_query(spark, data_root, query):
     spark.range(1).observe(Observation(), F.count("*")).collect()
-    assert queries.churn_prediction(spark, str(data_root / "sf0.001")).collect()
+    assert query(spark, str(data_root / "sf0.001")).collect()
 
 
 def test_purchases_are_predicted_from_first_events(spark, data_dir):
@@ -120,8 +123,9 @@ def test_suggestions_are_new_and_beat_the_best_sellers(spark, data_dir):
 
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path, as_if_large):
     owned = [(1, product) for product in range(27)] + [(2, product) for product in range(30)]
+    owned.append((3, 29))
     item = {"status": "Complete", "created_at": "2024-01-01"}
-    items = [{**item, "user_id": user, "product_id": product} for user, product in [*owned, (3, 29)]]
+    items = [{**item, "user_id": user, "product_id": product} for user, product in owned]
     result = queries.product_recommendations(spark, write_tables(tmp_path, raw_order_items=items))
     rows = rows_of(result, "user_id", "product_id")
     assert Counter(user for user, _ in rows) == {1: 3, 3: 10}
@@ -147,6 +151,8 @@ def test_another_future_changes_no_prediction(spark, data_root, tmp_path, query,
             item.update(change)
     for unit in tables["raw_inventory_items"]:
         unit["sold_at"] = unit["sold_at"] or "2024-12-04"
+    restocked = [{**unit, "created_at": "2024-12-04"} for unit in tables["raw_inventory_items"]]
+    tables["raw_inventory_items"] += restocked
 
     altered = query(spark, write_tables(tmp_path, **tables))
     assert_same_rows(rows_of(altered, *columns), rows_of(query(spark, str(source)), *columns))

@@ -62,7 +62,8 @@ def test_text_fields_are_decoded_but_not_trimmed(spark):
 def test_lines_that_are_no_single_object_are_set_aside(spark):
     # These broken lines are made up for the test.
     broken = ["", "null", "5", '"ping"', "[]", '[{"id": 1}]', '{"id": 1', '{"id": 1,}', "{'id': 1}"]
-    broken += ['{"id": 1} x', '{"id": 1}}', '{"id": 1}]', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}']
+    broken += ['{"id": 1} x', '{"id": 1}}', '{"id": 1}]']
+    broken += ['{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}']
     broken += [r'{"uri": "\q"}', '{"other": tru}', '{"id": 1}]}', "timed out"]
     models = models_of(spark, raw_clickstream=click_rows([*broken, ' {"id": 9}\r']))
     assert rows_of(models["stg_clickstream"], "event_id") == [(9,)]
@@ -120,7 +121,8 @@ def test_segments_and_their_bounds(spark):
         for user, (prices, _) in cases.items()
         for price in prices
     ]
-    items += [{"user_id": 8, "status": s, "sale_price": 900.0} for s in ("Cancelled", "Returned", None)]
+    not_kept = ("Cancelled", "Returned", None)
+    items += [{"user_id": 8, "status": status, "sale_price": 900.0} for status in not_kept]
     models = models_of(spark, raw_users=[{"id": user} for user in cases], raw_order_items=items)
     result = dict(rows_of(models["int_customer_orders"], "user_id", "customer_segment"))
     assert result == {user: segment for user, (_, segment) in cases.items()}
@@ -129,7 +131,8 @@ def test_segments_and_their_bounds(spark):
 def test_average_order_value_is_a_mean_per_priced_item(spark):
     item = {"user_id": 1, "order_id": 1, "status": "returned"}
     items = [{**item, "sale_price": price} for price in (10.0, 20.0, None)]
-    customers = models_of(spark, raw_users=[{"id": 1}], raw_order_items=items)["int_customer_orders"]
+    models = models_of(spark, raw_users=[{"id": 1}], raw_order_items=items)
+    customers = models["int_customer_orders"]
     assert rows_of(customers, "total_orders", "average_order_value") == [(1, 15.0)]
 
 

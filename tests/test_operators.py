@@ -17,7 +17,7 @@ from storefront.operators.ordered import OrderedGroups
 from storefront.operators.ranking import exact_percentiles
 from storefront.operators.skew import balanced_join, hot_key_test
 from storefront.operators.transport import solve_transport
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of, settings
 
 
 def skewed_rows(count=300):
@@ -92,9 +92,10 @@ def test_balanced_join_equals_a_plain_join(spark, skewed, as_if_large, how):
 
 def test_balanced_join_spreads_a_hot_key(spark, as_if_large):
     rows = spark.range(800, numPartitions=8).select(F.floor(F.col("id") / 800).alias("id"))
-    joined = balanced_join(rows, spark.range(3), ["id"])
-    assert joined.select(F.spark_partition_id()).distinct().count() >= 1
-    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = rows_of(balanced_join(rows, spark.range(3), ["id"]), F.spark_partition_id())
+    assert len(tasks) == 800
+    assert max(Counter(tasks).values()) <= 800 / 2
 
 
 def test_exact_percentiles_equal_numpy(skewed, any_size):

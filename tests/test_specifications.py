@@ -6,21 +6,11 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from storefront.analytics import queries as analytics
-from storefront.learning import queries as learning
-from storefront.models import queries as models
-from storefront.plans import queries as plans
-from storefront.quality import queries as quality
+from storefront.queries import QUERIES
 from storefront.sources.schemas import RAW_TABLES
 from storefront.specs import SQL_FILES
-from storefront.streaming import queries as streaming
-from tests.helpers import assert_as_specified, queries_of, settings, write_tables
+from tests.helpers import assert_as_specified, settings, write_tables
 
-QUERIES = {
-    name: query
-    for module in (models, quality, analytics, plans, streaming, learning)
-    for name, query in queries_of(module).items()
-}
 SPECIFIED = [name for name in QUERIES if name in SQL_FILES]
 
 HOT_COLUMNS = {

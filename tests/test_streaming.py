@@ -1,4 +1,4 @@
-"""Streams fed in shuffled batches, with stops in between, must end like one batch over everything."""
+"""Streams fed in shuffled batches, with stops in between, must end like one batch over it all."""
 
 import random
 
@@ -25,11 +25,15 @@ from tests.helpers import (
 def shuffled_clicks():
     """Events on a coarse clock, so that ties and gaps of just about thirty minutes are common."""
     chance = random.Random(6)
+
+    def seconds():
+        return chance.randrange(60) * 900 + chance.choice([0, 0, 0.5, 1])
+
     lines = [
         click(
             chance.choice([None, *range(90)]),
             chance.choice(["crawler", "crawler", "a", "b", "c", "", None]),
-            chance.choice([None, *[chance.randrange(60) * 900 + chance.choice([0, 0, 0.5, 1])] * 20]),
+            chance.choice([None, *[seconds()] * 20]),
             chance.choice(["cart", "cart", "purchase", "home", None]),
             user_id=chance.choice([1.0, "", None]),
         )
@@ -147,7 +151,8 @@ def test_each_loss_raises_one_alert(spark, warehouse, tmp_path):
 def test_the_journey_is_right_after_late_and_repeated_files(spark, warehouse, tmp_path):
     data_dir = write_tables(tmp_path / "raw", raw_users=[{"id": 1, "email": "one@shop.example"}])
     users = Models.from_folder(spark, data_dir)["stg_users"]
-    files = click_file_rows({row["metadata_filename"]: row["event_data"] for row in shuffled_clicks()})
+    bodies = {row["metadata_filename"]: row["event_data"] for row in shuffled_clicks()}
+    files = click_file_rows(bodies)
 
     def job(notices):
         ingest.update_journey(notices, users, warehouse)

@@ -37,11 +37,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
 
 
 def test_upserts_replace_all_rows_of_a_key(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(warehouse_module, "MIN_UPSERTS_PER_REWRITE", 2)
     table = warehouse.table("t")
     table.overwrite(pairs((1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d"), (4, "e")))
     table.upsert(pairs((1, "x"), (3, "y")), ["id"])
-    table.upsert(pairs((None, "z"), (3, "p"), (3, "q")), ["id"], deleted_keys=pairs((4, ""), (3, "")))
+    deleted = pairs((4, ""), (3, ""))
+    table.upsert(pairs((None, "z"), (3, "p"), (3, "q")), ["id"], deleted_keys=deleted)
     expected = [(1, "x"), (2, "c"), (2, "c"), (None, "z"), (3, "p"), (3, "q")]
     assert_same_rows(rows_of(warehouse.read("t")), expected)
 
@@ -51,6 +52,25 @@ def test_upserts_replace_all_rows_of_a_key(warehouse, pairs, monkeypatch):
     assert_same_rows(rows_of(warehouse.read("t")), [*expected, (4, "back"), (4, "more")])
 
 
+def test_rewrites_get_rarer_as_a_table_grows(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MIN_UPSERTS_PER_REWRITE", 1)
+    pending = []
+    for number in range(7):
+        table = warehouse.table("t")
+        table.upsert(pairs((number % 3, str(number))), ["id"], progress=number)
+        pending.append(len(table.manifest.upserts))
+    assert pending == [0, 1, 1, 2, 3, 1, 2]
+    assert table.progress == 6
+    assert_same_rows(rows_of(table.read()), [(0, "6"), (1, "4"), (2, "5")])
+
+
+def test_a_table_opens_at_its_latest_version(warehouse, pairs):
+    table, schema = warehouse.table("t"), pairs().schema
+    for version in range(1, 19):
+        table.clone_from("elsewhere", schema)
+        assert warehouse.table("t").version == version
+
+
 def test_changes_since_a_version(warehouse, pairs):
     table = warehouse.table("t")
     table.overwrite(pairs((1, "old"), (2, "kept")))
