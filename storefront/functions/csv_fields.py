@@ -7,27 +7,37 @@ unknown until it has been checked, and because a quoted empty field differs from
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from storefront.functions import ColumnOrName, as_column
 
 # The ways an export writes a missing value.
 NULL_FIELDS = ("", "NULL", "null", '"NULL"', '"null"')
 
+# Any integer of up to this many digits fits into 64 bits.
+_SAFE_DIGITS = 18
+
+# Repetitions are possessive, so that a field of any length is matched without backtracking.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_ANY_FIELD = rf"(?>{_CLOSED_FIELD}|[^,]*+)"
+_NULL_FIELD = rf"(?:{'|'.join(NULL_FIELDS)})(?=,|\z)"
+_NUMBER_FIELD = '(?: *+{0} *+|" *+{0} *+")'
+_INTEGER_FIELD = _NUMBER_FIELD.format("[+-]?[0-9]++")
+_SAFE_INTEGER_FIELD = _NUMBER_FIELD.format(f"[+-]?[0-9]{{1,{_SAFE_DIGITS}}}+")
+_DECIMAL_FIELD = _NUMBER_FIELD.format(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?")
 
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-
-# Any integer of up to this many digits fits into 64 bits.
-_SAFE_DIGITS = 18
+_SAFE_FIELDS = {
+    StringType(): _CLOSED_FIELD,
+    LongType(): f"(?:{_SAFE_INTEGER_FIELD}|{_NULL_FIELD})",
+    DoubleType(): f"(?:{_DECIMAL_FIELD}|{_NULL_FIELD})",
+}
 
 
 def split_record(record: ColumnOrName) -> Column:
     """The record's fields as written, quotes included."""
     record = as_column(record)
-    field = F.lit(rf",({_CLOSED_FIELD}|[^,]*+)")
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_FIELD})"), 1)
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
@@ -36,6 +46,21 @@ def header_names(record: ColumnOrName) -> Column:
     return F.transform(split_record(F.regexp_replace(record, "^\ufeff", "")), unquote)
 
 
+def surely_fits(record: ColumnOrName, schema: StructType) -> Column:
+    """Whether one pattern proves that the record fits the schema; far cheaper than splitting it.
+
+    A record that fails may still fit, as one with an integer of 19 digits can.
+    """
+    fields = ",".join(_SAFE_FIELDS[column.dataType] for column in schema)
+    return as_column(record).rlike(rf"^{fields}\z")
+
+
+def count_null_fields(record: ColumnOrName) -> Column:
+    """How many of the record's fields stand for a missing value."""
+    up_to_next_null = rf"\G(?:,(?!{_NULL_FIELD}){_ANY_FIELD})*+,{_NULL_FIELD}"
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(up_to_next_null))
+
+
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts at the beginning of a field stops within a quoted field."""
     return text.rlike(rf'^(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z')
@@ -60,14 +85,9 @@ def field_value(field: Column) -> Column:
 
 def is_integer_field(field: Column) -> Column:
     """Whether the field holds a 64-bit integer."""
-    fits = (F.octet_length(field) <= _SAFE_DIGITS) | unquote(field).try_cast("bigint").isNotNull()
-    return _holds(field, _INTEGER) & fits
+    return field.rlike(rf"^{_INTEGER_FIELD}\z") & unquote(field).try_cast("bigint").isNotNull()
 
 
 def is_decimal_field(field: Column) -> Column:
     """Whether the field holds a number, perhaps with a decimal point and an exponent."""
-    return _holds(field, _DECIMAL)
-
-
-def _holds(field: Column, number: str) -> Column:
-    return field.rlike(rf'^("?) *{number} *\1\z')
+    return field.rlike(rf"^{_DECIMAL_FIELD}\z")

@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from storefront.operators.skew import balanced_join, hot_key_test, is_small, salted_join
 from storefront.sources.scratch import checkpoint, materialize
 
+# PageRank iterations between two checkpoints form one query and share one shuffle of the links.
+ITERATIONS_PER_CHECKPOINT = 5
+
+# The id of the extra node whose amount every node gets.
+_EVERYONE = -1
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ``a`` and ``b``: each ``node`` with the smallest node of its ``component``.
@@ -44,30 +50,44 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     ``nodes`` has ``node`` and its ``weight_out``; ``edges`` has ``source``, ``target`` and
     ``weight``. Nodes without edges spread their score evenly, so the scores always add up to 1.
+
+    A score is what came in over edges plus an amount that is the same for every node. That amount
+    is held by one extra node, so an iteration is one join and one aggregation on integer ids.
     """
-    nodes = materialize(nodes)
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
     node_count = max(nodes.count(), 1)
-    outgoing = edges.withColumnRenamed("source", "node")
-    links = materialize(
-        balanced_join(outgoing, nodes.select("node", "weight_out"), ["node"]).select(
-            "node", "target", (F.col("weight") / F.col("weight_out")).alias("share")
-        )
-    )
+    links = materialize(_links(nodes, edges, damping, node_count))
     few_nodes = is_small(nodes)
-    is_hub = None if few_nodes else hot_key_test(links, ["node"])
-
-    # A score is what came in over edges plus an amount that is the same for every node.
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow"))
-    even_amount = 1 / node_count
-    for _ in range(iterations):
-        # There is at most one inflow for each node, so the size of the nodes bounds theirs.
-        lookup = F.broadcast(inflows) if few_nodes else inflows
-        sent = (F.zeroifnull("inflow") + even_amount) * F.col("share") * damping
-        inflows = checkpoint(
-            salted_join(links, lookup, ["node"], "left", is_hub)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(sent).alias("inflow"))
-        )
-        even_amount = (1 - (inflows.select(F.sum("inflow")).first()[0] or 0.0)) / node_count
-    score = F.zeroifnull("inflow") + even_amount
-    return nodes.join(inflows, "node", "left").withColumn("score", score).drop("inflow")
+    is_hub = None if few_nodes else hot_key_test(links, ["id"])
+
+    everyone = nodes.sparkSession.range(_EVERYONE, _EVERYONE + 1, numPartitions=1)
+    amounts = everyone.withColumn("amount", F.lit(1 / node_count))
+    receiver = F.col("target_id").alias("id")
+    received = F.sum(F.col("amount") * F.col("share")).alias("amount")
+    for remaining in reversed(range(iterations)):
+        # There is at most one amount for each node, so the size of the nodes bounds theirs.
+        lookup = F.broadcast(amounts) if few_nodes else amounts
+        sent = salted_join(links, lookup, ["id"], "inner", is_hub)
+        amounts = sent.groupBy(receiver).agg(received)
+        if remaining % ITERATIONS_PER_CHECKPOINT == 0:
+            amounts = checkpoint(amounts)
+
+    common_amount = amounts.where(F.col("id") == _EVERYONE).select("amount").scalar()
+    scored = nodes.join(amounts, "id", "left")
+    return scored.withColumn("score", F.zeroifnull("amount") + common_amount).drop("id", "amount")
+
+
+def _links(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
+    """The ``share`` of its amount that the node ``id`` passes to ``target_id`` in an iteration."""
+    sources = nodes.select(F.col("node").alias("source"), "id", "weight_out")
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    leaving = balanced_join(edges, sources, ["source"])
+    along_edges = balanced_join(leaving, targets, ["target"], keys_from=edges).select(
+        "id", "target_id", (F.col("weight") / F.col("weight_out") * damping).alias("share")
+    )
+    spread_evenly = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0) / node_count
+    links = along_edges.union(nodes.select("id", F.lit(_EVERYONE), spread_evenly))
+    # Wherever a node's own amount goes, the common amount goes too.
+    senders = F.explode(F.array("id", F.lit(_EVERYONE)))
+    both = links.withColumn("id", senders)
+    return both.groupBy("id", "target_id").agg(F.sum("share").alias("share"))

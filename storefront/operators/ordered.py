@@ -47,7 +47,7 @@ def _sum_through(last_row: int) -> Callable[[Column, WindowSpec], Column]:
 _PREVIOUS = _Splittable(
     # Wrapped in a struct to tell a neighbour whose value is null from a missing neighbour.
     over_rows=lambda value, window: F.lag(F.struct(value.alias("value"))).over(window),
-    summarize_slice=lambda value, position: F.max_by(F.struct(value.alias("value")), position),
+    summarize_slice=lambda value, position: F.struct(F.max_by(value, position).alias("value")),
     over_slices=lambda last, window: F.lag(last).over(window),
     combine=lambda own, carried: F.coalesce(own, carried)["value"],
 )

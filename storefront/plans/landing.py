@@ -40,9 +40,18 @@ def _declared_layout() -> Column:
     return F.from_json(F.lit(json.dumps(layouts)), by_dataset)[F.col("dataset")]
 
 
+def _is_doubtful() -> Column:
+    """Whether a record is among the few whose fields have to be looked at one by one."""
+    fits = (
+        F.when(F.col("dataset") == dataset, csv_fields.surely_fits("record_text", schema))
+        for dataset, schema in DATASETS.items()
+    )
+    return ~F.coalesce(*fits)
+
+
 def _is_bad_number(column: Column) -> Column:
     """Whether the record's field for one of its layout's ``numbers`` holds something else."""
-    field = F.get("fields", column["position"])
+    field = F.get("doubtful_fields", column["position"])
     readable = F.when(column["whole"], csv_fields.is_integer_field(field)).otherwise(
         csv_fields.is_decimal_field(field)
     )
@@ -52,13 +61,13 @@ def _is_bad_number(column: Column) -> Column:
 def check_records(
     records: DataFrame, datasets: Iterable[str] = DATASETS, require_id: bool = False
 ) -> DataFrame:
-    """The datasets' records with their ``dataset`` and their number of ``null_fields``.
+    """The datasets' records, each with its ``dataset`` and the verdict on it.
 
     A bad record has a ``reason``: 'field_count', 'bad_number' along with the ``column_name`` of
     the first number that cannot be read, or, with ``require_id``, 'missing_id'.
     """
     layout = _declared_layout()
-    complete = F.size("fields") == layout["width"]
+    complete = F.array_size("doubtful_fields") == layout["width"]
     first_bad_number = F.get(F.filter(layout["numbers"], _is_bad_number), 0)["name"]
     reason = (
         F.when(is_header(), None)
@@ -66,16 +75,16 @@ def check_records(
         .when(F.col("column_name").isNotNull(), "bad_number")
     )
     if require_id:
-        reason = reason.when(csv_fields.is_null_field(F.get("fields", 0)), "missing_id")
-    # Filters are not pushed through a generator, where each would split the record anew.
-    split_once = F.explode(F.array(csv_fields.split_record("record_text")))
+        id_field = F.substring_index("record_text", ",", 1)
+        reason = reason.when(csv_fields.is_null_field(id_field), "missing_id")
+    doubtful_fields = F.when(_is_doubtful(), csv_fields.split_record("record_text"))
     return (
         with_dataset(records, datasets)
-        .withColumn("fields", split_once)
+        # Filters are not pushed through a generator, where each would check the record anew.
+        .withColumn("doubtful_fields", F.explode(F.array(doubtful_fields)))
         .withColumn("column_name", F.when(complete, first_bad_number))
         .withColumn("reason", reason)
-        .withColumn("null_fields", F.size(F.filter("fields", csv_fields.is_null_field)))
-        .drop("fields")
+        .drop("doubtful_fields")
     )
 
 
@@ -104,11 +113,12 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 
 def file_report(checked: DataFrame) -> DataFrame:
     """Per file: the records read, loaded and rejected, and the null values among those loaded."""
+    null_fields = csv_fields.count_null_fields("record_text")
     return checked.groupBy("file_path", "dataset").agg(
         F.count_if(~is_header()).alias("rows_parsed"),
         F.count_if(is_accepted()).alias("rows_loaded"),
         F.count("reason").alias("rows_rejected"),
-        F.sum(F.when(is_accepted(), F.col("null_fields")).otherwise(0)).alias("null_fields"),
+        F.sum(F.when(is_accepted(), null_fields).otherwise(0)).alias("null_fields"),
     )
 
 

@@ -29,15 +29,16 @@ _PADDING = f"{SPACE_PATTERN}*+"
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
 _YEAR = r"(?!0000)\d{4}"
+_PART = r"\d{1,2}+"
 
 # How the values of each type are written.
 _NULL = f"(?i:{'|'.join(NULL_WORDS)})"
 _BOOLEAN = "(?i:true|false)"
 _INTEGER = rf"[+-]?{_DIGITS}"
 _FLOAT = rf"[+-]?(?i:{_DECIMAL}|inf|infinity)"
-_DASHED_DATE = rf"{_YEAR}-\d\d?-\d\d?"
-_SLASHED_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"
-_DATETIME = rf"{_DASHED_DATE}[ T]\d\d?:\d\d?:\d\d?(?:\.\d{{1,6}})?"
+_DASHED_DATE = f"{_YEAR}-{_PART}-{_PART}"
+_SLASHED_DATE = f"({_PART})/({_PART})/({_YEAR})"
+_DATETIME = rf"{_DASHED_DATE}[ T]{_PART}:{_PART}:{_PART}(?:\.\d{{1,6}}+)?"
 
 
 def _value_bits(text: Column) -> Column:

@@ -10,7 +10,8 @@ from storefront.sources.files import path_exists
 from storefront.sources.schemas import RAW_TABLES
 from storefront.sources.warehouse import Warehouse
 
-MAX_BATCH_BYTES = 16 * 2**30
+# A backlog is taken up in batches of this many bytes for each core of the cluster.
+BATCH_BYTES_PER_CORE = 2 * 2**30
 
 
 def raw_path(data_dir: str, name: str) -> str:
@@ -26,10 +27,9 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(path)
 
 
-def stream_raw(
-    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """Read a raw Parquet table as a stream that takes up its files in batches of bounded size."""
+def stream_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a raw Parquet table as a stream of its files, those already there included."""
+    max_batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(RAW_TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes)
     # The file source takes a folder or a pattern; a pattern also matches a table of one file.
     return reader.parquet(raw_path(data_dir, f"{{{name}}}"))

@@ -10,6 +10,7 @@ it may expire. A table is meant to have one writer at a time.
 
 import json
 import logging
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -24,8 +25,8 @@ from storefront.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
-# Upserts are applied when the table is read. It is rewritten with them applied once there are this
-# many and they make up half of its history, so the cost per upsert does not grow with the table.
+# Pending upserts slow down every read, while applying them rewrites the whole table. That is done
+# after this many or, to balance the two as the table grows, after the square root of its versions.
 MIN_UPSERTS_PER_REWRITE = 32
 
 # Compaction files rows in subfolders named <_PARTITION>=<value>.
@@ -165,7 +166,7 @@ class Table:
             self.overwrite(rows, progress=progress)
             return
         pending = len(self.manifest.upserts)
-        rewrite_due = pending >= max(MIN_UPSERTS_PER_REWRITE, self.version / 2)
+        rewrite_due = pending >= max(MIN_UPSERTS_PER_REWRITE, math.sqrt(self.version))
         if rewrite_due or (pending and self.manifest.upsert_keys != list(keys)):
             self.compact()
         changes = rows.withColumn("_deleted", F.lit(False))

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from storefront.functions.csv_fields import count_null_fields
 from storefront.plans import landing
 from storefront.quality import csv_profile
 from storefront.sources.csv_files import read_csv_records
@@ -23,6 +24,7 @@ LOADED = {
     "+6,Null,1,1": (6, "Null", 1.0, 1.0),
     '7,"q ""x"" q",1,1': (7, 'q "x" q', 1.0, 1.0),
     '8, 32" \\wide ,1,1': (8, ' 32" \\wide ', 1.0, 1.0),
+    f'{2**63 - 1},"a,,NULL,b",1,': (2**63 - 1, "a,,NULL,b", 1.0, None),
 }
 REJECTED = {
     "5,short": ("field_count", None),
@@ -83,11 +85,34 @@ def test_good_records_load_and_bad_ones_are_quarantined(warehouse, tmp_path):
     )
     assert_same_rows(
         rows_of(report),
-        [(CENTERS, "distribution_centers", 18, 8, 10, 6), ("raw/users.csv", "users", 0, 0, 0, 0)],
+        [(CENTERS, "distribution_centers", 19, 9, 10, 7), ("raw/users.csv", "users", 0, 0, 0, 0)],
     )
     assert warehouse.read("raw_events").count() == 0
 
 
+def test_verdicts_equal_a_check_of_each_field(spark):
+    missing = ["", "NULL", '"null"']
+    integers = ["7", " -7 ", '"+7"', "0" * 20 + "7", str(-(2**63))]
+    decimals = ["7.", '" .5e-3"', str(2**63)]
+    texts = ['""', "Null", " NULL", '7"', "7 7", "1e", '"7,"', '",,"', '"a"",null,"']
+    chance = random.Random(11)
+    expected = {}
+    for _ in range(600):
+        width = chance.choice([3, 4, 4, 4, 5])
+        fields = chance.choices(missing + integers + decimals + texts, k=width)
+        if len(fields) != 4:
+            reason = "field_count"
+        elif fields[0] in decimals + texts or set(fields[2:]) & set(texts):
+            reason = "bad_number"
+        else:
+            reason = None
+        expected[",".join(fields)] = (reason, sum(field in missing for field in fields))
+
+    checked = landing.check_records(records_of(spark, {CENTERS: [HEADER, *expected]}))
+    verdicts = rows_of(checked, "record_text", "reason", count_null_fields("record_text"))
+    assert {row[0]: row[1:] for row in verdicts} == {HEADER: (None, 0), **expected}
+
+
 def test_loading_some_datasets_keeps_the_quarantine_of_the_others(spark, warehouse):
     records = records_of(spark, {CENTERS: [HEADER, "bad"], "raw/users/a.csv": ["id", "bad"]})
     landing.load_records(records, warehouse, ["distribution_centers"])

@@ -59,7 +59,7 @@ def test_rewrites_get_rarer_as_a_table_grows(warehouse, pairs, monkeypatch):
         table = warehouse.table("t")
         table.upsert(pairs((number % 3, str(number))), ["id"], progress=number)
         pending.append(len(table.manifest.upserts))
-    assert pending == [0, 1, 1, 2, 3, 1, 2]
+    assert pending == [0, 1, 2, 1, 2, 3, 1]
     assert table.progress == 6
     assert_same_rows(rows_of(table.read()), [(0, "6"), (1, "4"), (2, "5")])
 
