@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.money import sum_money
 from storefront.functions.times import hours_between, month_of
+from storefront.operators.projection import select_once
 from storefront.operators.ranking import exact_percentiles, top_per_key
 from storefront.operators.skew import balanced_join
 
@@ -76,7 +77,8 @@ def lead_times(order_items: DataFrame, inventory: DataFrame) -> DataFrame:
         "dispatch": hours_between("created_at_ts", "shipped_at"),
         "transit": hours_between("shipped_at", "delivered_at"),
     }
-    timed = order_items.select(
+    timed = select_once(
+        order_items,
         "inventory_item_id",
         month_of("created_at_ts").alias("order_month"),
         *(hours.alias(leg) for leg, hours in legs.items()),
@@ -107,7 +109,8 @@ def delivery_time_lines(shipped: DataFrame) -> DataFrame:
     ``shipped`` has the times of an order item and its ``distance_km``.
     """
     hours, distance = F.col("hours"), F.col("distance_km")
-    deliveries = shipped.withColumn("hours", hours_between("created_at_ts", "delivered_at"))
+    delivery_hours = hours_between("created_at_ts", "delivered_at").alias("hours")
+    deliveries = select_once(shipped, "dc_name", distance, delivery_hours)
     centers = (
         deliveries.where(distance.isNotNull() & (hours >= 0))
         .groupBy("dc_name")

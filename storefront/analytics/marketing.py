@@ -12,6 +12,7 @@ from storefront.functions.text import id_from_float, page_path
 from storefront.functions.times import month_of
 from storefront.models.sales import is_kept
 from storefront.operators.ordered import OrderedGroups
+from storefront.operators.projection import select_once
 from storefront.operators.ranking import top_per_key
 from storefront.operators.skew import balanced_join
 from storefront.sources.scratch import materialize
@@ -63,7 +64,8 @@ def order_attribution(
 
 def _touches(events: DataFrame) -> DataFrame:
     """Timeline entries for the signed-in, dated page views with a source; equal ones are one."""
-    views = events.select(
+    views = select_once(
+        events.where(F.col("user_id").isNotNull()),
         id_from_float("user_id").alias("user_id"),
         F.col("event_ts").alias("time"),
         F.col("traffic_source").alias("source"),
@@ -79,7 +81,7 @@ def _period_ends(orders: DataFrame, lookback: timedelta) -> DataFrame:
     """Timeline entries for the start and the end of each period that an order looks back over."""
     order_ts = F.col("order_ts")
     time = F.when(F.col("kind") == _OPENS, order_ts - F.lit(lookback)).otherwise(order_ts)
-    periods = orders.select(*_PERIOD).dropna().distinct()
+    periods = select_once(orders, *_PERIOD).dropna().distinct()
     return periods.withColumn("kind", F.explode(F.lit([_OPENS, _CLOSES]))).withColumn("time", time)
 
 

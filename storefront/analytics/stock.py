@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from storefront.functions.money import from_cents, sum_or_zero, to_cents
 from storefront.functions.times import day_of
+from storefront.operators.projection import select_once
 from storefront.sources.scratch import materialize
 
 
 def _stock_periods(inventory: DataFrame) -> DataFrame:
     """Units with the dates they came and went; those undated or sold before receipt are errors."""
+    units = select_once(inventory, "dc_id", "product_category", "created_at", "sold_at", "cost")
     plausible = F.coalesce("sold_at", "created_at") >= F.col("created_at")
-    return inventory.where(plausible).select(
+    return units.where(plausible).select(
         "dc_id",
         "product_category",
         day_of("created_at").alias("came"),

@@ -10,6 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefront.sources.scratch import materialize
+
 HASHED_FEATURES = 4096
 
 _SETTINGS = {"regParam": 0.01, "tol": 1e-5, "weightCol": "weight"}
@@ -25,7 +27,8 @@ def _training_rows(
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(0.01).alias("weight")
     )
-    return merged.unionByName(prior, allowMissingColumns=True)
+    # An estimator runs its input's plan several times: to log it, to fit and to summarise.
+    return materialize(merged.unionByName(prior, allowMissingColumns=True))
 
 
 def train_classifier(

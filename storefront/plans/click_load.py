@@ -61,19 +61,19 @@ def backfill(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     A file is 'skipped' if the table already has it. Otherwise it is 'loaded', 'partial' or
     'failed' as all, some or none of its lines are events, or 'empty' if it has no lines.
     """
-    offered = files.select(F.col("file_name").alias(_FILE))
-    before = warehouse.table(RAW_CLICKSTREAM).read_or_empty(offered)
+    version_before = warehouse.table(RAW_CLICKSTREAM).version
     load_click_files(files, warehouse)
+    raw = warehouse.table(RAW_CLICKSTREAM)
     counts = row_counts(
         {
-            "notices": offered,
-            "rows_before": before,
-            "rows_in_table": warehouse.read(RAW_CLICKSTREAM),
+            "notices": files.select(F.col("file_name").alias(_FILE)),
+            "rows_added": raw.changed_since(version_before) if version_before else raw.read(),
+            "rows_in_table": raw.read(),
             "bad_lines": warehouse.read(CLICK_QUARANTINE),
         },
         by=[_FILE],
     )
-    known = F.col("rows_before") > 0
+    known = F.col("rows_in_table") > F.col("rows_added")
     has_rows, has_bad = F.col("rows_in_table") > 0, F.col("bad_lines") > 0
     status = (
         F.when(known, "skipped")
@@ -85,7 +85,7 @@ def backfill(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return counts.where("notices > 0").select(
         F.col(_FILE).alias("file_name"),
         status.alias("load_status"),
-        (F.col("rows_in_table") - F.col("rows_before")).alias("rows_added"),
+        "rows_added",
         F.when(known, 0).otherwise(F.col("bad_lines")).alias("rows_quarantined"),
         "rows_in_table",
     )

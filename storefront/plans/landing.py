@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import csv_fields
+from storefront.operators.projection import select_once
 from storefront.plans.parallel import run_together
 from storefront.sources.csv_files import is_header, read_csv_records, with_dataset
 from storefront.sources.schemas import DATASETS, INTEGER, TEXT, landing_table
@@ -79,9 +80,7 @@ def check_records(
         reason = reason.when(csv_fields.is_null_field(id_field), "missing_id")
     doubtful_fields = F.when(_is_doubtful(), csv_fields.split_record("record_text"))
     return (
-        with_dataset(records, datasets)
-        # Filters are not pushed through a generator, where each would check the record anew.
-        .withColumn("doubtful_fields", F.explode(F.array(doubtful_fields)))
+        select_once(with_dataset(records, datasets), "*", doubtful_fields.alias("doubtful_fields"))
         .withColumn("column_name", F.when(complete, first_bad_number))
         .withColumn("reason", reason)
         .drop("doubtful_fields")

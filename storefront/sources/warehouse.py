@@ -117,8 +117,8 @@ class Table:
             return None
         changed = self._scan(now, now.folders[len(then.folders) :])
         if upserts := now.upserts[len(then.upserts) :]:
-            both_versions = self._rows(then).unionByName(self._rows(now))
-            changed = changed.unionByName(self._match(both_versions, now, upserts, "left_semi"))
+            removed = self._match(self._rows(then), now, upserts, "left_semi")
+            changed = changed.unionByName(removed).unionByName(self._upserted(now, upserts))
         return changed
 
     def overwrite(
@@ -210,17 +210,24 @@ class Table:
         rows = self._scan(manifest, manifest.folders)
         if not manifest.upserts:
             return rows
-        changes = self._scan(manifest, manifest.upserts, _deleted="boolean", _version="long")
-        if len(manifest.upserts) > 1:
+        untouched = self._match(rows, manifest, manifest.upserts, "left_anti")
+        return untouched.unionByName(self._upserted(manifest, manifest.upserts))
+
+    def _upserted(self, manifest: Manifest, upserts: list[str]) -> DataFrame:
+        """For each key that the given upserts touch, the rows that the last of them gave it."""
+        changes = self._scan(manifest, upserts, _deleted="boolean", _version="long")
+        if len(upserts) > 1:
             newest_first = Window.partitionBy(*manifest.upsert_keys).orderBy(F.desc("_version"))
             changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        current = changes.where(~F.col("_deleted")).select(*rows.columns)
-        return self._match(rows, manifest, manifest.upserts, "left_anti").unionByName(current)
+        return changes.where(~F.col("_deleted")).drop("_deleted", "_version", "_age")
 
     def _match(
         self, rows: DataFrame, manifest: Manifest, upserts: list[str], how: str
     ) -> DataFrame:
-        """Semi- or anti-join rows with the keys that the given upserts touch."""
+        """Semi- or anti-join rows with the keys that the given upserts touch.
+
+        Both sides are plain scans, so adaptive execution can split a hot key on its own.
+        """
         keys = manifest.upsert_keys
         touched = self._scan(manifest, upserts).select(*keys).toDF(*(f"_{key}" for key in keys))
         return rows.join(touched, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)

@@ -6,6 +6,7 @@ import pytest
 
 from storefront.analytics import logistics
 from storefront.models.catalog import MODELS, Models
+from storefront.operators.projection import select_once
 from storefront.plans import landing
 from tests.helpers import physical_plan
 
@@ -40,6 +41,13 @@ def test_a_filter_does_not_parse_payloads_twice(models):
     assert physical_plan(carts).count("from_json(") == 1
 
 
+def test_select_once_keeps_a_filter_from_parsing_a_time_again(models):
+    times = select_once(models["stg_orders"], "created_at_ts")
+    in_june = times.where("year(created_at_ts) = 2024 AND month(created_at_ts) = 6")
+    assert physical_plan(in_june).count("regexp_extract(") == 1
+    assert columns_read(in_june) == [{"created_at"}]
+
+
 def test_sessionizing_takes_one_shuffle_and_one_sort(models):
     plan = operators(models["int_sessionized_events"])
     assert (plan.count("Exchange"), plan.count("Sort")) == (1, 1)
