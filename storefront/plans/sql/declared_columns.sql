@@ -1,22 +1,41 @@
--- '#' marks an integer column and '~' a float column.
+-- The columns of each CSV dataset, in file order.
 WITH layouts (dataset, layout) AS (
     VALUES
-        ('distribution_centers', '#id name ~latitude ~longitude'),
-        ('events', '#id ~user_id #sequence_number session_id created_at ip_address city state '
-            || 'postal_code browser traffic_source uri event_type'),
-        ('inventory_items', '#id #product_id created_at sold_at ~cost product_category '
-            || 'product_name product_brand ~product_retail_price product_department product_sku '
-            || '#product_distribution_center_id'),
-        ('order_items', '#id #order_id #user_id #product_id #inventory_item_id status created_at '
-            || 'shipped_at delivered_at returned_at ~sale_price'),
-        ('orders', '#order_id #user_id status gender created_at returned_at shipped_at '
-            || 'delivered_at #num_of_item'),
-        ('products', '#id ~cost category name brand ~retail_price department sku '
-            || '#distribution_center_id'),
-        ('users', '#id first_name last_name email #age gender state street_address postal_code '
-            || 'city country ~latitude ~longitude traffic_source created_at')
+        ('distribution_centers', ['id integer', 'name text', 'latitude float', 'longitude float']),
+        ('events', [
+            'id integer', 'user_id float', 'sequence_number integer', 'session_id text',
+            'created_at text', 'ip_address text', 'city text', 'state text', 'postal_code text',
+            'browser text', 'traffic_source text', 'uri text', 'event_type text'
+        ]),
+        ('inventory_items', [
+            'id integer', 'product_id integer', 'created_at text', 'sold_at text', 'cost float',
+            'product_category text', 'product_name text', 'product_brand text',
+            'product_retail_price float', 'product_department text', 'product_sku text',
+            'product_distribution_center_id integer'
+        ]),
+        ('order_items', [
+            'id integer', 'order_id integer', 'user_id integer', 'product_id integer',
+            'inventory_item_id integer', 'status text', 'created_at text', 'shipped_at text',
+            'delivered_at text', 'returned_at text', 'sale_price float'
+        ]),
+        ('orders', [
+            'order_id integer', 'user_id integer', 'status text', 'gender text', 'created_at text',
+            'returned_at text', 'shipped_at text', 'delivered_at text', 'num_of_item integer'
+        ]),
+        ('products', [
+            'id integer', 'cost float', 'category text', 'name text', 'brand text',
+            'retail_price float', 'department text', 'sku text', 'distribution_center_id integer'
+        ]),
+        ('users', [
+            'id integer', 'first_name text', 'last_name text', 'email text', 'age integer',
+            'gender text', 'state text', 'street_address text', 'postal_code text', 'city text',
+            'country text', 'latitude float', 'longitude float', 'traffic_source text',
+            'created_at text'
+        ])
 )
 SELECT
-    dataset, place::INT AS column_position, ltrim(entry, '#~') AS column_name,
-    CASE entry[1] WHEN '#' THEN 'integer' WHEN '~' THEN 'float' END AS number_type
-FROM layouts, unnest(string_split(layout, ' ')) WITH ORDINALITY AS entries (entry, place)
+    dataset,
+    place::INT AS column_position,
+    split_part(entry, ' ', 1) AS column_name,
+    nullif(split_part(entry, ' ', 2), 'text') AS number_type
+FROM layouts, unnest(layout) WITH ORDINALITY AS entries (entry, place)
