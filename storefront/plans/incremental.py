@@ -1,6 +1,6 @@
-"""Applying changes to stored tables instead of rebuilding them.
+"""Merging a later export into the order items and the daily revenue, without a full reload.
 
-A derived table records, with each of its own changes, the version of its source that it reflects.
+The revenue table records, with each of its own changes, the version of the items that it reflects.
 Whenever a job stops, the next run therefore knows exactly what is still to be applied.
 """
 
@@ -8,19 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.models.sales import fct_revenue_performance, report_date
-from storefront.models.sessions import SESSION_COLUMNS, fct_clickstream_sessions, sessionize
-from storefront.models.staging import click_events, stg_order_items
+from storefront.models.staging import stg_order_items
 from storefront.operators.ranking import first_per_key
 from storefront.operators.skew import balanced_join
 from storefront.plans import landing
-from storefront.sources.schemas import LINE_KEY, RAW_CLICKSTREAM, landing_table
+from storefront.sources.schemas import landing_table
 from storefront.sources.scratch import materialize
 from storefront.sources.warehouse import Warehouse
 
 ORDER_ITEMS = landing_table("order_items")
 REVENUE = "fct_revenue_performance"
-SESSIONS = "sessionized_clicks"
-JOURNEY = "fct_clickstream_sessions"
 
 
 def upsert_order_items(records: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -73,55 +70,3 @@ def refresh_revenue(warehouse: Warehouse) -> DataFrame:
     revenue.upsert(recomputed, ["report_date"], deleted_keys=days, progress=items.version)
     marked = revenue.read().join(touched, F.col("report_date").eqNullSafe(F.col("day")), "left")
     return marked.drop("day").fillna({"refreshed": False})
-
-
-def refresh_sessions(warehouse: Warehouse) -> DataFrame:
-    """Bring the stored sessionized events up to date with the raw click table.
-
-    A late event can open or bridge a session and so renumber the later ones. Visitors with new
-    events are therefore sessionized again, and only their rows that differ are written. Returns the
-    events that are new or have another session id.
-    """
-    raw, sessions = warehouse.table(RAW_CLICKSTREAM), warehouse.table(SESSIONS)
-    as_stored = F.struct(*SESSION_COLUMNS)
-    if not sessions.exists:
-        sessions.overwrite(sessionize(click_events(raw.read())), progress=raw.version)
-        never_stored = F.lit(None).cast("struct<enhanced_session_id string>")
-        return _session_changes(sessions.read().withColumn("before", never_stored))
-
-    stored = sessions.read()
-    new_lines = raw.changed_since(sessions.progress)
-    if new_lines is None:
-        new_lines = raw.read().join(stored, list(LINE_KEY), "left_anti")
-    new_events = materialize(click_events(new_lines))
-    # The hash also matches the null session id, and a collision only redoes one more visitor.
-    visitor = F.xxhash64("raw_session_id").alias("visitor")
-    earlier = balanced_join(
-        stored.select(*new_events.columns, as_stored.alias("before"), visitor),
-        new_events.select(visitor),
-        ["visitor"],
-        "left_semi",
-    )
-    redone = sessionize(earlier.drop("visitor").unionByName(new_events, allowMissingColumns=True))
-    changed = materialize(redone.where(~as_stored.eqNullSafe(F.col("before"))))
-    sessions.upsert(changed.drop("before"), LINE_KEY, progress=raw.version)
-    return _session_changes(changed)
-
-
-def _session_changes(events: DataFrame) -> DataFrame:
-    """Compare events with ``before``: their stored session columns, or null if they are new."""
-    is_new = F.col("before").isNull()
-    old_id, new_id = F.col("before.enhanced_session_id"), F.col("enhanced_session_id")
-    return events.where(is_new | ~old_id.eqNullSafe(new_id)).select(
-        *LINE_KEY,
-        "event_id",
-        old_id.alias("old_session_id"),
-        new_id.alias("new_session_id"),
-        F.when(is_new, "added").otherwise("renumbered").alias("change_kind"),
-    )
-
-
-def refresh_journey(warehouse: Warehouse, users: DataFrame) -> DataFrame:
-    """Repair the stored sessions, then rewrite the journey table from them and today's users."""
-    refresh_sessions(warehouse)
-    return warehouse.store(JOURNEY, fct_clickstream_sessions(warehouse.read(SESSIONS), users))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.models.catalog import Models
-from storefront.plans import click_load, event_feeds, incremental, landing, refresh
+from storefront.plans import click_load, event_feeds, incremental, landing, refresh, session_repair
 from storefront.quality.ingestion import daily_loads
 from storefront.sources.raw import read_raw, warehouse_with
 from storefront.sources.warehouse import Warehouse
@@ -84,9 +84,9 @@ def revenue_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 def journey_late_event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions, load the waiting click files, and list what repairing them changes."""
     warehouse = warehouse_with(spark, data_dir, "raw_clickstream")
-    incremental.refresh_sessions(warehouse)
+    session_repair.refresh_sessions(warehouse)
     click_load.load_click_files(read_raw(spark, data_dir, "click_files"), warehouse)
-    return incremental.refresh_sessions(warehouse)
+    return session_repair.refresh_sessions(warehouse)
 
 
 def event_json_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from storefront.plans.click_load import load_click_files
-from storefront.plans.incremental import refresh_journey
+from storefront.plans.session_repair import refresh_journey
 from storefront.sources.click_files import watch_click_folder
 from storefront.sources.schemas import RAW_CLICKSTREAM
 from storefront.sources.warehouse import Warehouse

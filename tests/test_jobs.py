@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storefront.models.catalog import Models
 from storefront.models.sessions import sessionize
 from storefront.models.staging import click_events
-from storefront.plans import click_load, event_feeds, incremental, landing, refresh
+from storefront.plans import click_load, event_feeds, incremental, landing, refresh, session_repair
 from storefront.quality import data_tests
 from storefront.quality.time_texts import UnreadableTimeError
 from storefront.sources.schemas import LINE_KEY
@@ -162,14 +162,14 @@ def test_repaired_sessions_equal_a_rebuild(spark, warehouse, compacted_meanwhile
     old += [click(5, "b", 0), click(6, None, 60)]
     late = [click(7, "a", 1500), click(8, None, 0)]
     click_load.load_click_files(files_of(spark, {"old.json": "\n".join(old)}), warehouse)
-    incremental.refresh_sessions(warehouse)
+    session_repair.refresh_sessions(warehouse)
     click_load.load_click_files(files_of(spark, {"late.json": "\n".join(late)}), warehouse)
     if compacted_meanwhile:
         click_load.compact_clicks(warehouse)
-    with stop_before_publishing(incremental.SESSIONS):
-        incremental.refresh_sessions(warehouse)
+    with stop_before_publishing(session_repair.SESSIONS):
+        session_repair.refresh_sessions(warehouse)
 
-    changes = incremental.refresh_sessions(warehouse).orderBy("event_id")
+    changes = session_repair.refresh_sessions(warehouse).orderBy("event_id")
     assert rows_of(changes, "event_id", "old_session_id", "new_session_id", "change_kind") == [
         (2, "a-2", "a-1", "renumbered"),
         (3, "a-3", "a-2", "renumbered"),
@@ -177,9 +177,22 @@ def test_repaired_sessions_equal_a_rebuild(spark, warehouse, compacted_meanwhile
         (7, None, "a-1", "added"),
         (8, None, None, "added"),
     ]
-    assert incremental.refresh_sessions(warehouse).count() == 0
+    assert session_repair.refresh_sessions(warehouse).count() == 0
     rebuilt = sessionize(click_events(warehouse.read("raw_clickstream")))
-    assert_same_rows(rows_of(warehouse.read(incremental.SESSIONS)), rows_of(rebuilt))
+    assert_same_rows(rows_of(warehouse.read(session_repair.SESSIONS)), rows_of(rebuilt))
+
+
+def test_repair_counts_on_from_settled_sessions(spark, warehouse, any_size):
+    stored_times = [0, 4000, 8000, 8000, None]
+    new_times = {"tie": 8000, "joins": 9000, "opens": 12000, "undated": None, None: 6100}
+    old = [click(n, visitor, time) for visitor in new_times for n, time in enumerate(stored_times)]
+    new = [click(-1, visitor, time) for visitor, time in new_times.items()]
+    for name, lines in (("old.json", old), ("new.json", new)):
+        click_load.load_click_files(files_of(spark, {name: "\n".join(lines)}), warehouse)
+        session_repair.refresh_sessions(warehouse)
+
+    rebuilt = sessionize(click_events(warehouse.read("raw_clickstream")))
+    assert_same_rows(rows_of(warehouse.read(session_repair.SESSIONS)), rows_of(rebuilt))
 
 
 def test_merging_an_export_moves_revenue_between_days(spark, warehouse):
