@@ -6,10 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from storefront.operators.skew import MIN_HOT_ROWS_SETTING
 from storefront.session import build_session
 from storefront.sources.warehouse import Warehouse
-from tests.helpers import run_sql, settings, write_files
+from tests.helpers import AS_IF_LARGE, run_sql, settings, write_files
 
 
 @pytest.fixture(scope="session")
@@ -55,8 +54,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Treat no table as small and a few rows as a hot key, which takes the paths for large data."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "4"}):
+    """Take the paths for large data."""
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

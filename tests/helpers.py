@@ -14,12 +14,16 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storefront.operators.skew import MIN_HOT_ROWS_SETTING
 from storefront.sources.schemas import RAW_TABLES
 from storefront.sources.warehouse import Table
 from storefront.specs import specification
 
 START = datetime(2024, 6, 1)
 
+# Session settings under which no table counts as small and a few rows make a hot key.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "4"}
+
 
 @contextmanager
 def settings(spark, values):

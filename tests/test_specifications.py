@@ -2,6 +2,7 @@
 
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +10,16 @@ import pytest
 from storefront.queries import QUERIES
 from storefront.sources.schemas import RAW_TABLES
 from storefront.specs import SQL_FILES
-from tests.helpers import assert_as_specified, settings, write_tables
+from tests.helpers import AS_IF_LARGE, assert_as_specified, write_tables
 
-SPECIFIED = [name for name in QUERIES if name in SQL_FILES]
+# A query without SQL is run on empty tables only, where it must give no rows.
+CASES = [
+    (tables, name)
+    for tables in ("ordinary", "skewed", "empty")
+    for name in QUERIES
+    if name in SQL_FILES or tables == "empty"
+]
+CONCURRENT_CASES = 6
 
 HOT_COLUMNS = {
     "raw_users": ["country"],
@@ -51,26 +59,41 @@ def skewed_dir(data_root, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def scenarios(spark, data_root, skewed_dir, tmp_path_factory):
+    """A session and a data folder for each kind of tables.
+
+    Skewed tables take the paths for large data, and in another time zone.
+    """
+    elsewhere = spark.newSession()
+    for key, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Sao_Paulo"}.items():
+        elsewhere.conf.set(key, value)
+    return {
+        "ordinary": (spark, str(data_root / "sf0.01")),
+        "skewed": (elsewhere, skewed_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_ordinary_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_as_specified(QUERIES[name](spark, data_dir), name, data_dir)
+def compare(name, spark, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    if name in SQL_FILES:
+        assert_as_specified(result, name, data_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_skewed_tables_in_another_time_zone(spark, skewed_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        assert_as_specified(QUERIES[name](spark, skewed_dir), name, skewed_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, scenarios):
+    """The selected cases, under way several at a time, since Spark mostly idles on small tables."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [(test.callspec.params["tables"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(CONCURRENT_CASES)
+    yield {
+        (tables, name): pool.submit(compare, name, *scenarios[tables]) for tables, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in SPECIFIED:
-        assert_as_specified(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_gives_what_is_specified(comparisons, tables, name):
+    comparisons[tables, name].result()
