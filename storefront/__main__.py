@@ -1,4 +1,4 @@
-"""Makes ``python -m storefront`` run the command line."""
+"""Runs the command line under ``python -m storefront`` and ``spark-submit``."""
 
 import sys
 

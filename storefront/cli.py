@@ -1,4 +1,4 @@
-"""The command line: ``python -m storefront <command>``, or this file under ``spark-submit``."""
+"""The command line: ``storefront <command>``, with one command for each job."""
 
 import argparse
 import logging
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from storefront.models.catalog import MODELS, Models
 from storefront.plans import click_load, event_feeds, incremental, landing, refresh
 from storefront.quality import csv_profile, data_tests, ingestion
+from storefront.quality.time_texts import UnreadableTimeError
 from storefront.queries import REPORTS
 from storefront.session import build_session
 from storefront.sources.click_files import watch_click_lines
-from storefront.sources.csv_files import read_csv_records
+from storefront.sources.csv_files import read_export_records
 from storefront.sources.raw import stream_raw
 from storefront.sources.schemas import RAW_CLICKSTREAM, RAW_TABLES
 from storefront.sources.warehouse import Table, Warehouse
@@ -101,7 +102,8 @@ def build_mart(spark: SparkSession, args: Arguments) -> None:
 def merge_items(spark: SparkSession, args: Arguments) -> None:
     """Merge a later export into the order items, and update the days of revenue it touches."""
     warehouse = Warehouse(spark, args.warehouse)
-    incremental.upsert_order_items(read_csv_records(spark, args.csv_folder), warehouse)
+    records = read_export_records(spark, args.csv_folder, ["order_items"])
+    incremental.upsert_order_items(records, warehouse)
     _show(incremental.refresh_revenue(warehouse).where("refreshed").orderBy("report_date"), args)
 
 
@@ -214,7 +216,7 @@ def profile(spark: SparkSession, args: Arguments) -> None:
 @_command("csv_folder")
 def check_headers(spark: SparkSession, args: Arguments) -> None:
     """List the CSV header fields that differ from the declared columns."""
-    drift = csv_profile.header_drift(read_csv_records(spark, args.csv_folder))
+    drift = csv_profile.header_drift(read_export_records(spark, args.csv_folder))
     _show(drift.orderBy("file_path", "column_position"), args)
 
 
@@ -249,12 +251,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command and return the exit status: 1 if a data test fails, 2 if a job refuses."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("storefront").setLevel(logging.INFO)
-    return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
-
-
-if __name__ == "__main__":
-    sys.exit(main())
+    try:
+        return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
+    except (FileNotFoundError, UnreadableTimeError) as refusal:
+        print(f"storefront: {refusal}", file=sys.stderr)
+        return 2

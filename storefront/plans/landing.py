@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from storefront.functions import csv_fields
 from storefront.operators.projection import select_once
 from storefront.plans.parallel import run_together
-from storefront.sources.csv_files import is_header, read_csv_records, with_dataset
+from storefront.sources.csv_files import is_header, read_export_records, with_dataset
 from storefront.sources.schemas import DATASETS, INTEGER, TEXT, landing_table
 from storefront.sources.scratch import materialize
 from storefront.sources.warehouse import Warehouse
@@ -151,4 +151,5 @@ def load_csv_folder(
     folder: str, warehouse: Warehouse, datasets: Iterable[str] = DATASETS
 ) -> DataFrame:
     """``load_records`` for the files under ``<folder>/raw/``."""
-    return load_records(read_csv_records(warehouse.spark, folder), warehouse, datasets)
+    datasets = list(datasets)
+    return load_records(read_export_records(warehouse.spark, folder, datasets), warehouse, datasets)

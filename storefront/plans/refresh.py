@@ -15,7 +15,7 @@ from storefront.quality.data_tests import SuiteOutcome, run_tests
 from storefront.quality.reconciliation import row_counts
 from storefront.quality.time_texts import require_readable_times
 from storefront.sources.click_files import read_click_folder
-from storefront.sources.csv_files import read_csv_records
+from storefront.sources.csv_files import read_export_records
 from storefront.sources.warehouse import Warehouse
 
 TEST_RESULTS = "data_test_results"
@@ -88,7 +88,8 @@ class Mart:
 
     def refresh_from_folder(self, csv_folder: str, warehouse: Warehouse) -> Models:
         """``refresh`` for the files under ``<csv_folder>/raw/``."""
-        return self.refresh(read_csv_records(warehouse.spark, csv_folder), warehouse)
+        records = read_export_records(warehouse.spark, csv_folder, self.datasets)
+        return self.refresh(records, warehouse)
 
 
 CUSTOMER_MART = Mart(
@@ -132,5 +133,5 @@ def run_platform_on_folders(
 ) -> PlatformRun:
     """``run_platform`` for a folder of CSV exports and a folder of JSON click files."""
     spark = warehouse.spark
-    records, files = read_csv_records(spark, csv_folder), read_click_folder(spark, click_folder)
+    records, files = read_export_records(spark, csv_folder), read_click_folder(spark, click_folder)
     return run_platform(records, files, warehouse)

@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from storefront.functions.csv_fields import header_names, split_record, unquote
 from storefront.functions.text import SPACE_PATTERN, strip_space
+from storefront.operators.skew import is_small
 from storefront.sources.csv_files import is_header, read_csv_records, with_dataset
 from storefront.sources.schemas import DATASETS
+from storefront.sources.scratch import materialize
 
 DEFAULT_RECORD_LIMIT = 5_000
 
+# The records up to this number are profiled first.
+_EARLY_RECORDS = 100
+
+# These identify a column of a file.
+_COLUMN = ["file_path", "index"]
+
 # Words that stand for a missing value, in any case.
 NULL_WORDS = ("", "null", "none", "na", "n/a", "nan")
 
@@ -53,13 +61,10 @@ def _value_bits(text: Column) -> Column:
     day_first = F.regexp_replace(text, _SLASHED_DATE, "$3-$2-$1")
     month_first = F.regexp_replace(text, _SLASHED_DATE, "$3-$1-$2")
     slashed_date = looks_like(_SLASHED_DATE) & (exists(day_first) | exists(month_first))
-    # Most values are integers or plain text, so these two are settled first.
-    other_type = looks_like(_NULL, _BOOLEAN, _FLOAT, _DATETIME, _DASHED_DATE, _SLASHED_DATE)
     return (
         F.when(looks_like(_INTEGER), TYPE_BITS["integer"])
-        .when(~other_type, TYPE_BITS["string"])
-        .when(looks_like(_NULL), TYPE_BITS["null"])
         .when(looks_like(_FLOAT), TYPE_BITS["float"])
+        .when(looks_like(_NULL), TYPE_BITS["null"])
         .when(looks_like(_BOOLEAN), TYPE_BITS["boolean"])
         .when(looks_like(_DATETIME) & exists(text), TYPE_BITS["datetime"])
         .when(looks_like(_DASHED_DATE) & exists(text) | slashed_date, TYPE_BITS["date"])
@@ -67,6 +72,32 @@ def _value_bits(text: Column) -> Column:
     )
 
 
+def _column_bits(data: DataFrame) -> DataFrame:
+    """The combined ``bits`` of the values in each column of each file.
+
+    A column with a string among its first values is a string whatever follows. So while the list
+    of such columns is small enough to broadcast, their later values are not looked at.
+    """
+    is_early = F.col("record_no") <= _EARLY_RECORDS
+    combined = F.bit_or("bits").alias("bits")
+    early = materialize(_classify(_fields(data.where(is_early))).groupBy(_COLUMN).agg(combined))
+    later = _fields(data.where(~is_early))
+    if is_small(early):
+        strings = early.where(F.col("bits") >= TYPE_BITS["string"])
+        later = later.join(F.broadcast(strings), _COLUMN, "left_anti")
+    return _classify(later).union(early).groupBy(_COLUMN).agg(combined)
+
+
+def _fields(records: DataFrame) -> DataFrame:
+    fields = F.posexplode(split_record("record_text")).alias("index", "field")
+    return records.select("file_path", fields)
+
+
+def _classify(fields: DataFrame) -> DataFrame:
+    texts = fields.withColumn("text", unquote(F.col("field")))
+    return texts.select(*_COLUMN, _value_bits(F.col("text")).alias("bits"))
+
+
 def profile_records(records: DataFrame, record_limit: int = DEFAULT_RECORD_LIMIT) -> DataFrame:
     """The inferred type of every header field of every CSV file.
 
@@ -80,14 +111,8 @@ def profile_records(records: DataFrame, record_limit: int = DEFAULT_RECORD_LIMIT
     data = records.where(~is_header())
     if record_limit:
         data = data.where(F.col("record_no") <= record_limit + 1)
-    found = (
-        data.select("file_path", F.posexplode(split_record("record_text")).alias("index", "field"))
-        .withColumn("text", unquote(F.col("field")))
-        .groupBy("file_path", "index")
-        .agg(F.bit_or(_value_bits(F.col("text"))).alias("bits"))
-    )
     type_names = F.map_from_arrays(F.lit(list(TYPE_BITS.values())), F.lit(list(TYPE_BITS)))
-    return columns.join(found, ["file_path", "index"], "left").select(
+    return columns.join(_column_bits(data), _COLUMN, "left").select(
         "file_path",
         (F.col("index") + 1).alias("column_position"),
         "column_name",

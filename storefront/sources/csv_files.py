@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.csv_fields import ends_inside_quotes
 from storefront.operators.ordered import OrderedGroups
-from storefront.sources.files import path_within
+from storefront.sources.files import path_exists, path_within
 from storefront.sources.schemas import DATASETS
 
 # A dataset is a folder, raw/<dataset>/, with any subfolders, or the one file raw/<dataset>.csv.
@@ -38,8 +38,26 @@ def with_dataset(records: DataFrame, datasets: Iterable[str] = DATASETS) -> Data
 
 def read_csv_records(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """The records of all ``.csv`` files in a folder, with paths relative to it."""
+    return _read_records(spark, [folder], folder, recursive)
+
+
+def read_export_records(
+    spark: SparkSession, folder: str, datasets: Iterable[str] = DATASETS
+) -> DataFrame:
+    """The records of the given datasets under ``<folder>/raw/``; other files are not read.
+
+    A folder with none of them is taken for a mistake, since loading it would empty the tables.
+    """
+    places = (f"{folder}/raw/{dataset}{ending}" for dataset in datasets for ending in ("", ".csv"))
+    paths = [place for place in places if path_exists(spark, place)]
+    if not paths:
+        raise FileNotFoundError(f"No exports to load under {folder}/raw")
+    return _read_records(spark, paths, folder, recursive=True)
+
+
+def _read_records(spark: SparkSession, paths: list[str], folder: str, recursive: bool) -> DataFrame:
     files = spark.read.text(
-        folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=recursive
+        paths, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=recursive
     )
     lines = files.select(
         path_within(spark, folder).alias("file_path"),

@@ -91,8 +91,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        if not self.exists:
-            raise FileNotFoundError(f"No table at {self.location}")
+        self._require_published()
         return self._rows(self.manifest)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
@@ -104,6 +103,7 @@ class Table:
 
         Of the compacted folders, only the files with that value are listed and read.
         """
+        self._require_published()
         compacted, folders = self.manifest.compacted, self.data_folders
         subfolders = [f"{folder}/{_PARTITION}={value}" for folder in folders[:compacted]]
         present = [path for path in subfolders if files.path_exists(self.spark, path)]
@@ -183,6 +183,7 @@ class Table:
         What was compacted before is left alone unless upserts have to be applied to it. With a
         ``partition`` expression, such as a date, ``read_partition`` can read one value alone.
         """
+        self._require_published()
         manifest = self.manifest
         kept = 0 if manifest.upserts else manifest.compacted
         if kept == len(manifest.folders):
@@ -206,6 +207,10 @@ class Table:
         found = files.matching_names(self.spark, f"{self.location}/data-*")
         return self._paths(sorted(set(found) - {*self.manifest.folders, *self.manifest.upserts}))
 
+    def _require_published(self) -> None:
+        if not self.exists:
+            raise FileNotFoundError(f"No table at {self.location}")
+
     def _rows(self, manifest: Manifest) -> DataFrame:
         rows = self._scan(manifest, manifest.folders)
         if not manifest.upserts:

@@ -46,6 +46,25 @@ def test_failing_data_tests_set_the_exit_status(filled):
     assert cli.main(["test", filled.location]) == 1
 
 
+@pytest.mark.parametrize("command", ["show", "compact"])
+def test_a_mistyped_table_is_refused(filled, capsys, command):
+    assert cli.main([command, filled.location, "raw_clicks"]) == 2
+    assert "No table at" in capsys.readouterr().err
+
+
+def test_loading_the_wrong_folder_leaves_the_tables_alone(filled, waiting_folders):
+    _, click_folder = waiting_folders
+    assert cli.main(["load-csv", click_folder, filled.location]) == 2
+    assert not filled.read("raw_users").isEmpty()
+
+
+def test_a_mart_loads_only_its_own_datasets(data_root, waiting_folders, warehouse):
+    assert succeeds("build-mart", "customers", waiting_folders[0], warehouse.location)
+    values = warehouse.read("int_customer_orders")
+    assert_as_specified(values, "customer_value_from_csv", data_root / "sf0.001")
+    assert not warehouse.table("raw_events").exists
+
+
 def test_a_report_reads_the_warehouse_and_is_stored_in_it(filled):
     assert succeeds("report", filled.location, "session_summary")
     sessions = filled.read("fct_clickstream_sessions").groupBy("enhanced_session_id").count()

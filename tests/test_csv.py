@@ -149,6 +149,13 @@ def test_inferred_types(spark):
     assert rows_of(profile, "column_name", "inferred_type") == [("value", t) for _, t in cases]
 
 
+def test_the_last_record_of_a_long_file_can_change_a_type(spark, any_size):
+    records = ["a,b,c,d", *["1,1,word,"] * 300, "1.5,word,1,true"]
+    profile = csv_profile.profile_records(records_of(spark, {"long.csv": records}), record_limit=0)
+    types = dict(rows_of(profile, "column_name", "inferred_type"))
+    assert types == {"a": "float", "b": "string", "c": "string", "d": "boolean"}
+
+
 @pytest.mark.parametrize(
     ("options", "types"),
     [
