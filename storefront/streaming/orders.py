@@ -9,6 +9,7 @@ from storefront.models.customers import value_segment
 from storefront.models.logistics import fct_logistics_optimization, shipments
 from storefront.models.sales import kept_items
 from storefront.models.staging import stg_order_items
+from storefront.operators.projection import select_once
 from storefront.operators.skew import balanced_join
 from storefront.sources.scratch import materialize
 from storefront.sources.warehouse import Table, Warehouse
@@ -93,7 +94,8 @@ def raise_margin_alerts(
         if alerts.progress >= batch_id:
             return
         margins = fct_logistics_optimization(shipments(items, inventory, users, centers))
-        losses = margins.where("net_profit_margin < 0").select(
+        figures = select_once(
+            margins,
             "order_item_id",
             "order_id",
             "product_id",
@@ -103,7 +105,7 @@ def raise_margin_alerts(
             "estimated_shipping_cost",
             "net_profit_margin",
         )
-        alerts.append(losses, progress=batch_id)
+        alerts.append(figures.where("net_profit_margin < 0"), progress=batch_id)
 
     items = stg_order_items(raw_order_items).select(
         "order_item_id", "order_id", "user_id", "product_id", "inventory_item_id", "sale_price"

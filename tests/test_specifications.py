@@ -43,6 +43,7 @@ def _rough_copy(rows, hot_columns, chance):
 
 @pytest.fixture(scope="module")
 def skewed_dir(data_root, tmp_path_factory):
+    """The smallest data set with hot keys, nulls and copies that are made up for the tests."""
     chance = random.Random(7)
     tables = {
         name: pq.read_table(data_root / "sf0.001" / f"{name}.parquet").to_pylist()
