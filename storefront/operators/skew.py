@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting: a key with fewer rows than this is never worth splitting.
+# Session setting: a key with fewer rows is not split. One task sorts a million rows in seconds,
+# which is about what the extra passes of splitting take.
 MIN_HOT_ROWS_SETTING = "spark.storefront.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 100_000
+DEFAULT_MIN_HOT_ROWS = 1_000_000
 
 # The sample is dense enough to hold about this many rows of the smallest hot key.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
