@@ -11,6 +11,7 @@ from storefront.sources.raw import read_raw
 from storefront.sources.scratch import materialize, scratch_path
 from storefront.sources.warehouse import Warehouse
 
+# Each model learns from the days before its cut-off. The horizon ends before its end date.
 ORDER_CUT_OFF = date(2024, 7, 1)
 ORDER_HORIZON_END = date(2025, 1, 1)
 SESSION_CUT_OFF = date(2024, 10, 1)

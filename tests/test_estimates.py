@@ -11,8 +11,7 @@ from storefront.analytics import allocation, audience, queries
 from storefront.functions.geo import EARTH_RADIUS_KM
 from storefront.models.catalog import Models
 from storefront.specs import specification
-from tests.helpers import assert_same_rows, rows_of, run_sql, write_tables
-from tests.test_operators import least_cost
+from tests.helpers import assert_same_rows, least_cost, rows_of, run_sql, write_tables
 
 
 def vector(lat, lng):

@@ -17,7 +17,7 @@ from storefront.operators.ordered import OrderedGroups
 from storefront.operators.ranking import exact_percentiles
 from storefront.operators.skew import balanced_join, hot_key_test
 from storefront.operators.transport import solve_transport
-from tests.helpers import assert_same_rows, frame, rows_of, settings
+from tests.helpers import assert_same_rows, frame, least_cost, rows_of, settings
 
 
 def skewed_rows(count=300):
@@ -82,6 +82,17 @@ def test_no_task_gets_a_whole_group_of_copies(spark, as_if_large):
     assert max(Counter(task for *_, task in result).values()) < 8000 / 4
 
 
+def test_slices_survive_the_loss_of_all_shuffle_output(spark, skewed, as_if_large):
+    numbered = OrderedGroups.of(skewed, ["key"], ["time", "id"]).running_sum(n=F.lit(1)).rows()
+    before = rows_of(numbered)
+
+    # In local mode one executor holds everything, so Spark must compute every stage again.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert_same_rows(rows_of(numbered), before)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_balanced_join_equals_a_plain_join(spark, skewed, as_if_large, how):
     entries = [("hot", 1), ("hot", 2), (None, 3), ("cold-1", 4), ("unused", 5)]
@@ -154,17 +165,6 @@ def test_one_huge_basket_is_not_multiplied_out(spark):
     assert rows_of(repeated_pairs(carts.union(huge))) == [(5, 6, 2)]
 
 
-def least_cost(costs, capacities):
-    """The least cost of serving as many jobs as possible, trying every use of the capacities."""
-    best = {tuple(capacities): 0}
-    for job in costs:
-        for left, spent in list(best.items()):
-            for source in filter(left.__getitem__, range(len(left))):
-                after = (*left[:source], left[source] - 1, *left[source + 1 :])
-                best[after] = min(best.get(after, float("inf")), spent + job[source])
-    return min((sum(left), spent) for left, spent in best.items())[1]
-
-
 @pytest.mark.parametrize("seed", range(40))
 def test_transport_solver_finds_the_least_cost(seed):
     chance = random.Random(seed)
