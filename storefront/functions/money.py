@@ -11,8 +11,14 @@ from storefront.functions import ColumnOrName, as_column
 
 
 def to_cents(amount: ColumnOrName) -> Column:
-    """The amount in whole cents, halves away from zero; null if it is not finite."""
-    return (as_column(amount).try_cast("decimal(18,2)") * 100).cast("bigint")
+    """The amount in whole cents, halves away from zero; null if it is not finite.
+
+    A finite amount of 1e16 or more is an error, since a sum would otherwise skip it unnoticed.
+    """
+    amount = as_column(amount)
+    complaint = F.raise_error("An amount is too large to be counted in cents")
+    cents = (amount.try_cast("decimal(18,2)") * 100).cast("bigint")
+    return F.coalesce(cents, F.when(F.abs(amount) < float("inf"), complaint))
 
 
 def from_cents(cents: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ with ``from_json``. They also write ids as floats, so ids are read as variants,
 number ``5.0`` apart from the string ``"5.0"``.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,13 +19,23 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "broken",
 }
 
+# A key that no line can know, and so none can forge the envelope that it is parsed in.
+_SEAL = f"_{secrets.token_hex(6)}"
+
+# Along with NaN, Spark admits Infinity and INF. Nothing else in JSON has an I outside a string.
+_BARE_INFINITY = r'(?s)^(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
+_UP_TO_BARE_NAN = r'(?s)\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+
 
 def parse_line(
     line: ColumnOrName, id_keys: Sequence[str] = (), text_keys: Sequence[str] = ()
 ) -> Column:
     """Parse a line, keeping the given top-level keys; pass the result to ``parsed_object``."""
     fields = [f"`{key}`: variant" for key in id_keys] + [f"`{key}`: string" for key in text_keys]
-    return _parse(line, f"struct<{', '.join(fields)}>")
+    line = as_column(line)
+    without_nan = F.regexp_replace(line, _UP_TO_BARE_NAN, "$1null")
+    line = F.when(_may_escape_quotes(line), without_nan).otherwise(line) if text_keys else line
+    return _parse(line, f"struct<{', '.join([*fields, f'{_SEAL}: boolean'])}>")
 
 
 def parse_whole_line(line: ColumnOrName) -> Column:
@@ -33,25 +44,36 @@ def parse_whole_line(line: ColumnOrName) -> Column:
 
 
 def _parse(line: ColumnOrName, object_type: str) -> Column:
-    # Spark stops reading after the first JSON value. The line is therefore put in an envelope that
-    # closes properly only if nothing follows that value.
-    envelope = F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}'))
-    schema = f"objects array<{object_type}>, closed boolean, broken string"
-    return F.from_json(envelope, schema, _JSON_OPTIONS)
+    # Spark stops reading after the first JSON value. The line therefore goes into an array with a
+    # seal after it, which is read as the second element only if the line is exactly the first.
+    line = as_column(line)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    is_infinite = (line.contains("Inf") | line.contains("INF")) & line.rlike(_BARE_INFINITY)
+    schema = f"{_SEAL} array<{object_type}>, broken string"
+    return F.from_json(F.when(~is_infinite, envelope), schema, _JSON_OPTIONS)
+
+
+def _may_escape_quotes(line: Column) -> Column:
+    return line.contains('\\"') | line.contains("\\u0022")
 
 
 def parsed_object(parsed: ColumnOrName) -> Column:
     """An array with the fields of the line's object; null unless the line is one JSON object."""
     parsed = as_column(parsed)
-    objects = parsed["objects"]
-    single = (F.size(objects) == 1) & F.get(objects, 0).isNotNull()
-    return F.when(parsed["closed"] & parsed["broken"].isNull() & single, objects)
+    values = parsed[_SEAL]
+    is_single = F.get(values, 0).isNotNull() & F.get(values, 1)[_SEAL].isNotNull()
+    return F.when(parsed["broken"].isNull() & is_single, F.slice(values, 1, 1))
+
 
+def json_text(field: ColumnOrName, line: ColumnOrName) -> Column:
+    """The value of a text field of that line; null for NaN, bare or quoted.
 
-def json_text(field: ColumnOrName) -> Column:
-    """A text field's value; null for NaN, which Spark hands over with quotes if it was bare."""
+    Spark hands a bare NaN over with quotes around it. A line whose text could read the same has
+    had its bare ones replaced before it was parsed.
+    """
     field = as_column(field)
-    return F.when(~field.isin("NaN", '"NaN"'), field)
+    was_bare = (field == '"NaN"') & ~_may_escape_quotes(as_column(line))
+    return F.when((field != "NaN") & ~was_bare, field)
 
 
 def id_text(literal: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ the job of the data tests.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,7 +123,7 @@ def click_events(
     """Typed events, one for each line that is a JSON object, with the line they came from.
 
     ``extra_keys`` adds further payload keys as text columns. With ``keep_other_lines`` the
-    remaining lines stay as well, and ``is_event`` tells the two kinds apart.
+    remaining lines stay as well, with ``event_data``, and ``is_event`` tells the two kinds apart.
     """
     text_keys = list(dict.fromkeys([*TEXT_KEYS, *extra_keys]))
     parsed = raw_clickstream.withColumn(
@@ -132,18 +133,19 @@ def click_events(
     # A generator drops the other lines; a filter would be pushed down and parse each line twice.
     unpack = F.inline_outer if keep_other_lines else F.inline
     objects = parsed.select("*", unpack(fields))
+    text = partial(payloads.json_text, line="event_data")
     return objects.withColumns({key: F.to_json(key) for key in ID_KEYS}).select(
         payloads.id_integer("id").alias("event_id"),
         F.coalesce(payloads.id_text("user_id"), F.lit(ANONYMOUS)).alias("user_id"),
-        payloads.json_text("session_id").alias("raw_session_id"),
-        parse_time(payloads.json_text("created_at")).alias("event_ts"),
-        payloads.json_text("event_type").alias("event_action"),
-        payloads.json_text("uri").alias("page_url"),
-        payloads.json_text("browser").alias("browser"),
-        *(payloads.json_text(key).alias(key) for key in extra_keys),
+        text("session_id").alias("raw_session_id"),
+        parse_time(text("created_at")).alias("event_ts"),
+        text("event_type").alias("event_action"),
+        text("uri").alias("page_url"),
+        text("browser").alias("browser"),
+        *(text(key).alias(key) for key in extra_keys),
         *LINE_KEY,
         "ingested_at",
-        *([fields.isNotNull().alias("is_event")] if keep_other_lines else []),
+        *(["event_data", fields.isNotNull().alias("is_event")] if keep_other_lines else []),
     )
 
 

@@ -69,6 +69,11 @@ def test_cents_take_halves_away_from_zero(spark):
     assert applied(spark, money.to_cents, "double", expected) == expected
 
 
+def test_an_amount_too_large_for_cents_is_not_skipped(spark):
+    with pytest.raises(Exception, match="too large"):
+        applied(spark, money.to_cents, "double", [-1e16])
+
+
 def test_money_sums_are_exact(spark):
     amounts = frame(spark, "amount double", [(0.1,)] * 1000 + [(None,)])
     assert amounts.select(money.sum_money("amount")).first()[0] == 100.0

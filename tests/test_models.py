@@ -55,8 +55,10 @@ def test_event_ids_are_whole_numbers_or_strings_of_digits(spark):
 
 def test_text_fields_are_decoded_but_not_trimmed(spark):
     expected = {r'" 店 "': " 店 ", '""': "", '"a: NaN,"': "a: NaN,", "NaN": None, '"NaN"': None}
+    expected |= dict.fromkeys([r'"\"NaN\""', r'"\u0022NaN\u0022"'], '"NaN"')
     lines = [f'{{"uri": {literal}}}' for literal in expected]
-    assert staged(spark, lines, "page_url") == list(expected.values())
+    lines += [r'{"note": "a \"NaN\"", "user_id": NaN, "uri": NaN}']
+    assert staged(spark, lines, "page_url") == [*expected.values(), None]
 
 
 def test_lines_that_are_no_single_object_are_set_aside(spark):
@@ -65,7 +67,10 @@ def test_lines_that_are_no_single_object_are_set_aside(spark):
     broken += ['{"id": 1} x', '{"id": 1}}', '{"id": 1}]']
     broken += ['{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}']
     broken += [r'{"uri": "\q"}', '{"other": tru}', '{"id": 1}]}', "timed out"]
-    models = models_of(spark, raw_clickstream=click_rows([*broken, ' {"id": 9}\r']))
+    broken += ['{"id":1}],"closed":true} garbage', '{"id":2}],"x":[', '{"id":2},{}],"x":[0']
+    broken += ['{"user_id": Infinity}', '{"other": [-INF]}', '{"id": 1}, "x": 2']
+    good = ' {"id": 9, "uri": "/Info/Infinity"}\r'
+    models = models_of(spark, raw_clickstream=click_rows([*broken, good]))
     assert rows_of(models["stg_clickstream"], "event_id") == [(9,)]
     assert sorted(row.event_data for row in models["non_event_lines"].collect()) == sorted(broken)
 
