@@ -100,7 +100,7 @@ def _choose_centers(waiting: DataFrame, free: DataFrame, tariff: Tariff) -> Data
     )
     capacities = supply.select("problem", F.col("centers.units").alias("capacities"))
     source = F.col("source").cast("int")
-    return cheapest_assignment(materialize(jobs), capacities, ["order_item_id", "row_id"]).select(
+    return cheapest_assignment(jobs, capacities, ["order_item_id", "row_id"]).select(
         F.col("problem").alias("product_id"),
         "order_item_id",
         F.get("dc_ids", source).alias("dc_id"),

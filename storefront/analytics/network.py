@@ -8,7 +8,7 @@ from storefront.functions.money import from_cents, sum_or_zero, to_cents
 from storefront.models.logistics import STANDARD_TARIFF, Tariff, located
 from storefront.models.sales import is_kept
 from storefront.operators.nearest import with_nearest_site
-from storefront.sources.scratch import checkpoint, materialize
+from storefront.sources.scratch import materialize
 
 _AXES = ("x", "y", "z")
 
@@ -28,19 +28,21 @@ def nearest_center_savings(
         "dc_lat",
         "dc_lng",
     )
-    items = with_nearest_site(
-        margins.dropna(subset=["user_lat", "user_lng", "dc_lat", "dc_lng"]).withColumns(
-            unit_vector("user_lat", "user_lng")
-        ),
+    located_items = margins.dropna(subset=["user_lat", "user_lng", "dc_lat", "dc_lng"])
+    routes = located_items.groupBy("user_lat", "user_lng", "dc_name").agg(
+        F.count("*").alias("items"), F.sum(to_cents("estimated_shipping_cost")).alias("cents")
+    )
+    routes = with_nearest_site(
+        routes.withColumns(unit_vector("user_lat", "user_lng")),
         sites.withColumns(unit_vector("dc_lat", "dc_lng")),
     )
     nearest_km = great_circle_km("user_lat", "user_lng", "site.dc_lat", "site.dc_lng")
-    actual, nearest = F.sum(to_cents("estimated_shipping_cost")), F.sum(to_cents("nearest_cost"))
+    actual, nearest = F.sum("cents"), F.sum(F.col("items") * to_cents("nearest_cost"))
     return (
-        items.withColumn("nearest_cost", tariff.cost(nearest_km))
+        routes.withColumn("nearest_cost", tariff.cost(nearest_km))
         .groupBy("dc_name", F.col("site.dc_name").alias("nearest_dc_name"))
         .agg(
-            F.count("*").alias("item_count"),
+            F.sum("items").alias("item_count"),
             from_cents(actual).alias("shipping_cost"),
             from_cents(nearest).alias("nearest_cost"),
             from_cents(actual - nearest).alias("saving"),
@@ -54,13 +56,13 @@ def relocate_centers(
     """Move each center towards the demand nearest to it: k-means on the sphere.
 
     Returns each center's new place, with the items it would serve and their mean distance. Demand
-    is first reduced to one weighted point per buyer, so a reseller costs no more than anyone else.
+    is first reduced to one weighted point per place, so a reseller costs no more than anyone else.
     """
     points = materialize(_demand_points(order_items, users))
     starts = located(centers, "dc_id", "dc_lat", "dc_lng")
-    sites = checkpoint(starts.withColumns(unit_vector("dc_lat", "dc_lng")).select("dc_id", *_AXES))
+    sites = materialize(starts.withColumns(unit_vector("dc_lat", "dc_lng")).select("dc_id", *_AXES))
     for _ in range(iterations):
-        sites = checkpoint(_move_sites(points, sites))
+        sites = materialize(_move_sites(points, sites))
 
     lat, lng = place_of_vector()
     sites = sites.withColumns({"new_lat": lat, "new_lng": lng})
@@ -84,7 +86,8 @@ def _demand_points(order_items: DataFrame, users: DataFrame) -> DataFrame:
         homes.groupBy(*homes.columns)
         .count()
         .join(bought, "user_id")
-        .select("user_lat", "user_lng", (F.col("bought") * F.col("count")).alias("items"))
+        .groupBy("user_lat", "user_lng")
+        .agg(F.sum(F.col("bought") * F.col("count")).alias("items"))
         .withColumns(unit_vector("user_lat", "user_lng"))
     )
 

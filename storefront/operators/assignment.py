@@ -1,6 +1,7 @@
 """Exact least-cost assignment of jobs to a few sources, for many independent problems at once.
 
-Jobs with equal costs are merged, and each problem is solved in a task. A problem that is still too
+A problem with one source, or room for every job at its cheapest, needs no solver. In any other,
+jobs with equal costs are merged, and the problem is solved in a task. A problem that is still too
 large for one is first made small by finding prices for its sources: once the prices are about
 right, most jobs have one clear favourite, and it does not matter by how much the other sources
 lose. So cost differences are cut off at a limit and jobs that then look alike are merged. Cutting
@@ -25,7 +26,7 @@ from storefront.sources.scratch import materialize
 # The solver travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(transport)
 
-MAX_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 500_000
 
 # Cost differences are cut off at this many units, and each refinement makes a unit this much finer.
 _CUT_OFF = 32
@@ -44,6 +45,29 @@ def cheapest_assignment(
     apart. ``supply`` has one row per problem with the sources' ``capacities``. Served jobs come
     back with their ``source``, from 0, and their ``slot`` among that source's jobs, from 1.
     """
+    offers = F.zip_with("costs", "capacities", lambda cost, capacity: F.when(capacity > 0, cost))
+    favourite = F.array_position("offers", F.array_min("offers")) - 1
+    choices = materialize(
+        balanced_join(jobs, supply, ["problem"])
+        .withColumn("offers", offers)
+        .withColumns({"source": favourite, "has_choice": F.size(F.array_compact("offers")) > 1})
+        .withColumn("room", F.get("capacities", F.col("source").cast("int")))
+        .drop("offers", "capacities")
+    )
+    demands = choices.where("has_choice").groupBy("problem", "source", "room").count()
+    contested = materialize(demands.where("count > room").select("problem").distinct())
+
+    easy = choices.join(contested, "problem", "left_anti")
+    easy = easy.withColumn("cost", F.get("costs", F.col("source").cast("int")))
+    queued = number_rows(easy, ["problem", "source"], ["cost", *job_order], "slot")
+    hard = choices.join(contested, "problem", "left_semi").select(jobs.columns)
+    solved = _solved_assignment(hard, supply, job_order, max_rows_per_task)
+    return queued.where("slot <= room").select(solved.columns).union(solved)
+
+
+def _solved_assignment(
+    jobs: DataFrame, supply: DataFrame, job_order: Sequence[str], max_rows_per_task: int
+) -> DataFrame:
     # A last source stands for being left unserved.
     jobs = jobs.withColumn("costs", F.array_append("costs", F.lit(0).cast("bigint")))
     demand, problems = _balanced_problems(jobs, supply)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from storefront.sources.scratch import checkpoint
+from storefront.sources.scratch import materialize
 
 # Tasks are sent at most this many sites at a time; more take further passes over the points.
 SITES_PER_PASS = 10_000
@@ -40,7 +40,7 @@ def with_nearest_site(
         )
         if len(block) < sites_per_pass:
             break
-        points, sites = checkpoint(points), sites.where(site > F.element_at(candidates, -1))
+        points, sites = materialize(points), sites.where(site > F.element_at(candidates, -1))
     return points.drop("_gap")
 
 

@@ -1,123 +1,136 @@
 """The part of ``assignment`` that runs within a task: transportation problems of bounded size."""
 
-from collections import defaultdict
+import math
 from collections.abc import Iterable, Iterator
-from heapq import heappop, heappush
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PLAN_SCHEMA = (
     "problem bigint, profile array<bigint>, source bigint, jobs_before bigint, quantity bigint, "
     "slots_before bigint, price_changes array<bigint>"
 )
 
-_RUNS_PER_BATCH = 10_000
-
-# One step of a path: a row, the source it leaves and the source it goes to.
-_Move = tuple[int, int, int]
+_FEW_ROWS = 128
+_ROWS_MERGED = 8
+_UNREACHABLE = 2**60
 
 
 def solve_problems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows sorted by ``problem`` into rows of ``PLAN_SCHEMA``, one problem at a time."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    problems = groupby(rows, itemgetter("problem"))
-    runs = (run for _, profiles in problems for run in _plan(list(profiles)))
-    while batch := list(islice(runs, _RUNS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(batch)
-
-
-def _plan(rows: list[dict]) -> Iterator[dict]:
+    held = []
+    for batch in batches:
+        _, starts = np.unique(batch["problem"].to_numpy(), return_index=True)
+        for start, end in pairwise([*starts, len(batch)]):
+            if held and held[0]["problem"][0] != batch["problem"][start]:
+                yield _plan(pa.concat_batches(held))
+                held = []
+            held.append(batch[start:end])
+    if held:
+        yield _plan(pa.concat_batches(held))
+
+
+def _plan(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Solve one problem, and tell for each run of jobs which slots of which source it takes."""
-    costs, quantities = [row["profile"] for row in rows], [row["quantity"] for row in rows]
-    flows, prices = solve_transport(costs, quantities, rows[0]["capacities"])
-    slots_taken = [0] * len(prices)
-    for row, flow in zip(rows, flows):
-        for source, quantity in enumerate(flow):
-            if quantity:
-                yield {
-                    "problem": row["problem"],
-                    "profile": row["profile"],
-                    "source": source,
-                    "jobs_before": sum(flow[:source]),
-                    "quantity": quantity,
-                    "slots_before": slots_taken[source],
-                    "price_changes": prices,
-                }
-                slots_taken[source] += quantity
-
-
-def solve_transport(
-    costs: list[list[int]], quantities: list[int], capacities: list[int]
-) -> tuple[list[list[int]], list[int]]:
+    costs = pc.list_flatten(rows["profile"]).fill_null(0).to_numpy().reshape(len(rows), -1)
+    flows, prices = solve_transport(costs, rows["quantity"], rows["capacities"][0].as_py())
+    row, source = np.nonzero(flows)
+    return pa.record_batch(
+        {
+            "problem": rows["problem"].take(row),
+            "profile": rows["profile"].take(row),
+            "source": source,
+            "jobs_before": (flows.cumsum(axis=1) - flows)[row, source],
+            "quantity": flows[row, source],
+            "slots_before": (flows.cumsum(axis=0) - flows)[row, source],
+            "price_changes": pa.repeat(prices.tolist(), len(row)),
+        }
+    )
+
+
+def solve_transport(costs, quantities, capacities) -> tuple[np.ndarray, np.ndarray]:
     """Serve each row's quantity from sources whose capacities add up to the same total.
 
-    Returns the cheapest ``flows[row][source]``, and a price per source under which every row uses
-    only its cheapest sources. Rows start at their cheapest source; overloads are then pushed along
-    shortest paths between sources, where a step moves the row that minds it least.
+    Returns the cheapest ``flows[row, source]``, and a price per source under which every row uses
+    only its cheapest sources.
+    """
+    costs, quantities, capacities = map(np.asarray, (costs, quantities, capacities))
+    flows, prices, stocked = np.zeros_like(costs), np.zeros_like(capacities), capacities > 0
+    flows[:, stocked], prices[stocked] = _solve(costs[:, stocked], quantities, capacities[stocked])
+    return flows, prices
+
+
+def _solve(
+    costs: np.ndarray, quantities: np.ndarray, capacities: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Get prices from a coarser problem, and then move only the rows that nearly tie under them.
+
+    If the prices that come of this give another row a new favourite, more rows are let move.
+    """
+    if len(costs) <= _FEW_ROWS or len(capacities) == 1:
+        return _balance(costs, quantities, capacities, np.zeros_like(capacities))
+    merged = np.add.reduceat(quantities, np.arange(0, len(costs), _ROWS_MERGED))
+    _, prices = _solve(costs[::_ROWS_MERGED], merged, capacities)
+    moving = 16 * math.isqrt(len(costs))
+    while True:
+        moving *= 2
+        two_best = np.partition(costs + prices, 1, axis=1)
+        unsure = np.argsort(two_best[:, 1] - two_best[:, 0], kind="stable")[:moving]
+        flows = _at_favourites(costs + prices, quantities)
+        flows[unsure] = 0
+        if (room := capacities - flows.sum(axis=0)).min() >= 0:
+            flows[unsure], prices = _balance(costs[unsure], quantities[unsure], room, prices)
+            priced = costs + prices
+            if not flows[priced > priced.min(axis=1, keepdims=True)].any():
+                return flows, prices
+
+
+def _at_favourites(priced: np.ndarray, quantities: np.ndarray) -> np.ndarray:
+    flows = np.zeros(priced.shape, np.int64, order="F")
+    flows[np.arange(len(priced)), priced.argmin(axis=1)] = quantities
+    return flows
+
+
+def _balance(
+    costs: np.ndarray, quantities: np.ndarray, capacities: np.ndarray, prices: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start every row at its cheapest source, and push overloads along shortest paths.
+
+    A step of a path, from one source to another, moves all the rows that mind it least.
     """
-    plan = _Flows(costs, capacities)
-    for row, quantity in enumerate(quantities):
-        plan.add(row, min(plan.sources, key=costs[row].__getitem__), quantity)
-    while any(plan.overload):
-        plan.push(plan.cheapest_relief())
-    return plan.flows, plan.prices
-
-
-class _Flows:
-    """A plan in the making, whose sources may still be overloaded."""
-
-    def __init__(self, costs: list[list[int]], capacities: list[int]):
-        self.costs = costs
-        self.sources = [source for source, capacity in enumerate(capacities) if capacity]
-        self.flows = [[0] * len(capacities) for _ in costs]
-        self.overload = [-capacity for capacity in capacities]
-        self.prices = [0] * len(capacities)
-        # For two sources: a heap of the first one's rows, by what going to the second would add.
-        self.moves = defaultdict(list)
-
-    def add(self, row: int, source: int, amount: int) -> None:
-        """Change how much of a row a source serves."""
-        if not self.flows[row][source]:
-            costs = self.costs[row]
-            for other in self.sources:
-                heappush(self.moves[source, other], (costs[other] - costs[source], row))
-        self.flows[row][source] += amount
-        self.overload[source] += amount
-
-    def cheapest_move(self, source: int, other: int) -> tuple[int, int]:
-        """The least cost that moving a row from one source to the other adds, and that row."""
-        heap = self.moves[source, other]
-        while not self.flows[heap[0][1]][source]:
-            heappop(heap)
-        return heap[0]
-
-    def cheapest_relief(self) -> tuple[_Move, ...]:
-        """Dijkstra's search from the overloaded sources to one with room; updates the prices."""
-        queue = [(0, source, ()) for source in self.sources if self.overload[source] > 0]
-        reached = {}
-        while True:
-            distance, source, path = heappop(queue)
-            if self.overload[source] < 0:
-                break
-            if source in reached:
-                continue
-            reached[source] = distance
-            for other in self.sources:
-                if other not in reached:
-                    extra, row = self.cheapest_move(source, other)
-                    further = distance + extra + self.prices[other] - self.prices[source]
-                    heappush(queue, (further, other, (*path, (row, source, other))))
-        for nearer, nearer_distance in reached.items():
-            self.prices[nearer] += distance - nearer_distance
-        return path
-
-    def push(self, path: tuple[_Move, ...]) -> None:
-        """Move as much along the path as its rows and the sources at its ends allow."""
-        movable = min(self.flows[row][start] for row, start, _ in path)
-        first_source, last_source = path[0][1], path[-1][2]
-        amount = min(movable, self.overload[first_source], -self.overload[last_source])
-        for row, start, end in path:
-            self.add(row, start, -amount)
-            self.add(row, end, amount)
+    flows = _at_favourites(costs + prices, quantities)
+    overload = flows.sum(axis=0) - capacities
+    least_extra, changed = np.empty((len(prices), len(prices)), np.int64), range(len(prices))
+    while overload.any():
+        for source in changed:
+            own = costs[flows[:, source] > 0]
+            least_extra[source] = (own - own[:, [source]]).min(axis=0, initial=_UNREACHABLE)
+        changed, rises = _cheapest_relief(least_extra + prices - prices[:, None], overload)
+        prices = prices + rises
+
+        steps = []
+        for start, end in pairwise(changed):
+            rows = np.flatnonzero(flows[:, start])
+            rows = rows[costs[rows, end] - costs[rows, start] == least_extra[start, end]]
+            steps.append((start, end, rows, flows[rows, start].cumsum()))
+        amount = min(overload[changed[0]], -overload[changed[-1]], *(step[3][-1] for step in steps))
+        for start, end, rows, movable in steps:
+            moved = np.diff(np.minimum(movable, amount), prepend=0)
+            flows[rows, start] -= moved
+            flows[rows, end] += moved
+        overload[[changed[0], changed[-1]]] += -amount, amount
+    return flows, prices
+
+
+def _cheapest_relief(lengths: np.ndarray, overload: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """The shortest path from an overloaded source to one with room, and how far prices rise."""
+    distances, before = np.where(overload > 0, 0, _UNREACHABLE), np.full(len(overload), -1)
+    while (is_nearer := (through := distances[:, None] + lengths).min(axis=0) < distances).any():
+        before[is_nearer] = through.argmin(axis=0)[is_nearer]
+        distances[is_nearer] = through.min(axis=0)[is_nearer]
+    path = [np.where(overload < 0, distances, _UNREACHABLE).argmin()]
+    while before[path[0]] >= 0:
+        path.insert(0, before[path[0]])
+    return path, np.maximum(distances[path[-1]] - distances, 0)

@@ -181,13 +181,29 @@ def test_transport_solver_finds_the_least_cost(seed):
     assert np.sum(np.multiply(flows, costs)) == least_cost(jobs, capacities)
 
 
+@pytest.mark.parametrize("highest_cost", [3, 100_000])
+def test_a_large_transport_plan_comes_with_prices_that_prove_it_cheapest(highest_cost):
+    chance = np.random.default_rng(0)
+    costs = chance.integers(highest_cost, size=(20_000, 6))
+    quantities = chance.integers(1, 4, len(costs))
+    capacities = chance.multinomial(quantities.sum(), [0.6, 0.3, 0.05, 0.04, 0.009, 0.001])
+
+    flows, prices = solve_transport(costs, quantities, capacities)
+
+    assert flows.min() == 0 and np.array_equal(flows.sum(axis=0), capacities)
+    assert np.array_equal(flows.sum(axis=1), quantities)
+    lower_bound = (costs + prices).min(axis=1) @ quantities - prices @ capacities
+    assert (flows * costs).sum() == lower_bound
+
+
 @pytest.mark.parametrize("max_rows_per_task", [3, 1000])
 def test_assignment_is_optimal_with_and_without_prices(spark, max_rows_per_task):
     chance = random.Random(4)
     supply = {1: [9, 0, 14, 3], 2: [20, 20, 1, 12], 3: [10, 10, 10, 10], 5: [1, 1, 1, 1]}
+    supply |= {6: [40, 40, 0, 40], 7: [0, 15, 0, 0]}
     costs = {
         problem: [[chance.randrange(3000) for _ in range(4)] for _ in range(20)] * 2
-        for problem in (1, 2, 3, 4)
+        for problem in (1, 2, 3, 4, 6, 7)
     }
     jobs = [(problem, n, job) for problem in costs for n, job in enumerate(costs[problem])]
     served = cheapest_assignment(
@@ -197,8 +213,8 @@ def test_assignment_is_optimal_with_and_without_prices(spark, max_rows_per_task)
         max_rows_per_task,
     ).collect()
 
-    assert {row.problem for row in served} == {1, 2, 3}
-    for problem in (1, 2, 3):
+    assert {row.problem for row in served} == {1, 2, 3, 6, 7}
+    for problem in (1, 2, 3, 6, 7):
         rows = [row for row in served if row.problem == problem]
         assert len({row.job for row in rows}) == len(rows) == min(40, sum(supply[problem]))
         assert len({(row.source, row.slot) for row in rows}) == len(rows)
