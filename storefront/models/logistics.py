@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from storefront.functions.geo import great_circle_km
 from storefront.operators.ranking import first_per_key
-from storefront.operators.skew import balanced_join
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ def dim_products(products: DataFrame, centers: DataFrame) -> DataFrame:
         "dc_id",
     )
     names = centers.select("dc_id", F.col("dc_name").alias("dispatch_center_name"))
-    return balanced_join(catalogue, names, ["dc_id"], "left").drop("dc_id")
+    return catalogue.join(names, "dc_id", "left").drop("dc_id")
 
 
 def shipments(
@@ -58,13 +57,13 @@ def shipments(
 ) -> DataFrame:
     """Order items with their unit's cost, their buyer's location and the center they leave from.
 
-    Items with a missing link drop out, and repeated ids multiply rows.
+    Items with a missing link drop out, and repeated ids multiply rows. Each join has a key of its
+    own and a plain scan on one side, so adaptive execution splits a hot key.
     """
     units = inventory.select("inventory_item_id", F.col("cost").alias("product_cost"), "dc_id")
     homes = users.select("user_id", "user_lat", "user_lng")
-    picked = balanced_join(order_items, units, ["inventory_item_id"])
-    addressed = balanced_join(picked, homes, ["user_id"], keys_from=order_items)
-    return balanced_join(addressed, centers, ["dc_id"], keys_from=units)
+    picked = order_items.join(units, "inventory_item_id")
+    return picked.join(homes, "user_id").join(centers, "dc_id")
 
 
 def int_order_logistics_joined(shipped: DataFrame) -> DataFrame:

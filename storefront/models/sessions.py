@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from storefront.functions.text import full_name, id_from_text
 from storefront.functions.times import whole_seconds
 from storefront.operators.ordered import OrderedGroups
-from storefront.operators.skew import balanced_join
 from storefront.sources.schemas import LINE_KEY
 
 # A visitor who is idle for longer than this starts a new session.
@@ -33,7 +32,7 @@ def visitor_timelines(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     idle_seconds = whole_seconds("event_ts") - whole_seconds("prev_event_ts")
     starts_session = F.col("prev_event_ts").isNull() | (idle_seconds > gap_seconds)
     return (
-        OrderedGroups.of(events, ["raw_session_id"], SESSION_ORDER)
+        OrderedGroups.of(events, ["raw_session_id"], SESSION_ORDER, row_key=LINE_KEY)
         .previous(prev_event_ts=F.col("event_ts"))
         .derive(is_new_session_flag=F.when(starts_session, 1).otherwise(0))
         .running_sum(session_no=F.col("is_new_session_flag"), event_no=F.lit(1))
@@ -55,6 +54,7 @@ def fct_clickstream_sessions(sessionized: DataFrame, users: DataFrame) -> DataFr
     """The customer journey: every sessionized event with its customer's name and email.
 
     Anonymous and unknown visitors get null customer columns; a repeated user id repeats events.
+    Adaptive execution splits the many events without an account, or with that of a reseller.
     """
     event_columns = [
         "event_id",
@@ -71,4 +71,4 @@ def fct_clickstream_sessions(sessionized: DataFrame, users: DataFrame) -> DataFr
         full_name("first_name", "last_name").alias("customer_name"),
         "email",
     )
-    return balanced_join(events, customers, ["account"], "left").drop("account")
+    return events.join(customers, "account", "left").drop("account")

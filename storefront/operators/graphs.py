@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.operators.skew import balanced_join, hot_key_test, is_small, salted_join
-from storefront.sources.scratch import checkpoint, materialize
+from storefront.sources.scratch import materialize
 
 # PageRank iterations between two checkpoints form one query and share one shuffle of the links.
 ITERATIONS_PER_CHECKPOINT = 5
@@ -70,7 +70,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         sent = salted_join(links, lookup, ["id"], "inner", is_hub)
         amounts = sent.groupBy(receiver).agg(received)
         if remaining % ITERATIONS_PER_CHECKPOINT == 0:
-            amounts = checkpoint(amounts)
+            amounts = materialize(amounts)
 
     common_amount = amounts.where(F.col("id") == _EVERYONE).select("amount").scalar()
     scored = nodes.join(amounts, "id", "left")

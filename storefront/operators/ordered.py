@@ -13,10 +13,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storefront.operators.skew import hot_key_test, is_small, shuffle_partitions
-from storefront.sources.scratch import checkpoint, materialize
+from storefront.operators.skew import hot_key_test, shuffle_partitions
+from storefront.sources.scratch import materialize
 
-_SLICE, _POSITION = "_slice", "_position"
+_HOT, _SLICE, _POSITION = "in_hot_group", "_slice", "_position"
 
 
 @dataclass(frozen=True)
@@ -94,28 +94,28 @@ class OrderedGroups:
     slices_shuffled: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_key: Sequence[str] = ()
+    ) -> "OrderedGroups":
         """Group rows; ``order`` is ascending with nulls last and should leave no ties.
 
-        Large input is computed and stored right away, as finding and slicing its hot groups
-        reads it several times.
+        Large input is sampled right away, as in ``hot_key_test``. Only if it has a hot group is it
+        stored, with the hot rows apart, since slicing them reads them several times.
         """
-        if is_small(rows):
-            return cls(keys, order, rows)
-        rows = materialize(rows)
-        is_hot = hot_key_test(rows, keys)
+        is_hot = hot_key_test(rows, keys, row_key)
         if is_hot is None:
             return cls(keys, order, rows)
+        stored = materialize(rows.withColumn(_HOT, is_hot.cast("int")), partition_by=_HOT)
+        ordinary, hot = (stored.where(F.col(_HOT) == flag).drop(_HOT) for flag in (0, 1))
         sort_order = [F.asc_nulls_last(name) for name in (*keys, *order)]
         sliced = (
-            rows.where(is_hot)
-            .repartitionByRange(shuffle_partitions(rows), *sort_order)
+            hot.repartitionByRange(shuffle_partitions(rows), *sort_order)
             .sortWithinPartitions(*sort_order)
             .withColumn(_SLICE, F.spark_partition_id())
             .withColumn(_POSITION, F.monotonically_increasing_id())
         )
         # Range bounds are sampled anew on every run, so the slices are fixed by storing them.
-        return cls(keys, order, rows.where(~is_hot), materialize(sliced))
+        return cls(keys, order, ordinary, materialize(sliced))
 
     def previous(self, **values: Column) -> "OrderedGroups":
         """The value in the row before; null in a group's first row."""
@@ -192,8 +192,8 @@ class OrderedGroups:
         )
         across = _window(self.keys, [_SLICE], backwards)
         carried = [function.over_slices(F.col(name), across).alias(name) for name in values]
-        # Without the checkpoint, each added column would double the plan of those before it.
-        return checkpoint(summaries.select(F.struct(*slice_key, *carried).alias("_carry")))
+        # Unless these are stored, each added column would double the plan of those before it.
+        return materialize(summaries.select(F.struct(*slice_key, *carried).alias("_carry")))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -30,11 +30,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(
+    rows: DataFrame, keys: Sequence[str], row_key: Sequence[str] = ()
+) -> Column | None:
     """A condition that holds for keys with more rows than a task's fair share, or None.
 
     There are at most as many such keys as shuffle partitions. They are estimated from a sample
     and told apart by a hash; a mistake either way changes how rows are spread, never a result.
+
+    ``row_key`` names stored columns that tell rows apart. A sample by their hash is drawn in the
+    scan, before anything costly is computed.
     """
     if is_small(rows):
         return None
@@ -42,7 +47,11 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     partitions = shuffle_partitions(rows)
     key_hash = F.xxhash64(*keys)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(key_hash.alias("key"))
+    if row_key:
+        drawn = rows.where(F.pmod(F.xxhash64(*row_key), 2**30) < fraction * 2**30)
+    else:
+        drawn = rows.select(*keys).sample(fraction, seed=0)
+    sample = drawn.select(key_hash.alias("key"))
     # The rollup's grand total has a null key and is among the largest counts.
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
     threshold = max(min_rows * fraction, counts.pop(None, 0) / partitions)

@@ -7,8 +7,9 @@ import pytest
 from storefront.analytics import logistics
 from storefront.models.catalog import MODELS, Models
 from storefront.operators.projection import select_once
+from storefront.operators.skew import MIN_HOT_ROWS_SETTING
 from storefront.plans import landing
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, settings
 
 
 @pytest.fixture
@@ -48,9 +49,22 @@ def test_select_once_keeps_a_filter_from_parsing_a_time_again(models):
     assert columns_read(in_june) == [{"created_at"}]
 
 
-def test_sessionizing_takes_one_shuffle_and_one_sort(models):
-    plan = operators(models["int_sessionized_events"])
+def test_sessionizing_takes_one_shuffle_one_sort_and_no_copy(spark, models, any_size):
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "1000"}):
+        events = models["int_sessionized_events"]
+    plan = operators(events)
     assert (plan.count("Exchange"), plan.count("Sort")) == (1, 1)
+    assert events.inputFiles() == models["raw_clickstream"].inputFiles()
+
+
+def test_naming_the_logistics_view_starts_no_job(spark, models, as_if_large):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "naming")
+    try:
+        assert models["int_order_logistics_joined"].columns
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs("naming") == []
 
 
 def test_customer_values_read_only_the_items_they_need(models):
