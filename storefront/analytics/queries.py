@@ -1,4 +1,7 @@
-"""Each report over a folder of raw tables."""
+"""Each report over a folder of raw tables.
+
+One that stores more than its result does so in ``warehouse``, or else in the working space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,10 +75,13 @@ def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.households(*_models(spark, data_dir, "batch_events"))
 
 
-def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_visitors(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Daily and trailing thirty-day audiences, estimated from stored daily sketches."""
     sketches = audience.daily_sketches(*_models(spark, data_dir, "batch_events"))
-    return audience.active_visitors(Warehouse.scratch(spark).store("daily_sketches", sketches))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return audience.active_visitors(warehouse.store("daily_sketches", sketches))
 
 
 def approx_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +185,10 @@ def stock_on_hand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_on_hand(*_models(spark, data_dir, "stg_inventory_items"))
 
 
-def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_allocation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Per product: how many waiting items free stock can serve, and the least that it costs."""
     inputs = ("stg_order_items", "stg_inventory_items", "stg_users", "stg_distribution_centers")
     tables = _models(spark, data_dir, *inputs)
-    return allocation.allocate_stock(*tables, Warehouse.scratch(spark)).summary
+    return allocation.allocate_stock(*tables, warehouse or Warehouse.scratch(spark)).summary

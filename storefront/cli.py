@@ -1,24 +1,41 @@
 """The command line: ``storefront <command>``, with one command for each job."""
 
 import argparse
+import csv
+import inspect
 import logging
 import re
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storefront.learning import propensity, returns
+from storefront.learning.saved import saved_model
 from storefront.models.catalog import MODELS, Models
-from storefront.plans import click_load, event_feeds, incremental, landing, refresh
+from storefront.plans import (
+    click_load,
+    customer_history,
+    erasure,
+    event_feeds,
+    incremental,
+    landing,
+    marts,
+    refresh,
+)
 from storefront.quality import csv_profile, data_tests, ingestion
+from storefront.quality.stalls import feed_stalls, is_stalled
 from storefront.quality.time_texts import UnreadableTimeError
 from storefront.queries import REPORTS
 from storefront.session import build_session
-from storefront.sources.click_files import watch_click_lines
+from storefront.sources.click_files import read_listed_lines, watch_click_lines
 from storefront.sources.csv_files import read_export_records
+from storefront.sources.json_objects import read_listed_objects
+from storefront.sources.publication import Publication
 from storefront.sources.raw import stream_raw
 from storefront.sources.schemas import RAW_CLICKSTREAM, RAW_TABLES
-from storefront.sources.warehouse import Table, Warehouse
+from storefront.sources.warehouse import Warehouse
 from storefront.streaming import clicks, ingest, orders, sessions
 
 Arguments = argparse.Namespace
@@ -34,6 +51,13 @@ LIVE_CLICK_JOBS = {
     clicks.CHECKOUT_EVENTS: clicks.match_carts,
 }
 
+_REFUSALS = (
+    FileNotFoundError,
+    FileExistsError,
+    UnreadableTimeError,
+    customer_history.OutOfOrderLoadError,
+)
+
 _ARGUMENTS = {
     "warehouse": {"help": "folder of the stored tables"},
     "csv_folder": {"help": "folder that holds raw/<dataset>/*.csv"},
@@ -45,6 +69,11 @@ _ARGUMENTS = {
     "live_table": {"choices": LIVE_CLICK_JOBS},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
     "statement": {"help": "Spark SQL that reads models and raw tables by name"},
+    "day": {"type": date.fromisoformat, "help": "a date, such as 2025-03-01"},
+    "model": {"choices": [returns.MODEL, propensity.MODEL]},
+    "--now": {"type": datetime.fromisoformat, "help": "a UTC time to use in place of the real one"},
+    "--hours": {"type": float, "default": 1, "help": "length of the period (default: %(default)s)"},
+    "--multi-line": {"action": "store_true", "help": "let a JSON object span several lines"},
     "--raw": {"help": "read raw tables from <RAW>/<table>.parquet instead of the warehouse"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--strict": {"action": "store_true", "help": "stop if any time is unreadable"},
@@ -73,6 +102,21 @@ def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.rows, truncate=False)
 
 
+def _keep(name: str, rows: DataFrame, args: Arguments) -> DataFrame:
+    """Store a whole result in the warehouse, and preview it."""
+    stored = Warehouse(rows.sparkSession, args.warehouse).store(name, rows)
+    _show(stored, args)
+    print(f"All rows are in the table {name}.")
+    return stored
+
+
+def _print_whole(rows: DataFrame) -> None:
+    """Write a result that has no warehouse to go to as CSV, one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())
+
+
 def _models(spark: SparkSession, args: Arguments) -> Models:
     return refresh.open_models(Warehouse(spark, args.warehouse), args.raw)
 
@@ -89,7 +133,7 @@ def run(spark: SparkSession, args: Arguments) -> None:
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Replace the landing tables with the CSV exports."""
     files = landing.load_csv_folder(args.csv_folder, Warehouse(spark, args.warehouse))
-    _show(files.orderBy("file_path"), args)
+    _keep("csv_load_report", files, args)
 
 
 @_command("mart", "csv_folder", "warehouse")
@@ -103,8 +147,22 @@ def merge_items(spark: SparkSession, args: Arguments) -> None:
     """Merge a later export into the order items, and update the days of revenue it touches."""
     warehouse = Warehouse(spark, args.warehouse)
     records = read_export_records(spark, args.csv_folder, ["order_items"])
-    incremental.upsert_order_items(records, warehouse)
-    _show(incremental.refresh_revenue(warehouse).where("refreshed").orderBy("report_date"), args)
+    revenue = incremental.merge_export(records, warehouse)
+    _show(revenue.where("refreshed").orderBy("report_date"), args)
+
+
+@_command("csv_folder", "day", "warehouse")
+def record_customers(spark: SparkSession, args: Arguments) -> None:
+    """Add the user export of that day to the history of customers' names and addresses."""
+    records = read_export_records(spark, args.csv_folder, ["users"])
+    customer_history.record_export(records, args.day, Warehouse(spark, args.warehouse))
+
+
+@_command("warehouse", "day")
+def erase_inactive(spark: SparkSession, args: Arguments) -> None:
+    """Erase the personal data of the customers who were last active before that day."""
+    users = erasure.erase_inactive_customers(Warehouse(spark, args.warehouse), args.day)
+    _keep("erased_customers", users.where("erased").drop(*erasure.PERSONAL_COLUMNS), args)
 
 
 @_command("click_folder", "warehouse", "--every")
@@ -114,16 +172,17 @@ def ingest_clicks(spark: SparkSession, args: Arguments) -> None:
     ingest.ingest_click_folder(args.click_folder, warehouse, args.every).awaitTermination()
 
 
-@_command("click_folder", "warehouse")
+@_command("click_folder", "warehouse", "--multi-line")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Load the click files that the continuous ingestion missed."""
-    files = click_load.backfill_folder(args.click_folder, Warehouse(spark, args.warehouse))
+    read = read_listed_objects if args.multi_line else read_listed_lines
+    files = click_load.backfill_folder(args.click_folder, Warehouse(spark, args.warehouse), read)
     _show(files.groupBy("load_status").count(), args)
 
 
 @_command("click_folder", "warehouse", "--raw")
 def journey(spark: SparkSession, args: Arguments) -> None:
-    """Load new click files, repair the sessions and rewrite the journey table."""
+    """Load new click files, repair the sessions and update the journey table."""
     users = _models(spark, args)["stg_users"]
     ingest.update_journey_from_folder(args.click_folder, users, Warehouse(spark, args.warehouse))
 
@@ -173,19 +232,43 @@ def test(spark: SparkSession, args: Arguments) -> int:
     return 0 if outcome.passed else 1
 
 
-@_command("warehouse", "--raw")
+@_command("warehouse", "--raw", "--now", "--hours")
 def audit(spark: SparkSession, args: Arguments) -> None:
-    """Report the size and defects of the raw click table, and its last hour of loads."""
+    """Report the size and defects of the raw click table, and the files met in the last hours."""
     raw = _models(spark, args)[RAW_CLICKSTREAM]
     ingestion.click_table_audit(raw).show(vertical=True, truncate=False)
-    _show(ingestion.recent_loads(raw), args)
+    history = Warehouse(spark, args.warehouse).table(click_load.CLICK_HISTORY)
+    if history.exists:
+        recent = ingestion.files_met(history.read(), args.now, timedelta(hours=args.hours))
+        _keep("recent_click_loads", recent, args)
+
+
+@_command("warehouse", "--raw", "--now", "--hours")
+def check_feed(spark: SparkSession, args: Arguments) -> int:
+    """List when no clicks were loaded for over so many hours; exit status 1 if that still lasts."""
+    raw = _models(spark, args)[RAW_CLICKSTREAM]
+    stalls = feed_stalls(raw, args.now, timedelta(hours=args.hours))
+    return int(is_stalled(_keep("click_feed_stalls", stalls, args)))
 
 
 @_command("warehouse", "report", "--raw")
 def report(spark: SparkSession, args: Arguments) -> None:
-    """Compute an audit, analysis or prediction, store it under its name and preview it."""
-    rows = REPORTS[args.report](spark, args.raw or args.warehouse)
-    _show(Warehouse(spark, args.warehouse).store(args.report, rows), args)
+    """Compute an audit, analysis or prediction, and store it with its plan, sketches or model."""
+    compute, inputs = REPORTS[args.report], [spark, args.raw or args.warehouse]
+    if "warehouse" in inspect.signature(compute).parameters:
+        inputs.append(Warehouse(spark, args.warehouse))
+    _keep(args.report, compute(*inputs), args)
+
+
+@_command("warehouse", "model", "--raw")
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Score all order items or sessions with the model that their report has saved."""
+    models, path = _models(spark, args), saved_model(Warehouse(spark, args.warehouse), args.model)
+    if args.model == returns.MODEL:
+        scores = returns.score(models["stg_order_items"], models["stg_products"], path)
+    else:
+        scores = propensity.score(propensity.session_openings(models[RAW_CLICKSTREAM]), path)
+    _keep(f"{args.model}_scores", scores, args)
 
 
 @_command("warehouse", "table", "--raw")
@@ -204,37 +287,52 @@ def sql(spark: SparkSession, args: Arguments) -> None:
     """Run a query on the models and raw tables."""
     words = set(re.findall(r"\w+", args.statement.lower()))
     refresh.register_models(_models(spark, args), words & {*MODELS, *RAW_TABLES})
-    _show(spark.sql(args.statement), args)
+    rows = spark.sql(args.statement)
+    # A stored table cannot have two columns of one name.
+    names = [n + "_" * rows.columns[:at].count(n) for at, n in enumerate(rows.columns)]
+    if names:
+        _keep("sql_result", rows.toDF(*names), args)
 
 
 @_command("folder", "--recursive", "--record-limit")
 def profile(spark: SparkSession, args: Arguments) -> None:
     """Infer the column types of the CSV files in a folder."""
-    _show(csv_profile.profile_folder(spark, args.folder, args.recursive, args.record_limit), args)
+    _print_whole(csv_profile.profile_folder(spark, args.folder, args.recursive, args.record_limit))
 
 
 @_command("csv_folder")
 def check_headers(spark: SparkSession, args: Arguments) -> None:
     """List the CSV header fields that differ from the declared columns."""
     drift = csv_profile.header_drift(read_export_records(spark, args.csv_folder))
-    _show(drift.orderBy("file_path", "column_position"), args)
+    _print_whole(drift.orderBy("file_path", "column_position"))
 
 
 @_command("warehouse", "folder", "--raw")
 def export_events(spark: SparkSession, args: Arguments) -> None:
-    """Write the batch events as JSON click files under a folder, and print where they are."""
-    print(event_feeds.export_events(_models(spark, args)["raw_events"], Table(spark, args.folder)))
+    """Replace the JSON click files under a folder with the batch events, and print the folder."""
+    event_feeds.export_events(_models(spark, args)["raw_events"], Publication(spark, args.folder))
+    print(args.folder)
+
+
+@_command("warehouse", "folder", "--raw")
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish the model tables as plain Parquet, each at <folder>/<model>."""
+    marts.publish_marts(_models(spark, args), Publication(spark, args.folder))
 
 
 @_command("warehouse", "table")
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a table's small loads into few files, and print the folders it no longer uses."""
-    warehouse = Warehouse(spark, args.warehouse)
-    if args.table == RAW_CLICKSTREAM:
-        click_load.compact_clicks(warehouse)
-    else:
-        warehouse.table(args.table).compact()
-    print(*warehouse.table(args.table).unused_folders(), sep="\n")
+    """Rewrite a table's small changes into few files, and print the folders it no longer uses."""
+    table = Warehouse(spark, args.warehouse).table(args.table)
+    table.compact()
+    print(*table.superseded_folders(), sep="\n")
+
+
+@_command("folder")
+def superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of a warehouse or publication that can go once nobody reads them."""
+    owners = Warehouse(spark, args.folder), Publication(spark, args.folder)
+    print(*(path for owner in owners for path in owner.superseded_folders()), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -245,18 +343,18 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.add_argument("--rows", type=int, default=200, help="the most rows to print")
+        command.add_argument("--rows", type=int, default=200, help="the most rows in a preview")
         command.set_defaults(job=job)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a data test fails, 2 if a job refuses."""
+    """Run one command and return the exit status: 1 if a check fails, 2 if a job refuses."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("storefront").setLevel(logging.INFO)
     try:
         return args.job(SparkSession.getActiveSession() or build_session(), args) or 0
-    except (FileNotFoundError, UnreadableTimeError) as refusal:
+    except _REFUSALS as refusal:
         print(f"storefront: {refusal}", file=sys.stderr)
         return 2

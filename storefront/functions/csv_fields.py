@@ -61,11 +61,6 @@ def count_null_fields(record: ColumnOrName) -> Column:
     return F.regexp_count(F.concat(F.lit(","), record), F.lit(up_to_next_null))
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether text that starts at the beginning of a field stops within a quoted field."""
-    return text.rlike(rf'^(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z')
-
-
 def unquote(field: Column) -> Column:
     """The field without enclosing quotes, doubled quotes made single."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

@@ -5,6 +5,8 @@ through the session's time zone, which shifts those that fall into a daylight-sa
 helpers here use interval arithmetic instead.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ def parse_time(text: ColumnOrName) -> Column:
     # Most times are whole seconds in UTC, and cutting that off is far cheaper than the pattern.
     suffix = F.substr(text, F.lit(_WHOLE_SECONDS_LENGTH + 1))
     usual = suffix.isin("+00:00", " UTC", "Z") & (text >= "1000")
-    clock_time = F.when(usual, text.substr(1, _WHOLE_SECONDS_LENGTH)).otherwise(
+    written = F.when(usual, text.substr(1, _WHOLE_SECONDS_LENGTH)).otherwise(
         F.regexp_extract(text, _TIME_TEXT, 1)
     )
-    return clock_time.try_cast("timestamp_ntz")
+    return written.try_cast("timestamp_ntz")
 
 
 def utc_clock_time(instant: ColumnOrName) -> Column:
@@ -37,6 +39,11 @@ def utc_clock_time(instant: ColumnOrName) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
+def clock_time(moment: datetime | None = None) -> Column:
+    """A time without zone as a constant; by default what a clock in UTC shows now."""
+    return F.lit((moment or datetime.now(UTC)).isoformat()).cast("timestamp_ntz")
+
+
 def whole_seconds(time: ColumnOrName) -> Column:
     """The time as a count of seconds without its fraction; differences count second boundaries."""
     return (as_column(time) - F.expr(_ORIGIN)).cast("bigint")

@@ -11,6 +11,7 @@ from storefront.learning.fitting import train_classifier, with_probability
 from storefront.models.sessions import session_id
 from storefront.models.staging import click_events, is_signed_in
 
+MODEL = "purchase_model"
 FEATURES = ["traffic_source", "event_action", "browser", "signed_in"]
 
 

@@ -1,14 +1,19 @@
-"""Each learned model back-tested on a folder of raw tables: trained before a date, judged after."""
+"""Each learned model back-tested on a folder of raw tables: trained before a date, judged after.
+
+A model that can score later data is saved in ``warehouse``, or else in the working space.
+"""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.functions.times import day_of
 from storefront.learning import customers, demand, propensity, recommendations, returns
+from storefront.learning.saved import save_model
 from storefront.models.catalog import Models
 from storefront.sources.raw import read_raw
-from storefront.sources.scratch import materialize, scratch_path
+from storefront.sources.scratch import materialize
 from storefront.sources.warehouse import Warehouse
 
 # Each model learns from the days before its cut-off. The horizon ends before its end date.
@@ -39,21 +44,26 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cluster_customers(_order_items(spark, data_dir))
 
 
-def session_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_purchase_propensity(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each later session's chance of a purchase, from a model saved after the earlier ones."""
     raw_clickstream = read_raw(spark, data_dir, "raw_clickstream")
     openings = materialize(propensity.session_openings(raw_clickstream))
-    model_path = scratch_path(spark)
-    propensity.train(openings, SESSION_CUT_OFF, model_path)
+    train = partial(propensity.train, openings, SESSION_CUT_OFF)
+    model_path = save_model(warehouse or Warehouse.scratch(spark), propensity.MODEL, train)
     later = openings.where(day_of("session_start") >= SESSION_CUT_OFF)
     return propensity.score(later, model_path).drop(*propensity.FEATURES)
 
 
-def return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_risk(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each later item's chance of being returned, from a model saved after the earlier ones."""
-    models, model_path = Models.from_folder(spark, data_dir), scratch_path(spark)
+    models = Models.from_folder(spark, data_dir)
     items, products = models["stg_order_items"], models["stg_products"]
-    returns.train(items, products, ORDER_CUT_OFF, model_path)
+    train = partial(returns.train, items, products, ORDER_CUT_OFF)
+    model_path = save_model(warehouse or Warehouse.scratch(spark), returns.MODEL, train)
     later = returns.settled_items(items).where(day_of("created_at_ts") >= ORDER_CUT_OFF)
     return returns.score(later, products, model_path).select(
         "order_item_id", "product_id", "sale_price", "returned", "return_probability"

@@ -12,6 +12,7 @@ from storefront.models.logistics import product_labels
 from storefront.models.sales import COMPLETE, RETURNED, is_returned
 from storefront.operators.skew import balanced_join
 
+MODEL = "return_model"
 FEATURES = ["department", "category", "log_price"]
 
 

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.models import customers, logistics, sales, sessions, staging
-from storefront.operators.skew import is_small
 from storefront.sources.raw import read_raw
-from storefront.sources.scratch import materialize
 from storefront.sources.warehouse import Warehouse
 
 # A step is shared by several models or reports, but is not published itself.
@@ -100,11 +98,6 @@ class Models:
         """A model computed from its inputs, even if a stored version is in use."""
         return MODELS[name].build(*self.inputs_of(name))
 
-    def compute_once(self, name: str) -> None:
-        """Keep a large step in the working space, for the models that are built on it later."""
-        if not is_small(self[name]):
-            self._frames[name] = materialize(self[name])
-
     def use_stored(self, name: str, stored: DataFrame) -> DataFrame:
         """Read a model from its table from now on; daily facts come newest day first."""
         day = MODELS[name].day_column

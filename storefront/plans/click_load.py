@@ -1,99 +1,85 @@
 """Loading JSON click files into the raw click table, each file once, and compacting that table.
 
-What is already loaded is read from the tables themselves. The continuous ingestion and a one-time
+JSON objects go to the raw table and other lines to the quarantine. The load history gets a row for
+each file, and is all that a load reads to know what is new. The continuous ingestion and a one-time
 catch-up can therefore take turns on one warehouse, and either can be repeated at any point.
+
+A load writes drafts for all three tables and publishes the raw table's first, along with the names
+of the other two. If it stops after that, the next load publishes them.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefront.functions.money import sum_or_zero
 from storefront.functions.times import day_of, utc_clock_time
 from storefront.models.staging import mark_events
-from storefront.operators.skew import balanced_join
-from storefront.quality.reconciliation import row_counts
-from storefront.sources.click_files import read_click_folder, split_lines
-from storefront.sources.schemas import RAW_CLICKSTREAM
+from storefront.plans.parallel import run_together
+from storefront.sources import click_files
+from storefront.sources.click_files import FILE, ROW_NUMBER
+from storefront.sources.schemas import LOAD_HISTORY, RAW_CLICKSTREAM, RAW_TABLES
 from storefront.sources.scratch import materialize
 from storefront.sources.warehouse import Table, Warehouse
 
 CLICK_QUARANTINE = "click_quarantine"
+CLICK_HISTORY = "click_load_history"
 
-_FILE = "metadata_filename"
+# Gives file lines for the listed files of a folder.
+FolderReader = Callable[[DataFrame, str], DataFrame]
 
+_FOLLOWERS = {CLICK_QUARANTINE: RAW_TABLES[RAW_CLICKSTREAM], CLICK_HISTORY: LOAD_HISTORY}
 
-def _of_files_not_in(table: Table, rows: DataFrame, name_column: str) -> DataFrame:
-    """The rows whose file has no line in the table."""
-    if not table.exists:
-        return rows
-    # Narrowing the table's names to the offered ones spares a small load from shuffling them all.
-    names = table.read().select(F.col(_FILE).alias(name_column)).distinct()
-    known = materialize(names.join(rows.select(name_column).distinct(), name_column, "left_semi"))
-    return balanced_join(rows, known, [name_column], "left_anti").select(rows.columns)
+
+def load_click_files(
+    notices: DataFrame,
+    warehouse: Warehouse,
+    split: Callable[[DataFrame], DataFrame] = click_files.split_lines,
+) -> None:
+    """Load the new files of a table of ``file_name``, ``arrived_at`` and ``body``."""
+    _load(split(_of_new_files(click_files.whole_files(notices), warehouse)), warehouse)
 
 
-def _append_any(table: Table, rows: DataFrame) -> None:
-    """Append rows, or create the table; a load that finds nothing new publishes no version."""
-    if not table.exists or not rows.isEmpty():
-        table.append(rows)
+def load_file_lines(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Load the file lines of new files."""
+    _load(_of_new_files(lines, warehouse), warehouse)
 
 
-def load_click_files(files: DataFrame, warehouse: Warehouse) -> None:
-    """Append the lines of unknown files: JSON objects to the raw table, others to the quarantine.
+def load_click_folder(
+    folder: str, warehouse: Warehouse, read: FolderReader = click_files.read_listed_lines
+) -> DataFrame:
+    """Load the new files that are in a folder now; returns the listing of all that are there.
 
-    The raw table is written last, because a file that has rows there is never looked at again.
+    If none is new, none is opened.
     """
-    raw, quarantine = warehouse.table(RAW_CLICKSTREAM), warehouse.table(CLICK_QUARANTINE)
-    new_files = _of_files_not_in(raw, files.select("file_name", "body"), "file_name").distinct()
-    lines = mark_events(split_lines(new_files, utc_clock_time(F.current_timestamp()))).persist()
-    try:
-        bad_lines = lines.where(~F.col("is_event")).drop("is_event")
-        _append_any(quarantine, _of_files_not_in(quarantine, bad_lines, _FILE))
-        _append_any(raw, lines.where("is_event").drop("is_event"))
-    finally:
-        lines.unpersist()
+    listed = click_files.list_click_folder(warehouse.spark, folder)
+    new = materialize(_of_new_files(listed, warehouse))
+    lines = read(new, folder).join(new, FILE, "left_semi")
+    _load(lines.unionByName(new.where("file_bytes = 0"), allowMissingColumns=True), warehouse)
+    return listed
 
 
-def backfill(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def backfill(notices: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the files that were missed, and report what became of each file offered.
 
     A file is 'skipped' if the table already has it. Otherwise it is 'loaded', 'partial' or
     'failed' as all, some or none of its lines are events, or 'empty' if it has no lines.
     """
-    version_before = warehouse.table(RAW_CLICKSTREAM).version
-    load_click_files(files, warehouse)
-    raw = warehouse.table(RAW_CLICKSTREAM)
-    counts = row_counts(
-        {
-            "notices": files.select(F.col("file_name").alias(_FILE)),
-            "rows_added": raw.changed_since(version_before) if version_before else raw.read(),
-            "rows_in_table": raw.read(),
-            "bad_lines": warehouse.read(CLICK_QUARANTINE),
-        },
-        by=[_FILE],
-    )
-    known = F.col("rows_in_table") > F.col("rows_added")
-    has_rows, has_bad = F.col("rows_in_table") > 0, F.col("bad_lines") > 0
-    status = (
-        F.when(known, "skipped")
-        .when(has_rows & has_bad, "partial")
-        .when(has_rows, "loaded")
-        .when(has_bad, "failed")
-        .otherwise("empty")
-    )
-    return counts.where("notices > 0").select(
-        F.col(_FILE).alias("file_name"),
-        status.alias("load_status"),
-        "rows_added",
-        F.when(known, 0).otherwise(F.col("bad_lines")).alias("rows_quarantined"),
-        "rows_in_table",
-    )
+    version_before = _settled_history(warehouse).version
+    load_click_files(notices, warehouse)
+    return _report(notices, warehouse.table(CLICK_HISTORY), version_before)
 
 
-def backfill_folder(folder: str, warehouse: Warehouse) -> DataFrame:
+def backfill_folder(
+    folder: str, warehouse: Warehouse, read: FolderReader = click_files.read_listed_lines
+) -> DataFrame:
     """``backfill`` for the JSON files that are in a folder now."""
-    return backfill(read_click_folder(warehouse.spark, folder), warehouse)
+    version_before = _settled_history(warehouse).version
+    listed = load_click_folder(folder, warehouse, read)
+    return _report(listed, warehouse.table(CLICK_HISTORY), version_before)
 
 
 def compact_clicks(warehouse: Warehouse) -> None:
@@ -101,9 +87,105 @@ def compact_clicks(warehouse: Warehouse) -> None:
 
     No row changes, and the result is published only if it has as many rows as went in.
     """
-    warehouse.table(RAW_CLICKSTREAM).compact(partition=day_of("ingested_at"))
+    warehouse.table(RAW_CLICKSTREAM).compact()
 
 
 def clicks_ingested_on(warehouse: Warehouse, day: date) -> DataFrame:
     """One day of the raw click table; of its compacted part, only that day's files are read."""
-    return warehouse.table(RAW_CLICKSTREAM).read_partition(day_of("ingested_at"), day)
+    wanted = warehouse.spark.range(1).select(F.lit(day).alias("ingested_at"))
+    return warehouse.table(RAW_CLICKSTREAM).read_near(wanted).where(day_of("ingested_at") == day)
+
+
+def _settled_history(warehouse: Warehouse) -> Table:
+    """The load history, once it covers all of the raw table."""
+    raw = warehouse.table(RAW_CLICKSTREAM)
+    for name, draft in raw.progress.items() if isinstance(raw.progress, dict) else ():
+        if (table := warehouse.table(name)).progress != draft:
+            table.append_draft(draft, _FOLLOWERS[name], progress=draft)
+    history = warehouse.table(CLICK_HISTORY)
+    if raw.exists and not history.exists:
+        # The raw table was filled elsewhere, so the sizes and arrivals of its files are unknown.
+        lines = raw.read().selectExpr(
+            "*",
+            "metadata_filename AS file_name",
+            "CAST(NULL AS timestamp_ntz) AS arrived_at",
+            "CAST(NULL AS bigint) AS file_bytes",
+            "true AS is_event",
+        )
+        history.append(_history_of(lines))
+    return history
+
+
+def _of_new_files(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A file is known by its name; one that gave no event is tried again if it has changed."""
+    history = _settled_history(warehouse)
+    if not history.exists:
+        return rows
+    offered = materialize(rows.select(FILE).distinct())
+    entries = history.read_near(offered).selectExpr(
+        "file_name", "rows_loaded", "struct(arrived_at, file_bytes) AS met"
+    )
+    # Narrowing the history to the offered names spares a load from shuffling its lines.
+    known = offered.join(entries, "file_name")
+    known = known.where("rows_loaded > 0 OR met = struct(arrived_at, file_bytes)")
+    return rows.join(materialize(known.select("file_name")), "file_name", "left_anti")
+
+
+def _load(lines: DataFrame, warehouse: Warehouse) -> None:
+    raw, now = warehouse.table(RAW_CLICKSTREAM), F.col("ingested_at")
+    lines = mark_events(lines).withColumn("ingested_at", utc_clock_time(F.current_timestamp()))
+    lines.persist()
+    try:
+        if raw.exists and lines.isEmpty():
+            return
+        contents = {
+            RAW_CLICKSTREAM: click_files.as_raw_clicks(lines.where("is_event"), now),
+            CLICK_QUARANTINE: click_files.as_raw_clicks(lines.where("NOT is_event"), now),
+            CLICK_HISTORY: _history_of(lines),
+        }
+        writes = [partial(warehouse.table(name).draft, rows) for name, rows in contents.items()]
+        drafts = dict(zip(contents, run_together(warehouse.spark, writes)))
+    finally:
+        lines.unpersist()
+    raw.append_draft(drafts.pop(RAW_CLICKSTREAM), RAW_TABLES[RAW_CLICKSTREAM], progress=drafts)
+    _settled_history(warehouse)
+
+
+def _status(loaded: Column, errors: Column) -> Column:
+    with_events = F.when(errors > 0, "partial").otherwise("loaded")
+    return F.when(loaded > 0, with_events).when(errors > 0, "failed").otherwise("empty")
+
+
+def _history_of(lines: DataFrame) -> DataFrame:
+    error_row = F.when(~F.col("is_event"), F.col(ROW_NUMBER))
+    return lines.groupBy(FILE).agg(
+        F.count(ROW_NUMBER).alias("rows_parsed"),
+        F.count_if("is_event").alias("rows_loaded"),
+        F.count(error_row).alias("error_count"),
+        F.min(error_row).alias("first_error_row"),
+        _status(F.count_if("is_event"), F.count(error_row)).alias("load_status"),
+        F.max("ingested_at").alias("loaded_at"),
+    )
+
+
+def _report(offered: DataFrame, history: Table, version_before: int) -> DataFrame:
+    added = history.changed_since(version_before) if version_before else history.read()
+    names = offered.select("file_name", F.lit(True).alias("is_offered"))
+    entries = names.unionByName(history.read_near(names), allowMissingColumns=True).unionByName(
+        added.selectExpr("file_name", "rows_loaded AS rows_added"), allowMissingColumns=True
+    )
+    files = entries.groupBy("file_name").agg(
+        F.bool_or("is_offered").alias("is_offered"),
+        sum_or_zero("rows_added").alias("rows_added"),
+        F.zeroifnull(F.max_by("error_count", "loaded_at")).alias("errors"),
+        sum_or_zero("rows_loaded").alias("rows_in_table"),
+    )
+    was_known = F.col("rows_in_table") > F.col("rows_added")
+    status = _status(F.col("rows_added"), F.col("errors"))
+    return files.where("is_offered").select(
+        "file_name",
+        F.when(was_known, "skipped").otherwise(status).alias("load_status"),
+        "rows_added",
+        F.when(was_known, 0).otherwise(F.col("errors")).alias("rows_quarantined"),
+        "rows_in_table",
+    )

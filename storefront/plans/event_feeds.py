@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from storefront.functions.text import has_content
 from storefront.models.staging import ANONYMOUS
 from storefront.operators.skew import salted_join
-from storefront.sources.warehouse import Table
+from storefront.sources.publication import Publication
 
-# The click ingestion reads each file whole, so exported files are kept to a moderate size.
+EVENT_EXPORT = "events"
+
+# The live click jobs read each file whole, so exported files are kept to a moderate size.
 MAX_OBJECTS_PER_FILE = 100_000
 
 
@@ -19,8 +21,10 @@ def safe_session_id() -> Column:
     return F.when(has_content("session_id"), cleaned).otherwise(stand_in).alias("safe_session_id")
 
 
-def export_events(raw_events: DataFrame, export: Table) -> str:
-    """Replace the export with one JSON line per event; returns the folder to ingest it from.
+def export_events(raw_events: DataFrame, export: Publication) -> DataFrame:
+    """Replace the export with one JSON line per event, and return it as written.
+
+    An ingestion of the publication's folder finds the current export and no earlier one.
 
     Each object carries its ``safe_session_id`` beside the original one. Many sessions share a
     file, since a file or folder for each would swamp any file system; so nothing is shuffled.
@@ -28,10 +32,9 @@ def export_events(raw_events: DataFrame, export: Table) -> str:
     filed = raw_events.withColumn("user_id", F.nanvl("user_id", F.lit(None))).select(
         safe_session_id(), "*"
     )
-    export.overwrite(
-        filed, file_format="json", ignoreNullFields=False, maxRecordsPerFile=MAX_OBJECTS_PER_FILE
-    )
-    return export.data_folders[0]
+    options = {"ignoreNullFields": False, "maxRecordsPerFile": MAX_OBJECTS_PER_FILE}
+    export.publish(EVENT_EXPORT, export.draft(filed, file_format="json", **options))
+    return export.spark.read.json(export.address(EVENT_EXPORT), filed.schema)
 
 
 def unified_history(batch_events: DataFrame, click_events: DataFrame) -> DataFrame:

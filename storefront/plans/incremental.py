@@ -20,6 +20,18 @@ ORDER_ITEMS = landing_table("order_items")
 REVENUE = "fct_revenue_performance"
 
 
+def merge_export(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """``upsert_order_items`` and then ``refresh_revenue``.
+
+    Items that were landed whole are first filed by month, once, for this and all later merges.
+    """
+    items = warehouse.table(ORDER_ITEMS)
+    if items.exists and not items.manifest.partitions:
+        items.compact()
+    upsert_order_items(records, warehouse)
+    return refresh_revenue(warehouse)
+
+
 def upsert_order_items(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge a CSV export into the landed order items by id; of several changes the last wins.
 
@@ -27,7 +39,7 @@ def upsert_order_items(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     ``merge_action``, 'replaced' or 'inserted'.
     """
     checked = materialize(landing.check_records(records, ["order_items"], require_id=True))
-    landing.quarantine(checked, warehouse, ["order_items"])
+    landing.quarantine_files(checked, warehouse)
     offered = landing.typed_rows(checked, "order_items", "file_path", "record_no")
     latest = first_per_key(offered, ["id"], [F.desc("file_path"), F.desc("record_no")])
     changes = materialize(latest.drop("file_path", "record_no"))
@@ -51,17 +63,22 @@ def with_merge_actions(order_items: DataFrame, actions: DataFrame) -> DataFrame:
 def refresh_revenue(warehouse: Warehouse) -> DataFrame:
     """Bring the daily revenue table up to date with the landed order items.
 
-    Only the days of items that came or went are computed again, and a day left without items is
-    removed. Returns the table with ``refreshed`` set on the days that were computed.
+    Only the days of items that came or went are computed again, from the partitions of their
+    months, and a day left without items is removed. Returns the table with ``refreshed`` set on
+    the days that were computed.
     """
     items, revenue = warehouse.table(ORDER_ITEMS), warehouse.table(REVENUE)
-    staged = stg_order_items(items.read())
+    if not items.has_changed_since(revenue.progress):
+        return revenue.read().withColumn("refreshed", F.lit(False))
     changed = items.changed_since(revenue.progress)
     if changed is None:
-        revenue.overwrite(fct_revenue_performance(staged), progress=items.version)
+        rebuilt = fct_revenue_performance(stg_order_items(items.read()))
+        revenue.overwrite(rebuilt, progress=items.version)
         return revenue.read().withColumn("refreshed", F.lit(True))
 
     days = materialize(stg_order_items(changed).select(report_date()).distinct())
+    as_items = days.select(F.col("report_date").cast("string").alias("created_at"))
+    staged = stg_order_items(items.read_near(as_items))
     touched = days.select(F.col("report_date").alias("day"), F.lit(True).alias("refreshed"))
     # The calendar bounds the touched days, and a shuffle by day would be as uneven as sales are.
     touched = F.broadcast(touched)

@@ -1,7 +1,7 @@
 """Loading CSV exports into typed landing tables, with bad records set aside.
 
 Fields are bound to the declared columns by position, whatever a header says. A record is rejected
-if it has the wrong number of fields or a number that cannot be read; the load goes on.
+for broken quoting, the wrong number of fields or a number that cannot be read; the load goes on.
 """
 
 import json
@@ -65,13 +65,16 @@ def check_records(
     """The datasets' records, each with its ``dataset`` and the verdict on it.
 
     A bad record has a ``reason``: 'field_count', 'bad_number' along with the ``column_name`` of
-    the first number that cannot be read, or, with ``require_id``, 'missing_id'.
+    the first number that cannot be read, or, with ``require_id``, 'missing_id'. If the records were
+    cut with a mark for it, it may also be 'broken_quote'.
     """
+    is_broken = F.col("broken_quote") if "broken_quote" in records.columns else F.lit(False)
     layout = _declared_layout()
     complete = F.array_size("doubtful_fields") == layout["width"]
     first_bad_number = F.get(F.filter(layout["numbers"], _is_bad_number), 0)["name"]
     reason = (
         F.when(is_header(), None)
+        .when(is_broken, "broken_quote")
         .when(~complete, "field_count")
         .when(F.col("column_name").isNotNull(), "bad_number")
     )
@@ -132,6 +135,13 @@ def quarantine(
     return table.read()
 
 
+def quarantine_files(checked: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the quarantined records of just the files that were checked."""
+    offered = checked.select("file_path").distinct()
+    table = warehouse.table(CSV_QUARANTINE)
+    table.upsert(rejected_records(checked), ["file_path"], deleted_keys=offered)
+
+
 def load_records(
     records: DataFrame, warehouse: Warehouse, datasets: Iterable[str] = DATASETS
 ) -> DataFrame:

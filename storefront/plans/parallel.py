@@ -10,10 +10,9 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_WRITES = 8
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run the actions in the caller's job group; once all have ended, raise the first error."""
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run the actions in the caller's job group; give their results, or the first error."""
     in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_WRITES) as pool:
         running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
-    for outcome in running:
-        outcome.result()
+    return [outcome.result() for outcome in running]

@@ -1,13 +1,39 @@
 """Each batch job run over a folder of raw tables, in a new warehouse in the working space."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.models.catalog import Models
-from storefront.plans import click_load, event_feeds, incremental, landing, refresh, session_repair
+from storefront.plans import (
+    click_load,
+    customer_history,
+    erasure,
+    event_feeds,
+    incremental,
+    landing,
+    marts,
+    refresh,
+    session_repair,
+)
 from storefront.quality.ingestion import daily_loads
+from storefront.sources.csv_files import cut_records
+from storefront.sources.publication import Publication
 from storefront.sources.raw import read_raw, warehouse_with
+from storefront.sources.scratch import scratch_path
 from storefront.sources.warehouse import Warehouse
 
+# The dates of the landed users and of the waiting export.
+USERS_AS_OF = date(2025, 1, 1)
+EXPORT_AS_OF = date(2025, 3, 1)
+
+ERASURE_CUT_OFF = date(2024, 7, 1)
+
+
+def csv_folder_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut whole CSV texts into numbered records, and mark those with broken quoting."""
+    return cut_records(read_raw(spark, data_dir, "csv_files"))
+
 
 def csv_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting CSV files into the landing tables, and report on each file."""
@@ -77,8 +103,7 @@ def revenue_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the daily revenue, merge the CSV export, and compute only the touched days again."""
     warehouse = warehouse_with(spark, data_dir, "raw_order_items")
     incremental.refresh_revenue(warehouse)
-    incremental.upsert_order_items(read_raw(spark, data_dir, "csv_records"), warehouse)
-    return incremental.refresh_revenue(warehouse)
+    return incremental.merge_export(read_raw(spark, data_dir, "csv_records"), warehouse)
 
 
 def journey_late_event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +116,8 @@ def journey_late_event_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the batch events as JSON files, and read them back."""
-    export = Warehouse.scratch(spark).table("event_export")
-    event_feeds.export_events(read_raw(spark, data_dir, "raw_events"), export)
-    return export.read()
+    export = Publication(spark, scratch_path(spark))
+    return event_feeds.export_events(read_raw(spark, data_dir, "raw_events"), export)
 
 
 def unified_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +125,24 @@ def unified_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models.from_folder(spark, data_dir)
     history = event_feeds.unified_history(models["batch_events"], models["click_events"])
     return Warehouse.scratch(spark).store("unified_event_history", history)
+
+
+def marts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model tables, and describe each column as an outside reader finds it."""
+    publication = Publication(spark, scratch_path(spark))
+    marts.publish_marts(Models.from_folder(spark, data_dir), publication)
+    return marts.describe_marts(publication)
+
+
+def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each customer after the landed users and then the CSV export."""
+    warehouse, records = Warehouse.scratch(spark), read_raw(spark, data_dir, "csv_records")
+    customer_history.record_users(read_raw(spark, data_dir, "raw_users"), USERS_AS_OF, warehouse)
+    customer_history.record_export(records, EXPORT_AS_OF, warehouse)
+    return warehouse.read(customer_history.CUSTOMER_HISTORY)
+
+
+def inactive_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase long-inactive customers from copies of the tables; returns the users as stored."""
+    warehouse = warehouse_with(spark, data_dir, *erasure.ACTIVITY_TABLES)
+    return erasure.erase_inactive_customers(warehouse, ERASURE_CUT_OFF)

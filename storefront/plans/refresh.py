@@ -1,20 +1,18 @@
 """Rebuilding the models, from the raw tables or all the way from the waiting files."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.models.catalog import MODELS, PUBLISHED_MODELS, TABLE_MODELS, Models
-from storefront.plans.click_load import load_click_files
+from storefront.plans.click_load import load_click_files, load_click_folder
 from storefront.plans.landing import load_records
 from storefront.plans.parallel import run_together
 from storefront.quality.data_tests import SuiteOutcome, run_tests
-from storefront.quality.reconciliation import row_counts
 from storefront.quality.time_texts import require_readable_times
-from storefront.sources.click_files import read_click_folder
 from storefront.sources.csv_files import read_export_records
 from storefront.sources.warehouse import Warehouse
 
@@ -43,7 +41,6 @@ def full_refresh(models: Models, warehouse: Warehouse, strict: bool = False) ->
     """
     if strict:
         require_readable_times(models)
-    models.compute_once("click_events")
     write_tables(models, warehouse)
     register_models(models)
 
@@ -59,17 +56,16 @@ def open_models(warehouse: Warehouse, data_dir: str | None = None) -> Models:
 
 def describe_models(models: Models) -> DataFrame:
     """Each published model with how it is kept, its number of rows and its columns."""
-    frames = {name: models[name] for name in PUBLISHED_MODELS}
     descriptions = (
-        F.struct(
+        models[name].select(
             F.lit(name).alias("model_name"),
             F.lit(MODELS[name].materialization).alias("materialization"),
-            F.col(name).alias("row_count"),
-            F.lit(",".join(rows.columns)).alias("column_names"),
+            F.count("*").alias("row_count"),
+            F.lit(",".join(models[name].columns)).alias("column_names"),
         )
-        for name, rows in frames.items()
+        for name in PUBLISHED_MODELS
     )
-    return row_counts(frames).select(F.inline(F.array(*descriptions)))
+    return reduce(DataFrame.union, descriptions)
 
 
 @dataclass(frozen=True)
@@ -120,18 +116,19 @@ class PlatformRun:
 
 def run_platform(records: DataFrame, click_files: DataFrame, warehouse: Warehouse) -> PlatformRun:
     """Load the waiting files, rebuild every model and test it. Failing tests stop nothing."""
-    load_exports = partial(load_records, records, warehouse)
-    load_clicks = partial(load_click_files, click_files, warehouse)
-    run_together(warehouse.spark, [load_exports, load_clicks])
-    models = Models(warehouse.read)
-    full_refresh(models, warehouse)
-    return PlatformRun(models, run_tests(models, store=partial(warehouse.store, TEST_RESULTS)))
+    return _run(records, partial(load_click_files, click_files, warehouse), warehouse)
 
 
 def run_platform_on_folders(
     csv_folder: str, click_folder: str, warehouse: Warehouse
 ) -> PlatformRun:
     """``run_platform`` for a folder of CSV exports and a folder of JSON click files."""
-    spark = warehouse.spark
-    records, files = read_export_records(spark, csv_folder), read_click_folder(spark, click_folder)
-    return run_platform(records, files, warehouse)
+    records = read_export_records(warehouse.spark, csv_folder)
+    return _run(records, partial(load_click_folder, click_folder, warehouse), warehouse)
+
+
+def _run(records: DataFrame, load_clicks: Callable, warehouse: Warehouse) -> PlatformRun:
+    run_together(warehouse.spark, [partial(load_records, records, warehouse), load_clicks])
+    models = Models(warehouse.read)
+    full_refresh(models, warehouse)
+    return PlatformRun(models, run_tests(models, store=partial(warehouse.store, TEST_RESULTS)))

@@ -1,6 +1,6 @@
 """Keeping the stored sessions and the journey table right as new and late events are loaded.
 
-The sessions table records, with each of its own changes, the version of the raw click table that it
+Each table records, with each of its own changes, the version of the table that it is made from and
 reflects. Whenever a job stops, the next run therefore knows exactly what is still to be applied.
 """
 
@@ -18,16 +18,44 @@ from storefront.models.staging import click_events
 from storefront.operators.skew import balanced_join
 from storefront.sources.schemas import LINE_KEY, RAW_CLICKSTREAM
 from storefront.sources.scratch import materialize
-from storefront.sources.warehouse import Warehouse
+from storefront.sources.warehouse import Table, Warehouse
 
 SESSIONS = "sessionized_clicks"
 JOURNEY = "fct_clickstream_sessions"
 
+# The journey table names no lines, so its rows are replaced by these columns.
+_JOURNEY_KEY = ["event_id", "enhanced_session_id", "event_ts"]
+
 
 def refresh_journey(warehouse: Warehouse, users: DataFrame) -> DataFrame:
-    """Repair the stored sessions, then rewrite the journey table from them and today's users."""
+    """Repair the stored sessions, then replace the journey rows of the events that changed.
+
+    The whole table is written only at first and when a user's id, name or email has changed.
+    """
     refresh_sessions(warehouse)
-    return warehouse.store(JOURNEY, fct_clickstream_sessions(warehouse.read(SESSIONS), users))
+    sessions, journey = warehouse.table(SESSIONS), warehouse.table(JOURNEY)
+    progress = {"sessions": sessions.version, "users": _digest(users)}
+    before = journey.progress if isinstance(journey.progress, dict) else {}
+    reflected = before["sessions"] if before.get("users") == progress["users"] else 0
+    if not sessions.has_changed_since(reflected):
+        return journey.read()
+    if (changed := sessions.changed_since(reflected)) is None:
+        journey.overwrite(fct_clickstream_sessions(sessions.read(), users), progress=progress)
+        return journey.read()
+
+    # A session id names its visitor, so the events with these keys lie in the same partitions.
+    keys = materialize(changed.select("raw_session_id", *_JOURNEY_KEY).distinct())
+    key = F.struct(*_JOURNEY_KEY).alias("key")
+    events = sessions.read_near(keys).select("*", key).join(keys.select(key), "key", "left_semi")
+    rows = fct_clickstream_sessions(events, users)
+    journey.upsert(rows, _JOURNEY_KEY, deleted_keys=keys, progress=progress)
+    return journey.read()
+
+
+def _digest(users: DataFrame) -> str:
+    """A sum of hashes that changes with anything that the journey table takes from the users."""
+    row = F.to_json(F.struct("user_id", "first_name", "last_name", "email"))
+    return str(users.agg(F.sum(F.xxhash64(row).cast("decimal(28,0)"))).first()[0])
 
 
 def refresh_sessions(warehouse: Warehouse) -> DataFrame:
@@ -35,25 +63,30 @@ def refresh_sessions(warehouse: Warehouse) -> DataFrame:
 
     A late event can open or bridge a session and so renumber its visitor's later ones. Only the
     rows that differ are written, and the table ends equal to a full rebuild. Returns the events
-    that are new or have another session id.
+    that are new or have another session id; after the raw table was replaced, all count as new.
     """
     raw, sessions = warehouse.table(RAW_CLICKSTREAM), warehouse.table(SESSIONS)
-    if not sessions.exists:
-        sessions.overwrite(sessionize(click_events(raw.read())), progress=raw.version)
-        never_stored = F.lit(None).cast("struct<enhanced_session_id string>")
-        return _session_changes(sessions.read().withColumn("before", never_stored))
-
-    stored = sessions.read()
-    new_lines = raw.changed_since(sessions.progress)
-    if new_lines is None:
-        new_lines = raw.read().join(stored, list(LINE_KEY), "left_anti")
-    redone = _continue_sessions(_unsettled_timelines(stored, materialize(click_events(new_lines))))
+    if not raw.has_changed_since(sessions.progress):
+        return _all_as_added(sessions).limit(0)
+    if (new_lines := raw.changed_since(sessions.progress)) is None:
+        rebuilt = sessionize(click_events(raw.read()))
+        sessions.overwrite(rebuilt, progress=raw.version, partitioned=True)
+        return _all_as_added(sessions)
+
+    new_events = materialize(click_events(new_lines))
+    stored = sessions.read_near(new_events)
+    redone = _continue_sessions(_unsettled_timelines(stored, new_events))
     differs = ~F.struct(*SESSION_COLUMNS).eqNullSafe(F.col("before"))
     changed = materialize(redone.where(differs).select(*stored.columns, "before"))
     sessions.upsert(changed.drop("before"), LINE_KEY, progress=raw.version)
     return _session_changes(changed)
 
 
+def _all_as_added(sessions: Table) -> DataFrame:
+    never_stored = F.lit(None).cast("struct<enhanced_session_id string>")
+    return _session_changes(sessions.read().withColumn("before", never_stored))
+
+
 def _unsettled_timelines(stored: DataFrame, new_events: DataFrame) -> DataFrame:
     """The new events, and the stored ones that they can change with their columns as ``before``.
 

@@ -126,9 +126,17 @@ def profile_folder(
     recursive: bool = False,
     record_limit: int = DEFAULT_RECORD_LIMIT,
 ) -> DataFrame:
-    """Profile the CSV files in a folder, whatever their layout, sorted by file and position."""
+    """Profile the CSV files in a folder, whatever their layout, sorted by file and position.
+
+    ``records_skipped`` tells how many of a file's records lie beyond the limit.
+    """
     records = read_csv_records(spark, folder, recursive)
-    return profile_records(records, record_limit).orderBy("file_path", "column_position")
+    is_beyond = (F.col("record_no") > record_limit + 1) & F.lit(record_limit > 0)
+    text = F.when(~is_beyond, F.col("record_text")).alias("record_text")
+    records = materialize(records.select("file_path", "record_no", text))
+    skipped = records.groupBy("file_path").agg(F.count_if(is_beyond).alias("records_skipped"))
+    profile = profile_records(records, record_limit).join(skipped, "file_path")
+    return profile.orderBy("file_path", "column_position")
 
 
 def header_drift(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions.money import sum_or_zero
-from storefront.functions.times import day_of
+from storefront.functions.times import clock_time, day_of
 from storefront.models.staging import ANONYMOUS, click_events
 from storefront.sources.schemas import DATASETS
 
@@ -43,13 +43,18 @@ def recent_loads(
     raw_clickstream: DataFrame, now: datetime | None = None, period: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """The files loaded in the period that ends ``now``, by default with the latest load."""
-    if now is None:
-        end = raw_clickstream.select(F.max("ingested_at")).scalar()
-    else:
-        end = F.lit(now.isoformat()).cast("timestamp_ntz")
+    end = clock_time(now) if now else raw_clickstream.select(F.max("ingested_at")).scalar()
     return _per_file(raw_clickstream.where(F.col("ingested_at").between(end - F.lit(period), end)))
 
 
+def files_met(
+    history: DataFrame, now: datetime | None = None, period: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """The load history of the period that ends ``now``, by default with the real time."""
+    end = clock_time(now)
+    return history.where(F.col("loaded_at").between(end - F.lit(period), end))
+
+
 def daily_loads(raw_clickstream: DataFrame) -> DataFrame:
     """The rows, files and bytes loaded on each day, and the time of that day's last load."""
     return raw_clickstream.groupBy(day_of("ingested_at").alias("ingest_date")).agg(

@@ -1,11 +1,16 @@
 """Each data test, reconciliation and audit over a folder of raw tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.models.catalog import Models
 from storefront.quality import csv_profile, data_tests, ingestion, reconciliation, time_texts
+from storefront.quality.stalls import feed_stalls
 from storefront.sources.raw import read_raw
 
+STALLS_AS_OF = datetime(2025, 1, 2)
+
 
 def quality_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared data test with its number of failures."""
@@ -95,6 +100,11 @@ def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.recent_loads(read_raw(spark, data_dir, "raw_clickstream"))
 
 
+def click_feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the click load stood still for over an hour, and how many events happened meanwhile."""
+    return feed_stalls(read_raw(spark, data_dir, "raw_clickstream"), STALLS_AS_OF)
+
+
 def click_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the raw click table that staging sets aside because they are no JSON object."""
     return Models.from_folder(spark, data_dir)["non_event_lines"]

@@ -26,7 +26,6 @@ def row_counts(frames: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataF
 
 def row_count_parity(models: Models) -> DataFrame:
     """Row counts along the click and customer models, which should neither lose nor add rows."""
-    models.compute_once("click_events")
     counts = row_counts(
         {
             "raw_rows": models["raw_clickstream"],

@@ -1,50 +1,145 @@
-"""A folder of JSON click files as rows of ``file_name``, ``arrived_at`` and ``body``."""
+"""JSON click files as *file lines*, from a table of whole files or from a folder.
 
+A file line has its file's ``file_name``, ``arrived_at`` and ``file_bytes``, and its own
+``event_data`` and ``metadata_file_row_number``, which counts the non-blank lines from 1. Both are
+null in a row that only shows that its file exists, so every file has at least one row.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.text import has_content
 from storefront.functions.times import utc_clock_time
-from storefront.sources.files import path_within
+from storefront.sources.files import hadoop_path, path_within, plain_path
+from storefront.sources.splits import (
+    SPLIT,
+    keep_splits_steady,
+    name_within,
+    placed_lines,
+    split_runs,
+)
 
 MAX_FILES_PER_BATCH = 100_000
 
-_WHOLE_JSON_FILES = {"wholetext": True, "pathGlobFilter": "*.json", "recursiveFileLookup": True}
+FILE = ["file_name", "arrived_at", "file_bytes"]
+ROW_NUMBER = "metadata_file_row_number"
+FILE_LINES = (
+    f"file_name string, arrived_at timestamp_ntz, file_bytes long, {ROW_NUMBER} long,"
+    " event_data string"
+)
+
+_JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+
+
+def whole_files(notices: DataFrame) -> DataFrame:
+    """Each file of a table of ``file_name``, ``arrived_at`` and ``body`` once, with its size."""
+    size = F.octet_length("body").cast("long").alias("file_bytes")
+    return notices.select("file_name", "arrived_at", size, "body").distinct()
+
+
+def split_lines(files: DataFrame) -> DataFrame:
+    """The file lines of ``whole_files``."""
+    lines = F.posexplode_outer(F.filter(F.split("body", "\n"), has_content))
+    numbered = files.select(*FILE, lines.alias("index", "event_data"))
+    return numbered.select(*FILE, (F.col("index") + 1).cast("long").alias(ROW_NUMBER), "event_data")
+
+
+def as_raw_clicks(lines: DataFrame, ingested_at: Column) -> DataFrame:
+    """File lines as rows of the raw click table."""
+    name = F.col("file_name").alias("metadata_filename")
+    filled = lines.where(F.col(ROW_NUMBER).isNotNull())
+    return filled.select("event_data", name, ROW_NUMBER, ingested_at.alias("ingested_at"))
+
+
+def list_click_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``FILE`` columns of the files that are in the folder now, without opening any."""
+    found = spark.read.format("binaryFile").load(folder, **_JSON_FILES)
+    filled = found.select(path_within(spark, folder), "modificationTime", "length").toDF(*FILE)
+    # Spark lists files of zero bytes but gives no row for them.
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
+    names = uris.select(path_within(spark, folder, "uri").alias("file_name"))
+    empty_names = names.join(filled, "file_name", "left_anti").toArrow()["file_name"]
+    millis = [_modification_millis(spark, f"{folder}/{name}") for name in empty_names.to_pylist()]
+    empty = spark.createDataFrame(pa.table({"name": empty_names, "at": pa.array(millis, "int64")}))
+    listed = filled.union(empty.selectExpr("name", "timestamp_millis(at)", "0L"))
+    return listed.withColumn("arrived_at", utc_clock_time("arrived_at"))
 
 
-def read_click_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that are in the folder now."""
-    return _as_click_files(spark.read.text(folder, **_WHOLE_JSON_FILES), folder)
+def _modification_millis(spark: SparkSession, path: str) -> int:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def read_listed(listed: DataFrame, folder: str, whole: bool = False) -> DataFrame:
+    """Spark's text source over a folder, skipping files older or newer than all that are listed."""
+    keep_splits_steady(listed.sparkSession)
+    texts = listed.sparkSession.read.text(folder, wholetext=whole, lineSep="\n", **_JSON_FILES)
+    bounds = listed.select(*(end("arrived_at").cast("string") for end in (F.min, F.max))).first()
+    first, last = (F.lit(time and f"{time}Z").cast("timestamp") for time in bounds)
+    return texts.where(F.col("_metadata.file_modification_time").between(first, last))
 
 
 def watch_click_folder(
-    spark: SparkSession, folder: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, folder: str, whole: bool = False, remember: str = "1d"
 ) -> DataFrame:
-    """A stream of the folder's files, those already there included."""
-    # By default Spark would pass over a file whose time is a week behind the newest one seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-    return _as_click_files(reader.text(folder, **_WHOLE_JSON_FILES), folder)
+    """Spark's text source as a stream of a folder's files, those already there included.
+
+    The stream holds the names of the files from the period ``remember`` before its newest one, and
+    passes over any that turns up with an older time.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=remember)
+    return reader.text(folder, wholetext=whole, lineSep="\n", **_JSON_FILES)
 
 
 def watch_click_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the folder's lines for the live jobs; a line counts as ingested on arrival."""
-    return split_lines(watch_click_folder(spark, folder), ingested_at=F.col("arrived_at"))
-
-
-def split_lines(files: DataFrame, ingested_at: Column) -> DataFrame:
-    """The files' non-blank lines as rows of the raw click table, numbered from 1."""
-    lines = F.filter(F.split("body", "\n"), has_content)
-    return files.select("*", F.posexplode(lines).alias("index", "event_data")).select(
-        "event_data",
-        F.col("file_name").alias("metadata_filename"),
-        (F.col("index") + 1).cast("bigint").alias("metadata_file_row_number"),
-        ingested_at.alias("ingested_at"),
-    )
+    """A stream of raw clicks for the live jobs; a line counts as ingested on arrival.
+
+    These jobs keep no history by which to find late files, so the stream forgets no name.
+    """
+    texts = watch_click_folder(spark, folder, whole=True, remember="36500d")
+    return as_raw_clicks(split_lines(as_whole_files(texts, folder)), F.col("arrived_at"))
 
 
-def _as_click_files(texts: DataFrame, folder: str) -> DataFrame:
+def as_whole_files(texts: DataFrame, folder: str) -> DataFrame:
+    """Whole texts from a folder, with the columns of ``whole_files``."""
     return texts.select(
         path_within(texts.sparkSession, folder).alias("file_name"),
         utc_clock_time("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_size").alias("file_bytes"),
         F.col("value").alias("body"),
     )
+
+
+def number_lines(placed: DataFrame, folder: str) -> DataFrame:
+    """``placed_lines`` as file lines. A large file stays spread over the tasks that read it."""
+    placed = placed.withColumn("line", F.when(has_content("line"), F.col("line")))
+    root, lines_before, totals = plain_path(placed.sparkSession, folder), {}, {}
+    parts = placed.where("is_part").groupBy(SPLIT).agg(F.count("line"))
+    for uri, start, count in sorted(parts.collect()):
+        lines_before[uri, start] = totals.get(uri, 0)
+        totals[uri] = lines_before[uri, start] + count
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, count = None, 0
+        for batch in batches:
+            is_filled, is_part = np.asarray(batch["line"].is_valid()), np.asarray(batch["is_part"])
+            numbers, names = np.empty(len(batch), np.int64), np.empty(len(batch), object)
+            for key, start, end in split_runs(batch):
+                if key != current:
+                    current, count = key, lines_before[key] if is_part[start] else 0
+                numbers[start:end] = count + np.cumsum(is_filled[start:end])
+                names[start:end], count = name_within(root, key[0]), numbers[end - 1]
+            file = pa.array(names, pa.string()), batch["arrived_at"], batch["file_bytes"]
+            line = pa.array(numbers, mask=~is_filled), batch["line"]
+            yield pa.record_batch([*file, *line], [*FILE, ROW_NUMBER, "event_data"])
+
+    return placed.mapInArrow(number, FILE_LINES)
+
+
+def read_listed_lines(listed: DataFrame, folder: str) -> DataFrame:
+    """The file lines of the listed files that are not empty, and perhaps of some more."""
+    return number_lines(placed_lines(read_listed(listed, folder)), folder)

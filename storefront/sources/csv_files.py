@@ -1,19 +1,41 @@
-"""A folder of CSV files as numbered records: ``file_path``, ``record_no`` and ``record_text``.
+"""CSV files as records: ``file_path``, ``record_no``, ``record_text`` and ``broken_quote``.
+
+Lines end at a line feed, with or without a carriage return. A record ends at the first line end
+outside quoted fields. If a quoted field never closes, or something other than a comma or a line end
+follows it, the record is only its first line and is marked as broken; reading goes on at the next.
 
 A quoted field may hold line breaks, so Spark's CSV reader must give each such file to one task.
-Here files are read as lines, in splits, and a running scan over each file's lines works out where
-records start. One huge export is thus read as fast as many small ones.
+Here files are read in splits, and only records that cross from one into the next are shuffled.
 """
 
-from collections.abc import Iterable
+import sys
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.functions.csv_fields import ends_inside_quotes
-from storefront.operators.ordered import OrderedGroups
-from storefront.sources.files import path_exists, path_within
+from storefront.sources.csv_quoting import ALL_SURROUNDINGS, Lines, Outcome, Surroundings
+from storefront.sources.files import path_exists, plain_path
 from storefront.sources.schemas import DATASETS
+from storefront.sources.splits import (
+    SPLIT,
+    keep_splits_steady,
+    name_within,
+    placed_lines,
+    whole_splits,
+)
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# ``part`` is null for a whole record, and orders the pieces of one that crosses splits.
+_PIECES = "file_path string, record_no long, record_text binary, broken_quote boolean, part long"
+_SUMS = "uri string, start long, file_bytes long, bytes_read long, outcomes array<array<long>>"
 
 # A dataset is a folder, raw/<dataset>/, with any subfolders, or the one file raw/<dataset>.csv.
 _DATASET_PATH = r"(?s)^raw/([^/]+)(?:/.*)?\.csv\z"
@@ -55,44 +77,103 @@ def read_export_records(
     return _read_records(spark, paths, folder, recursive=True)
 
 
-def _read_records(spark: SparkSession, paths: list[str], folder: str, recursive: bool) -> DataFrame:
-    files = spark.read.text(
-        paths, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=recursive
-    )
-    lines = files.select(
-        path_within(spark, folder).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-    )
-    numbered = _number_records(lines)
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "line_id", "line")))
-    text = F.regexp_replace(F.array_join(pieces["line"], "\n"), r"\r\z", "")
-    return numbered.groupBy("file_path", "record_no").agg(text.alias("record_text"))
+def cut_records(files: DataFrame) -> DataFrame:
+    """The records of the ``.csv`` files in a table of ``file_path`` and whole ``body``."""
 
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, body in zip(*(column.to_pylist() for column in batch.columns)):
+                if body := body.removeprefix(BOM_UTF8):
+                    lines = Lines(pa.array(body.removesuffix(b"\n").split(b"\n")))
+                    yield _pieces(path, lines, Surroundings(lacks_line_feed=body[-1:] != b"\n"))
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the number of its record; a line starts one unless a quote is still open.
+    bodies = files.where(F.col("file_path").endswith(".csv") & F.col("body").isNotNull())
+    pieces = bodies.select("file_path", F.col("body").cast("binary")).mapInArrow(cut, _PIECES)
+    return _as_records(pieces)
 
-    A line keeps the quoting state, flips it, or settles it whatever it was. The state before a
-    line is thus the last settled one, flipped once for every flipping line since.
-    """
-    line = F.col("line")
-    has_quote = line.contains('"')
-    if_closed, if_open = F.col("open_if_closed"), F.col("open_if_open")
-    flips, flip = F.col("flips"), (if_closed & ~if_open).cast("int")
-    settled = F.when(if_closed == if_open, if_open.cast("int") + flips)
-    starts_record = (F.zeroifnull("settled") + flips - flip) % 2 == 0
-    effects = lines.withColumns(
+
+def _read_records(spark: SparkSession, paths: list[str], folder: str, recursive: bool) -> DataFrame:
+    keep_splits_steady(spark)
+    texts = spark.read.text(
+        paths, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=recursive
+    )
+    lines = placed_lines(texts).withColumn("line", F.col("line").cast("binary")).drop("arrived_at")
+    plan, root = _plan_splits(lines.where("is_part")), plain_path(spark, folder)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (uri, start), split in whole_splits(batches):
+            if split["is_part"][0].as_py():
+                around, before = plan[uri, start]
+            else:
+                lacks = _lacks_line_feed(split["file_bytes"][0].as_py(), _bytes_read(split))
+                around, before = Surroundings(lacks_line_feed=lacks), 0
+            some = Lines(split["line"].combine_chunks())
+            yield _pieces(name_within(root, uri), some, around, before, start)
+
+    pieces = lines.mapInArrow(cut, _PIECES)
+    if not any(around.starts_inside for around, _ in plan.values()):
+        return _as_records(pieces)
+    parts = F.collect_list(F.struct("part", F.col("record_text").cast("string").alias("text")))
+    crossing = pieces.where("part IS NOT NULL").groupBy("file_path", "record_no")
+    joined = crossing.agg(F.array_join(F.sort_array(parts)["text"], "\n"), F.lit(False))
+    return _as_records(pieces.where("part IS NULL")).union(joined)
+
+
+def _as_records(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("record_text", F.col("record_text").cast("string")).drop("part")
+
+
+def _pieces(
+    path: str, lines: Lines, around: Surroundings, records_before: int = 0, split_start: int = 0
+) -> pa.RecordBatch:
+    texts, is_broken, goes_on = lines.records(around)
+    return pa.record_batch(
         {
-            "open_if_closed": has_quote & ends_inside_quotes(line),
-            "open_if_open": ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line)),
+            "file_path": pa.repeat(path, len(texts)),
+            "record_no": np.arange(len(texts)) + records_before + (not around.starts_inside),
+            "record_text": texts,
+            "broken_quote": is_broken,
+            "part": pa.array(np.full(len(texts), split_start), mask=~goes_on),
         }
     )
-    return (
-        OrderedGroups.of(effects, ["file_path"], ["split_start", "line_id"])
-        .running_sum(flips=flip)
-        .last_known(settled=settled)
-        .running_sum(record_no=starts_record.cast("int"))
-        .rows()
-    )
+
+
+def _bytes_read(split: pa.Table) -> int:
+    return sum(chunk.total_values_length for chunk in split["line"].chunks) + len(split)
+
+
+def _lacks_line_feed(file_bytes: int, bytes_read: int) -> bool:
+    """Spark drops a byte-order mark and does not tell whether the last line was ended."""
+    return file_bytes - bytes_read not in (0, len(BOM_UTF8))
+
+
+def _plan_splits(lines: DataFrame) -> dict[tuple[str, int], tuple[Surroundings, int]]:
+    """For each split, its surroundings and the number of records that start before it."""
+
+    def sum_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, split in whole_splits(batches):
+            some = Lines(split["line"].combine_chunks())
+            outcomes = [list(map(int, some.outcome(around))) for around in ALL_SURROUNDINGS]
+            (row,) = split.select([*SPLIT, "file_bytes"])[:1].to_pylist()
+            row |= {"bytes_read": _bytes_read(split), "outcomes": outcomes}
+            yield pa.RecordBatch.from_pylist([row])
+
+    def outcome(split: Row, around: Surroundings) -> Outcome:
+        records, *flags = split.outcomes[ALL_SURROUNDINGS.index(around)]
+        return Outcome(records, *map(bool, flags))
+
+    plan = {}
+    for uri, rows in groupby(sorted(lines.mapInArrow(sum_up, _SUMS).collect()), itemgetter(0)):
+        splits = list(rows)
+        lacks = _lacks_line_feed(splits[0].file_bytes, sum(split.bytes_read for split in splits))
+        endings = [Surroundings(lacks_line_feed=lacks)]
+        for split in reversed(splits[1:]):
+            closes = outcome(split, endings[-1]).closes_earlier_field
+            endings.append(Surroundings(closes_later=closes))
+        inside, before = False, 0
+        for split, ending in zip(splits, reversed(endings)):
+            around = ending._replace(starts_inside=inside)
+            plan[uri, split.start] = around, before
+            records, inside, _ = outcome(split, around)
+            before += records
+    return plan

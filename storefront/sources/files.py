@@ -1,10 +1,13 @@
 """Small file operations on any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_made_in_this_run: set[str] = set()
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path or URI."""
@@ -24,6 +27,12 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, which it does not name."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toUri().getPath().rstrip("/")
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob pattern."""
     file_system, location = hadoop_path(spark, pattern)
@@ -53,11 +62,41 @@ def write_new_file(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def path_within(spark: SparkSession, folder: str) -> Column:
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path; raise FileExistsError if that is taken."""
+    file_system, location = hadoop_path(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    if not file_system.rename(hadoop_path(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def new_path(folder: str, prefix: str = "") -> str:
+    """An unused path in a folder, which ``remove_own`` will know as this run's."""
+    path = f"{folder}/{prefix}{uuid4().hex}"
+    _made_in_this_run.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Remove those of the paths that are or lie right in a ``new_path``, and give the others.
+
+    What another run made is never removed: nothing here can know who still reads it.
+    """
+    others = []
+    for path in paths:
+        if _made_in_this_run.isdisjoint([path, path.rpartition("/")[0]]):
+            others.append(path)
+        else:
+            file_system, location = hadoop_path(spark, path)
+            file_system.delete(location, True)
+    return others
+
+
+def path_within(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
     """For rows read from ``folder``: the path of their file, relative to it."""
-    file_system, location = hadoop_path(spark, folder)
-    root = file_system.makeQualified(location).toUri().getPath().rstrip("/")
     # Spark reports a percent-encoded URI, in which a plus sign stands for itself.
-    encoded = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
+    encoded = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root) + 2))
+    return F.substr(path, F.lit(len(plain_path(spark, folder)) + 2))

@@ -35,8 +35,9 @@ def stream_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(raw_path(data_dir, f"{{{name}}}"))
 
 
-def warehouse_with(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
-    """A new warehouse in the working space that starts with a copy of one raw Parquet table."""
+def warehouse_with(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A new warehouse in the working space that starts with copies of some raw Parquet tables."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.table(name).clone_from(raw_path(data_dir, name), RAW_TABLES[name])
+    for name in names:
+        warehouse.table(name).clone_from(raw_path(data_dir, name), RAW_TABLES[name])
     return warehouse

@@ -121,4 +121,18 @@ RAW_TABLES = {
     ),
     "click_files": _schema(file_name=TEXT, arrived_at=TIME, body=TEXT),
     "csv_records": _schema(file_path=TEXT, record_no=INTEGER, record_text=TEXT),
+    "csv_files": _schema(file_path=TEXT, body=TEXT),
 }
+
+# What the click load records of each file that it meets.
+LOAD_HISTORY = _schema(
+    file_name=TEXT,
+    arrived_at=TIME,
+    file_bytes=INTEGER,
+    rows_parsed=INTEGER,
+    rows_loaded=INTEGER,
+    error_count=INTEGER,
+    first_error_row=INTEGER,
+    load_status=TEXT,
+    loaded_at=TIME,
+)

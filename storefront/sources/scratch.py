@@ -21,15 +21,13 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder; only a local session that names none gets a temporary one."""
+    """The shared folder; only a local session that names none uses the machine's temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="storefront-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
+        root = tempfile.gettempdir()
     return root.rstrip("/")
 
 
@@ -40,6 +38,9 @@ def _application_folder(spark: SparkSession) -> str:
         file_system, location = hadoop_path(spark, folder)
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
+        # Spark's own iterative algorithms checkpoint; that goes with the folder too.
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
         _application_folders[application] = folder
     return _application_folders[application]
 
@@ -65,7 +66,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once for several readers, who then know their size and can prune columns.
 
-    With ``partition_by``, a reader who filters on that column reads only the files it needs.
+    This also cuts the lineage of an iterative job. With ``partition_by``, a reader who filters on
+    that column reads only the files it needs.
     """
     if rows in _materialized and partition_by is None:
         return rows
@@ -75,9 +77,3 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     stored = spark.read.schema(rows.schema).parquet(path)
     _materialized.add(stored)
     return stored
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of one pass of an iterative job."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()

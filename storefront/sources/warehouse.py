@@ -4,32 +4,34 @@ Spark's own overwrite deletes the old files before the new ones exist, and an ap
 repeated doubles its rows. So Spark writes each change to a new folder, and a numbered manifest,
 written last, lists the folders that make up the table. Readers see a change whole or not at all.
 
-Published files are never changed or removed; ``Table.unused_folders`` tells a retention policy what
-it may expire. A table is meant to have one writer at a time.
+Published files are never changed. A table is meant to have one writer at a time.
 """
 
 import json
 import logging
-import math
+import re
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from uuid import uuid4
+from itertools import chain
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storefront.operators.skew import shuffle_partitions
 from storefront.sources import files
+from storefront.sources.layouts import LAYOUTS, Layout
 from storefront.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
-# Pending upserts slow down every read, while applying them rewrites the whole table. That is done
-# after this many or, to balance the two as the table grows, after the square root of its versions.
-MIN_UPSERTS_PER_REWRITE = 32
+# Small changes slow down every read, so this many are compacted. That alters no row, and neither
+# does it show in ``changed_since``.
+MAX_PENDING_CHANGES = 32
 
-# Compaction files rows in subfolders named <_PARTITION>=<value>.
+_MAX_BUCKETS = 4096
 _PARTITION = "partition"
 
 
@@ -38,23 +40,39 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class RowCountMismatchError(RuntimeError):
-    """A compaction did not write as many rows as it was to replace. Nothing was published."""
+    """A write does not hold as many rows as it should. Nothing was published."""
+
+
+def require_row_count(written: DataFrame, expected: int) -> None:
+    """Raise ``RowCountMismatchError`` unless there are that many rows."""
+    if (found := written.count()) != expected:
+        raise RowCountMismatchError(f"Expected {expected} rows but wrote {found}")
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One published version of a table: the rows in its ``folders``, with ``upserts`` applied."""
+    """A table's version: the rows in ``partitions`` and ``folders``, with ``upserts`` applied."""
 
     version: int = 0
+    # What made this version: 'overwrite', 'append', 'upsert' or 'compact'.
+    change: str = "overwrite"
     schema: dict | None = None
-    file_format: str = "parquet"
+    buckets: int = 1
+    partitions: dict[str, list[str]] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
-    # This many folders, from the first on, were written by compactions.
-    compacted: int = 0
     upserts: list[str] = field(default_factory=list)
     upsert_keys: list[str] = field(default_factory=list)
     # How far the table's writer has got in its input, such as the last micro-batch applied.
-    progress: int = -1
+    progress: Any = -1
+
+    @property
+    def base(self) -> list[str]:
+        """All folders but those of the upserts."""
+        return [*chain.from_iterable(self.partitions.values()), *self.folders]
+
+    def within(self, values: set[str]) -> "Manifest":
+        """Without the other partitions."""
+        return replace(self, partitions={v: p for v, p in self.partitions.items() if v in values})
 
 
 class Table:
@@ -64,9 +82,10 @@ class Table:
     knows exactly which of its input the table already reflects.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, layout: Layout | None = None):
         self.spark = spark
         self.location = location
+        self._layout = layout
         self.manifest = self._read_manifest(self._latest_version())
 
     @property
@@ -80,15 +99,10 @@ class Table:
         return self.manifest.version
 
     @property
-    def progress(self) -> int:
-        """The ``progress`` last published along with a change, or -1."""
+    def progress(self) -> Any:
+        """The ``progress`` last published since the table was overwritten, or -1."""
         return self.manifest.progress
 
-    @property
-    def data_folders(self) -> list[str]:
-        """The folders that hold the table's rows, upserts aside, oldest first."""
-        return self._paths(self.manifest.folders)
-
     def read(self) -> DataFrame:
         """The table's rows."""
         self._require_published()
@@ -98,25 +112,35 @@ class Table:
         """The table's rows; before its first write, no rows with the columns of ``like``."""
         return self.read() if self.exists else like.limit(0)
 
-    def read_partition(self, partition: Column, value: object) -> DataFrame:
-        """The rows with one value of the expression that the table is compacted by.
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The table without the partitions that none of ``rows`` would fall into."""
+        if len(self.manifest.partitions) < 2:
+            return self.read()
+        return self._rows(self.manifest.within(self._partitions_of(rows)))
 
-        Of the compacted folders, only the files with that value are listed and read.
-        """
-        self._require_published()
-        compacted, folders = self.manifest.compacted, self.data_folders
-        subfolders = [f"{folder}/{_PARTITION}={value}" for folder in folders[:compacted]]
-        present = [path for path in subfolders if files.path_exists(self.spark, path)]
-        narrowed = replace(self.manifest, folders=present + folders[compacted:])
-        return self._rows(narrowed).where(partition == value)
+    def has_changed_since(self, version: int) -> bool:
+        """Whether anything but a compaction has happened after that version."""
+        return version < 1 or bool(self._changes_since(version))
 
     def changed_since(self, version: int) -> DataFrame | None:
-        """The rows added or removed after that version; None if the table was rewritten since."""
+        """The rows added or removed after that version.
+
+        None if the table has been overwritten since, or what it held then has expired.
+        """
+        if version < 1:
+            return None
         then, now = self._read_manifest(version), self.manifest
-        if not then.folders or then.folders != now.folders[: len(then.folders)]:
+        changes = self._changes_since(version)
+        added = [step.folders[-1] for step in changes if step.change == "append"]
+        same_keys = (step for step in changes if step.upsert_keys == now.upsert_keys)
+        upserts = [step.upserts[-1] for step in same_keys if step.change == "upsert"]
+        needed = {*added, *upserts, *(then.base + then.upserts if upserts else ())}
+        superseded = self._paths(needed - {*now.base, *now.upserts})
+        is_expired = not all(files.path_exists(self.spark, path) for path in superseded)
+        if is_expired or len(added) + len(upserts) < len(changes):
             return None
-        changed = self._scan(now, now.folders[len(then.folders) :])
-        if upserts := now.upserts[len(then.upserts) :]:
+        changed = self._scan(now, added)
+        if upserts:
             removed = self._match(self._rows(then), now, upserts, "left_semi")
             changed = changed.unionByName(removed).unionByName(self._upserted(now, upserts))
         return changed
@@ -125,30 +149,47 @@ class Table:
         self,
         rows: DataFrame,
         *,
-        progress: int | None = None,
-        file_format: str = "parquet",
-        **write_options,
+        progress: Any = None,
+        partitioned: bool = False,
+        expected_rows: int | None = None,
     ) -> None:
-        """Replace all rows. ``write_options`` go to Spark's writer."""
-        folder = self._write(rows, file_format, **write_options)
-        schema = rows.schema.jsonValue()
-        self._publish(Manifest(schema=schema, file_format=file_format, folders=[folder]), progress)
+        """Replace all rows. Unless ``partitioned``, the layout waits for the next compaction."""
+        manifest = self._blank(rows.schema)
+        if partitioned and self._layout:
+            manifest = replace(manifest, partitions=self._write_partitions(rows, manifest))
+        else:
+            manifest = replace(manifest, folders=[self.draft(rows)])
+        if expected_rows is not None:
+            require_row_count(self._rows(manifest), expected_rows)
+        self._publish(manifest, progress)
 
     def clone_from(self, parquet_path: str, schema: StructType) -> None:
         """Start as a copy of existing Parquet data by pointing at it; it is never written to."""
         source = files.full_path(self.spark, parquet_path)
-        self._publish(Manifest(schema=schema.jsonValue(), folders=[source]))
+        self._publish(replace(self._blank(schema), folders=[source]))
+
+    def draft(self, rows: DataFrame, **options) -> str:
+        """Write rows without publishing them; gives the name for ``append_draft``."""
+        path = files.new_path(self.location, f"data-{self.version + 1}-")
+        rows.write.parquet(path, **options)
+        return path.removeprefix(f"{self.location}/")
 
-    def append(self, rows: DataFrame, *, progress: int | None = None) -> None:
+    def append(self, rows: DataFrame, *, progress: Any = None) -> None:
         """Add rows."""
-        if not self.exists:
-            self.overwrite(rows, progress=progress)
-            return
+        if self.exists:
+            self.append_draft(self.draft(rows), rows.schema, progress=progress)
+        else:
+            self.overwrite(rows, progress=progress, partitioned=True)
+
+    def append_draft(self, draft: str, schema: StructType, *, progress: Any = None) -> None:
+        """Add the rows of a draft."""
         if self.manifest.upserts:
             # Pending upserts would replace the new rows as well.
             self.compact()
-        folders = [*self.manifest.folders, self._write(rows, self.manifest.file_format)]
-        self._publish(replace(self.manifest, folders=folders), progress)
+        manifest = self.manifest if self.exists else self._blank(schema)
+        folders = [*manifest.folders, draft]
+        self._publish(replace(manifest, change="append", folders=folders), progress)
+        self._compact_if_due()
 
     def upsert(
         self,
@@ -156,63 +197,93 @@ class Table:
         keys: Sequence[str],
         *,
         deleted_keys: DataFrame | None = None,
-        progress: int | None = None,
+        progress: Any = None,
     ) -> None:
         """Put ``rows`` in place of all stored rows with their keys or with ``deleted_keys``.
 
         Null keys are equal. Only the changes are written, so the cost follows their size.
         """
         if not self.exists:
-            self.overwrite(rows, progress=progress)
+            self.overwrite(rows, progress=progress, partitioned=True)
             return
-        pending = len(self.manifest.upserts)
-        rewrite_due = pending >= max(MIN_UPSERTS_PER_REWRITE, math.sqrt(self.version))
-        if rewrite_due or (pending and self.manifest.upsert_keys != list(keys)):
+        if self.manifest.upserts and self.manifest.upsert_keys != list(keys):
             self.compact()
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             deletions = deleted_keys.select(*keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(self.version).cast("bigint"))
-        upserts = [*self.manifest.upserts, self._write(changes, self.manifest.file_format)]
-        self._publish(replace(self.manifest, upserts=upserts, upsert_keys=list(keys)), progress)
+        upserts = [*self.manifest.upserts, self.draft(changes)]
+        manifest = replace(self.manifest, change="upsert", upserts=upserts, upsert_keys=list(keys))
+        self._publish(manifest, progress)
+        self._compact_if_due()
 
-    def compact(self, partition: Column | None = None) -> None:
-        """Rewrite the many small changes since the last compaction into few files.
+    def compact(self) -> None:
+        """File the changes since the last compaction into the table's partitions, in few files.
 
-        What was compacted before is left alone unless upserts have to be applied to it. With a
-        ``partition`` expression, such as a date, ``read_partition`` can read one value alone.
+        A partition is rewritten only if an upsert replaces rows in it or it lies in many pieces.
         """
         self._require_published()
-        manifest = self.manifest
-        kept = 0 if manifest.upserts else manifest.compacted
-        if kept == len(manifest.folders):
+        old = self.manifest
+        if not old.folders and not old.upserts:
             return
-        rows = self._rows(replace(manifest, folders=manifest.folders[kept:]))
-        if partition is None:
-            folder = self._write(rows.hint("rebalance"), manifest.file_format)
-        else:
-            # Rebalancing gathers each value, and splits one that is too large for a single file.
-            arranged = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-            folder = self._write(arranged, manifest.file_format, partitionBy=_PARTITION)
-
-        expected, written = rows.count(), self._scan(manifest, [folder]).count()
-        if written != expected:
-            raise RowCountMismatchError(f"Read {expected} rows but wrote {written}")
-        folders = [*manifest.folders[:kept], folder]
-        self._publish(replace(manifest, folders=folders, compacted=len(folders), upserts=[]))
-
-    def unused_folders(self) -> list[str]:
-        """Data folders of earlier versions, and of writes that are or were never published."""
-        found = files.matching_names(self.spark, f"{self.location}/data-*")
-        return self._paths(sorted(set(found) - {*self.manifest.folders, *self.manifest.upserts}))
+        stale = {v for v, pieces in old.partitions.items() if len(pieces) >= MAX_PENDING_CHANGES}
+        if old.upserts and old.partitions:
+            replaced = self._match(self._scan(old, old.base), old, old.upserts, "left_semi")
+            stale |= self._partitions_of(replaced)
+        rows = self._rows(old.within(stale))
+        written = self._write_partitions(rows, old)
+        require_row_count(self._scan(old, chain.from_iterable(written.values())), rows.count())
+        kept = old.within(old.partitions.keys() - stale).partitions
+        partitions = {v: kept.get(v, []) + written.get(v, []) for v in kept | written}
+        self._publish(replace(old, change="compact", partitions=partitions, folders=[], upserts=[]))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer uses; writes under way are not among them."""
+        used = {*self.manifest.base, *self.manifest.upserts}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        found = []
+        for name in files.matching_names(self.spark, f"{self.location}/data-*"):
+            if name in partly_used:
+                pieces = files.matching_names(self.spark, f"{self.location}/{name}/{_PARTITION}=*")
+                found += (f"{name}/{piece}" for piece in pieces)
+            elif (own := re.fullmatch(r"data-(\d+)-\w{32}", name)) and int(own[1]) <= self.version:
+                found.append(name)
+        return self._paths(sorted(set(found) - used))
+
+    def _compact_if_due(self) -> None:
+        if len(self.manifest.folders) + len(self.manifest.upserts) >= MAX_PENDING_CHANGES:
+            self.compact()
 
     def _require_published(self) -> None:
         if not self.exists:
             raise FileNotFoundError(f"No table at {self.location}")
 
+    def _blank(self, schema: StructType) -> Manifest:
+        buckets = min(shuffle_partitions(self.spark.range(0)), _MAX_BUCKETS)
+        return Manifest(schema=schema.jsonValue(), buckets=buckets)
+
+    def _changes_since(self, version: int) -> list[Manifest]:
+        steps = map(self._read_manifest, range(version + 1, self.version + 1))
+        return [step for step in steps if step.change != "compact"]
+
+    def _partition(self, manifest: Manifest) -> Column:
+        value = self._layout(manifest.buckets) if self._layout else F.lit(None)
+        return F.coalesce(value.cast("string"), F.lit("none")).alias(_PARTITION)
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        """The number of buckets, or the calendar, bounds these."""
+        return {row[0] for row in rows.select(self._partition(self.manifest)).distinct().collect()}
+
+    def _write_partitions(self, rows: DataFrame, manifest: Manifest) -> dict[str, list[str]]:
+        # Rebalancing gathers each value, and splits one that is too large for a single file.
+        arranged = rows.select("*", self._partition(manifest)).hint("rebalance", _PARTITION)
+        folder = self.draft(arranged, partitionBy=_PARTITION)
+        pieces = files.matching_names(self.spark, f"{self.location}/{folder}/{_PARTITION}=*")
+        return {piece.partition("=")[2]: [f"{folder}/{piece}"] for piece in pieces}
+
     def _rows(self, manifest: Manifest) -> DataFrame:
-        rows = self._scan(manifest, manifest.folders)
+        rows = self._scan(manifest, manifest.base)
         if not manifest.upserts:
             return rows
         untouched = self._match(rows, manifest, manifest.upserts, "left_anti")
@@ -237,21 +308,16 @@ class Table:
         touched = self._scan(manifest, upserts).select(*keys).toDF(*(f"_{key}" for key in keys))
         return rows.join(touched, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
 
-    def _paths(self, folders: Sequence[str]) -> list[str]:
+    def _paths(self, folders: Iterable[str]) -> list[str]:
         """The table's own folders are listed by name, and the source of a clone by its path."""
-        return [folder if "/" in folder else f"{self.location}/{folder}" for folder in folders]
+        return [f"{self.location}/{own}" if own.startswith("data-") else own for own in folders]
 
-    def _scan(self, manifest: Manifest, folders: Sequence[str], **extra_columns: str) -> DataFrame:
+    def _scan(self, manifest: Manifest, folders: Iterable[str], **extra_columns: str) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         for name, data_type in extra_columns.items():
             schema.add(name, data_type)
         paths = self._paths(folders)
-        return self.spark.read.load(paths, manifest.file_format, schema, recursiveFileLookup=True)
-
-    def _write(self, rows: DataFrame, file_format: str, **options) -> str:
-        folder = f"data-{self.version + 1}-{uuid4().hex}"
-        rows.write.save(f"{self.location}/{folder}", file_format, **options)
-        return folder
+        return self.spark.read.load(paths, "parquet", schema, recursiveFileLookup=True)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:012d}.json"
@@ -273,8 +339,8 @@ class Table:
         text = files.read_small_file(self.spark, self._manifest_path(version))
         return Manifest(**json.loads(text))
 
-    def _publish(self, manifest: Manifest, progress: int | None = None) -> None:
-        progress = self.progress if progress is None else progress
+    def _publish(self, manifest: Manifest, progress: Any = None) -> None:
+        progress = manifest.progress if progress is None else progress
         manifest = replace(manifest, version=self.version + 1, progress=progress)
         path = self._manifest_path(manifest.version)
         try:
@@ -299,7 +365,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """Open the latest version of a table, which need not exist yet."""
-        return Table(self.spark, f"{self.location}/{name}")
+        return Table(self.spark, f"{self.location}/{name}", LAYOUTS.get(name))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -310,3 +376,12 @@ class Warehouse:
         table = self.table(name)
         table.overwrite(rows)
         return table.read()
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that none of the tables uses any more."""
+        tables = map(self.table, files.matching_names(self.spark, f"{self.location}/*"))
+        return [path for table in tables for path in table.superseded_folders()]
+
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and list those of other runs."""
+        return files.remove_own(self.spark, self.superseded_folders())

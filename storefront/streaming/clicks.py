@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storefront.functions.times import cut_time
 from storefront.models.staging import click_events, is_signed_in
 from storefront.operators.ordered import OrderedGroups
+from storefront.operators.ranking import first_per_key
 from storefront.operators.skew import balanced_join
 from storefront.sources.schemas import LINE_KEY
 from storefront.sources.scratch import materialize
@@ -23,36 +24,32 @@ LATE_AFTER = timedelta(hours=1)
 PURCHASE_WITHIN = timedelta(minutes=30)
 
 
-def _keep_aggregates(
-    aggregates: DataFrame, keys: list[str], warehouse: Warehouse, name: str, every: str | None
-) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregation as they change; doing so twice does no harm."""
-
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        warehouse.table(name).upsert(changed, keys)
-
-    return run_stream(aggregates, warehouse.table(name), apply_batch, every)
-
-
 def deduplicate_events(
     raw_clickstream: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the first ingested copy of each event id, and every event that has no id.
 
-    ``dropDuplicates`` would keep the copy that is read first, which need not be that one.
+    ``dropDuplicates`` would keep the copy that is read first, which need not be that one. The
+    table is the only state: a batch competes with the stored copies of its own ids.
     """
+
+    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
+        table = warehouse.table(DISTINCT_EVENTS)
+        if table.progress >= batch_id:
+            return
+        if table.exists:
+            arrived = materialize(arrived)
+            ids = arrived.select("event_id").dropna()
+            arrived = arrived.unionByName(table.read_near(ids).join(ids, "event_id", "left_semi"))
+        order = [F.col(name) for name in ("ingested_at", *LINE_KEY)]
+        table.upsert(first_per_key(arrived, ["identity"], order), ["identity"], progress=batch_id)
+
     # An event without an id is identified by its line; a colon keeps that apart from any id.
     line = F.concat_ws(":", *LINE_KEY)
     identity = F.coalesce(F.col("event_id").cast("string"), line).alias("identity")
     content = ("event_id", "user_id", "raw_session_id", "event_ts", "event_action")
-    firsts = (
-        click_events(raw_clickstream)
-        .groupBy(identity)
-        .agg(F.min(F.struct("ingested_at", *LINE_KEY, *content)).alias("copy"))
-        .select("identity", "copy.*")
-        .select(*LINE_KEY, *content, "ingested_at", "identity")
-    )
-    return _keep_aggregates(firsts, ["identity"], warehouse, DISTINCT_EVENTS, every)
+    events = click_events(raw_clickstream).select(*LINE_KEY, *content, "ingested_at", identity)
+    return run_stream(events, warehouse.table(DISTINCT_EVENTS), apply_batch, every)
 
 
 def track_hourly_traffic(
@@ -69,7 +66,11 @@ def track_hourly_traffic(
         )
         .where("event_count > 0")
     )
-    return _keep_aggregates(hours, ["hour_start", "event_action"], warehouse, HOURLY_TRAFFIC, every)
+
+    def apply_batch(changed: DataFrame, _: int) -> None:
+        warehouse.table(HOURLY_TRAFFIC).upsert(changed, ["hour_start", "event_action"])
+
+    return run_stream(hours, warehouse.table(HOURLY_TRAFFIC), apply_batch, every)
 
 
 def match_carts(

@@ -1,15 +1,22 @@
 """Continuous ingestion of JSON click files."""
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from storefront.plans.click_load import load_click_files
+from storefront.plans.click_load import load_click_files, load_click_folder, load_file_lines
 from storefront.plans.session_repair import refresh_journey
-from storefront.sources.click_files import watch_click_folder
+from storefront.sources.click_files import number_lines, watch_click_folder
 from storefront.sources.schemas import RAW_CLICKSTREAM
+from storefront.sources.scratch import scratch_scope
+from storefront.sources.splits import placed_lines
 from storefront.sources.warehouse import Warehouse
 from storefront.streaming.runner import run_stream
 
+SWEEP_INTERVAL = timedelta(minutes=10)
+
 
 def ingest_clicks(
     files: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -17,7 +24,7 @@ def ingest_clicks(
     """Load a stream of click files into the raw click table, each file once.
 
     Each JSON object is stored whole, with its file name, row number and load time. Any other line
-    goes to the quarantine table and stops nothing.
+    goes to the quarantine table and stops nothing. Every file gets a row in the load history.
     """
 
     def apply_batch(arrived: DataFrame, _: int) -> None:
@@ -27,10 +34,37 @@ def ingest_clicks(
 
 
 def ingest_click_folder(
-    folder: str, warehouse: Warehouse, every: str | None = None
+    folder: str,
+    warehouse: Warehouse,
+    every: str | None = None,
+    sweep_interval: timedelta = SWEEP_INTERVAL,
 ) -> StreamingQuery:
-    """Watch a folder of JSON files, continuously or until it is drained."""
-    return ingest_clicks(watch_click_folder(warehouse.spark, folder), warehouse, every)
+    """Watch a folder of JSON files, continuously or until it is drained.
+
+    The stream gives nothing for a file of zero bytes, and remembers only a day of file names. A
+    *sweep* compares the folder with the load history and so finds the empty and the very late
+    files. One ends a drained run. A continuous run makes one with its first batch, with a batch of
+    only empty files, and with the first batch after each ``sweep_interval``.
+    """
+    next_sweep = time.monotonic()
+
+    def apply_batch(placed: DataFrame, _: int) -> None:
+        nonlocal next_sweep
+        placed.persist()
+        try:
+            load_file_lines(number_lines(placed, folder), warehouse)
+            if every and (time.monotonic() >= next_sweep or placed.isEmpty()):
+                load_click_folder(folder, warehouse)
+                next_sweep = time.monotonic() + sweep_interval.total_seconds()
+        finally:
+            placed.unpersist()
+
+    arrivals = placed_lines(watch_click_folder(warehouse.spark, folder))
+    query = run_stream(arrivals, warehouse.table(RAW_CLICKSTREAM), apply_batch, every)
+    if not every:
+        with scratch_scope(warehouse.spark):
+            load_click_folder(folder, warehouse)
+    return query
 
 
 def update_journey(files: DataFrame, users: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -41,4 +75,5 @@ def update_journey(files: DataFrame, users: DataFrame, warehouse: Warehouse) ->
 
 def update_journey_from_folder(folder: str, users: DataFrame, warehouse: Warehouse) -> DataFrame:
     """``update_journey`` for a folder of JSON files."""
-    return update_journey(watch_click_folder(warehouse.spark, folder), users, warehouse)
+    ingest_click_folder(folder, warehouse)
+    return refresh_journey(warehouse, users)

@@ -57,8 +57,8 @@ def _order_totals(items: DataFrame, counted: Table) -> DataFrame:
     if counted.exists:
         # Narrowing the counted orders to the batch's spares a small batch from shuffling them all.
         orders = materialize(orders)
-        known = counted.read().join(orders, _ORDER, "left_semi").withColumn("known", F.lit(True))
-        orders = orders.join(known, _ORDER, "left")
+        known = counted.read_near(orders).join(orders, _ORDER, "left_semi")
+        orders = orders.join(known.withColumn("known", F.lit(True)), _ORDER, "left")
         is_new &= F.col("known").isNull()
     return orders.withColumn("total_orders", is_new.cast("bigint")).drop("known")
 
@@ -67,7 +67,7 @@ def _customer_totals(orders: DataFrame, values: Table) -> DataFrame:
     """The new values of a batch's buyers: what was stored for them plus what their orders add."""
     parts = orders
     if values.exists:
-        stored = balanced_join(values.read(), orders, ["user_id"], "left_semi")
+        stored = balanced_join(values.read_near(orders), orders, ["user_id"], "left_semi")
         parts = orders.unionByName(stored, allowMissingColumns=True)
     totals = parts.groupBy("user_id").agg(
         F.min("first_order_ts").alias("first_order_ts"),
@@ -87,13 +87,29 @@ def raise_margin_alerts(
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append an alert for each arriving item that loses money after shipping."""
+    """Append an alert for each arriving item that loses money after shipping.
+
+    A run that gets to a second batch files the stock units and the users' homes by their ids, once.
+    From then on a batch reads only the partitions that its items point into.
+    """
+    lookups = Warehouse.scratch(warehouse.spark)
+    first_id = warehouse.table(MARGIN_ALERTS).progress + 1
+    sources = {
+        "stock_lookup": inventory.select("inventory_item_id", "cost", "dc_id"),
+        "home_lookup": users.select("user_id", "user_lat", "user_lng"),
+    }
+
+    def look_up(name: str, items: DataFrame) -> DataFrame:
+        if not (table := lookups.table(name)).exists:
+            table.overwrite(sources[name], partitioned=True)
+        return table.read_near(items)
 
     def apply_batch(items: DataFrame, batch_id: int) -> None:
         alerts = warehouse.table(MARGIN_ALERTS)
         if alerts.progress >= batch_id:
             return
-        margins = fct_logistics_optimization(shipments(items, inventory, users, centers))
+        units, homes = (look_up(n, items) if batch_id > first_id else sources[n] for n in sources)
+        margins = fct_logistics_optimization(shipments(items, units, homes, centers))
         figures = select_once(
             margins,
             "order_item_id",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront.models.catalog import Models
 from storefront.models.staging import click_events
+from storefront.plans.click_load import CLICK_HISTORY
 from storefront.sources.raw import stream_raw, warehouse_with
 from storefront.sources.schemas import LINE_KEY
 from storefront.sources.warehouse import Warehouse
@@ -18,6 +19,13 @@ def clickstream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select(*LINE_KEY, "event_id", "user_id", "raw_session_id", "event_ts")
 
 
+def click_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ingestion records of each click file: its size, its lines and how it fared."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.ingest_clicks(stream_raw(spark, data_dir, "click_files"), warehouse)
+    return warehouse.read(CLICK_HISTORY).drop("loaded_at")
+
+
 def journey_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journey table after the click files have been added to the raw click table."""
     users = Models.from_folder(spark, data_dir)["stg_users"]

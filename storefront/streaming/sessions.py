@@ -47,7 +47,7 @@ def _number_spans(events: DataFrame, sessions: Table) -> DataFrame:
     )
     if sessions.exists:
         spans = materialize(spans)
-        stored = sessions.read().withColumnRenamed("session_no", "stored_no")
+        stored = sessions.read_near(spans).withColumnRenamed("session_no", "stored_no")
         affected = stored.join(spans, _VISITOR, "left_semi")
         spans = spans.unionByName(affected, allowMissingColumns=True)
     by_start = Window.partitionBy(_VISITOR).orderBy("session_start", "stored_no")
@@ -101,7 +101,7 @@ def track_live_sessions(
         if published.progress < batch_id:
             changes = _label_events(events, spans)
             if published.exists:
-                changes = changes.unionByName(_renumbered_events(published.read(), spans))
+                changes = changes.unionByName(_renumbered_events(published, spans))
             published.upsert(changes.select("*", session_id()), LINE_KEY, progress=batch_id)
         _store_sessions(spans, sessions, batch_id)
 
@@ -128,10 +128,10 @@ def _label_events(events: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _renumbered_events(published: DataFrame, spans: DataFrame) -> DataFrame:
+def _renumbered_events(published: Table, spans: DataFrame) -> DataFrame:
     """The published events whose session has got another number, with that number."""
     moved = spans.where("stored_no != session_no").select(_VISITOR, "stored_no", "session_no")
-    events = published.drop("enhanced_session_id").withColumnRenamed("session_no", "stored_no")
     # Most batches renumber nothing, and then need not read the published events.
-    events = events.limit(0) if moved.isEmpty() else events
+    events = published.read().limit(0) if moved.isEmpty() else published.read_near(moved)
+    events = events.drop("enhanced_session_id").withColumnRenamed("session_no", "stored_no")
     return balanced_join(events, moved, [_VISITOR, "stored_no"]).drop("stored_no")

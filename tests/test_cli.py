@@ -89,12 +89,48 @@ def test_order_items_are_tracked_from_a_folder(data_root, warehouse):
 
 
 def test_compaction_names_the_folders_it_has_replaced(filled, capsys):
-    replaced = filled.table("raw_clickstream").data_folders
+    table = filled.table("raw_clickstream")
+    replaced = [f"{table.location}/{folder}" for folder in table.manifest.folders]
     assert succeeds("compact", filled.location, "raw_clickstream")
     assert capsys.readouterr().out.split() == replaced
+    assert succeeds("superseded", filled.location)
+    assert set(replaced) <= set(capsys.readouterr().out.split())
 
 
 def test_an_export_can_be_ingested(filled, warehouse, tmp_path, capsys):
     assert succeeds("export-events", filled.location, tmp_path / "export")
     assert succeeds("ingest-clicks", capsys.readouterr().out.strip(), warehouse.location)
     assert warehouse.read("raw_clickstream").count() == filled.read("raw_events").count() > 0
+
+
+def test_only_the_preview_of_a_result_is_cut(filled, waiting_folders, capsys):
+    assert succeeds("sql", filled.location, "SELECT id, id FROM raw_users", "--rows", 1)
+    assert filled.read("sql_result").count() == filled.read("raw_users").count() > 1
+    assert filled.read("csv_load_report").count() > 1
+    capsys.readouterr()
+    assert succeeds("profile", waiting_folders[0], "--recursive", "--rows", 1)
+    assert len(capsys.readouterr().out.splitlines()) > 50
+
+
+def test_a_report_leaves_its_plan_sketches_or_model_in_the_warehouse(filled):
+    for report in ("stock_allocation", "approx_active_visitors", "return_risk"):
+        assert succeeds("report", filled.location, report)
+    assert filled.table("stock_allocation_plan").exists and filled.table("daily_sketches").exists
+    assert succeeds("score", filled.location, "return_model")
+    scores = filled.read("return_model_scores").where("return_probability BETWEEN 0 AND 1")
+    assert scores.count() == filled.read("raw_order_items").count()
+    assert cli.main(["score", filled.location, "purchase_model"]) == 2
+
+
+def test_a_feed_that_has_died_lists_no_files_and_fails_its_check(filled):
+    assert succeeds("audit", filled.location) and succeeds("check-feed", filled.location)
+    assert filled.read("recent_click_loads").count() == filled.read("click_load_history").count()
+    assert succeeds("audit", filled.location, "--now", "2100-01-01")
+    assert filled.read("recent_click_loads").isEmpty()
+    assert cli.main(["check-feed", filled.location, "--now", "2100-01-01", "--hours", "999"]) == 1
+
+
+def test_plain_spark_reads_the_published_models(spark, filled, tmp_path):
+    assert succeeds("publish", filled.location, tmp_path)
+    published = spark.newSession().sql(f"SELECT * FROM parquet.`{tmp_path}/dim_customers`")
+    assert published.count() == filled.read("raw_users").count()

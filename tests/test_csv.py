@@ -9,8 +9,18 @@ import pytest
 from storefront.functions.csv_fields import count_null_fields
 from storefront.plans import landing
 from storefront.quality import csv_profile
-from storefront.sources.csv_files import read_csv_records
-from tests.helpers import assert_same_rows, raw_frame, record_rows, rows_of, settings, write_files
+from storefront.sources.csv_files import cut_records, read_csv_records
+from tests.helpers import (
+    assert_as_specified,
+    assert_same_rows,
+    physical_plan,
+    raw_frame,
+    record_rows,
+    rows_of,
+    settings,
+    write_files,
+    write_tables,
+)
 
 HEADER = "id,name,latitude,longitude"
 CENTERS = "raw/distribution_centers/a.csv"
@@ -64,7 +74,36 @@ def test_records_are_found_across_the_splits_of_a_file(spark, tmp_path, any_size
     )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         result = rows_of(read_csv_records(spark, folder))
-    assert_same_rows(result, [tuple(row.values()) for row in record_rows(files)])
+    assert_same_rows(result, [(*row.values(), False) for row in record_rows(files)])
+
+
+@pytest.mark.parametrize("split_bytes", [23, 10_000])
+def test_folders_and_whole_texts_agree_on_any_quoting(spark, tmp_path, split_bytes):
+    chance = random.Random(2)
+    pieces = [*'a,,"""\n\n\r\ufeff', "\r\n", ',"', '"\n', "\u00e9\u2028"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(120))) for _ in range(50)]
+    texts += ["", "\n", "\ufeff", "\ufeff\r\n", '\ufeff"a"\r', '"a\n"\r', '"' + "ab\n" * 40 + '"']
+    files = {f"{number}.csv": text for number, text in enumerate(texts)}
+    rows = [{"file_path": path, "body": body} for path, body in files.items()]
+    data_dir = write_tables(tmp_path / "tables", csv_files=rows)
+
+    whole = cut_records(raw_frame(spark, "csv_files", rows))
+    assert_as_specified(whole, "csv_folder_records", data_dir)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        from_folder = read_csv_records(spark, write_files(tmp_path / "in", files))
+        assert_as_specified(from_folder, "csv_folder_records", data_dir)
+
+
+def test_a_stray_quote_costs_one_record_and_no_shuffle(spark, warehouse, tmp_path):
+    lines = [HEADER, *(f"{number},name,1,2" for number in range(1000))]
+    lines[10] = '9,"name,1,2'
+    folder = write_files(tmp_path / "in", {CENTERS: "\n".join(lines)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert "Exchange" not in physical_plan(read_csv_records(spark, folder))
+        report = landing.load_csv_folder(folder, warehouse, ["distribution_centers"])
+    assert rows_of(report, "rows_loaded", "rows_rejected") == [(999, 1)]
+    quarantined = rows_of(warehouse.read(landing.CSV_QUARANTINE), "reason", "record_text")
+    assert quarantined == [("broken_quote", lines[10])]
 
 
 def test_good_records_load_and_bad_ones_are_quarantined(warehouse, tmp_path):
@@ -168,6 +207,7 @@ def test_profiling_a_folder(spark, tmp_path, options, types):
     files = {"a.csv": "x,y\n1\n2,,extra\nword", "empty.csv": "", "sub/b.csv": "z\n1.5"}
     profile = csv_profile.profile_folder(spark, write_files(tmp_path, files), **options)
     assert [row.inferred_type for row in profile.collect()] == types
+    assert profile.first().records_skipped == ("record_limit" in options)
 
 
 def test_header_drift(spark):

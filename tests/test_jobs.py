@@ -1,16 +1,17 @@
 """Batch jobs: their entry points, and what happens when they are stopped or run again."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from storefront.models.catalog import Models
-from storefront.models.sessions import sessionize
-from storefront.models.staging import click_events
+from storefront.models.sessions import fct_clickstream_sessions, sessionize
+from storefront.models.staging import click_events, stg_users
 from storefront.plans import click_load, event_feeds, incremental, landing, refresh, session_repair
 from storefront.quality import data_tests
 from storefront.quality.time_texts import UnreadableTimeError
+from storefront.sources.publication import Publication
 from storefront.sources.schemas import LINE_KEY
 from storefront.sources.warehouse import RowCountMismatchError, Table, Warehouse
 from tests.helpers import (
@@ -32,7 +33,8 @@ CLICK_FILES = {
     "good.json": f"{click(1, 'a', 0)}\n \n{click(2, 'a', 5)}\n",
     "partial.json": f'{{"id": 3, "cut\n{click(4, "a", 9)}',
     "failed.json": "timed out",
-    "empty.json": "\n",
+    "blank.json": "\n",
+    "empty.json": "",
 }
 
 
@@ -87,6 +89,7 @@ def test_backfill_reports_each_file_and_loads_it_once(spark, warehouse, tmp_path
             ("good.json", "loaded", 2, 0, 2),
             ("partial.json", "partial", 1, 1, 1),
             ("failed.json", "failed", 0, 1, 0),
+            ("blank.json", "empty", 0, 0, 0),
             ("empty.json", "empty", 0, 0, 0),
             ("known.json", "skipped", 0, 0, 1),
         ],
@@ -97,7 +100,9 @@ def test_backfill_reports_each_file_and_loads_it_once(spark, warehouse, tmp_path
     assert warehouse.read(click_load.CLICK_QUARANTINE).count() == 2
 
 
-@pytest.mark.parametrize("table", ["raw_clickstream", click_load.CLICK_QUARANTINE])
+@pytest.mark.parametrize(
+    "table", ["raw_clickstream", click_load.CLICK_QUARANTINE, click_load.CLICK_HISTORY]
+)
 def test_a_stopped_click_load_neither_loses_nor_doubles_lines(spark, warehouse, table):
     files = files_of(spark, CLICK_FILES)
     with stop_before_publishing(table):
@@ -109,6 +114,8 @@ def test_a_stopped_click_load_neither_loses_nor_doubles_lines(spark, warehouse,
 
     assert lines_in("raw_clickstream") == [("good.json", 1), ("good.json", 2), ("partial.json", 2)]
     assert lines_in(click_load.CLICK_QUARANTINE) == [("failed.json", 1), ("partial.json", 1)]
+    history = rows_of(warehouse.read(click_load.CLICK_HISTORY), "file_name", "file_bytes")
+    assert_same_rows(history, [(name, len(body)) for name, body in CLICK_FILES.items()])
 
 
 def test_compaction_keeps_rows_and_lets_one_day_be_read_alone(spark, warehouse):
@@ -145,12 +152,12 @@ def test_compaction_rewrites_only_the_loads_since_the_last_one(spark, warehouse)
 
 def test_compaction_publishes_nothing_if_rows_went_missing(spark, warehouse, monkeypatch):
     warehouse.store("raw_clickstream", raw_frame(spark, "raw_clickstream", click_rows(["a", "b"])))
-    write = Table._write
+    write = Table.draft
 
     def write_too_little(table, rows, *args, **options):
         return write(table, rows.limit(1), *args, **options)
 
-    monkeypatch.setattr(Table, "_write", write_too_little)
+    monkeypatch.setattr(Table, "draft", write_too_little)
     with pytest.raises(RowCountMismatchError):
         click_load.compact_clicks(warehouse)
     assert warehouse.read("raw_clickstream").count() == 2
@@ -226,16 +233,67 @@ def test_merging_an_export_moves_revenue_between_days(spark, warehouse):
     assert rows_of(warehouse.read(landing.CSV_QUARANTINE), "reason") == [("missing_id",)]
 
 
-def test_exported_events_can_be_ingested_again(spark, warehouse):
+def test_each_of_many_merges_refreshes_only_its_own_day(spark, warehouse):
+    days = [date(2024, 1, 1) + timedelta(days=number) for number in range(40)]
+    items = [{"id": number, "created_at": str(day)} for number, day in enumerate(days)]
+    warehouse.store("raw_order_items", raw_frame(spark, "raw_order_items", items))
+    incremental.refresh_revenue(warehouse)
+    table = warehouse.table("raw_order_items")
+    for number, day in enumerate(days):
+        sold = {**items[number], "status": "Complete", "sale_price": 5.0}
+        table.upsert(raw_frame(spark, "raw_order_items", [sold]), ["id"])
+        if number == 3:
+            table.compact()
+        refreshed = incremental.refresh_revenue(warehouse).where("refreshed")
+        assert rows_of(refreshed, F.to_date("report_date"), "gross_revenue") == [(day, 5.0)]
+
+    assert len(table.manifest.upserts) < 10
+    version = warehouse.table(incremental.REVENUE).version
+    assert rows_of(incremental.refresh_revenue(warehouse), "refreshed") == [(False,)] * 40
+    assert warehouse.table(incremental.REVENUE).version == version
+
+
+def test_a_merge_replaces_only_the_quarantined_records_of_its_own_files(spark, warehouse):
+    def quarantined_after(name, record):
+        rows = record_rows({f"raw/order_items/{name}.csv": ["id", record]})
+        incremental.upsert_order_items(raw_frame(spark, "csv_records", rows), warehouse)
+        return rows_of(warehouse.read(landing.CSV_QUARANTINE), "record_text")
+
+    assert quarantined_after("a", "bad") == [("bad",)]
+    assert quarantined_after("b", "1,,,,,,,,,,") == [("bad",)]
+    assert quarantined_after("a", "2,,,,,,,,,,") == []
+
+
+def test_the_journey_table_gets_only_the_rows_that_change(spark, warehouse):
+    def refreshed(email):
+        users = stg_users(raw_frame(spark, "raw_users", [{"id": 1, "email": email}] * 2))
+        journey = session_repair.refresh_journey(warehouse, users)
+        rebuilt = sessionize(click_events(warehouse.read("raw_clickstream")))
+        assert_same_rows(rows_of(journey), rows_of(fct_clickstream_sessions(rebuilt, users)))
+        return warehouse.table(session_repair.JOURNEY)
+
+    old = [click(1, visitor, 5000, user_id=1) for visitor in ("a", "a", "b", None)]
+    click_load.load_click_files(files_of(spark, {"old.json": "\n".join(old)}), warehouse)
+    refreshed("old@shop.example")
+    click_load.load_click_files(files_of(spark, {"late.json": click(2, "a", 0)}), warehouse)
+    changed = refreshed("old@shop.example").changed_since(1)
+    assert set(rows_of(changed, "enhanced_session_id")) == {("a-1",), ("a-2",)}
+    assert refreshed("old@shop.example").version == 2
+    assert warehouse.table(session_repair.SESSIONS).version == 2
+    assert refreshed("new@shop.example").version == 3
+
+
+def test_exported_events_can_be_ingested_again(spark, warehouse, tmp_path):
     sessions = {1: "gäst.店/😀 1", 2: " \t", 3: None, None: ""}
     events = [{"id": n, "session_id": s, "user_id": float("nan")} for n, s in sessions.items()]
-    export = warehouse.table("export")
+    export = Publication(spark, str(tmp_path / "export"))
     for _ in range(2):
-        folder = event_feeds.export_events(raw_frame(spark, "raw_events", events), export)
+        exported = event_feeds.export_events(raw_frame(spark, "raw_events", events), export)
 
-    keys = dict(rows_of(export.read(), "id", "safe_session_id"))
+    keys = dict(rows_of(exported, "id", "safe_session_id"))
     assert keys == {1: "gäst_店___1", 2: "unknown_2", 3: "unknown_3", None: "unknown_"}
-    click_load.backfill_folder(folder, warehouse)
+    click_load.backfill_folder(export.location, warehouse)
     ingested = warehouse.read("raw_clickstream")
+    assert ingested.count() == len(events)
     assert all('"user_id":null' in row.event_data for row in ingested.collect())
     assert dict(rows_of(click_events(ingested), "event_id", "raw_session_id")) == sessions

@@ -1,5 +1,6 @@
 """Streams fed in shuffled batches, with stops in between, must end like one batch over it all."""
 
+import os
 import random
 
 import pytest
@@ -177,3 +178,15 @@ def test_a_watched_folder_and_a_backfill_share_the_work(warehouse, tmp_path):
         ("b.json", click(2, "a", 5)),
         ("day 1/a.json", click(1, "a", 0, unknown_key=[1])),
     ]
+
+
+def test_empty_and_very_late_files_are_met_once(warehouse, tmp_path):
+    folder = write_files(tmp_path / "in", {"new.json": click(1, "a", 0)})
+    ingest.ingest_click_folder(folder, warehouse)
+    write_files(folder, {"empty.json": "", "old.json": click(2, "a", 5)})
+    os.utime(tmp_path / "in/old.json", (10**9, 10**9))
+    for _ in range(2):
+        ingest.ingest_click_folder(folder, warehouse)
+    history = rows_of(warehouse.read(click_load.CLICK_HISTORY), "file_name", "rows_loaded")
+    assert sorted(history) == [("empty.json", 0), ("new.json", 1), ("old.json", 1)]
+    assert warehouse.read("raw_clickstream").count() == 2

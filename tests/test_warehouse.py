@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from storefront.sources import scratch
+from storefront.sources import files, scratch
 from storefront.sources import warehouse as warehouse_module
-from storefront.sources.warehouse import ConcurrentWriteError
-from tests.helpers import assert_same_rows, frame, rows_of
+from storefront.sources.publication import Publication
+from storefront.sources.warehouse import ConcurrentWriteError, RowCountMismatchError, Table
+from tests.helpers import assert_same_rows, frame, rows_of, write_files
 
 
 @pytest.fixture
@@ -25,7 +26,7 @@ def test_overwrite_replaces_and_append_adds(warehouse, pairs):
     table.overwrite(pairs((2, "a")))
     table.append(pairs((2, "a"), (3, "b")))
     assert_same_rows(rows_of(warehouse.read("t")), [(2, "a"), (2, "a"), (3, "b")])
-    assert len(table.unused_folders()) == 1
+    assert len(table.superseded_folders()) == 1
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -37,7 +38,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
 
 
 def test_upserts_replace_all_rows_of_a_key(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MIN_UPSERTS_PER_REWRITE", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 4)
     table = warehouse.table("t")
     table.overwrite(pairs((1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d"), (4, "e")))
     table.upsert(pairs((1, "x"), (3, "y")), ["id"])
@@ -47,21 +48,75 @@ def test_upserts_replace_all_rows_of_a_key(warehouse, pairs, monkeypatch):
     assert_same_rows(rows_of(warehouse.read("t")), expected)
 
     table.upsert(pairs((4, "back")), ["id"])
-    assert len(table.manifest.upserts) == 1
+    assert table.manifest.change == "compact"
     table.append(pairs((4, "more")))
     assert_same_rows(rows_of(warehouse.read("t")), [*expected, (4, "back"), (4, "more")])
 
 
-def test_rewrites_get_rarer_as_a_table_grows(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MIN_UPSERTS_PER_REWRITE", 1)
+def test_compactions_on_the_way_change_neither_rows_nor_progress(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 3)
     pending = []
     for number in range(7):
         table = warehouse.table("t")
         table.upsert(pairs((number % 3, str(number))), ["id"], progress=number)
         pending.append(len(table.manifest.upserts))
-    assert pending == [0, 1, 2, 1, 2, 3, 1]
+    assert pending == [0, 1, 0, 1, 2, 0, 1]
     assert table.progress == 6
     assert_same_rows(rows_of(table.read()), [(0, "6"), (1, "4"), (2, "5")])
+    assert_same_rows(rows_of(table.changed_since(1)), [(0, "0"), (0, "6"), (1, "4"), (2, "5")])
+
+
+def test_a_small_change_leaves_other_partitions_unread_and_unwritten(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), lambda _: F.col("value"))
+    table.append(pairs((1, "a"), (2, "b"), (3, "c"), (4, None)))
+    before = dict(table.manifest.partitions)
+    table.upsert(pairs((1, "b")), ["id"])
+    near = table.read_near(pairs((0, None)))
+    assert [path.split("/")[-2] for path in near.inputFiles() if "=" in path] == ["partition=none"]
+
+    replaced = before.pop("a") + table.manifest.upserts
+    table.compact()
+    assert_same_rows(rows_of(table.read()), [(1, "b"), (2, "b"), (3, "c"), (4, None)])
+    assert table.superseded_folders() == [f"{tmp_path}/{folder}" for folder in replaced]
+    assert {value: own[:1] for value, own in table.manifest.partitions.items()} == before
+
+
+def test_expiry_spares_current_data_drafts_and_what_other_runs_wrote(warehouse, pairs, monkeypatch):
+    table = warehouse.table("t")
+    table.overwrite(pairs((1, "of another run")))
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    table.append(pairs((2, "of this run")))
+    table.compact()
+    draft = table.draft(pairs((3, "under way")))
+    others, own = table.superseded_folders()
+
+    assert warehouse.expire() == [others]
+    assert Path(others).exists() and not Path(own).exists()
+    assert table.changed_since(1) is None
+    table.append_draft(draft, pairs().schema)
+    assert warehouse.read("t").count() == 3
+
+
+def test_a_publication_has_one_whole_copy_at_its_address(spark, tmp_path, monkeypatch):
+    def publish(count, expected):
+        publication.publish("t", publication.draft(spark.range(count), expected))
+
+    publication = Publication(spark, write_files(tmp_path, {"theirs/a": "", "_superseded/b": ""}))
+    publish(1, 1)
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    publish(2, 2)
+    publish(3, 3)
+    with pytest.raises(RowCountMismatchError):
+        publish(4, 5)
+    under_way = publication.draft(spark.range(6))
+    with pytest.raises(FileExistsError):
+        publication.publish("theirs", under_way)
+
+    assert len(publication.superseded_folders()) == 2
+    assert [spark.read.parquet(path).count() for path in publication.expire()] == [1]
+    assert len(publication.superseded_folders()) == 1
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 3
+    assert all(Path(tmp_path, name).exists() for name in ("theirs/a", "_superseded/b", under_way))
 
 
 def test_a_table_opens_at_its_latest_version(warehouse, pairs):
@@ -101,7 +156,7 @@ def test_a_clone_never_writes_to_its_source(warehouse, pairs, tmp_path):
     table.overwrite(table.read())
     assert_same_rows(rows_of(table.read()), [(1, "a"), (2, "b")])
     assert sorted(source.iterdir()) == files
-    assert all(folder.startswith(table.location) for folder in table.unused_folders())
+    assert all(folder.startswith(table.location) for folder in table.superseded_folders())
 
 
 def test_a_scope_frees_only_its_own_working_space(spark):
