@@ -8,6 +8,8 @@ neither vector probes the other's list.
 
 A list is searched in *tiles* of a bounded number of members and queries, so a list with a third of
 all vectors is spread over many tasks. A tile gives one row for each linked vector, not its pairs.
+A large group of near copies is recognised as a *crowd*, whose vectors are certain to link. They are
+counted, and searched only against the vectors outside it.
 """
 
 from collections.abc import Iterator
@@ -24,13 +26,15 @@ from pyspark.sql import functions as F
 
 from storefront.llm.batches import Batches, map_batches
 from storefront.llm.forest import roots
-from storefront.llm.quantizer import Quantizer, fit_quantizer, padded_size
+from storefront.llm.quantizer import Quantizer, crowd_of, fit_quantizer, padded_size, sample_size
 from storefront.llm.steps import store, stored_step
 from storefront.operators.graphs import connected_components
 from storefront.operators.skew import balanced_join
 
 MIN_COSINE = 0.9
 
+_CODED = "lists array<int>, codes array<tinyint>, error float, crowd long"
+_TILE = ["list", "member_crowd", "query_crowd", "member_slice", "query_slice"]
 _LINKS = "node long, links long, root long"
 _VECTORS_AT_ONCE = 1024
 
@@ -46,7 +50,7 @@ class IndexSettings:
     the share ``recall`` of pairs exactly at the threshold to meet; closer pairs meet more often.
     """
 
-    sample_size: int = 32_768
+    sample_size: int = 131_072
     recall: float = 0.99
     tile_members: int = 512
     tile_queries: int = 2048
@@ -143,55 +147,76 @@ def _search(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> Dat
     total, dimensions = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not total:
         return spark.createDataFrame([], _LINKS)
-    draw = F.xxhash64("embedding")
-    sample = nodes.where(F.pmod(draw, total) < settings.sample_size).orderBy(draw)
-    sample = sample.limit(settings.sample_size).select("embedding").toArrow()["embedding"]
-    fitted = fit_quantizer(
-        _unit_vectors(sample, padded_size(dimensions)), total, min_cosine, settings.recall
-    )
+    draw, size = F.xxhash64("embedding"), min(settings.sample_size, sample_size(total))
+    sample = nodes.where(F.pmod(draw, total) < size).orderBy(draw).limit(size).toArrow()
+    points = _unit_vectors(sample["embedding"], padded_size(dimensions))
+    fitted = fit_quantizer(points, total, min_cosine, settings.recall)
     quantizer = spark.sparkContext.broadcast(tuple(fitted))
 
     vectors = nodes.select("node", "copies", "embedding")
-    columns = f"{vectors.schema.toDDL()}, lists array<int>, codes array<tinyint>, error float"
-    index = store(map_batches(vectors, partial(_encode, quantizer=quantizer), columns))
+    encode = partial(_encode, quantizer=quantizer, min_cosine=min_cosine)
+    coded = map_batches(vectors, encode, f"{vectors.schema.toDDL()}, {_CODED}")
+    crowd = F.when(F.size("embedding") == dimensions, F.col("crowd")).otherwise(-1)
+    index = store(coded.withColumn("crowd", crowd))
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, Quantizer(*quantizer.value), min_cosine)
 
-    tiles = _in_tiles(index, settings).groupBy("list", "member_slice", "query_slice")
-    return tiles.applyInArrow(search_tile, _LINKS)
+    searched = _in_tiles(index, settings).groupBy(_TILE).applyInArrow(search_tile, _LINKS)
+    return searched.union(_links_within_crowds(index))
+
+
+def _links_within_crowds(index: DataFrame) -> DataFrame:
+    gathered = index.where("crowd >= 0")
+    crowds = gathered.groupBy("crowd").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
+    # There are fewer crowds than sampled vectors.
+    return gathered.join(F.broadcast(crowds), "crowd").selectExpr("node", "n - copies", "root")
 
 
-def _encode(batches: Batches, quantizer: Broadcast) -> Iterator[tuple]:
+def _encode(batches: Batches, quantizer: Broadcast, min_cosine: float) -> Iterator[tuple]:
     coder = Quantizer(*quantizer.value)
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_AT_ONCE):
             some = batch.slice(start, _VECTORS_AT_ONCE)
             vectors = _unit_vectors(some["embedding"], coder.centers.shape[1])
             lists, codes, errors = coder.encode(vectors)
-            yield *some.columns, list(lists), list(codes.view(np.int8)), errors
+            crowds = crowd_of(vectors, coder.crowds, min_cosine)
+            yield *some.columns, list(lists), list(codes.view(np.int8)), errors, crowds
 
 
 def _in_tiles(index: DataFrame, settings: IndexSettings) -> DataFrame:
     """Copy each row to the tiles in which it is a member or a query."""
-    probes = index.select("*", F.posexplode("lists").alias("probe", "list"))
-    slices = probes.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("probe") == 0) / settings.tile_members).alias("member_slices"),
-        F.ceil(F.count("*") / settings.tile_queries).alias("query_slices"),
+    members = index.withColumn("list", F.col("lists")[0])
+    queries = index.select(
+        "node",
+        "copies",
+        "embedding",
+        "crowd",
+        F.slice("lists", 1, 1).alias("lists"),
+        F.explode("lists").alias("list"),
+    )
+
+    def sliced(rows: DataFrame, role: str, size: int) -> DataFrame:
+        groups = rows.groupBy("list", F.col("crowd").alias(f"{role}_crowd"))
+        return groups.agg(F.ceil(F.count("*") / size).alias(f"{role}_slices"))
+
+    meetings = sliced(members, "member", settings.tile_members).join(
+        sliced(queries, "query", settings.tile_queries), "list"
     )
-    # There are fewer lists than sampled vectors.
-    probes = probes.join(F.broadcast(slices.where("member_slices > 0")), "list")
+    meetings = store(meetings.where("member_crowd < 0 OR member_crowd != query_crowd"))
 
     def placed(rows: DataFrame, role: str, other: str) -> DataFrame:
-        own_slice = F.pmod(F.xxhash64("node"), F.col(f"{role}_slices"))
-        every_slice = F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1))
-        rows = rows.withColumns({"is_member": F.lit(role == "member"), f"{role}_slice": own_slice})
-        return rows.withColumn(f"{other}_slice", every_slice)
-
-    members = placed(probes.where("probe = 0"), "member", "query")
-    queries = probes.drop("codes", "error").withColumn("lists", F.slice("lists", 1, 1))
-    both = members.unionByName(placed(queries, "query", "member"), allowMissingColumns=True)
-    return both.drop("probe", "member_slices", "query_slices")
+        rows = rows.withColumnRenamed("crowd", f"{role}_crowd")
+        return balanced_join(rows, meetings, ["list", f"{role}_crowd"]).select(
+            "*",
+            F.lit(role == "member").alias("is_member"),
+            F.pmod(F.xxhash64("node"), F.col(f"{role}_slices")).alias(f"{role}_slice"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
+        )
+
+    members, queries = placed(members, "member", "query"), placed(queries, "query", "member")
+    both = members.unionByName(queries, allowMissingColumns=True)
+    return both.drop("member_slices", "query_slices")
 
 
 def _search_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Table:

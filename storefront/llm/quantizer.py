@@ -17,11 +17,15 @@ _PROBE_TRIALS = 2000
 
 
 class Quantizer(NamedTuple):
-    """Coarse ``centers``, one codebook for each subspace, and the number of lists to probe."""
+    """Coarse ``centers``, a codebook for each subspace, and the number of lists to probe.
+
+    ``crowds`` holds the unit vectors around which many others lie very close together.
+    """
 
     centers: np.ndarray
     codebooks: np.ndarray
     probes: int
+    crowds: np.ndarray
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's lists to probe, its own first; its codes; and their distance from it."""
@@ -48,6 +52,20 @@ def padded_size(dimensions: int) -> int:
     return -(-dimensions // _SUBSPACE_DIMENSIONS) * _SUBSPACE_DIMENSIONS
 
 
+def sample_size(total: int) -> int:
+    """How many of ``total`` vectors it takes to fit as many lists as suit them."""
+    return _POINTS_PER_CENTER * max(int(np.sqrt(total)), _CODEWORDS) + _PROBE_TRIALS
+
+
+def crowd_of(vectors: np.ndarray, crowds: np.ndarray, min_cosine: float) -> np.ndarray:
+    """For each unit vector, the nearest of ``crowds`` within half the angle of a link, or -1.
+
+    By the triangle inequality, all vectors of one crowd link with each other.
+    """
+    least = np.full(len(vectors), np.sqrt((1 + min_cosine) / 2) + 1e-9)
+    return np.column_stack([least, vectors @ crowds.T]).argmax(axis=1) - 1
+
+
 def fit_quantizer(sample: np.ndarray, total: int, min_cosine: float, recall: float) -> Quantizer:
     """Fit to unit vectors in random order, which stand for ``total`` vectors."""
     list_count = max(1, min(int(np.sqrt(total)), len(sample) // _POINTS_PER_CENTER))
@@ -58,7 +76,18 @@ def fit_quantizer(sample: np.ndarray, total: int, min_cosine: float, recall: flo
     parts = _parts(some - centers[_nearest(some, centers)])
     codebooks = np.stack([_k_means(part, _CODEWORDS) for part in parts])
     probes = _enough_probes(sample[: max(trials, 1)], centers, min_cosine, recall)
-    return Quantizer(centers, codebooks, probes)
+    return Quantizer(centers, codebooks, probes, _find_crowds(some, centers, min_cosine))
+
+
+def _find_crowds(points: np.ndarray, centers: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The directions of the centers that gather many points which no earlier one has."""
+    crowds = np.zeros((0, points.shape[1]))
+    for center in centers[centers.any(axis=1)].astype(float):
+        direction = center[None] / np.linalg.norm(center)
+        is_near = crowd_of(points, direction, min_cosine) == 0
+        if is_near.sum() >= _POINTS_PER_CENTER:
+            crowds, points = np.vstack([crowds, direction]), points[~is_near]
+    return crowds
 
 
 def _enough_probes(points: np.ndarray, centers: np.ndarray, cosine: float, recall: float) -> int:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from storefront.llm import embeddings as embeddings_module
 from storefront.llm import queries
 from storefront.llm.embeddings import IndexSettings, embedding_groups, link_recall
 from tests.helpers import assert_same_rows, frame, rows_of
@@ -43,15 +44,34 @@ def test_recall_of_pairs_at_the_threshold_without_a_false_link(spark):
     assert recall == pytest.approx(found[::100].sum() / true[::100].sum())
 
 
-def test_a_crowd_in_many_tiles_counts_each_link_once(spark, any_size):
+def test_a_loose_group_in_many_tiles_counts_each_link_once(spark, any_size):
     random = np.random.default_rng(1)
-    crowd = random.normal(size=10) + random.normal(0, 0.3, (150, 10))
-    vectors = np.vstack([random.normal(size=(200, 10)), crowd, crowd[:20], [crowd[0]] * 60])
+    group = random.normal(size=10) + random.normal(0, 0.3, (150, 10))
+    vectors = np.vstack([random.normal(size=(200, 10)), group, group[:20], [group[0]] * 60])
     settings = IndexSettings(recall=1.0, tile_members=16, tile_queries=48)
     groups = embedding_groups(embeddings(spark, list(enumerate(vectors.tolist()))), 0.9, settings)
     assert sorted(rows_of(groups)) == brute_force(vectors)
 
 
+def test_near_copies_are_counted_without_being_searched_against_each_other(spark, monkeypatch):
+    def counted_tiles(*arguments):
+        tiles = in_tiles(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    in_tiles, tile_rows = embeddings_module._in_tiles, []
+    monkeypatch.setattr(embeddings_module, "_in_tiles", counted_tiles)
+    random = np.random.default_rng(2)
+    center = unit(random.normal(size=(1, 16)))
+    copies, fringe = center + random.normal(0, 0.01, (2000, 16)), random.normal(0, 0.12, (30, 16))
+    vectors = np.vstack([copies, copies[:5], center + fringe, -copies[:100]])
+    settings = IndexSettings(sample_size=200, recall=1.0, tile_members=200, tile_queries=200)
+    groups = embedding_groups(embeddings(spark, list(enumerate(vectors.tolist()))), 0.9, settings)
+    assert sorted(rows_of(groups)) == brute_force(vectors)
+    # Meeting each other would copy them to ten tiles as members, and to ten more as queries.
+    assert tile_rows[0] < 10 * len(copies)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [3e38, 1e37]), (21, [1e-44, -0.0])]
