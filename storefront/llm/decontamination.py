@@ -19,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,16 +51,19 @@ class Tiling:
     """An item has leaked if tiles of ``min_tile`` tokens or more cover ``min_coverage`` of it.
 
     One tile of the least length is no evidence, so they must also cover twice ``min_tile`` tokens
-    or the whole item. Items shorter than ``min_tile`` match nothing.
+    or the whole item. One of ``sure_tile`` tokens is a quotation, and enough however long the item
+    is. Items shorter than ``min_tile`` match nothing.
     """
 
     min_tile: int = 4
     min_coverage: float = 0.5
+    sure_tile: int = 13
 
-    def suffices(self, covered: np.ndarray, item_tokens: np.ndarray) -> np.ndarray:
-        """Whether so many covered tokens make a leak."""
+    def suffices(self, covered: ArrayLike, longest: ArrayLike, item_tokens: ArrayLike) -> ArrayLike:
+        """Whether tiles that cover so many tokens, with that many in the longest, make a leak."""
         is_evidence = covered >= np.minimum(item_tokens, 2 * self.min_tile)
-        return is_evidence & (covered / item_tokens >= self.min_coverage)
+        is_covered = covered / item_tokens >= self.min_coverage
+        return is_evidence & is_covered | (longest >= self.sure_tile)
 
 
 def benchmark_overlaps(
@@ -168,7 +172,7 @@ class _SeedIndex:
                 item = self._tokens[self._offsets[number] : self._offsets[number + 1]]
                 tiles = greedy_tiles(item, document, self._rule.min_tile)
                 covered = sum(length for _, _, length in tiles)
-                if self._rule.suffices(covered, len(item)):
+                if tiles and self._rule.suffices(covered, tiles[0][2], len(item)):
                     key = (chunk[name][row].as_py() for name in ("doc_id", *IDENTITY))
                     yield *key, self._ids[number], covered / len(item), tiles
 
@@ -182,7 +186,8 @@ class _SeedIndex:
         covered = np.unique(places[:, None] + np.arange(self._rule.min_tile))
         owners = np.searchsorted(self._offsets, covered, "right") - 1
         items, counts = np.unique(owners, return_counts=True)
-        return items[self._rule.suffices(counts, self._offsets[items + 1] - self._offsets[items])]
+        sizes = self._offsets[items + 1] - self._offsets[items]
+        return items[self._rule.suffices(counts, counts, sizes)]
 
 
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_tile: int) -> list[tuple]:

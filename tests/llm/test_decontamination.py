@@ -85,6 +85,14 @@ def test_reordered_and_restyled_items_are_caught_and_chance_phrases_are_not(spar
     ]
 
 
+def test_a_quotation_from_a_long_item_is_a_leak_and_scattered_phrases_are_not(spark):
+    words = prose(200, "item").split()
+    phrases = [" ".join(words[at : at + 12]) for at in (0, 50, 100)]
+    docs = documents(spark, [(1, " ".join(words[90:103])), (2, " and ".join(phrases))])
+    kept = drop_contaminated(docs, benchmark(spark, [(0, " ".join(words))]))
+    assert rows_of(kept, "doc_id") == [(2,)]
+
+
 def test_odd_rows(spark, any_size):
     item = prose(20, 0)
     items = benchmark(spark, [(None, item), (1, None), (2, ""), (3, "too short")])
