@@ -47,7 +47,8 @@ SELECT
     END AS data_type,
     count(content) AS row_count,
     count(content) - count(content ->> column_name) AS null_count,
-    sum(try_cast(content ->> column_name AS DOUBLE)) FILTER (column_type = 'DOUBLE') AS control_total
+    sum(try_cast(content ->> column_name AS DOUBLE)) FILTER (column_type = 'DOUBLE')
+        AS control_total
 FROM layouts
 LEFT JOIN contents USING (model_name)
 GROUP BY ALL
