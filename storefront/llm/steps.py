@@ -28,12 +28,12 @@ def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write rows to a new path, by default in the working space, and read them from there."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
     with _dropping_shuffle_files(spark):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

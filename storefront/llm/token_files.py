@@ -2,12 +2,12 @@
 
 A token store is a folder::
 
-    blocks/       Parquet files; a row is one block of whole, consecutive documents
-    format.json   the frequency table that all blocks share, and the coder's settings
+    blocks/part=N/   Parquet, in document order; a row is one block of whole documents
+    format.json      the frequency table that all blocks share, and the coder's settings
 
 ``format.json`` is written last, so a folder that has it is complete. A block holds its ``start``
-in the stream of all ids, its documents' ``doc_ids`` and ``lengths``, and the fields of an
-``EncodedBlock``. Blocks are independent, so any number of tasks can decode a store, and a reader
+and ``end`` in the stream of all ids, its documents' ``doc_ids`` and ``lengths``, and the fields of
+an ``EncodedBlock``. Blocks are independent, so any number of tasks can decode a store, and a reader
 of a range of ids skips the other blocks and starts at the nearest checkpoint.
 """
 
@@ -82,7 +82,9 @@ class TokenStore:
                 "frequencies": scaled_frequencies(_id_counts(plain)).tolist(),
             }
             encode = partial(_encode, coder=Coder(**settings), part_starts=_part_starts(plain))
-            store(map_batches(plain.drop("counts"), encode, _ENCODED_BLOCKS), self._blocks_path)
+            blocks = map_batches(plain.drop("counts"), encode, f"part int, {_ENCODED_BLOCKS}")
+            blocks = blocks.withColumn("end", F.col("start") + F.col("n_tokens"))
+            store(blocks.sortWithinPartitions("part", "start"), self._blocks_path, "part")
         tokenizer.destroy()
         description = {"tokenizer": Path(tokenizer_file).name, "end_id": end_id, "coder": settings}
         write_new_file(self._spark, self._format_path, json.dumps(description))
@@ -115,8 +117,7 @@ class TokenStore:
                 ids = coder.decode(block, skipped, min(end - start, block.n_tokens))
                 yield [start + skipped], [ids.astype(np.int32)]
 
-        start = F.col("start")
-        overlaps = (start < end) & (start + F.col("n_tokens") > first) & F.lit(first < end)
+        overlaps = (F.col("start") < end) & (F.col("end") > first) & F.lit(first < end)
         return map_batches(self._blocks().where(overlaps), decode, "start long, ids array<int>")
 
     def _per_document(self, describe: Callable[..., list], columns: str) -> DataFrame:
@@ -133,7 +134,8 @@ class TokenStore:
         return Coder(**json.loads(read_small_file(self._spark, self._format_path))["coder"])
 
     def _blocks(self) -> DataFrame:
-        return self._spark.read.schema(_ENCODED_BLOCKS).parquet(self._blocks_path)
+        reader = self._spark.read.schema(f"{_ENCODED_BLOCKS}, end long")
+        return reader.parquet(self._blocks_path, recursiveFileLookup=True)
 
 
 def _tokenize(
@@ -174,9 +176,9 @@ def _part_starts(plain: DataFrame) -> dict[int, int]:
 def _encode(batches: Batches, coder: Coder, part_starts: dict[int, int]) -> Iterator[list]:
     for part, start, doc_ids, lengths, n_tokens, ids in as_rows(in_chunks(batches, "ids")):
         block = coder.encode(np.frombuffer(ids, f"u{len(ids) // n_tokens}"))
-        yield [[value] for value in (part_starts[part] + start, doc_ids, lengths, *block)]
+        yield [[value] for value in (part, part_starts[part] + start, doc_ids, lengths, *block)]
 
 
 def _encoded_blocks(batches: Batches) -> Iterator[tuple[int, list, list, EncodedBlock]]:
-    for start, doc_ids, lengths, *fields in as_rows(in_chunks(batches, "stream")):
+    for start, doc_ids, lengths, *fields, _ in as_rows(in_chunks(batches, "stream")):
         yield start, doc_ids, lengths, EncodedBlock(*fields)

@@ -7,6 +7,7 @@ from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -88,6 +89,10 @@ def test_odd_rows_come_back_in_order_and_any_range_can_be_read(spark, tmp_path):
     expected = zip((doc_id for doc_id, _ in rows), accumulate(map(len, ids), initial=0), ids)
     assert rows_of(TokenStore(spark, str(tmp_path)).documents().orderBy("start")) == list(expected)
 
+    on_disk = pq.read_table(tmp_path / "blocks").to_pandas().astype({"part": int})
+    starts = on_disk.sort_values("part", kind="stable")["start"]
+    assert on_disk["part"].nunique() > 1 and starts.is_monotonic_increasing
+
     runs = sorted(rows_of(store.between(1234, 5678)))
     assert runs[0][0] == 1234 and len(runs) > 1
     assert [*chain.from_iterable(run for _, run in runs)] == [*chain.from_iterable(ids)][1234:5678]
