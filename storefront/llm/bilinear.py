@@ -59,9 +59,11 @@ class BilinearModel:
         size = len(batches), self.shape.noise_samples
         noise = random.choice(len(self._unigram), size, p=self._unigram)
         for batch, batch_noise in zip(batches, noise):
-            gradient = self._gradient(contexts.take(batch, axis=1), symbols[batch], batch_noise)
-            squares += gradient * gradient
-            self.weights += self.shape.learning_rate * gradient / np.sqrt(squares)
+            terms = self._gradient(contexts.take(batch, axis=1), symbols[batch], batch_noise)
+            rows, gradient = _sum_by_row(*terms)
+            squares[rows] = total = squares.take(rows, axis=0) + gradient * gradient
+            step = self.shape.learning_rate * gradient / np.sqrt(total)
+            self.weights[rows] = self.weights.take(rows, axis=0) + step
 
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log probability of each symbol, given those before it in its text."""
@@ -90,30 +92,40 @@ class BilinearModel:
     def _predict(self, context_vectors: np.ndarray) -> np.ndarray:
         return np.einsum("cnd,cd->nd", context_vectors, self.weights[self._positions])
 
-    def _gradient(self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the log likelihood of telling symbols, and their classes, from noise."""
-        gradient = np.zeros_like(self.weights)
+    def _gradient(
+        self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the log likelihood of telling symbols, and their classes, from noise.
+
+        It comes as numbers of rows, which may repeat, and a term to add to each.
+        """
         context_vectors = self.weights.take(contexts, axis=0)
         predicted = self._predict(context_vectors)
         towards = np.zeros_like(predicted)
         log_noise = np.float32(np.log(len(noise)))
-        for rows, group in ((self._targets, 1), (self._classes, self.shape.class_size)):
-            true_rows, noise_rows = rows.start + symbols // group, rows.start + noise // group
-            true, false = self.weights.take(true_rows, axis=0), self.weights[noise_rows]
+        rows, terms = [], []
+        for table, group in ((self._targets, 1), (self._classes, self.shape.class_size)):
+            rows += table.start + symbols // group, table.start + noise // group
+            true, false = (self.weights.take(own, axis=0) for own in rows[-2:])
             missed = sigmoid(log_noise - np.einsum("nd,nd->n", predicted, true))[:, None]
             fooled = sigmoid(predicted @ false.T - log_noise)
             towards += missed * true - fooled @ false
-            _add_rows(gradient, true_rows, missed * predicted)
-            _add_rows(gradient, noise_rows, -(fooled.T @ predicted))
-        gradient[self._positions] = np.einsum("cnd,nd->cd", context_vectors, towards)
-        _add_rows(gradient, contexts, towards * self.weights[self._positions, None, :])
-        return gradient
-
-
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    # NumPy adds at repeated places much faster in one dimension than in two.
-    cells = rows.reshape(-1, 1) * matrix.shape[1] + np.arange(matrix.shape[1])
-    np.add.at(matrix.reshape(-1), cells.reshape(-1), values.reshape(-1))
+            terms += missed * predicted, -(fooled.T @ predicted)
+        rows += np.r_[self._positions], *contexts
+        terms.append(np.einsum("cnd,nd->cd", context_vectors, towards))
+        terms += (towards * position for position in self.weights[self._positions])
+        return np.concatenate(rows), np.concatenate(terms)
+
+
+def _sum_by_row(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the terms of each."""
+    is_used = np.bincount(rows) > 0
+    distinct, place = np.flatnonzero(is_used), is_used.cumsum()[rows] - 1
+    sums = np.zeros((len(distinct), terms.shape[1]), np.float32)
+    cells = np.arange(sums.size).reshape(sums.shape).take(place, axis=0)
+    # This is fast only in one dimension, and with NumPy's own type in place of an unpickled one.
+    np.add.at(sums.ravel(), cells.ravel(), terms.ravel().view(np.float32))
+    return distinct, sums
 
 
 def _log_softmax(
