@@ -6,6 +6,8 @@ only has to tell true symbols from unigram noise, so it needs no normalisation.
 
 Scoring does normalise, exactly and in two small steps: over the classes of symbols, then within
 the class of the true one. Symbols are numbered by falling frequency, and a class is a run of them.
+Classes hold equal sums of the square roots of their frequencies, which makes the second step as
+small as it can be on average.
 """
 
 from dataclasses import dataclass
@@ -13,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from storefront.llm.batches import ranges
+from storefront.llm.batches import offsets_of, ranges
 from storefront.llm.optimize import sigmoid
 
 _SCORED_AT_ONCE = 1024
@@ -21,7 +23,7 @@ _SCORED_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of the model and of its training steps."""
+    """The sizes of the model and of its training steps; ``class_size`` is the mean."""
 
     symbols: int = 8192
     class_size: int = 128
@@ -38,7 +40,11 @@ class BilinearModel:
     def __init__(self, counts: np.ndarray, shape: Architecture):
         self.shape = shape
         self._unigram = (counts + 0.5) / (counts + 0.5).sum()
-        class_starts = range(0, len(counts), shape.class_size)
+        roots = np.sqrt(self._unigram)
+        share_before = (roots.cumsum() - roots) / roots.sum()
+        bins = np.floor(share_before * len(counts) / shape.class_size)
+        _, class_starts, self._class_of = np.unique(bins, return_index=True, return_inverse=True)
+        self._members = [slice(*run) for run in pairwise([*class_starts, len(counts)])]
         self._class_unigram = np.add.reduceat(self._unigram, class_starts)
 
         # First come the symbols as context, then the padding before a text's first symbol.
@@ -67,20 +73,19 @@ class BilinearModel:
 
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log probability of each symbol, given those before it in its text."""
-        class_of, member = np.divmod(symbols, self.shape.class_size)
-        order = np.argsort(class_of.astype(np.uint16), kind="stable")
+        class_of = self._class_of.astype(np.uint16).take(symbols)
+        order = np.argsort(class_of, kind="stable")
         contexts = self._contexts(symbols, lengths)
-        bounds = np.searchsorted(class_of[order], np.arange(len(self._class_unigram) + 1))
+        bounds = pairwise(offsets_of(np.bincount(class_of)))
         classes = self.weights[self._classes], self._class_unigram
         result = np.empty(len(symbols))
-        for number, (first, end) in enumerate(pairwise(bounds)):
-            run = slice(number * self.shape.class_size, (number + 1) * self.shape.class_size)
+        for number, (run, (first, end)) in enumerate(zip(self._members, bounds)):
             members = self.weights[self._targets][run], self._unigram[run]
             for start in range(first, end, _SCORED_AT_ONCE):
                 batch = order[start : min(start + _SCORED_AT_ONCE, end)]
                 predicted = self._predict(self.weights.take(contexts.take(batch, axis=1), axis=0))
-                of_class = _log_softmax(predicted, *classes, number)
-                result[batch] = of_class + _log_softmax(predicted, *members, member[batch])
+                within = _log_softmax(predicted, *members, symbols[batch] - run.start)
+                result[batch] = _log_softmax(predicted, *classes, number) + within
         return result
 
     def _contexts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -104,8 +109,9 @@ class BilinearModel:
         towards = np.zeros_like(predicted)
         log_noise = np.float32(np.log(len(noise)))
         rows, terms = [], []
-        for table, group in ((self._targets, 1), (self._classes, self.shape.class_size)):
-            rows += table.start + symbols // group, table.start + noise // group
+        as_classes = self._class_of.take(symbols), self._class_of.take(noise)
+        for table, numbers in ((self._targets, (symbols, noise)), (self._classes, as_classes)):
+            rows += (table.start + some for some in numbers)
             true, false = (self.weights.take(own, axis=0) for own in rows[-2:])
             missed = sigmoid(log_noise - np.einsum("nd,nd->n", predicted, true))[:, None]
             fooled = sigmoid(predicted @ false.T - log_noise)
