@@ -31,6 +31,7 @@ SHARDS = 4
 
 # The copies of a model are added up in this many pieces, so that no task reads them all.
 _PIECES = 1024
+_BYTES_ENCODED_AT_ONCE = 8 * 2**20
 
 
 @stored_step
@@ -58,7 +59,6 @@ def score_with_language_model(
     counts = count_tokens(texts.where("NOT held_out"))
     vocabulary = build_vocabulary(counts, shape.symbols, head_words)
     encoded = _encode(texts, vocabulary)
-    vocabulary.head.destroy()
 
     model = BilinearModel(vocabulary.symbol_counts, shape)
     for shard in range(shards):
@@ -93,8 +93,8 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The texts as symbols, with a ``row`` number that is stable because it is stored."""
 
     def encode(batches: Batches) -> Iterator[tuple]:
-        for chunk in in_chunks(batches, "text"):
-            yield chunk["doc_id"], chunk["held_out"], *vocabulary.encode(chunk["text"].to_pylist())
+        for chunk in in_chunks(batches, "text", _BYTES_ENCODED_AT_ONCE):
+            yield chunk["doc_id"], chunk["held_out"], *vocabulary.encode(chunk["text"])
 
     encoded = map_batches(texts, encode, f"doc_id long, held_out boolean, {ENCODED_COLUMNS}")
     return store(encoded.withColumn("row", F.monotonically_increasing_id()))

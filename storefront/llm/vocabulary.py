@@ -7,18 +7,16 @@ The most frequent words have a symbol each. Any other word has the symbol of its
 gets its share of that symbol's probability from its count plus one.
 """
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.llm.batches import Batches, in_chunks, map_batches, offsets_of, run_sums
+from storefront.llm.batches import Batches, in_chunks, map_batches
 from storefront.llm.steps import store
 
 # No word is empty, so the empty token can stand for the end of a text.
@@ -31,18 +29,19 @@ ENCODED_COLUMNS = (
     " tail array<binary>"
 )
 
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 _MAX_HEAD_WORD_BYTES = 64
-_MAX_WORDS_COUNTED_AT_ONCE = 600_000
+_BYTES_COUNTED_AT_ONCE = 32 * 2**20
 
 
 class Vocabulary(NamedTuple):
     """What tasks need to know of the counts.
 
-    ``head`` maps a token to its entry in the three arrays that follow it. They end with 256 more
+    Each token in ``head`` has an entry in the three arrays that follow it. They end with 256 more
     entries, for the words outside the head by their first byte.
     """
 
-    head: Broadcast
+    head: pa.Array
     symbol: np.ndarray
     log_count: np.ndarray
     spelling: np.ndarray
@@ -50,48 +49,42 @@ class Vocabulary(NamedTuple):
     tokens: int
     distinct_tokens: int
 
-    def encode(self, texts: list[bytes]) -> list:
+    def encode(self, texts: pa.Array) -> list:
         """The ``ENCODED_COLUMNS`` of some texts.
 
         ``head_log_counts`` sums log10(count + 1), and ``spelling`` the log10 probability of each
         token given its symbol. Both still lack log10(count + 1) of each word in ``tail``.
         """
-        head, documents = self.head.value, [_tokens(text) for text in texts]
-        lengths = np.array([len(tokens) for tokens in documents])
-        tokens = list(chain.from_iterable(documents))
-        entries = np.fromiter(map(head.get, tokens, repeat(-1)), np.int64, len(tokens))
-        outside = np.flatnonzero(entries < 0)
-        tail = [tokens[at] for at in outside.tolist()]
-        entries[outside] = np.array([word[0] for word in tail], np.int64) + len(head)
-        tail_offsets = np.searchsorted(outside, offsets_of(lengths))
-        symbols = np.split(self.symbol[entries], offsets_of(lengths)[1:-1])
+        lists = _tokens(texts)
+        tokens, offsets = lists.values, lists.offsets.to_numpy()
+        entries = pc.index_in(tokens, self.head).fill_null(-1).to_numpy().astype(np.intp)
+        outside, lengths = np.flatnonzero(entries < 0), np.diff(offsets)
+        tail = tokens.take(outside)
+        first_bytes = pc.index_in(pc.binary_slice(tail, 0, 1), pa.array(_SINGLE_BYTES))
+        entries[outside] = first_bytes.to_numpy() + len(self.head)
+        tail_offsets = np.searchsorted(outside, offsets)
         return [
-            [some.tobytes() for some in symbols],
+            [some.tobytes() for some in np.split(self.symbol[entries], offsets[1:-1])],
             lengths,
             lengths - np.diff(tail_offsets),
-            run_sums(self.log_count[entries], lengths),
-            run_sums(self.spelling[entries], lengths),
-            pa.ListArray.from_arrays(tail_offsets.astype(np.int32), pa.array(tail, pa.binary())),
+            np.add.reduceat(self.log_count[entries], offsets[:-1]),
+            np.add.reduceat(self.spelling[entries], offsets[:-1]),
+            pa.ListArray.from_arrays(tail_offsets.astype(np.int32), tail),
         ]
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    tokens = text.lower().split()
-    tokens.append(END)
-    return tokens
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    # Splitting a text that ends with a space gives the empty token last.
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced)).cast(pa.list_(pa.binary()))
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """Each ``token`` of the binary column ``text`` with its ``count``."""
 
-    def count(batches: Batches) -> Iterator[tuple]:
-        counts = Counter()
-        for chunk in in_chunks(batches, "text"):
-            counts.update(chain.from_iterable(map(_tokens, chunk["text"].to_pylist())))
-            if len(counts) > _MAX_WORDS_COUNTED_AT_ONCE:
-                yield list(counts), list(counts.values())
-                counts.clear()
-        yield list(counts), list(counts.values())
+    def count(batches: Batches) -> Iterator[list]:
+        for chunk in in_chunks(batches, "text", _BYTES_COUNTED_AT_ONCE):
+            yield _tokens(chunk["text"]).values.value_counts().flatten()
 
     partial_counts = map_batches(texts.select("text"), count, "token binary, count long")
     return store(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
@@ -104,7 +97,7 @@ def build_vocabulary(counts: DataFrame, max_symbols: int, head_size: int) -> Voc
     by_first_byte = counts.groupBy(F.substring("token", 1, 1)).agg(F.sum("count"), F.count("*"))
     totals = {bytes(first): sums for first, *sums in by_first_byte.collect()}
     ends = totals.get(END, (0, 0))[0]
-    byte_tokens, byte_words = np.array([totals.get(bytes([b]), (0, 0)) for b in range(256)]).T
+    byte_tokens, byte_words = np.array([totals.get(byte, (0, 0)) for byte in _SINGLE_BYTES]).T
 
     head = _frequent_words(counts, head_size)
     words = head["token"].to_pylist()
@@ -120,9 +113,8 @@ def build_vocabulary(counts: DataFrame, max_symbols: int, head_size: int) -> Voc
     log_count = np.log10(entry_counts + 1)
     spelling = log_count - np.log10(rare_tokens + rare_words + 1)[first_byte]
     spelling[:own] = 0
-    entries = {token: entry for entry, token in enumerate([END, *words])}
     return Vocabulary(
-        head=counts.sparkSession.sparkContext.broadcast(entries),
+        head=pa.array([END, *words]),
         symbol=symbol.astype(SYMBOL_TYPE),
         log_count=log_count,
         spelling=spelling,

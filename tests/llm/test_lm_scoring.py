@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def test_the_words_of_a_shared_symbol_and_one_unknown_word_divide_its_probabilit
     texts = documents(spark, [(1, " ".join(words.elements()))]).select(text_bytes())
     vocabulary = build_vocabulary(count_tokens(texts), 300, 1000)
     unknown = {f"{word[0]}???" for word in words}
-    symbols, *_, spelling, _ = vocabulary.encode([word.encode() for word in {*words, *unknown}])
+    symbols, *_, spelling, _ = vocabulary.encode(pa.array([*words, *unknown], pa.binary()))
     shares = Counter()
     for symbol, log_share in zip(symbols, spelling):
         shares[symbol] += 10**log_share
