@@ -15,7 +15,7 @@ from storefront.models.logistics import STANDARD_TARIFF, Tariff, located
 from storefront.models.sales import PROCESSING
 from storefront.operators.assignment import cheapest_assignment
 from storefront.operators.ordered import number_rows
-from storefront.operators.skew import balanced_join
+from storefront.operators.skew import balanced_join, shuffle_partitions
 from storefront.sources.scratch import materialize
 from storefront.sources.warehouse import Warehouse
 
@@ -90,7 +90,9 @@ def _choose_centers(waiting: DataFrame, free: DataFrame, tariff: Tariff) -> Data
         .groupBy("problem")
         .agg(F.sort_array(F.collect_list(F.struct(*center, "units"))).alias("centers"))
     )
-    items = balanced_join(waiting.withColumnRenamed("product_id", "problem"), supply, ["problem"])
+    # The rows are narrow but costly, as each needs the distance to every center.
+    spread = waiting.repartition(shuffle_partitions(waiting), "row_id")
+    items = balanced_join(spread.withColumnRenamed("product_id", "problem"), supply, ["problem"])
     jobs = items.select(
         "problem",
         "order_item_id",
