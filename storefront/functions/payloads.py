@@ -34,7 +34,7 @@ def parse_line(
     fields = [f"`{key}`: variant" for key in id_keys] + [f"`{key}`: string" for key in text_keys]
     line = as_column(line)
     without_nan = F.regexp_replace(line, _UP_TO_BARE_NAN, "$1null")
-    line = F.when(_may_escape_quotes(line), without_nan).otherwise(line) if text_keys else line
+    line = F.when(line.contains("\\"), without_nan).otherwise(line) if text_keys else line
     return _parse(line, f"struct<{', '.join([*fields, f'{_SEAL}: boolean'])}>")
 
 
@@ -48,15 +48,13 @@ def _parse(line: ColumnOrName, object_type: str) -> Column:
     # seal after it, which is read as the second element only if the line is exactly the first.
     line = as_column(line)
     envelope = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":true}}]}}'))
-    is_infinite = (line.contains("Inf") | line.contains("INF")) & line.rlike(_BARE_INFINITY)
+    # Most lines are cleared by the first, cheapest test.
+    is_suspect = line.contains("I") & (line.contains("Inf") | line.contains("INF"))
+    is_infinite = is_suspect & line.rlike(_BARE_INFINITY)
     schema = f"{_SEAL} array<{object_type}>, broken string"
     return F.from_json(F.when(~is_infinite, envelope), schema, _JSON_OPTIONS)
 
 
-def _may_escape_quotes(line: Column) -> Column:
-    return line.contains('\\"') | line.contains("\\u0022")
-
-
 def parsed_object(parsed: ColumnOrName) -> Column:
     """An array with the fields of the line's object; null unless the line is one JSON object."""
     parsed = as_column(parsed)
@@ -68,11 +66,11 @@ def parsed_object(parsed: ColumnOrName) -> Column:
 def json_text(field: ColumnOrName, line: ColumnOrName) -> Column:
     """The value of a text field of that line; null for NaN, bare or quoted.
 
-    Spark hands a bare NaN over with quotes around it. A line whose text could read the same has
-    had its bare ones replaced before it was parsed.
+    Spark hands a bare NaN over with quotes around it. Text can read the same only in a line with
+    an escape, and such a line has had its bare ones replaced before it was parsed.
     """
     field = as_column(field)
-    was_bare = (field == '"NaN"') & ~_may_escape_quotes(as_column(line))
+    was_bare = (field == '"NaN"') & ~as_column(line).contains("\\")
     return F.when((field != "NaN") & ~was_bare, field)
 
 
