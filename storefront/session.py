@@ -12,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even if the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Model training checkpoints its passes; let Spark drop those that nobody reads any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh generates more classes than the default of 100, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes planning several times slower.

@@ -38,9 +38,6 @@ def _application_folder(spark: SparkSession) -> str:
         file_system, location = hadoop_path(spark, folder)
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-        # Spark's own iterative algorithms checkpoint; that goes with the folder too.
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
         _application_folders[application] = folder
     return _application_folders[application]
 
