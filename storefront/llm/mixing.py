@@ -125,7 +125,7 @@ def calibrate(
         raise ValueError("Mixing needs a target and a token share between 0 and 1")
     total = F.zeroifnull(F.sum(word_count() if tokens is None else tokens)).alias("tokens")
     cells = store(docs.groupBy(_cell(targets)).agg(F.count("*").alias("documents"), total))
-    # In one partition, the windows of a small table need no shuffle.
+    # In one partition, a small table is raked without any shuffle.
     few_cells = is_small(cells)
     cells = _with_goals(cells.coalesce(1) if few_cells else cells, targets, token_share)
     cells = cells.withColumn("weight", F.lit(float(token_share)))
@@ -134,11 +134,10 @@ def calibrate(
     for sweep in range(1, max_sweeps + 1):
         cells = cells.withColumn("before", probability)
         for number, name in enumerate(targets):
-            same_value = Window.partitionBy(F.col("cell")[name])
-            drawn = F.sum(F.col("tokens") * probability).over(same_value)
-            correction = F.coalesce(F.try_divide(f"goal_{number}", drawn), F.lit(1.0))
+            cells = _with_margin(cells, name, F.col("tokens") * probability, few_cells)
+            correction = F.coalesce(F.try_divide(f"goal_{number}", "margin"), F.lit(1.0))
             weight = F.least(F.col("weight") * correction, F.lit(_MAX_WEIGHT))
-            cells = cells.withColumn("weight", weight)
+            cells = cells.withColumn("weight", weight).drop("margin")
         if sweep % _SWEEPS_PER_STEP == 0:
             cells = store(cells).coalesce(1) if few_cells else store(cells)
             if cells.where(F.abs(probability - F.col("before")) >= tolerance).isEmpty():
@@ -151,12 +150,27 @@ def _cell(targets: Mapping[str, Target]) -> Column:
     return F.struct(*(value.alias(name) for name, value in values.items())).alias("cell")
 
 
+def _value(dimension: str) -> Column:
+    """A cell's value in one dimension; inside a struct, null matches null in a join."""
+    return F.struct(F.col("cell")[dimension].alias("of")).alias("value")
+
+
+def _with_margin(cells: DataFrame, dimension: str, amount: Column, few_cells: bool) -> DataFrame:
+    """Add ``margin``: the sum of an amount over the cells with the same value in a dimension."""
+    if few_cells:
+        same_value = Window.partitionBy(F.col("cell")[dimension])
+        return cells.withColumn("margin", F.sum(amount).over(same_value))
+    # With a source for every web site, one language has too many cells for a window.
+    cells = store(cells.select("*", _value(dimension)))
+    margins = cells.groupBy("value").agg(F.sum(amount).alias("margin"))
+    return cells.join(margins, "value").drop("value")
+
+
 def _with_goals(cells: DataFrame, targets: Mapping[str, Target], token_share: float) -> DataFrame:
     """Add for each dimension the tokens to draw from all cells with this cell's value in it."""
     with_goals = cells
     for number, (name, target) in enumerate(targets.items()):
-        # Inside a struct, null matches null in a join.
-        value = F.struct(F.col("cell")[name].alias("of")).alias("value")
+        value = _value(name)
         margins = cells.groupBy(value).agg(F.sum("tokens").alias("tokens"))
         margins = margins.withColumn("claim", target.claim(F.col("value.of"), F.col("tokens")))
         (scale,) = margins.agg(F.try_divide(F.sum("tokens") * token_share, F.sum("claim"))).first()
