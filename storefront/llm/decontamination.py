@@ -8,7 +8,8 @@ its sentences were shuffled or a few of its words replaced.
 
 The seeds of the benchmark are the build side of a hash join that runs where the documents lie, so
 no text is shuffled and a common seed overloads no task. A benchmark of more than ``block_bytes``
-is joined one block after the other.
+is joined one block after the other, each with a pass over the documents; a task needs about ten
+times a block's size in memory.
 """
 
 from collections.abc import Iterator
@@ -84,7 +85,9 @@ def benchmark_overlaps(
     return reduce(DataFrame.union, found)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Tiling = Tiling()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: Tiling = Tiling(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For each row: ``doc_id``, whether it is ``contaminated``, and its best covered item.
 
     ``item_id`` and ``tiles`` are null and ``coverage`` is 0 for a clean document. Of equally
@@ -93,7 +96,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Tiling = Tili
     best = F.min_by(
         F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "tiles")
     )
-    leaks = benchmark_overlaps(docs, benchmark, rule).groupBy(*IDENTITY).agg(best.alias("best"))
+    overlaps = benchmark_overlaps(docs, benchmark, rule, block_bytes)
+    leaks = overlaps.groupBy(*IDENTITY).agg(best.alias("best"))
     return (
         docs.select("doc_id", *identity(docs))
         .join(leaks, IDENTITY, "left")
@@ -107,9 +111,11 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Tiling = Tili
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Tiling = Tiling()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: Tiling = Tiling(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The rows, with all their columns, into which no item has leaked."""
-    return without(docs, benchmark_overlaps(docs, benchmark, rule))
+    return without(docs, benchmark_overlaps(docs, benchmark, rule, block_bytes))
 
 
 def _in_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
