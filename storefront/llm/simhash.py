@@ -47,14 +47,13 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: one with the smallest id."""
-    own = F.struct(*IDENTITY)
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
-    firsts = grouped.where(own == F.col("first").dropFields("doc_id")).select(own.alias("key"))
+    firsts = grouped.select(*(f"first.{name}" for name in IDENTITY)).distinct()
     # Packed into one column, the caller's columns cannot clash with those added here.
-    rows = docs.select(F.struct("*").alias("row"), F.struct(*identity(docs)).alias("key"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    distinct = rows.withColumn("copy", copy).where("copy = 1")
-    return distinct.join(firsts.distinct(), "key", "left_semi").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), *identity(docs))
+    # The window and the join have the same keys, and so share one shuffle of the texts.
+    copy = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(*IDENTITY))
+    return rows.withColumn("copy", copy).where("copy = 1").join(firsts, IDENTITY).select("row.*")
 
 
 @stored_step

@@ -7,9 +7,10 @@ import pytest
 import xxhash
 
 from storefront.llm import queries
+from storefront.llm.corpus import read_table
 from storefront.llm.pivots import near_links
 from storefront.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, physical_plan, rows_of
 from tests.llm.helpers import BLANK_TEXTS, documents, prose, smallest_reachable, stored_rows
 
 
@@ -62,6 +63,11 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat_or_lack(spark):
     assert sorted(result, key=str) == sorted(documents(spark, kept).collect(), key=str)
 
 
+def test_dropping_shuffles_the_texts_and_the_keepers_once_each(spark, data_root, as_if_large):
+    docs = read_table(spark, str(data_root / "sf0.001"), "documents")
+    assert physical_plan(drop_near_duplicates(docs)).count("hashpartitioning") == 2
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
