@@ -19,9 +19,9 @@ from storefront.llm.optimize import minimize, sigmoid
 MAX_TRAINING_URLS = 20_000
 
 _NGRAM_LENGTHS = (3, 4, 5)
-_BUCKET_BITS = 16
-# Host and path have buckets of their own.
-_WEIGHTS = 2 * 2**_BUCKET_BITS
+# Host and path share the buckets, so a word that is learnt in one also counts in the other.
+_BUCKET_BITS = 17
+_WEIGHTS = 2**_BUCKET_BITS
 _PENALTY = 0.1
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -114,8 +114,8 @@ class _Ngrams:
     def __init__(self, addresses: list[str]):
         self._size = len(addresses)
         parts = [address.lower().partition("/") for address in addresses]
-        hosts = _hashed_ngrams([f".{host}/" for host, _, _ in parts], 0)
-        paths = _hashed_ngrams([f"/{path}/" for _, _, path in parts], 2**_BUCKET_BITS)
+        hosts = _hashed_ngrams([f".{host}/" for host, _, _ in parts])
+        paths = _hashed_ngrams([f"/{path}/" for _, _, path in parts])
         self._rows, self._buckets, self._values = map(np.concatenate, zip(hosts, paths))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
@@ -127,7 +127,7 @@ class _Ngrams:
         return np.bincount(self._buckets, amounts[self._rows] * self._values, _WEIGHTS)
 
 
-def _hashed_ngrams(texts: list[str], first_bucket: int) -> tuple[np.ndarray, ...]:
+def _hashed_ngrams(texts: list[str]) -> tuple[np.ndarray, ...]:
     """For each n-gram: its text, its bucket, and a value that makes long texts count no more."""
     characters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64)
     owner = np.repeat(np.arange(len(texts)), np.array([len(text) for text in texts], np.int64))
@@ -138,4 +138,4 @@ def _hashed_ngrams(texts: list[str], first_bucket: int) -> tuple[np.ndarray, ...
         rows.append(last_owner[is_whole])
         buckets.append(ngrams[is_whole] >> (64 - _BUCKET_BITS))
     rows, buckets = np.concatenate(rows), np.concatenate(buckets).astype(np.int64)
-    return rows, first_bucket + buckets, np.bincount(rows)[rows] ** -0.5
+    return rows, buckets, np.bincount(rows)[rows] ** -0.5
