@@ -76,7 +76,7 @@ def embedding_groups(
     merged = usable.groupBy("embedding").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies")
     )
-    nodes = store(merged.withColumn("node", F.monotonically_increasing_id()))
+    nodes = store(merged.select("*", _digest(), F.monotonically_increasing_id().alias("node")))
 
     found = _search(nodes, min_cosine, settings)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -85,9 +85,9 @@ def embedding_groups(
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     firsts = store(labelled.groupBy("component").agg(F.min("first").alias("component_id")))
     results = balanced_join(labelled.join(links, "node", "left"), firsts, ["component"]).select(
-        "embedding", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"), "component_id"
+        "digest", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"), "component_id"
     )
-    linked = balanced_join(usable, results, ["embedding"]).drop("embedding")
+    linked = balanced_join(usable.select("vec_id", _digest()), results, ["digest"]).drop("digest")
     alone = rows.where(~_is_usable()).selectExpr("vec_id", "0L", "vec_id AS component_id")
     return linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
@@ -123,6 +123,11 @@ def _is_usable() -> Column:
     return F.coalesce(is_finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
 
 
+def _digest() -> Column:
+    """128 bits that stand for a vector, so that results find their rows without shuffling it."""
+    return F.array(*(F.xxhash64(F.lit(seed), "embedding") for seed in range(2))).alias("digest")
+
+
 def _lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy()
 
