@@ -10,11 +10,15 @@ A list is searched in *tiles* of a bounded number of members and queries, so a l
 all vectors is spread over many tasks. A tile gives one row for each linked vector, not its pairs.
 A large group of near copies is recognised as a *crowd*, whose vectors are certain to link. They are
 counted, and searched only against the vectors outside it.
+
+The tiles together hold many copies of each vector. They are searched in *passes*, each of which
+drops its shuffle files when it ends, so the working space does not grow with the number of probes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -48,12 +52,14 @@ class IndexSettings:
 
     It is fitted to at most ``sample_size`` vectors and holds them all. It probes enough lists for
     the share ``recall`` of pairs exactly at the threshold to meet; closer pairs meet more often.
+    A pass shuffles about ``copies_per_pass`` times the distinct vectors; this changes no result.
     """
 
     sample_size: int = 131_072
     recall: float = 0.99
     tile_members: int = 512
     tile_queries: int = 2048
+    copies_per_pass: float = 2.0
 
 
 @stored_step
@@ -167,8 +173,17 @@ def _search(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> Dat
     def search_tile(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, Quantizer(*quantizer.value), min_cosine)
 
-    searched = _in_tiles(index, settings).groupBy(_TILE).applyInArrow(search_tile, _LINKS)
-    return searched.union(_links_within_crowds(index))
+    searched = (
+        store(tiles.groupBy(_TILE).applyInArrow(search_tile, _LINKS))
+        for tiles in _in_passes(_in_tiles(index, settings), total * settings.copies_per_pass)
+    )
+    return reduce(DataFrame.union, searched).union(_links_within_crowds(index))
+
+
+def _in_passes(tiles: DataFrame, rows_per_pass: float) -> list[DataFrame]:
+    """Deal whole tiles into parts of about that many rows."""
+    passes = max(1, math.ceil(tiles.count() / rows_per_pass))
+    return [tiles.where(F.pmod(F.xxhash64(*_TILE), passes) == number) for number in range(passes)]
 
 
 def _links_within_crowds(index: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_a_loose_group_in_many_tiles_counts_each_link_once(spark, any_size):
     random = np.random.default_rng(1)
     group = random.normal(size=10) + random.normal(0, 0.3, (150, 10))
     vectors = np.vstack([random.normal(size=(200, 10)), group, group[:20], [group[0]] * 60])
-    settings = IndexSettings(recall=1.0, tile_members=16, tile_queries=48)
+    settings = IndexSettings(recall=1.0, tile_members=16, tile_queries=48, copies_per_pass=16)
     groups = embedding_groups(embeddings(spark, list(enumerate(vectors.tolist()))), 0.9, settings)
     assert sorted(rows_of(groups)) == brute_force(vectors)
 
@@ -72,6 +72,22 @@ def test_near_copies_are_counted_without_being_searched_against_each_other(spark
     assert tile_rows[0] < 10 * len(copies)
 
 
+def test_no_pass_shuffles_much_more_than_its_share(spark, monkeypatch):
+    def counted_passes(*arguments):
+        passes = in_passes(*arguments)
+        pass_rows.extend(tiles.count() for tiles in passes)
+        return passes
+
+    in_passes, pass_rows = embeddings_module._in_passes, []
+    monkeypatch.setattr(embeddings_module, "_in_passes", counted_passes)
+    random = np.random.default_rng(3)
+    points = random.normal(size=(2000, 64))
+    vectors = np.vstack([points, points + random.normal(0, 0.05, points.shape)])
+    groups = embedding_groups(embeddings(spark, list(enumerate(vectors.tolist()))))
+    assert sorted(rows_of(groups)) == brute_force(vectors)
+    assert len(pass_rows) >= 3 and max(pass_rows) < 3 * len(vectors)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [3e38, 1e37]), (21, [1e-44, -0.0])]
