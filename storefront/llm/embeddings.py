@@ -33,7 +33,7 @@ from storefront.llm.forest import roots
 from storefront.llm.quantizer import Quantizer, crowd_of, fit_quantizer, padded_size, sample_size
 from storefront.llm.steps import store, stored_step
 from storefront.operators.graphs import connected_components
-from storefront.operators.skew import balanced_join
+from storefront.operators.skew import balanced_join, shuffle_partitions
 
 MIN_COSINE = 0.9
 
@@ -41,6 +41,7 @@ _CODED = "lists array<int>, codes array<tinyint>, error float, crowd long"
 _TILE = ["list", "member_crowd", "query_crowd", "member_slice", "query_slice"]
 _LINKS = "node long, links long, root long"
 _VECTORS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 2**18
 
 # Covers the rounding of squared distances in single precision.
 _ROUNDING = 1e-4
@@ -52,13 +53,15 @@ class IndexSettings:
 
     It is fitted to at most ``sample_size`` vectors and holds them all. It probes enough lists for
     the share ``recall`` of pairs exactly at the threshold to meet; closer pairs meet more often.
-    A pass shuffles about ``copies_per_pass`` times the distinct vectors; this changes no result.
+
+    The other settings change no result. A task holds one tile, of up to about ``tile_members`` and
+    ``tile_queries`` vectors, and a pass shuffles about ``copies_per_pass`` times all vectors.
     """
 
     sample_size: int = 131_072
     recall: float = 0.99
-    tile_members: int = 512
-    tile_queries: int = 2048
+    tile_members: int = 8192
+    tile_queries: int = 32_768
     copies_per_pass: float = 2.0
 
 
@@ -183,7 +186,8 @@ def _search(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> Dat
 def _in_passes(tiles: DataFrame, rows_per_pass: float) -> list[DataFrame]:
     """Deal whole tiles into parts of about that many rows."""
     passes = max(1, math.ceil(tiles.count() / rows_per_pass))
-    return [tiles.where(F.pmod(F.xxhash64(*_TILE), passes) == number) for number in range(passes)]
+    turn = F.expr("list + member_slice + query_slice") % passes
+    return [tiles.where(turn == number) for number in range(passes)]
 
 
 def _links_within_crowds(index: DataFrame) -> DataFrame:
@@ -216,9 +220,12 @@ def _in_tiles(index: DataFrame, settings: IndexSettings) -> DataFrame:
         F.explode("lists").alias("list"),
     )
 
+    # Large tiles need few copies, but none should hold much more than one task's share.
+    share = max(index.count() // shuffle_partitions(index), _VECTORS_AT_ONCE)
+
     def sliced(rows: DataFrame, role: str, size: int) -> DataFrame:
         groups = rows.groupBy("list", F.col("crowd").alias(f"{role}_crowd"))
-        return groups.agg(F.ceil(F.count("*") / size).alias(f"{role}_slices"))
+        return groups.agg(F.ceil(F.count("*") / min(size, share)).alias(f"{role}_slices"))
 
     meetings = sliced(members, "member", settings.tile_members).join(
         sliced(queries, "query", settings.tile_queries), "list"
@@ -243,34 +250,44 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.
     nodes, first_row, place = np.unique(tile["node"].to_numpy(), True, True)
     copies, is_member = tile["copies"].to_numpy()[first_row], tile["is_member"].to_numpy()
     members, queries = tile.filter(is_member), tile.filter(~is_member)
-    member, query = _near_pairs(members, queries, quantizer, min_cosine)
-    left, right = place[is_member][member], place[~is_member][query]
-    links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(nodes)).astype(np.int64)
-    root = nodes[roots(len(nodes), left, right)]
-    return pa.table({"node": nodes, "links": links, "root": root}).filter(links > 0)
+    member_place, query_place = place[is_member], place[~is_member]
+    links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for member, query in _near_pairs(members, queries, quantizer, min_cosine):
+        left, right = member_place[member], query_place[query]
+        np.add.at(links, np.r_[left, right], copies[np.r_[right, left]])
+        root = roots(len(nodes), root[left], root[right])[root]
+    return pa.table({"node": nodes, "links": links, "root": nodes[root]}).filter(links > 0)
 
 
 def _near_pairs(
     members: pa.Table, queries: pa.Table, quantizer: Quantizer, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the members and queries that link; each link is in one tile only."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of the members and queries that link, a bounded number at a time.
+
+    Each link is in one tile only: a pair that also meets the other way round counts where its
+    smaller node is the query.
+    """
     if not len(members) or not len(queries):
-        return np.zeros(0, int), np.zeros(0, int)
+        return
     list_count, width = quantizer.centers.shape
-    query_vectors = _unit_vectors(queries["embedding"], width)
-    codes = _matrix(members["codes"]).view(np.uint8)
-    distances = quantizer.distances(members["list"][0].as_py(), codes, query_vectors)
-    reach = np.sqrt(2 - 2 * min_cosine) + members["error"].to_numpy()
-    is_candidate = distances <= np.square(reach)[:, None] + _ROUNDING
-    is_candidate &= _lengths(members["embedding"])[:, None] == _lengths(queries["embedding"])
-
-    # A pair that also meets the other way round counts where its smaller node is the query.
+    number, codes = members["list"][0].as_py(), _matrix(members["codes"]).view(np.uint8)
+    reach = np.sqrt(2 - 2 * min_cosine) + members["error"].to_numpy()[:, None]
+    limit = (np.square(reach) + _ROUNDING).astype(np.float32)
+    vectors, lengths = _unit_vectors(members["embedding"], width), _lengths(members["embedding"])
+    nodes = members["node"].to_numpy()
     probed = np.zeros((len(members), list_count), bool)
     np.put_along_axis(probed, _matrix(members["lists"]), True, axis=1)
-    is_smaller = queries["node"].to_numpy() < members["node"].to_numpy()[:, None]
-    is_candidate &= is_smaller | ~probed[:, _matrix(queries["lists"])[:, 0]]
 
-    rows, columns = (np.flatnonzero(is_candidate.any(axis=axis)) for axis in (1, 0))
-    cosines = _unit_vectors(members["embedding"].take(rows), width) @ query_vectors[columns].T
-    row, column = np.nonzero(is_candidate[np.ix_(rows, columns)] & (cosines >= min_cosine))
-    return rows[row], columns[column]
+    step = max(1, _PAIRS_AT_ONCE // len(members))
+    for start in range(0, len(queries), step):
+        block = queries.slice(start, step)
+        block_vectors = _unit_vectors(block["embedding"], width)
+        is_candidate = quantizer.distances(number, codes, block_vectors) <= limit
+        rows, columns = (np.flatnonzero(is_candidate.any(axis=axis)) for axis in (1, 0))
+        is_near = vectors[rows] @ block_vectors[columns].T >= min_cosine
+        row, column = np.nonzero(is_candidate[np.ix_(rows, columns)] & is_near)
+        member, query = rows[row], columns[column]
+        meets_twice = probed[member, _matrix(block["lists"])[query, 0]]
+        counts_here = ~meets_twice | (block["node"].to_numpy()[query] < nodes[member])
+        counts_here &= lengths[member] == _lengths(block["embedding"])[query]
+        yield member[counts_here], start + query[counts_here]

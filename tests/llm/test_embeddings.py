@@ -53,6 +53,15 @@ def test_a_loose_group_in_many_tiles_counts_each_link_once(spark, any_size):
     assert sorted(rows_of(groups)) == brute_force(vectors)
 
 
+def test_links_found_in_many_blocks_of_one_tile_are_joined_up(spark, monkeypatch):
+    monkeypatch.setattr(embeddings_module, "_PAIRS_AT_ONCE", 50)
+    angles = np.random.default_rng(4).permutation(np.r_[0:2.5:0.1, 3.5:5:0.1])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    groups = embedding_groups(embeddings(spark, list(enumerate(vectors.tolist()))))
+    assert sorted(rows_of(groups)) == brute_force(vectors)
+    assert groups.where("kept").count() == 2
+
+
 def test_near_copies_are_counted_without_being_searched_against_each_other(spark, monkeypatch):
     def counted_tiles(*arguments):
         tiles = in_tiles(*arguments)
@@ -85,7 +94,7 @@ def test_no_pass_shuffles_much_more_than_its_share(spark, monkeypatch):
     vectors = np.vstack([points, points + random.normal(0, 0.05, points.shape)])
     groups = embedding_groups(embeddings(spark, list(enumerate(vectors.tolist()))))
     assert sorted(rows_of(groups)) == brute_force(vectors)
-    assert len(pass_rows) >= 3 and max(pass_rows) < 3 * len(vectors)
+    assert len(pass_rows) >= 3 and max(pass_rows) < 2.5 * len(vectors)
 
 
 def test_odd_rows(spark):
