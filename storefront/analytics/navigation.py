@@ -50,15 +50,17 @@ def top_journey_paths(
     """The most common paths of actions through a session, with runs of one action collapsed.
 
     A crawler's path can be too long to hold in memory, so a long path is spelled out only if it
-    can still make the list, that is, if enough sessions have a path of the same length.
+    can still make the list, going by how it begins and how many paths have its length.
     """
     steps = _actions(events).where(~F.col("action").eqNullSafe(F.col("previous_action")))
     pieces = materialize(
         steps.groupBy(*SESSION, F.floor(F.col("event_no") / piece_events).alias("piece")).agg(
-            _joined_in_order("event_no", "action").alias("text"), F.count("*").alias("steps")
+            _joined_in_order("event_no", "action").alias("text")
         )
     )
-    lengths = pieces.groupBy(*SESSION).agg(F.sum("steps").alias("length"))
+    # Measured on the text, equal paths are equally long even if an action holds the separator.
+    length = F.sum(F.regexp_count("text", F.lit(">")) + 1)
+    lengths = pieces.groupBy(*SESSION).agg(length.alias("length"))
     is_long = F.col("length") > piece_events
     all_sessions, any_long = lengths.select(F.count("*"), F.bool_or(is_long)).first()
     if any_long:
@@ -123,8 +125,16 @@ def _most_common_paths(pieces: DataFrame, count: int) -> DataFrame:
 def _without_hopeless_paths(pieces: DataFrame, long_paths: DataFrame, count: int) -> DataFrame:
     """Drop the long paths that ``count`` short ones beat even if all of one length are the same."""
     short = pieces.join(long_paths, list(SESSION), "left_anti")
-    listed, least = _most_common_paths(short, count).select(F.count("*"), F.min("sessions")).first()
-    if listed < count:
+    listed = _most_common_paths(short, count).collect()
+    if not listed or len(listed) < count:
         return pieces
-    rare_lengths = long_paths.groupBy("length").count().where(F.col("count") < least)
-    return pieces.join(long_paths.join(rare_lengths, "length"), list(SESSION), "left_anti")
+    last_path, last_sessions = listed[-1]
+    beginnings = (
+        pieces.join(long_paths, list(SESSION))
+        .groupBy(*SESSION, "length")
+        .agg(F.min_by("text", "piece").alias("beginning"))
+    )
+    # A path that sorts after the last one listed needs one session more to replace it.
+    needed = last_sessions + (F.col("beginning") >= last_path).cast("long")
+    with_rivals = beginnings.join(long_paths.groupBy("length").count(), "length")
+    return pieces.join(with_rivals.where(F.col("count") < needed), list(SESSION), "left_anti")

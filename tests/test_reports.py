@@ -82,6 +82,22 @@ def test_top_paths_are_whole_and_exact_however_small_their_pieces(spark, count):
     )
 
 
+@pytest.mark.parametrize("crawled, is_listed", [("ab", True), ("ca", False), ("za", False)])
+def test_a_long_path_is_spelled_out_only_if_it_wins_its_tie(spark, monkeypatch, crawled, is_listed):
+    def counted(pieces, count):
+        spelled_pieces.append(pieces.count())
+        return most_common_paths(pieces, count)
+
+    most_common_paths, spelled_pieces = navigation._most_common_paths, []
+    monkeypatch.setattr(navigation, "_most_common_paths", counted)
+    clicks = visits(one=["b"], other=["c"], crawler=list(crawled * 20))
+    events = click_events(raw_frame(spark, "raw_clickstream", clicks))
+    paths = navigation.top_journey_paths(events, count=2, piece_events=4)
+    expected = sorted(["b", "c", ">".join(crawled * 20)])[:2]
+    assert sorted(rows_of(paths, "path_rank", "journey_path")) == list(enumerate(expected, 1))
+    assert (max(spelled_pieces) > 2) == is_listed
+
+
 def test_attribution_includes_both_ends_of_the_week(spark, tmp_path, any_size):
     views = [(-0.5, "Early"), (0, "Search"), (0, "Email"), (9, None), (WEEK_SECONDS + 0.5, "Late")]
     views += [(WEEK_SECONDS, "Banner"), (WEEK_SECONDS, "Social"), (WEEK_SECONDS, "Social")]
