@@ -4,9 +4,12 @@ Each table records, with each of its own changes, the version of the table that
 reflects. Whenever a job stops, the next run therefore knows exactly what is still to be applied.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.functions.text import id_from_text
 from storefront.models.sessions import (
     SESSION_COLUMNS,
     fct_clickstream_sessions,
@@ -21,6 +24,7 @@ from storefront.sources.scratch import materialize
 from storefront.sources.warehouse import Table, Warehouse
 
 SESSIONS = "sessionized_clicks"
+ACCOUNTS = "journey_accounts"
 JOURNEY = "fct_clickstream_sessions"
 
 # The journey table names no lines, so its rows are replaced by these columns.
@@ -28,23 +32,32 @@ _JOURNEY_KEY = ["event_id", "enhanced_session_id", "event_ts"]
 
 
 def refresh_journey(warehouse: Warehouse, users: DataFrame) -> DataFrame:
-    """Repair the stored sessions, then replace the journey rows of the events that changed.
+    """Repair the stored sessions, then replace the journey rows whose event or customer changed.
 
-    The whole table is written only at first and when a user's id, name or email has changed.
+    The whole table is written only at first and after the raw click table was replaced.
     """
     refresh_sessions(warehouse)
+    _record_accounts(warehouse.table(ACCOUNTS), users)
     sessions, journey = warehouse.table(SESSIONS), warehouse.table(JOURNEY)
-    progress = {"sessions": sessions.version, "users": _digest(users)}
-    before = journey.progress if isinstance(journey.progress, dict) else {}
-    reflected = before["sessions"] if before.get("users") == progress["users"] else 0
-    if not sessions.has_changed_since(reflected):
+    sources = {"sessions": sessions, "accounts": warehouse.table(ACCOUNTS)}
+    progress = {name: table.version for name, table in sources.items()}
+    reflected = journey.progress if isinstance(journey.progress, dict) else {}
+    changes = {
+        name: table.changed_since(reflected.get(name, 0))
+        for name, table in sources.items()
+        if table.has_changed_since(reflected.get(name, 0))
+    }
+    if not changes:
         return journey.read()
-    if (changed := sessions.changed_since(reflected)) is None:
+    if any(rows is None for rows in changes.values()):
         journey.overwrite(fct_clickstream_sessions(sessions.read(), users), progress=progress)
         return journey.read()
 
+    if "accounts" in changes:
+        changes["accounts"] = _events_of_accounts(sessions.read(), changes["accounts"])
     # A session id names its visitor, so the events with these keys lie in the same partitions.
-    keys = materialize(changed.select("raw_session_id", *_JOURNEY_KEY).distinct())
+    changed = (events.select("raw_session_id", *_JOURNEY_KEY) for events in changes.values())
+    keys = materialize(reduce(DataFrame.union, changed).distinct())
     key = F.struct(*_JOURNEY_KEY).alias("key")
     events = sessions.read_near(keys).select("*", key).join(keys.select(key), "key", "left_semi")
     rows = fct_clickstream_sessions(events, users)
@@ -52,10 +65,22 @@ def refresh_journey(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     return journey.read()
 
 
-def _digest(users: DataFrame) -> str:
-    """A sum of hashes that changes with anything that the journey table takes from the users."""
+def _record_accounts(accounts: Table, users: DataFrame) -> None:
+    """Keep for each user id a digest of all that the journey table takes from its rows."""
     row = F.to_json(F.struct("user_id", "first_name", "last_name", "email"))
-    return str(users.agg(F.sum(F.xxhash64(row).cast("decimal(28,0)"))).first()[0])
+    digest = F.sum(F.xxhash64(row).cast("decimal(28,0)")).alias("digest")
+    users = users.where(F.col("user_id").isNotNull())
+    total = str(users.agg(digest).first()[0])
+    if total != accounts.progress:
+        current = users.groupBy(F.col("user_id").alias("account")).agg(digest)
+        stored = accounts.read_or_empty(current)
+        closed = stored.join(current, "account", "left_anti")
+        accounts.upsert(current.subtract(stored), ["account"], deleted_keys=closed, progress=total)
+
+
+def _events_of_accounts(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    signed_in = events.withColumn("account", id_from_text("user_id")).dropna(subset="account")
+    return balanced_join(signed_in, accounts, ["account"], "left_semi")
 
 
 def refresh_sessions(warehouse: Warehouse) -> DataFrame:

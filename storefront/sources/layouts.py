@@ -32,6 +32,7 @@ LAYOUTS: dict[str, Layout] = {
     "click_load_history": by_key("file_name"),
     "sessionized_clicks": by_key("raw_session_id"),
     "fct_clickstream_sessions": lambda _: month_of("event_ts"),
+    "journey_accounts": by_id_run("account"),
     "customer_history": by_id_run("user_id"),
     "session_windows": by_key("raw_session_id"),
     "live_sessions": by_key("raw_session_id"),

@@ -283,6 +283,31 @@ def test_the_journey_table_gets_only_the_rows_that_change(spark, warehouse):
     assert refreshed("new@shop.example").version == 3
 
 
+def test_a_changed_customer_replaces_only_their_own_journey_rows(spark, warehouse, any_size):
+    def users_with(accounts):
+        rows = [{"id": user, "email": email} for user, email in accounts]
+        return stg_users(raw_frame(spark, "raw_users", rows))
+
+    def replaced_events(*accounts):
+        users, version = users_with(accounts), warehouse.table(session_repair.JOURNEY).version
+        journey = session_repair.refresh_journey(warehouse, users)
+        rebuilt = sessionize(click_events(warehouse.read("raw_clickstream")))
+        assert_same_rows(rows_of(journey), rows_of(fct_clickstream_sessions(rebuilt, users)))
+        changed = warehouse.table(session_repair.JOURNEY).changed_since(version)
+        return {row.event_id for row in changed.collect()}
+
+    lines = [click(user, f"visitor{user}", 0, user_id=user) for user in (1, 2, 3, None)]
+    click_load.load_click_files(files_of(spark, {"all.json": "\n".join(lines)}), warehouse)
+    session_repair.refresh_journey(warehouse, users_with([(1, "a"), (2, "b")]))
+    assert replaced_events((1, "a"), (2, "b"), (9, "never seen"), (None, "no id")) == set()
+    assert replaced_events((1, "a"), (2, "changed"), (3, "new")) == {2, 3}
+
+    repeated_and_closed = [(1, "a"), (1, "a"), (3, "new")]
+    with stop_before_publishing(session_repair.JOURNEY):
+        session_repair.refresh_journey(warehouse, users_with(repeated_and_closed))
+    assert replaced_events(*repeated_and_closed) == {1, 2}
+
+
 def test_exported_events_can_be_ingested_again(spark, warehouse, tmp_path):
     sessions = {1: "gäst.店/😀 1", 2: " \t", 3: None, None: ""}
     events = [{"id": n, "session_id": s, "user_id": float("nan")} for n, s in sessions.items()]
