@@ -41,9 +41,8 @@ class Quantizer(NamedTuple):
         total = np.zeros((len(codes), len(queries)), np.float32)
         parts = _parts(queries - self.centers[number])
         for part, book, own_codes in zip(parts, self.codebooks, codes.T):
-            used, entry = np.unique(own_codes, return_inverse=True)
-            table = _distances(book[used], part)
-            total += table[entry]
+            table = _distances(book, part)
+            total += table.take(own_codes, axis=0)
         return total
 
 

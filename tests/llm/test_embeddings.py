@@ -106,6 +106,13 @@ def test_odd_rows(spark):
     assert_same_rows(rows_of(embedding_groups(embeddings(spark, rows))), expected)
 
 
+def test_vectors_in_double_precision_keep_it(spark):
+    cosines = [1.0, 0.9 + 1e-12, 0.9 - 1e-12]
+    rows = [(n, [c, (-1) ** n * math.sqrt(1 - c * c)]) for n, c in enumerate(cosines)]
+    groups = embedding_groups(frame(spark, "vec_id long, embedding array<double>", rows))
+    assert sorted(rows_of(groups)) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_an_empty_table(spark):
     assert embedding_groups(embeddings(spark, [])).collect() == []
 
