@@ -52,7 +52,8 @@ class IndexSettings:
     """How the index is fitted and searched.
 
     It is fitted to at most ``sample_size`` vectors and holds them all. It probes enough lists for
-    the share ``recall`` of pairs exactly at the threshold to meet; closer pairs meet more often.
+    the share ``recall`` of pairs exactly at the threshold to meet, and that share of the real
+    links in the sample. A vector in a dense region probes more lists than one in a sparse region.
 
     The other settings change no result. A task holds one tile, of up to about ``tile_members`` and
     ``tile_queries`` vectors, and a pass shuffles about ``copies_per_pass`` times all vectors.
@@ -205,7 +206,7 @@ def _encode(batches: Batches, quantizer: Broadcast, min_cosine: float) -> Iterat
             vectors = _unit_vectors(some["embedding"], coder.centers.shape[1])
             lists, codes, errors = coder.encode(vectors)
             crowds = crowd_of(vectors, coder.crowds, min_cosine)
-            yield *some.columns, list(lists), list(codes.view(np.int8)), errors, crowds
+            yield *some.columns, lists, list(codes.view(np.int8)), errors, crowds
 
 
 def _in_tiles(index: DataFrame, settings: IndexSettings) -> DataFrame:
@@ -276,7 +277,8 @@ def _near_pairs(
     vectors, lengths = _unit_vectors(members["embedding"], width), _lengths(members["embedding"])
     nodes = members["node"].to_numpy()
     probed = np.zeros((len(members), list_count), bool)
-    np.put_along_axis(probed, _matrix(members["lists"]), True, axis=1)
+    prober = np.repeat(np.arange(len(members)), _lengths(members["lists"]))
+    probed[prober, pc.list_flatten(members["lists"]).to_numpy()] = True
 
     step = max(1, _PAIRS_AT_ONCE // len(members))
     for start in range(0, len(queries), step):

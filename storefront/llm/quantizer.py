@@ -2,6 +2,9 @@
 
 A unit vector belongs to the list of its nearest coarse center. What is left after subtracting that
 center is cut into subspaces, and each part is replaced by the number of its nearest codeword.
+
+A dense region is cut into many lists, and links there run between any two of them. So the number of
+lists to probe is not the same for all vectors, but follows how many centers lie around each.
 """
 
 from typing import NamedTuple
@@ -15,9 +18,15 @@ _ITERATIONS = 8
 _POINTS_AT_ONCE = 1024
 _PROBE_TRIALS = 2000
 
+# Squared distances within the unit ball differ by at most 4, so the last slack probes every list.
+_SLACKS = np.r_[0, np.geomspace(1e-3, 4, 200)]
+
 
 class Quantizer(NamedTuple):
-    """Coarse ``centers``, a codebook for each subspace, and the number of lists to probe.
+    """Coarse ``centers``, a codebook for each subspace, and the rule for which lists to probe.
+
+    A vector probes its ``probes`` nearest lists, and every other whose center has a squared
+    distance of at most ``reach``, or of at most ``slack`` more than that of its own center.
 
     ``crowds`` holds the unit vectors around which many others lie very close together.
     """
@@ -26,15 +35,26 @@ class Quantizer(NamedTuple):
     codebooks: np.ndarray
     probes: int
     crowds: np.ndarray
+    reach: float
+    slack: float = 0.0
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, vectors: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Each vector's lists to probe, its own first; its codes; and their distance from it."""
-        lists = np.argsort(_distances(vectors, self.centers), axis=1)[:, : self.probes]
-        parts = _parts(vectors - self.centers[lists[:, 0]])
+        squares = _distances(vectors, self.centers)
+        order = np.argsort(squares, axis=1).astype(np.int32)
+        counts = (self.slack_needed(squares) <= self.slack).sum(axis=1)
+        lists = [nearest[:count] for nearest, count in zip(order, counts)]
+        parts = _parts(vectors - self.centers[order[:, 0]])
         codes = np.stack([_nearest(part, book) for part, book in zip(parts, self.codebooks)])
         missed = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         errors = np.sqrt(np.square(missed).sum(axis=(0, 2)))
-        return lists.astype(np.int32), np.ascontiguousarray(codes.T, np.uint8), errors
+        return lists, np.ascontiguousarray(codes.T, np.uint8), errors
+
+    def slack_needed(self, squares: np.ndarray) -> np.ndarray:
+        """From vectors' squared distances to the centers, the least slack that probes each list."""
+        last = np.partition(squares, self.probes - 1, axis=1)[:, [self.probes - 1]]
+        is_probed = squares <= np.maximum(last, self.reach)
+        return np.where(is_probed, 0, squares - squares.min(axis=1, keepdims=True))
 
     def distances(self, number: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """The squared distance from each coded member of a list to each exact query."""
@@ -74,8 +94,11 @@ def fit_quantizer(sample: np.ndarray, total: int, min_cosine: float, recall: flo
     some = sample[: _CODEWORDS * _POINTS_PER_CENTER]
     parts = _parts(some - centers[_nearest(some, centers)])
     codebooks = np.stack([_k_means(part, _CODEWORDS) for part in parts])
-    probes = _enough_probes(sample[: max(trials, 1)], centers, min_cosine, recall)
-    return Quantizer(centers, codebooks, probes, _find_crowds(some, centers, min_cosine))
+    tried = sample[: max(trials, 1)]
+    probes = _enough_probes(tried, centers, min_cosine, recall)
+    crowds = _find_crowds(some, centers, min_cosine)
+    fitted = Quantizer(centers, codebooks, probes, crowds, reach=2 - 2 * min_cosine)
+    return fitted._replace(slack=_enough_slack(fitted, sample, len(tried), min_cosine, recall))
 
 
 def _find_crowds(points: np.ndarray, centers: np.ndarray, min_cosine: float) -> np.ndarray:
@@ -109,6 +132,37 @@ def _enough_probes(points: np.ndarray, centers: np.ndarray, cosine: float, recal
     return int(np.quantile(needed, recall, method="higher"))
 
 
+def _enough_slack(
+    fitted: Quantizer, sample: np.ndarray, trials: int, min_cosine: float, recall: float
+) -> float:
+    """The least slack with which that share of the real links of the first points meet.
+
+    The share holds over all links and also for the average linked point, so that the many links of
+    one large group hide no losses elsewhere. Links within a crowd are certain and do not count.
+    """
+
+    def placed(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        squares = _distances(points, fitted.centers)
+        steps = np.searchsorted(_SLACKS[:-1], fitted.slack_needed(squares))
+        return squares.argmin(axis=1), steps, crowd_of(points, fitted.crowds, min_cosine)
+
+    lists, steps, crowds = placed(sample[:trials])
+    links = np.zeros((trials, len(_SLACKS)), np.int64)
+    for start in range(0, len(sample), _POINTS_AT_ONCE):
+        others = sample[start : start + _POINTS_AT_ONCE]
+        other_lists, other_steps, other_crowds = placed(others)
+        one, other = np.nonzero(sample[:trials] @ others.T >= min_cosine)
+        is_apart = (crowds[one] < 0) | (crowds[one] != other_crowds[other])
+        counts = is_apart & (one != start + other)
+        step = np.minimum(steps[one, other_lists[other]], other_steps[other, lists[one]])
+        np.add.at(links, (one[counts], step[counts]), 1)
+    if not links.any():
+        return 0.0
+    met = links[links.any(axis=1)].cumsum(axis=1)
+    shares = np.minimum(met.sum(axis=0) / links.sum(), (met / met[:, -1:]).mean(axis=0))
+    return float(_SLACKS[np.argmax(shares >= recall)])
+
+
 def _parts(vectors: np.ndarray) -> np.ndarray:
     """One matrix for each subspace."""
     shape = len(vectors), vectors.shape[1] // _SUBSPACE_DIMENSIONS, _SUBSPACE_DIMENSIONS

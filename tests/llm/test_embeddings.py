@@ -53,6 +53,20 @@ def test_a_loose_group_in_many_tiles_counts_each_link_once(spark, any_size):
     assert sorted(rows_of(groups)) == brute_force(vectors)
 
 
+@pytest.mark.parametrize(("cosine", "least_recall"), [(0.92, 1.0), (0.8, 0.98)])
+def test_a_large_group_that_fills_many_lists_keeps_its_links(spark, cosine, least_recall):
+    random = np.random.default_rng(5)
+    spread = np.sqrt((1 / cosine - 1) / 64)
+    group = unit(random.normal(size=(1, 64))) + random.normal(0, spread, (4000, 64))
+    vectors = np.vstack([group, random.normal(size=(1000, 64))]).astype(np.float32)
+    groups = embedding_groups(embeddings(spark, list(enumerate(vectors.tolist()))))
+
+    found = np.array([links for _, links in sorted(rows_of(groups, "vec_id", "n_links"))])
+    units = unit(vectors.astype(float))
+    true = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert (found <= true).all() and found.sum() / true.sum() >= least_recall
+
+
 def test_links_found_in_many_blocks_of_one_tile_are_joined_up(spark, monkeypatch):
     monkeypatch.setattr(embeddings_module, "_PAIRS_AT_ONCE", 50)
     angles = np.random.default_rng(4).permutation(np.r_[0:2.5:0.1, 3.5:5:0.1])
