@@ -1,6 +1,7 @@
 """Finding benchmark items in documents by greedy string tiling (Wise, 1993).
 
-Texts are compared as tokens: runs of letters and digits, in lower case. A document and an item
+Texts are compared as tokens: runs of letters and digits, in lower case. In scripts written without
+spaces such a run is a whole clause, so there each character is a token. A document and an item
 meet when they share *seeds*, runs of ``min_tile`` tokens. If the seeds could cover enough of the
 item, the pair is tiled: the longest run that is still unmarked in both is found with Karp-Rabin
 hashes and marked, again and again. Tiles may lie in any order, so an item is still covered after
@@ -41,6 +42,12 @@ BLOCK_BYTES = 8 * 2**20
 
 _ASCII_SEPARATORS = bytes(b if b > 127 or bytes([b]).isalnum() else ord(" ") for b in range(256))
 _OTHER_SEPARATORS = r"[^\pL\pM\pN\x00-\x7F]+"
+# The code points are letters that Unicode gives to no one script, such as the kana length mark.
+_UNSPACED_CHARACTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+    r"\x{3006}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}]\pM*"
+)
 _OVERLAPS = (
     "doc_id long, rank long, row_hash long, item_id long, coverage double,"
     " tiles array<struct<item_start: int, doc_start: int, length: int>>"
@@ -137,7 +144,8 @@ def _in_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens of some texts, and where each text begins among them."""
     lower_case = pc.utf8_lower(texts.cast(pa.string()))
-    plain = pc.replace_substring_regex(lower_case, _OTHER_SEPARATORS, " ").cast(pa.binary())
+    plain = pc.replace_substring_regex(lower_case, _OTHER_SEPARATORS, " ")
+    plain = pc.replace_substring_regex(plain, _UNSPACED_CHARACTER, r" \0 ").cast(pa.binary())
     tokens = [text.translate(_ASCII_SEPARATORS).split() for text in plain.to_pylist()]
     return word_hashes(chain.from_iterable(tokens)), offsets_of([len(some) for some in tokens])
 

@@ -93,6 +93,22 @@ def test_a_quotation_from_a_long_item_is_a_leak_and_scattered_phrases_are_not(sp
     assert rows_of(kept, "doc_id") == [(2,)]
 
 
+def test_items_in_scripts_without_spaces_are_found_within_running_text(spark):
+    # These questions and documents are made up for the test.
+    items = ["哪一条河流经过这座城市？", "このコーヒーは1杯いくらですか。", "แม่น้ำสายใดยาวที่สุด"]
+    rows = [
+        (0, "老师问哪一条河流经过这座城市大家都不知道"),
+        (1, "客はこのコーヒーは1杯いくらですかと尋ねた"),
+        (2, "ครูถามว่าแม่น้ำสายใดยาวที่สุดในโลก"),
+        (3, "哪一条河流\n经过这座城市"),
+        (4, "这座城市的冬天很冷"),
+    ]
+    result = flag_contaminated(documents(spark, rows), benchmark(spark, list(enumerate(items))))
+    assert sorted(rows_of(result, "doc_id", "item_id", "coverage")) == [
+        (0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0), (3, 0, 1.0), (4, None, 0.0),
+    ]
+
+
 def test_odd_rows(spark, any_size):
     item = prose(20, 0)
     items = benchmark(spark, [(None, item), (1, None), (2, ""), (3, "too short")])
