@@ -10,7 +10,8 @@ Here files are read in splits, and only records that cross from one into the nex
 
 import sys
 from codecs import BOM_UTF8
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,9 +21,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from storefront.operators.skew import shuffle_partitions
 from storefront.sources.csv_quoting import ALL_SURROUNDINGS, Lines, Outcome, Surroundings
 from storefront.sources.files import path_exists, plain_path
 from storefront.sources.schemas import DATASETS
+from storefront.sources.scratch import materialize
 from storefront.sources.splits import (
     SPLIT,
     keep_splits_steady,
@@ -33,6 +36,11 @@ from storefront.sources.splits import (
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BODY_SPLIT_BYTES = 2**20
+
+# One character for each byte, so that text functions leave invalid UTF-8 as it is.
+_BYTEWISE = "ISO-8859-1"
+
 # ``part`` is null for a whole record, and orders the pieces of one that crosses splits.
 _PIECES = "file_path string, record_no long, record_text binary, broken_quote boolean, part long"
 _SUMS = "uri string, start long, file_bytes long, bytes_read long, outcomes array<array<long>>"
@@ -77,8 +85,11 @@ def read_export_records(
     return _read_records(spark, paths, folder, recursive=True)
 
 
-def cut_records(files: DataFrame) -> DataFrame:
-    """The records of the ``.csv`` files in a table of ``file_path`` and whole ``body``."""
+def cut_records(files: DataFrame, split_bytes: int = BODY_SPLIT_BYTES) -> DataFrame:
+    """The records of the ``.csv`` files in a table of ``file_path`` and whole ``body``.
+
+    A body of more than ``split_bytes`` is spread over tasks, in splits of about that size.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,8 +99,30 @@ def cut_records(files: DataFrame) -> DataFrame:
                     yield _pieces(path, lines, Surroundings(lacks_line_feed=body[-1:] != b"\n"))
 
     bodies = files.where(F.col("file_path").endswith(".csv") & F.col("body").isNotNull())
-    pieces = bodies.select("file_path", F.col("body").cast("binary")).mapInArrow(cut, _PIECES)
-    return _as_records(pieces)
+    bodies = bodies.select("file_path", F.col("body").cast("binary"))
+    is_large = F.length("body") > split_bytes
+    small = _as_records(bodies.where(~is_large).mapInArrow(cut, _PIECES))
+    return small.union(_cut_splits(_spread_lines(bodies.where(is_large), split_bytes), str))
+
+
+def _spread_lines(bodies: DataFrame, split_bytes: int) -> DataFrame:
+    """The lines of whole bodies, placed as if they had been read from files in splits."""
+    uri, start = SPLIT
+    text = F.regexp_replace(F.decode("body", _BYTEWISE), f"^{BOM_UTF8.decode(_BYTEWISE)}", "")
+    files = bodies.where(F.col("body") != F.lit(BOM_UTF8)).select(
+        F.col("file_path").alias(uri),
+        F.length("body").cast("long").alias("file_bytes"),
+        F.split(F.regexp_replace(text, r"\n\z", ""), "\n").alias("lines"),
+    )
+    step = F.ceil(F.size("lines") / F.col("file_bytes") * split_bytes).cast("int")
+    runs = F.transform(
+        F.sequence(F.lit(1), F.size("lines"), step),
+        lambda n: F.struct(n.cast("long").alias(start), F.slice("lines", n, step).alias("run")),
+    )
+    splits = files.select(uri, "file_bytes", F.inline(runs))
+    splits = materialize(splits.repartition(shuffle_partitions(splits), *SPLIT))
+    lines = splits.select(*SPLIT, "file_bytes", F.explode("run").alias("line"))
+    return lines.withColumns({"line": F.encode("line", _BYTEWISE), "is_part": F.lit(True)})
 
 
 def _read_records(spark: SparkSession, paths: list[str], folder: str, recursive: bool) -> DataFrame:
@@ -98,7 +131,12 @@ def _read_records(spark: SparkSession, paths: list[str], folder: str, recursive:
         paths, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=recursive
     )
     lines = placed_lines(texts).withColumn("line", F.col("line").cast("binary")).drop("arrived_at")
-    plan, root = _plan_splits(lines.where("is_part")), plain_path(spark, folder)
+    return _cut_splits(lines, partial(name_within, plain_path(spark, folder)))
+
+
+def _cut_splits(lines: DataFrame, path_of: Callable[[str], str]) -> DataFrame:
+    """The records of placed lines; ``path_of`` turns a ``uri`` into a ``file_path``."""
+    plan = _plan_splits(lines.where("is_part"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (uri, start), split in whole_splits(batches):
@@ -108,7 +146,7 @@ def _read_records(spark: SparkSession, paths: list[str], folder: str, recursive:
                 lacks = _lacks_line_feed(split["file_bytes"][0].as_py(), _bytes_read(split))
                 around, before = Surroundings(lacks_line_feed=lacks), 0
             some = Lines(split["line"].combine_chunks())
-            yield _pieces(name_within(root, uri), some, around, before, start)
+            yield _pieces(path_of(uri), some, around, before, start)
 
     pieces = lines.mapInArrow(cut, _PIECES)
     if not any(around.starts_inside for around, _ in plan.values()):

@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from storefront.functions.csv_fields import count_null_fields
 from storefront.plans import landing
@@ -89,11 +90,23 @@ def test_folders_and_whole_texts_agree_on_any_quoting(spark, tmp_path, split_byt
 
     whole = cut_records(raw_frame(spark, "csv_files", rows))
     assert_as_specified(whole, "csv_folder_records", data_dir)
+    spread = cut_records(raw_frame(spark, "csv_files", rows), split_bytes)
+    assert_as_specified(spread, "csv_folder_records", data_dir)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         from_folder = read_csv_records(spark, write_files(tmp_path / "in", files))
         assert_as_specified(from_folder, "csv_folder_records", data_dir)
 
 
+def test_a_large_body_is_cut_by_several_tasks_and_keeps_its_bytes(spark):
+    lines = [b"%d,\xff\xc3\xa9,%s" % (number, b"x" * 1000) for number in range(6000)]
+    files = spark.createDataFrame([("a.csv", b"\n".join(lines))], "file_path string, body binary")
+    records = cut_records(files.withColumn("body", F.col("body").cast("string")))
+    found = records.select("record_no", F.col("record_text").cast("binary"), F.spark_partition_id())
+    numbers, texts, tasks = zip(*sorted(found.collect()))
+    assert list(zip(numbers, texts)) == list(enumerate(lines, 1))
+    assert len(set(tasks)) > 1
+
+
 def test_a_stray_quote_costs_one_record_and_no_shuffle(spark, warehouse, tmp_path):
     lines = [HEADER, *(f"{number},name,1,2" for number in range(1000))]
     lines[10] = '9,"name,1,2'
