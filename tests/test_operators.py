@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storefront.functions.geo import unit_vector
+from storefront.operators import assignment
 from storefront.operators.assignment import cheapest_assignment
 from storefront.operators.cooccurrence import repeated_pairs
 from storefront.operators.graphs import connected_components, page_rank
@@ -223,6 +224,27 @@ def test_assignment_is_optimal_with_and_without_prices(spark, max_rows_per_task)
         assert spent == least_cost(costs[problem], supply[problem])
 
 
+def test_a_hot_problem_is_made_small_before_a_task_solves_it(spark, monkeypatch):
+    def counted_solve(demand, problems):
+        task_rows.append(demand.select("profile").distinct().count())
+        return solve(demand, problems)
+
+    solve, task_rows = assignment._solve, []
+    monkeypatch.setattr(assignment, "_solve", counted_solve)
+    costs = np.random.default_rng(0).integers(2000, size=(30_000, 2))
+    jobs = [(1, n, job) for n, job in enumerate(costs.tolist())]
+    served = cheapest_assignment(
+        frame(spark, "problem bigint, job int, costs array<bigint>", jobs),
+        frame(spark, "problem bigint, capacities array<bigint>", [(1, [5000, 25_000])]),
+        ["job"],
+    ).collect()
+
+    assert Counter(row.source for row in served) == {0: 5000, 1: 25_000}
+    least = costs[:, 1].sum() + np.sort(costs[:, 0] - costs[:, 1])[:5000].sum()
+    assert sum(row.costs[row.source] for row in served) == least
+    assert max(task_rows) < 100
+
+
 @pytest.mark.parametrize("sites_per_pass", [1, 1000])
 def test_equally_near_sites_go_to_the_first(spark, sites_per_pass):
     def along(lat, longitudes):
