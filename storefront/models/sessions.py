@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from storefront.functions.text import full_name, id_from_text
 from storefront.functions.times import whole_seconds
 from storefront.operators.ordered import OrderedGroups
+from storefront.operators.skew import sparse_left_join
 from storefront.sources.schemas import LINE_KEY
 
 # A visitor who is idle for longer than this starts a new session.
@@ -54,7 +55,8 @@ def fct_clickstream_sessions(sessionized: DataFrame, users: DataFrame) -> DataFr
     """The customer journey: every sessionized event with its customer's name and email.
 
     Anonymous and unknown visitors get null customer columns; a repeated user id repeats events.
-    Adaptive execution splits the many events without an account, or with that of a reseller.
+    The many events without an account are spread by visitor; adaptive execution splits those of
+    a reseller's account.
     """
     event_columns = [
         "event_id",
@@ -64,11 +66,13 @@ def fct_clickstream_sessions(sessionized: DataFrame, users: DataFrame) -> DataFr
         "page_url",
         "browser",
     ]
-    events = sessionized.select(*event_columns, id_from_text("user_id").alias("account"))
+    account = id_from_text("user_id").alias("account")
+    events = sessionized.select(*event_columns, "raw_session_id", account)
     customers = users.select(
         F.col("user_id").alias("account"),
         "user_id",
         full_name("first_name", "last_name").alias("customer_name"),
         "email",
     )
-    return events.join(customers, "account", "left").drop("account")
+    journey = sparse_left_join(events, customers, "account", spread_by="raw_session_id")
+    return journey.drop("account", "raw_session_id")

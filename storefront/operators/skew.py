@@ -99,3 +99,17 @@ def salted_join(
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(every_salt))
     return rows.withColumn("_salt", own_salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join on an integer key that many rows lack, without giving all those to one task.
+
+    They are shuffled by ``spread_by`` and their input partition instead, and still match nothing.
+    Unlike ``balanced_join`` this draws no sample, so costly rows are computed only once.
+    """
+    stand_in = F.xxhash64(spread_by, F.spark_partition_id())
+    routed = rows.withColumn("_route", F.coalesce(key, stand_in))
+    targets = lookup.withColumnRenamed(key, "_target")
+    # A stand-in may happen to equal a real key.
+    matches = (F.col("_route") == F.col("_target")) & F.col(key).isNotNull()
+    return routed.join(targets, matches, "left").drop("_route", "_target")

@@ -1,12 +1,22 @@
 """The rules of the models, on rows written for their edge cases."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from storefront.models import queries
 from storefront.models.catalog import MODELS, Models
-from tests.helpers import assert_same_rows, click, click_rows, raw_frame, rows_of, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    click,
+    click_rows,
+    raw_frame,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 
 def models_of(spark, **tables):
@@ -110,6 +120,18 @@ def test_journey_matches_users_by_exact_text(spark, any_size):
     )
 
 
+@pytest.mark.parametrize("visitors", [1, 400])
+def test_journey_spreads_events_without_an_account_over_tasks(spark, as_if_large, visitors):
+    no_account = [None, "", "guest"]
+    lines = [click(n, f"s{n % visitors}", n, user_id=no_account[n % 3]) for n in range(800)]
+    users = [{"id": n} for n in range(50)]
+    models = models_of(spark, raw_users=users, raw_clickstream=click_rows(lines))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = Counter(rows_of(models["fct_clickstream_sessions"], F.spark_partition_id()))
+    assert tasks.total() == len(lines)
+    assert max(tasks.values()) < len(lines) / 2
+
+
 def test_segments_and_their_bounds(spark):
     cases = {
         1: ([500.01], "High Value"),

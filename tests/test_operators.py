@@ -16,7 +16,7 @@ from storefront.operators.graphs import connected_components, page_rank
 from storefront.operators.nearest import with_nearest_site
 from storefront.operators.ordered import OrderedGroups
 from storefront.operators.ranking import exact_percentiles
-from storefront.operators.skew import balanced_join, hot_key_test
+from storefront.operators.skew import balanced_join, hot_key_test, sparse_left_join
 from storefront.operators.transport import solve_transport
 from tests.helpers import assert_same_rows, frame, least_cost, rows_of, settings
 
@@ -110,6 +110,22 @@ def test_balanced_join_spreads_a_hot_key(spark, as_if_large):
     assert max(Counter(tasks).values()) <= 800 / 2
 
 
+def test_sparse_left_join_equals_a_plain_join(spark, any_size):
+    pairs = list(itertools.product([None, -1, 0, 1, 2], [None, "a", "b"]))
+    rows = frame(spark, "key long, visitor string", pairs * 2)
+    lookup = frame(spark, "key long, name string", [(None, "n"), (0, "x"), (1, "y"), (1, "z")])
+    joined = sparse_left_join(rows, lookup, "key", "visitor")
+    plain = rows.join(lookup, "key", "left")
+    assert joined.columns == plain.columns
+    assert_same_rows(rows_of(joined), rows_of(plain))
+
+
+def test_sparse_left_join_matches_no_key_that_equals_a_stand_in(spark, any_size):
+    rows = frame(spark, "key long, visitor string", [(None, "a")]).repartition(1)
+    lookup = spark.range(1).select(F.xxhash64(F.lit("a"), F.lit(0)).alias("key"), "id")
+    assert rows_of(sparse_left_join(rows, lookup, "key", "visitor")) == [(None, "a", None)]
+
+
 def test_exact_percentiles_equal_numpy(skewed, any_size):
     values = defaultdict(list)
     for key, time, *_ in skewed_rows():
